@@ -94,10 +94,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None:
-    """The result has exactly the columns and rows of the named SQL statement."""
+def assert_matches_definition(result: DataFrame, name: str, folder: str) -> int:
+    """The result has exactly the columns and rows of the named SQL statement. Returns their number."""
+    actual = result.toArrow()
     with connect(folder) as connection:
-        connection.register("actual", result.toArrow())
+        connection.register("actual", actual)
         connection.sql(f"CREATE TABLE expected AS {definition(name)}")
         assert result.columns == connection.sql("FROM expected").columns
         missing = connection.sql("FROM expected EXCEPT ALL FROM actual ORDER BY ALL").fetchall()
@@ -105,3 +106,4 @@ def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None
     assert not (missing or surplus), (
         f"{len(missing)} missing, such as {missing[:3]}; {len(surplus)} surplus, such as {surplus[:3]}"
     )
+    return actual.num_rows

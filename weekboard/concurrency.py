@@ -4,22 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
 
+def together(spark: SparkSession, first: Callable[[], Any], *others: Callable[[], Any]) -> list[Any]:
+    """Run the actions at once, so that one fills the slots another leaves idle.
 
-def together(spark: SparkSession, main: Callable[[], T], *others: Callable[[], object]) -> T:
-    """Run all actions at once, so that one fills the slots another leaves idle.
-
-    Returns the result of ``main`` after all have finished, and fails if any of them does.
+    Returns their results in order when all have finished, and fails if any of them does.
     """
     with ThreadPoolExecutor(len(others)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
-        result = main()
-        for action in running:
-            action.result()
-    return result
+        return [first(), *(action.result() for action in running)]

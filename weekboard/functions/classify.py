@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +33,8 @@ def has_link(join_url: Column, shape: str) -> Column:
 
 def has_token(title: Column, token: str) -> Column:
     """Whether the token opens the title or follows white space, and white space follows it."""
-    return matches(title, f"(?i)(?:^|{SPACE}){token}{SPACE}")
+    candidate = F.when(F.lower(title).contains(token), title)
+    return matches(candidate, f"(?i)(?:^|{SPACE}){token}{SPACE}")
 
 
 def platform(join_url: Column) -> Column:
@@ -53,8 +57,9 @@ def gender(title: Column, whole_words: bool = False) -> Column:
     """``WOMEN_ONLY``, ``MEN_ONLY`` or ``ALL``. By default, matches inside words count."""
 
     def mentions(words: tuple[str, ...]) -> Column:
-        pattern = f"(?i:{'|'.join(words)})"
-        return title.rlike(rf"(?:^|\P{{L}}){pattern}(?!\p{{L}})" if whole_words else pattern)
+        if whole_words:
+            return title.rlike(rf"(?:^|\P{{L}})(?i:{'|'.join(words)})(?!\p{{L}})")
+        return reduce(operator.or_, map(F.lower(title).contains, words))
 
     return (
         F.when(mentions(WOMEN_WORDS), "WOMEN_ONLY")
@@ -77,8 +82,10 @@ def _spelled_out(word: str) -> str:
 
 def feedback_email(contact: Column) -> Column:
     """The first address in free text, also one written like ``host (at) example (dot) org``."""
-    text = F.regexp_replace(F.lower(contact), _spelled_out("at"), "@")
-    return F.regexp_substr(F.regexp_replace(text, _spelled_out("dot"), "."), F.lit(_ADDRESS))
+    text = F.lower(contact)
+    unspelled = F.regexp_replace(F.regexp_replace(text, _spelled_out("at"), "@"), _spelled_out("dot"), ".")
+    may_be_spelled = text.contains("at") | text.contains("dot")
+    return F.regexp_substr(F.when(may_be_spelled, unspelled).otherwise(text), F.lit(_ADDRESS))
 
 
 def room(meeting_id: Column) -> Column:

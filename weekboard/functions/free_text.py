@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from weekboard.functions.recurrence import MINUTES_PER_DAY, WEEKDAYS
+from weekboard.functions.text import constant_map
 
 # Other names of the days, Monday first: English short forms, Spanish, German, French, Japanese.
 _OTHER_DAY_NAMES = (
@@ -47,12 +48,12 @@ def nearest_weekday(word: Column) -> Column:
 
 
 def _day_lookup() -> Column:
-    pairs = (
-        f"{name}:{number}"
+    numbers = {
+        name: number
         for number, (day, others) in enumerate(zip(WEEKDAYS, _OTHER_DAY_NAMES), 1)
         for name in (day, day + "s", *others.split())
-    )
-    return F.str_to_map(F.lit(",".join(pairs))).cast("map<string, int>")
+    }
+    return constant_map(numbers, "int")
 
 
 def named_days(text: Column, forgive_typos: bool) -> Column:

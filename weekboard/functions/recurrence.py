@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weekboard.functions.text import matches, trimmed
+from weekboard.functions.text import constant_map, matches, trimmed
 from weekboard.settings import Rules
 
 # English day names, Monday (1) to Sunday (7).
@@ -14,14 +14,14 @@ MINUTES_PER_DAY = 24 * 60
 MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
 
 # Hour, colon, minute, anything, and AM or PM as the very last characters.
-_CLOCK = r"(?is)^\s*+(\d{1,2}):\s*+(\d{1,9}+).*[AP]M\z"
+_CLOCK = r"(?is)^\s*+\d{1,2}:\s*+\d.*[AP]M\z"
+_MINUTE = r":\s*+(\d{1,9})"
 
 
 def weekday(day_text: Column, rules: Rules) -> Column:
     """1 for Monday to 7 for Sunday, in any case and with any surrounding white space; else null."""
     numbers = {name: n for n, name in enumerate(WEEKDAYS, 1)} | dict(rules.weekday_aliases)
-    lookup = F.create_map(*(F.lit(item) for pair in numbers.items() for item in pair))
-    return F.try_element_at(lookup, F.lower(trimmed(day_text)))
+    return F.try_element_at(constant_map(numbers, "int"), F.lower(trimmed(day_text)))
 
 
 def is_clock(time_text: Column) -> Column:
@@ -29,16 +29,16 @@ def is_clock(time_text: Column) -> Column:
     return matches(time_text, _CLOCK)
 
 
-def clock_hour(time_text: Column) -> Column:
-    """The hour on the 24-hour clock, or null. Ranges aren't checked: ``13:00 PM`` gives 25."""
-    hour = F.regexp_extract(time_text, _CLOCK, 1).try_cast("int")
-    afternoon = F.substring(time_text, -2, 1).isin("P", "p")
-    return hour + F.when(afternoon, 12).otherwise(0) - F.when(hour == 12, 12).otherwise(0)
+def clock_hour(clock: Column) -> Column:
+    """The hour, on the 24-hour clock, of a text that ``is_clock``. ``13:00 PM`` gives 25."""
+    hour = F.substring_index(clock, ":", 1).cast("int")
+    afternoon = F.substring(clock, -2, 1).isin("P", "p")
+    return F.when(hour == 12, 0).otherwise(hour) + F.when(afternoon, 12).otherwise(0)
 
 
-def clock_minute(time_text: Column) -> Column:
-    """The minute of a 12-hour time, or null. Ranges aren't checked."""
-    return F.regexp_extract(time_text, _CLOCK, 2).try_cast("int")
+def clock_minute(clock: Column) -> Column:
+    """The minute of a text that ``is_clock``. Its range isn't checked."""
+    return F.regexp_extract(clock, _MINUTE, 1).cast("int")
 
 
 def minute_of_week(day: Column, hour: Column, minute: Column) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ SPACE = r"[\t-\r\p{Z}\x{FEFF}]"
 NOT_LINE_BREAK = r"[^\n\r\x{2028}\x{2029}]"
 
 
+def constant_map(entries: Mapping[str, object], value_type: str) -> Column:
+    """A lookup table as a single literal, which is cheaper to plan than one literal per entry."""
+    return F.parse_json(F.lit(json.dumps(entries))).cast(f"map<string, {value_type}>")
+
+
 def trimmed(text: Column) -> Column:
     """Strip all kinds of white space; Spark's own ``trim`` only knows U+0020."""
     return F.btrim(text, F.lit(SPACE_CHARACTERS))

@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from weekboard.functions.text import constant_map
 from weekboard.settings import SettingsError
 
 # IANA names that Java leaves out of its list, each with a zone that keeps the same time.
@@ -34,9 +35,7 @@ def usable_zone(column: str, default_zone: str) -> Column:
     """The zone to compute in: the default for a missing name, null for one that isn't exact IANA."""
     if default_zone not in _java_zones():
         raise SettingsError(f"default_zone is not an IANA time zone: {default_zone}")
-    name = F.col(column)
-    quoted = ", ".join(f"'{zone}'" for zone in _java_zones())
-    zone = F.when(name.isNull(), default_zone).when(F.expr(f"`{column}` IN ({quoted})"), name)
-    for missing, stand_in in _STAND_INS.items():
-        zone = zone.when(name == missing, stand_in)
-    return zone
+    name = F.coalesce(column, F.lit(default_zone))
+    # One comma-separated literal keeps plans far smaller than six hundred separate ones would.
+    is_known = F.find_in_set(name, F.lit(",".join(_java_zones()))) > 0
+    return F.when(is_known, name).otherwise(F.try_element_at(constant_map(_STAND_INS, "string"), name))

@@ -26,15 +26,16 @@ def schedule_stats(sites: DataFrame, rows: DataFrame, rules: Rules = DEFAULT_RUL
     return every_site.fillna({"meeting_count": 0, "fingerprint": ""})
 
 
-def compare_stats(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Label every site of either run as ``added``, ``removed``, ``unchanged`` or ``changed``."""
-    before = old.toDF("site_id", "old_count", "old_fingerprint")
-    after = new.toDF("site_id", "new_count", "new_fingerprint")
+def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The sites of either run's stats, with the columns of ``new``, ``old_count`` and ``change``.
+
+    ``change`` is ``added``, ``removed``, ``unchanged`` or ``changed``.
+    """
+    before = old.withColumnsRenamed({"meeting_count": "old_count", "fingerprint": "old_fingerprint"})
     change = (
         F.when(F.col("old_count").isNull(), "added")
-        .when(F.col("new_count").isNull(), "removed")
-        .when(F.col("old_fingerprint") == F.col("new_fingerprint"), "unchanged")
+        .when(F.col("meeting_count").isNull(), "removed")
+        .when(F.col("old_fingerprint") == F.col("fingerprint"), "unchanged")
         .otherwise("changed")
     )
-    both = before.join(after, "site_id", "full")
-    return both.select("site_id", change.alias("change"), "old_count", "new_count")
+    return before.join(new, "site_id", "full").withColumn("change", change).drop("old_fingerprint")

@@ -31,20 +31,23 @@ def _named_cells() -> dict[str, Column]:
 
 
 @cache
-def _readings(rules: Rules) -> dict[str, Column]:
-    day = recurrence.weekday(F.col("day_text"), rules)
-    hour = recurrence.clock_hour(F.col("time_text"))
-    minute = recurrence.clock_minute(F.col("time_text"))
+def _checks(rules: Rules) -> dict[str, Column]:
+    time_text = F.col("time_text")
     return {
-        "weekday": day,
-        "start_hour": hour,
-        "start_minute": minute,
-        "week_minute": recurrence.minute_of_week(day, hour, minute),
+        "weekday": recurrence.weekday(F.col("day_text"), rules),
+        "clock": F.when(recurrence.is_clock(time_text), time_text),
         "accepted": is_accepted(rules),
         "reject_reason": reject_reason(rules),
     }
 
 
+@cache
+def _start_time() -> dict[str, Column]:
+    hour, minute = recurrence.clock_hour(F.col("clock")), recurrence.clock_minute(F.col("clock"))
+    week_minute = recurrence.minute_of_week(*map(F.col, RECURRENCE))
+    return {"start_hour": hour, "start_minute": minute, "week_minute": week_minute}
+
+
 def trim_margins(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Drop each sheet's heading and footer rows."""
     return rows.where(is_listing(F.col("row_idx"), F.col("row_count"), rules))
@@ -61,7 +64,7 @@ def read_cells(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     That is ``RECURRENCE``, ``week_minute`` (null if out of range), ``accepted`` and
     ``reject_reason``.
     """
-    return name_columns(rows).withColumns(_readings(rules))
+    return name_columns(rows).withColumns(_checks(rules)).withColumns(_start_time())
 
 
 def listing_rows(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,7 +12,6 @@ from weekboard.functions.text import or_empty
 from weekboard.operators import schedule
 from weekboard.operators.joins import join_skewed
 from weekboard.operators.listings import accepted_listings
-from weekboard.scratch import staged
 from weekboard.settings import DEFAULT_RULES, MEETING_MINUTES, Rules
 from weekboard.sources.programmes import SESSION_KEY, flatten_sessions, parse_programmes
 
@@ -75,8 +74,7 @@ def merged_schedule(
     """
     is_busy = F.sum(F.octet_length("body")) > _SLICE_BYTES
     busy = programmes.groupBy("site_id").agg(is_busy.alias("is_busy")).where("is_busy")
-    marked = schedule.mark_long(sites, rows).join(busy, "site_id", "left")
-    marked = staged(marked.withColumn("is_long", F.coalesce("is_long", "is_busy")))
+    marked = schedule.mark_long(sites, rows, crowded=sites.join(busy, "site_id"))
     sessions = flatten_sessions(parse_programmes(programmes))
     is_session = F.col("source") == "programme"
     block = F.coalesce(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weekboard.functions.cells import is_reachable
 from weekboard.functions.free_text import guess_days, guess_time, named_days
 from weekboard.functions.recurrence import WEEKDAYS, is_clock
-from weekboard.functions.text import SPACE
+from weekboard.functions.text import SPACE, constant_map
 from weekboard.operators.joins import join_skewed
 from weekboard.operators.listings import LISTING_KEY, SHOWN_CELLS, listing_rows
 from weekboard.settings import DEFAULT_RULES, Rules
@@ -67,7 +67,7 @@ def propose_repairs(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     readings = _read_spellings(listings.select(*spelling).distinct())
     hour, minute = F.col("start.hour"), F.col("start.minute")
     meridiem = F.when(hour < 12, "AM").otherwise("PM")
-    trust = F.create_map(*(F.lit(item) for pair in RULE_TRUST.items() for item in pair))
+    trust = constant_map(RULE_TRUST, "double")
     zone_trust = F.when(F.col("time").rlike(_NAMES_A_ZONE), _ZONE_TRUST).otherwise(1.0)
     confidence = trust[F.col("days.rule")] * trust[F.col("start.rule")] * zone_trust
     day_names = F.lit([day.title() for day in WEEKDAYS])

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekboard.functions import records
@@ -18,6 +18,7 @@ from weekboard.operators.joins import join_skewed
 from weekboard.operators.listings import accepted_listings
 from weekboard.operators.ordering import number_rows
 from weekboard.operators.sites import attach_site
+from weekboard.scratch import staged
 from weekboard.settings import DEFAULT_RULES, Rules
 
 # The cells that a meeting record is made of, besides its day and time.
@@ -35,8 +36,11 @@ SCHEDULE_FIELDS = (
     "gender",
 )
 
-# The most rows of one schedule that are ever sorted together.
-SLICE_ROWS = 50_000
+# A schedule is sorted in one piece only if its sheet is proven to be shorter than this.
+LONG_SHEET_ROWS = 20_000
+
+# Longer ones are sorted start by start, and a crowded start in blocks of this many row indexes.
+SLICE_ROWS = 200_000
 
 _SCHEDULE_CELLS = ("title", "join_url", "contact")
 _AFTER_ALL_STARTS = 2**63 - 1
@@ -109,14 +113,18 @@ def with_json(meetings: DataFrame) -> DataFrame:
     return meetings
 
 
-def mark_long(sites: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add ``is_long``: whether the site's sheet reaches past one slice.
+def mark_long(sites: DataFrame, rows: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
+    """Add ``is_long`` if any sheet reaches ``LONG_SHEET_ROWS`` or is listed in ``crowded``.
 
     The test is a filter on ``row_idx``, so Parquet statistics skip nearly all of the scan.
     """
-    long_sheets = rows.where(F.col("row_idx") >= SLICE_ROWS).select("sheet_id").distinct()
-    marked = long_sheets.withColumn("is_long", F.lit(True))
-    return join_skewed(sites, marked, ["sheet_id"], "left")
+    long_sheets = rows.where(F.col("row_idx") >= LONG_SHEET_ROWS).select("sheet_id")
+    if crowded is not None:
+        long_sheets = long_sheets.union(crowded.select("sheet_id"))
+    if long_sheets.isEmpty():
+        return sites
+    marks = staged(long_sheets.distinct().withColumn("is_long", F.lit(True)))
+    return join_skewed(sites, marks, ["sheet_id"], "left")
 
 
 def order_schedule(
@@ -127,16 +135,20 @@ def order_schedule(
 ) -> DataFrame:
     """Add ``position`` within each schedule: by next start, nulls last, then by ``ties``.
 
-    A schedule marked ``is_long`` is cut by start and then by ``tie_cut`` (blocks of rows, by
-    default), so it is spread over many tasks even if all of its meetings start at once.
+    The meetings' sites must have been through ``mark_long``. A schedule that ``is_long`` is cut by
+    start and then by ``tie_cut`` (blocks of rows, by default), so it is spread over many tasks even
+    if all of its meetings start at once.
     """
+    order = [F.asc_nulls_last("next_occurrence"), *ties]
+    if "is_long" not in meetings.columns:
+        short_schedule = Window.partitionBy(*schedule).orderBy(*order)
+        return meetings.withColumn("position", F.row_number().over(short_schedule).cast("long"))
     is_long = F.col("is_long")
     tie_cut = tie_cut or [floor_div(F.col("row_idx"), SLICE_ROWS)]
     cuts = [
         F.coalesce(F.when(is_long, F.unix_micros("next_occurrence")), F.lit(_AFTER_ALL_STARTS)),
         F.struct(*(F.when(is_long, part) for part in tie_cut)),
     ]
-    order = [F.asc_nulls_last("next_occurrence"), *ties]
     return number_rows(meetings, "position", schedule, order, cuts, is_cut=is_long)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weekboard.concurrency import together
 from weekboard.functions.instants import instant
-from weekboard.operators.changes import STATS_SCHEMA, compare_stats, schedule_stats
+from weekboard.operators.changes import STATS_SCHEMA, label_changes, schedule_stats
 from weekboard.operators.sites import publishable, rows_of, sheet_ids, with_sheet, with_status
 from weekboard.operators.snapshots import grid_rows, newest, readable, replace_sheets
 from weekboard.plans.schedules import read_sites_and_rows
@@ -33,11 +33,15 @@ def changed_sites(
     Both sides use one ``as_of``, so only edits count. Sheets without a snapshot are built once.
     """
     sites, rows = read_sites_and_rows(spark, input_dir, as_of, rules)
-    latest = staged(newest(read_table(spark, input_dir, "sheet_snapshots")))
-    old = staged(schedule_stats(with_sheet(sites, sheet_ids(rows)), rows, rules))
+    old, latest = together(
+        spark,
+        lambda: staged(schedule_stats(with_sheet(sites, sheet_ids(rows)), rows, rules)),
+        lambda: staged(newest(read_table(spark, input_dir, "sheet_snapshots"))),
+    )
     edited = schedule_stats(with_sheet(sites, readable(latest)), grid_rows(latest), rules)
     untouched = old.join(with_sheet(sites, latest), "site_id", "left_anti")
-    return compare_stats(old, edited.unionByName(untouched))
+    changes = label_changes(old, edited.unionByName(untouched))
+    return changes.select("site_id", "change", "old_count", F.col("meeting_count").alias("new_count"))
 
 
 def publish_changed_only(
@@ -60,38 +64,36 @@ def publish_changed_only(
     templates = read_templates(spark, input_dir, templates_dir)
     output = output_folder(spark, output_dir)
     store, published = SiteStore(spark, output), Table(spark, output, "site_stats", STATS_SCHEMA)
+    is_first_run = not published.exists()
 
     def ready_sites(sheets: DataFrame) -> DataFrame:
         return staged(publishable(with_status(sites, sheets, templates, rules)))
 
-    def publish_first_run() -> None:
-        if not published.exists():
-            first = ready_sites(sheet_ids(rows))
-            store.publish(first, rows, templates, rules)
-            published.replace(schedule_stats(first, rows, rules))
-
-    def fingerprint_current_sheets() -> tuple[DataFrame, DataFrame, DataFrame]:
-        latest = staged(newest(snapshots))
-        untouched = sheet_ids(rows).join(latest, "sheet_id", "left_anti")
-        current_sites = ready_sites(untouched.union(readable(latest).select("sheet_id")))
-        current_rows = replace_sheets(rows, latest)
-        return current_sites, current_rows, staged(schedule_stats(current_sites, current_rows, rules))
+    latest, downloaded = together(
+        spark, lambda: staged(newest(snapshots)), lambda: ready_sites(sheet_ids(rows))
+    )
+    edited = ready_sites(readable(latest).select("sheet_id"))
+    downloaded_stats, edited_stats, _ = together(
+        spark,
+        lambda: staged(schedule_stats(downloaded, rows, rules)),
+        lambda: staged(schedule_stats(edited, grid_rows(latest), rules)),
+        lambda: is_first_run and store.publish(downloaded, rows, templates, rules),
+    )
+    old = published.replace(downloaded_stats) if is_first_run else published.read()
 
-    ready, current, stats = together(spark, fingerprint_current_sheets, publish_first_run)
-    changes = compare_stats(published.read(), stats).where(F.col("change").isin("added", "changed"))
-    changed = staged(ready.join(changes.select("site_id", "change"), "site_id"))
+    untouched = downloaded.join(latest, "sheet_id", "left_anti")
+    current = untouched.join(downloaded_stats, "site_id").unionByName(edited.join(edited_stats, "site_id"))
+    changed = staged(label_changes(old, current).where(F.col("change").isin("added", "changed")))
     if changed.isEmpty():
-        receipts = store.manifest.read().limit(0)
-        return _changed_paths(receipts, changed).drop("as_of")
-    receipts = store.publish(changed, rows_of(current, changed), templates, rules)
+        return _changed_paths(store.manifest.read().limit(0), changed)
+    receipts = store.publish(changed, rows_of(replace_sheets(rows, latest), changed), templates, rules)
     paths = _changed_paths(receipts, changed)
-    store.invalidate(paths)
-    published.upsert(stats.join(changed, "site_id", "left_semi"), ["site_id"])
-    return paths.drop("as_of")
+    store.invalidate(paths, as_of)
+    published.upsert(changed.select(*old.columns), ["site_id"])
+    return paths
 
 
 def _changed_paths(receipts: DataFrame, changed: DataFrame) -> DataFrame:
     path = F.concat(F.lit("/"), "file_name").alias("path")
-    return receipts.join(changed, "site_id").select(
-        path, "site_id", "change", "meeting_count", "byte_count", "as_of"
-    )
+    labelled = receipts.join(changed.select("site_id", "change"), "site_id")
+    return labelled.select(path, "site_id", "change", "meeting_count", "byte_count")

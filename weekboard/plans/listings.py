@@ -44,11 +44,12 @@ def quarantine_listings(
     rows = read_table(spark, input_dir, "sheet_rows")
     accepted = accepted_listings(rows, *CELLS, rules=rules)
     rejected = rejected_listings(rows, rules)
-    return together(
+    stored, _ = together(
         spark,
         lambda: Table(spark, output, "rejected_listings").replace(rejected),
         lambda: Table(spark, output, "accepted_listings").replace(accepted),
     )
+    return stored
 
 
 def classify_platform(

@@ -79,7 +79,7 @@ def rebuild_all(
         status = save("site_status", checked, "site_id")
         return store.publish(publishable(status), rows, templates, rules)
 
-    receipts = together(spark, publish, lambda: save("rejected_listings", rejected, "sheet_id"))
+    receipts, _ = together(spark, publish, lambda: save("rejected_listings", rejected, "sheet_id"))
     store.invalidate_all(as_of)
     return receipts.select("file_name", "site_id", "content_type", *_SIZES)
 

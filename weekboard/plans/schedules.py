@@ -64,11 +64,12 @@ def schedule_from_csv_exports(
     sheets = sheet_ids(rows)
     meetings, rejected = schedule.weekly_schedule(sites, rows, rules), rejected_listings(rows, rules)
     rebuilt = with_sheet(sites, sheets)
-    return together(
+    stored, _ = together(
         spark,
         lambda: Table(spark, output, "schedule").upsert(meetings, ["site_id"], rebuilt),
         lambda: Table(spark, output, "rejected_listings").upsert(rejected, ["sheet_id"], sheets),
     )
+    return stored
 
 
 def schedule_from_cells(
@@ -87,11 +88,12 @@ def schedule_from_cells(
     sites = sites_as_of(read_table(spark, input_dir, "sites"), as_of, rules)
     rows = staged(cells_to_rows(spark, input_dir))
     meetings, rejected = schedule.weekly_schedule(sites, rows, rules), rejected_listings(rows, rules)
-    return together(
+    stored, _ = together(
         spark,
         lambda: Table(spark, output, "schedule").replace(meetings),
         lambda: Table(spark, output, "rejected_listings").replace(rejected),
     )
+    return stored
 
 
 def next_occurrence(

@@ -45,7 +45,7 @@ def publish_artifacts(
     templates = read_templates(spark, input_dir, templates_dir)
     checked = with_status(sites.withColumn("as_of", instant(as_of)), sheet_ids(rows), templates, rules)
     store = SiteStore(spark, output_folder(spark, output_dir))
-    ready = together(spark, lambda: staged(publishable(checked)), lambda: _open(store, input_dir))
+    ready, _ = together(spark, lambda: staged(publishable(checked)), lambda: _open(store, input_dir))
     existed = store.manifest.read().select("file_name", F.lit(True).alias("existed"))
     receipts = store.publish(ready, rows, templates, rules)
     written = receipts.select("file_name", F.lit(True).alias("written"))

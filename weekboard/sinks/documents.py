@@ -34,12 +34,14 @@ from weekboard.sinks import assembly
 from weekboard.sinks.assembly import GZIPPED_DOCUMENT, PAGE, Block, FileKind, Frame
 
 _OPENING, _MEETING, _CLOSING = range(3)
+_SITE_COLUMNS = ("site_id", "sequence", "modified_at", "frame")
 _NOTES_PER_BATCH = 10_000
 
 _RECEIPT = [
     ("file_name", pa.string()),
     ("site_id", pa.string()),
     ("content_type", pa.string()),
+    ("modified_at", pa.timestamp("us", "UTC")),
     ("meeting_count", pa.int64()),
     ("byte_count", pa.int64()),
     ("sha256", pa.string()),
@@ -75,7 +77,7 @@ class _Writer:
         texts = batch["json_text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         for start, end in pairwise([0, *pc.run_end_encode(batch["site_id"]).run_ends.to_pylist()]):
             meetings = texts[start:end][sections[start:end] == _MEETING]
-            note = {name: batch[name][start].as_py() for name in ("site_id", "sequence", "frame")}
+            note = {name: batch[name][start].as_py() for name in _SITE_COLUMNS}
             note["meeting_count"] = len(meetings)
             body = b",".join(meetings)
             if sections[start] == _OPENING and sections[end - 1] == _CLOSING:
@@ -102,6 +104,7 @@ class _Writer:
                 "file_name": name,
                 "site_id": site["site_id"],
                 "content_type": kind.content_type,
+                "modified_at": site["modified_at"],
                 "meeting_count": site["meeting_count"],
                 **sizes,
             }
@@ -137,6 +140,7 @@ def write_site_files(
     folder: str,
     kinds: Sequence[FileKind],
     marker: str,
+    keep: Callable[[DataFrame], DataFrame] = staged,
 ) -> DataFrame:
     """Write ``<site_id><suffix>`` for each site and kind, in the order of ``kinds``.
 
@@ -150,15 +154,17 @@ def write_site_files(
         folder: Where the files go. Work in progress is kept beside it, not in it.
         kinds: The files that each site gets.
         marker: The text in a template that the schedule replaces.
+        keep: Stores the receipts and returns them as stored. The files are written as it runs.
 
     Returns:
-        One receipt per file written.
+        One receipt per file written. Its ``modified_at`` is the site's ``as_of``.
     """
     ship_package(sites.sparkSession)
     template = F.col("template_html") if PAGE in kinds else F.lit(None).cast("string")
     edges = sites.withColumn("section", F.explode(F.lit([_OPENING, _CLOSING]))).select(
         "site_id",
         "section",
+        F.col("as_of").alias("modified_at"),
         F.when(F.col("section") == _OPENING, _frame(template, marker)).alias("frame"),
     )
     sequence = ["site_id", "section", *order]
@@ -169,7 +175,7 @@ def write_site_files(
         .sortWithinPartitions(*sequence)
         .withColumn("sequence", F.monotonically_increasing_id())
         .transform(serialise)
-        .select("site_id", "section", "sequence", "frame", "json_text")
+        .select(*_SITE_COLUMNS, "section", "json_text")
     )
     folder = storage.absolute(folder)
     storage.make_folder(folder)
@@ -177,7 +183,7 @@ def write_site_files(
     copiers = sites.sparkSession.sparkContext.defaultParallelism
     with storage.WorkFolder(storage.parent(folder), "_staging") as staging:
         writer = _Writer(folder, staging, tuple(kinds))
-        return staged(
+        return keep(
             pieces.mapInArrow(writer.write_whole_sites, from_arrow_schema(_NOTE))
             .repartition(copiers, "site_id")
             .sortWithinPartitions("site_id", "sequence")

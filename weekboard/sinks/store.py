@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from weekboard import storage
 from weekboard.functions.instants import instant
 from weekboard.operators import schedule
 from weekboard.operators.sites import pair_templates
+from weekboard.scratch import staged
 from weekboard.settings import DEFAULT_RULES, Rules
 from weekboard.shipping import ship_package
 from weekboard.sinks.assembly import DOCUMENT, PAGE, FileKind
@@ -23,15 +25,10 @@ from weekboard.sinks.tables import Log, Table
 from weekboard.sources.folders import scan_files
 
 _FILES_PER_BATCH = 64
-_MANIFEST = {
-    "file_name": "STRING",
-    "content_type": "STRING",
-    "modified_at": "TIMESTAMP",
-    "byte_count": "BIGINT",
-    "site_id": "STRING",
-    "meeting_count": "BIGINT",
-    "sha256": "STRING",
-}
+_MANIFEST = (
+    "file_name STRING, content_type STRING, modified_at TIMESTAMP, byte_count BIGINT, "
+    "site_id STRING, meeting_count BIGINT, sha256 STRING"
+)
 
 
 def write_schedules(
@@ -41,6 +38,7 @@ def write_schedules(
     kinds: Sequence[FileKind],
     templates: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
+    keep: Callable[[DataFrame], DataFrame] = staged,
 ) -> DataFrame:
     """Build the sites' schedules from sheet rows and write them; return one receipt per file."""
     meetings = schedule.site_meetings(sites, rows, *schedule.RECORD_CELLS, rules=rules)
@@ -52,6 +50,7 @@ def write_schedules(
         folder=folder,
         kinds=kinds,
         marker=rules.marker,
+        keep=keep,
     )
 
 
@@ -89,17 +88,17 @@ class SiteStore:
         self.spark = spark
         self.output_dir = storage.absolute(output_dir)
         self.folder = storage.join(self.output_dir, "public")
-        schema = ", ".join(f"{name} {kind}" for name, kind in _MANIFEST.items())
-        self.manifest = Table(spark, output_dir, "manifest", schema)
+        self.manifest = Table(spark, output_dir, "manifest", _MANIFEST)
         self.invalidations = Log(spark, output_dir, "invalidations", "path STRING, as_of TIMESTAMP")
 
-    def record(self, files: DataFrame) -> None:
-        """Upsert files that are in place into the manifest. Columns that they lack are null."""
-        columns = [
-            (F.col(name) if name in files.columns else F.lit(None).cast(kind)).alias(name)
-            for name, kind in _MANIFEST.items()
-        ]
-        self.manifest.upsert(files.select(*columns), ["file_name"])
+    def _record(self, files: DataFrame) -> DataFrame:
+        """Upsert files into the manifest and return their entries. ``files`` is computed only once."""
+        entries = files.to(DataType.fromDDL(_MANIFEST))
+        if not self.manifest.exists():
+            return self.manifest.replace(entries)
+        entries = staged(entries)
+        self.manifest.upsert(entries, ["file_name"])
+        return entries
 
     def publish(
         self, sites: DataFrame, rows: DataFrame, templates: DataFrame, rules: Rules = DEFAULT_RULES
@@ -108,10 +107,8 @@ class SiteStore:
 
         ``sites`` are publishable ones, with their ``zone`` and ``as_of``.
         """
-        receipts = write_schedules(sites, rows, self.folder, (PAGE, DOCUMENT), templates, rules)
-        written_at = sites.select("site_id", F.col("as_of").alias("modified_at"))
-        self.record(receipts.join(written_at, "site_id"))
-        return receipts
+        kinds = (PAGE, DOCUMENT)
+        return write_schedules(sites, rows, self.folder, kinds, templates, rules, self._record)
 
     def copy_in(self, files: DataFrame) -> None:
         """Fill a new store from a table of files, keeping their types and times in the manifest."""
@@ -122,7 +119,7 @@ class SiteStore:
         storage.make_folder(self.folder)
         with storage.WorkFolder(self.output_dir, "_staging") as staging:
             copy = partial(_copy_in, self.folder, staging)
-            self.record(files.mapInArrow(copy, files.drop("content").schema))
+            self._record(files.mapInArrow(copy, files.drop("content").schema))
 
     def recover(self) -> None:
         """Add to the manifest the files that a stopped run put in place but never recorded."""
@@ -136,7 +133,7 @@ class SiteStore:
             content_type = F.when(name.endswith(PAGE.suffix), PAGE.content_type).when(
                 name.endswith(DOCUMENT.suffix), DOCUMENT.content_type
             )
-            self.record(files.withColumn("content_type", content_type))
+            self._record(files.withColumn("content_type", content_type))
 
     def with_body(self, files: DataFrame) -> DataFrame:
         """Add the text of each named file, read from the store. Each must fit in a single value."""
@@ -144,11 +141,11 @@ class SiteStore:
         schema = files.withColumn("body", F.lit(None).cast("string")).schema
         return files.mapInArrow(partial(_read_back, self.folder), schema)
 
+    def invalidate(self, paths: DataFrame, as_of: datetime) -> None:
+        """Log that the cached copy of each ``path`` must be fetched anew."""
+        entries = paths.select("path", instant(as_of).alias("as_of"))
+        self.invalidations.append(entries, storage.unique_name())
+
     def invalidate_all(self, as_of: datetime) -> None:
         """Log that every cached file must be fetched anew."""
-        run = self.spark.range(1, numPartitions=1)
-        self.invalidate(run.select(F.lit("/*").alias("path"), instant(as_of).alias("as_of")))
-
-    def invalidate(self, paths: DataFrame) -> None:
-        """Log cache paths (``path``, ``as_of``) that must be fetched anew."""
-        self.invalidations.append(paths.select("path", "as_of"), storage.unique_name())
+        self.invalidate(self.spark.sql("SELECT '/*' AS path"), as_of)
