@@ -72,19 +72,28 @@ def listing_rows(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return read_cells(trim_margins(rows, rules), rules)
 
 
+def _once_each(listings: DataFrame, *fields: Column | str) -> DataFrame:
+    """Remove repeats. The parsed numbers ride along as aggregates instead of being compared.
+
+    That keeps later filters on them from being pushed down with a second copy of the parsing.
+    """
+    narrow = listings.select(*LISTING_KEY, *fields)
+    return narrow.dropDuplicates([name for name in narrow.columns if name not in _start_time()])
+
+
 def all_listings(rows: DataFrame, *fields: Column | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per listing, accepted or not: its key and ``fields``."""
-    return listing_rows(rows, rules).select(*LISTING_KEY, *fields).distinct()
+    return _once_each(listing_rows(rows, rules), *fields)
 
 
 def accepted_listings(
     rows: DataFrame, *fields: Column | str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per listing with a start time, a way to connect and a weekday: key and ``fields``."""
-    return listing_rows(rows, rules).where("accepted").select(*LISTING_KEY, *fields).distinct()
+    return _once_each(listing_rows(rows, rules).where("accepted"), *fields)
 
 
 def rejected_listings(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per listing that can't be published, with the reason and without its password."""
     rejected = listing_rows(rows, rules).where(~F.col("accepted"))
-    return rejected.select(*LISTING_KEY, "reject_reason", *SHOWN_CELLS).distinct()
+    return _once_each(rejected, "reject_reason", *SHOWN_CELLS)

@@ -17,7 +17,7 @@ from weekboard.functions.instants import MINUTE, WEEK, floor_div, from_wall, plu
 from weekboard.operators.joins import join_skewed
 from weekboard.operators.listings import accepted_listings
 from weekboard.operators.ordering import number_rows
-from weekboard.operators.sites import attach_site
+from weekboard.operators.sites import attach_site, with_sheet
 from weekboard.scratch import staged
 from weekboard.settings import DEFAULT_RULES, Rules
 
@@ -123,8 +123,11 @@ def mark_long(sites: DataFrame, rows: DataFrame, crowded: DataFrame | None = Non
         long_sheets = long_sheets.union(crowded.select("sheet_id"))
     if long_sheets.isEmpty():
         return sites
-    marks = staged(long_sheets.distinct().withColumn("is_long", F.lit(True)))
-    return join_skewed(sites, marks, ["sheet_id"], "left")
+    # Stored apart, the few long sites have a known size, so Spark can choose to broadcast them.
+    long_sites = staged(with_sheet(sites, long_sheets.distinct()))
+    short_sites = join_skewed(sites, long_sites.select("sheet_id"), ["sheet_id"], "left_anti")
+    marked_long = long_sites.withColumn("is_long", F.lit(True))
+    return short_sites.withColumn("is_long", F.lit(False)).unionByName(marked_long)
 
 
 def order_schedule(

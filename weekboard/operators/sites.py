@@ -49,7 +49,7 @@ def sheet_ids(rows: DataFrame) -> DataFrame:
 
 def with_sheet(sites: DataFrame, sheets: DataFrame) -> DataFrame:
     """The sites whose sheet is among ``sheets``, which has one row per sheet."""
-    return sites.join(sheets.select("sheet_id"), "sheet_id", "left_semi")
+    return join_skewed(sites, sheets.select("sheet_id"), ["sheet_id"], "left_semi")
 
 
 def pair_templates(sites: DataFrame, templates: DataFrame) -> DataFrame:
@@ -107,13 +107,10 @@ def count_rows(sites: DataFrame, rows: DataFrame, rules: Rules = DEFAULT_RULES)
 
 def find_unused(sites: DataFrame, rows: DataFrame, template_files: DataFrame) -> DataFrame:
     """The sheets (sized in rows) and template files (sized in bytes) that no site names."""
-    named_sheets = sites.select("sheet_id").distinct()
+    sheet_sizes = rows.groupBy("sheet_id").agg(F.count_distinct("row_idx").alias("size"))
+    sheets = sheet_sizes.join(sheet_ids(sites), "sheet_id", "left_anti")
+    file_sizes = template_files.select("file_name", F.octet_length("template_html").alias("size"))
     named_files = sites.select(F.concat("site_id", F.lit(TEMPLATE_SUFFIX)).alias("file_name"))
-    sheets = (
-        join_skewed(rows.select(*LISTING_KEY), named_sheets, ["sheet_id"], "left_anti")
-        .groupBy(F.lit("sheet").alias("kind"), F.col("sheet_id").alias("name"))
-        .agg(F.count_distinct("row_idx").alias("size"))
-    )
-    size = F.octet_length("template_html").cast("long").alias("size")
-    files = template_files.select("file_name", size).join(named_files, "file_name", "left_anti")
-    return sheets.union(files.select(F.lit("template"), "file_name", "size"))
+    files = file_sizes.join(named_files, "file_name", "left_anti")
+    both = sheets.select(F.lit("sheet"), "*").union(files.select(F.lit("template"), "*"))
+    return both.toDF("kind", "name", "size")

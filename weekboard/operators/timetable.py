@@ -52,8 +52,8 @@ def coverage_grid(meetings: DataFrame) -> DataFrame:
 def weekly_gaps(listings: DataFrame) -> DataFrame:
     """Per sheet: the minutes of the week that its listings cover, and the longest stretch they don't."""
     start = F.col("week_minute")
-    starts = listings.select("sheet_id", start).distinct().where(start.isNotNull())
-    in_order = Window.partitionBy("sheet_id").orderBy(start)
+    starts = listings.select("sheet_id", start).distinct()
+    in_order = Window.partitionBy("sheet_id").orderBy(start.asc_nulls_last())
     following = F.coalesce(F.lead(start).over(in_order), F.first(start).over(in_order) + MINUTES_PER_WEEK)
     gaps = starts.select(
         "sheet_id",
@@ -61,7 +61,7 @@ def weekly_gaps(listings: DataFrame) -> DataFrame:
         ((start + MEETING_MINUTES) % MINUTES_PER_WEEK).alias("begin"),
     )
     length, begin = F.col("length"), F.col("begin")
-    return gaps.groupBy("sheet_id").agg(
+    return gaps.where(begin.isNotNull()).groupBy("sheet_id").agg(
         (MINUTES_PER_WEEK - F.sum(length)).cast("int").alias("covered_minutes"),
         F.count_if(length > 0).cast("int").alias("gap_count"),
         F.max(length).alias("gap_minutes"),

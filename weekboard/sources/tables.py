@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekboard.settings import require
+from weekboard.settings import SettingsError, require
 from weekboard.storage import absolute, exists, join
 
 SCHEMAS = {
@@ -54,6 +54,8 @@ def stream_table(
     spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of the files that are added to it."""
+    if not has_table(input_dir, name):
+        raise SettingsError(f"{input_dir} has no table {name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
