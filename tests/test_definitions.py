@@ -10,7 +10,7 @@ from tests.support import add_tables, assert_matches_definition, data_dir
 from weekboard.catalog import JOBS
 from weekboard.sources.tables import SCHEMAS
 
-# Estimates, models and compressed files have tests of their own.
+# These have tests of their own: against brute force, a round trip or held-out answers.
 WITHOUT_STATEMENT = {
     "approx_distinct_rooms",
     "approx_wait_quantiles",
@@ -20,6 +20,8 @@ WITHOUT_STATEMENT = {
     "meeting_format_clusters",
     "organiser_groups",
     "publish_gzip",
+    "publish_with_programmes",
+    "registry_fixes",
     "repair_free_text_schedules",
 }
 WITH_SLICED_PLAN = [

@@ -29,6 +29,7 @@ THEMES: dict[str, tuple[Job, ...]] = {
     "Publishing": (
         publishing.rebuild_all,
         publishing.rebuild_from_json_exports,
+        publishing.publish_with_programmes,
         publishing.schedule_documents,
         publishing.render_pages,
         publishing.publish_gzip,
@@ -66,7 +67,9 @@ THEMES: dict[str, tuple[Job, ...]] = {
         listings.normalize_recurrence,
         registry.site_status,
         registry.site_counts,
+        registry.run_summary,
         registry.unused_inputs,
+        registry.registry_fixes,
     ),
     "Help for editors": (
         quality.audit_listings,

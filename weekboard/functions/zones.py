@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from weekboard.functions.text import constant_map
+from weekboard.functions.text import constant_map, trimmed
 from weekboard.settings import SettingsError
 
 # IANA names that Java leaves out of its list, each with a zone that keeps the same time.
@@ -21,6 +21,14 @@ _STAND_INS = {
     "ROC": "Asia/Taipei",
 }
 
+# Everyday names of North American zones.
+_EVERYDAY_NAMES = {
+    "Eastern Time": "America/New_York",
+    "Central Time": "America/Chicago",
+    "Mountain Time": "America/Denver",
+    "Pacific Time": "America/Los_Angeles",
+}
+
 
 @cache
 def _java_zones() -> list[str]:
@@ -39,3 +47,10 @@ def usable_zone(column: str, default_zone: str) -> Column:
     # One comma-separated literal keeps plans far smaller than six hundred separate ones would.
     is_known = F.find_in_set(name, F.lit(",".join(_java_zones()))) > 0
     return F.when(is_known, name).otherwise(F.try_element_at(constant_map(_STAND_INS, "string"), name))
+
+
+def likely_zone(name: Column) -> Column:
+    """The IANA name meant by one in the wrong case, with spaces, or in everyday words; else null."""
+    spellings = {zone: zone for zone in _java_zones()} | _EVERYDAY_NAMES
+    tidied = {text.lower().replace("_", " "): zone for text, zone in spellings.items()}
+    return F.try_element_at(constant_map(tidied, "string"), F.translate(F.lower(trimmed(name)), "_", " "))

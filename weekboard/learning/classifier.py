@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekboard import storage
+from weekboard.scratch import staged
 from weekboard.sinks.tables import Commits
 
 _MODEL_TYPES = {kind.__name__: kind for kind in (LogisticRegressionModel, NaiveBayesModel)}
@@ -60,7 +61,8 @@ class TokenClassifier:
             .union(priors)
             .withColumn("label", F.array_position(names, F.col("label")) - 1)
         )
-        return cls(tuple(labels), learner.setWeightCol("weight").fit(_hashed(indexed, feature_count)))
+        features = _hashed(staged(indexed), feature_count)
+        return cls(tuple(labels), learner.setWeightCol("weight").fit(features))
 
     @classmethod
     def load(cls, output_dir: str, name: str) -> TokenClassifier:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from weekboard.functions.classify import MEN_WORDS, WOMEN_WORDS
 from weekboard.functions.recurrence import WEEKDAYS
 from weekboard.functions.text import or_empty
+from weekboard.operators.joins import join_skewed
 from weekboard.operators.listings import LISTING_KEY, accepted_listings
 from weekboard.scratch import output_folder, staged
 from weekboard.settings import DEFAULT_RULES, Rules
@@ -27,7 +28,7 @@ _NOT_A_FORMAT = (
     *MEN_WORDS,
     *WEEKDAYS,
     *"women's men's ladies guys sisters brothers mums dads mujeres hombres".split(),
-    *"open closed only mixed everyone all meeting".split(),
+    *"open closed only mixed everyone all young people seniors parents meeting".split(),
     *"aa an and at de for in of on the to with".split(),
 )
 _WORD = r"\p{L}[\p{L}\p{M}]++(?:['-]\p{L}++)*+"
@@ -37,8 +38,9 @@ _WORD = r"\p{L}[\p{L}\p{M}]++(?:['-]\p{L}++)*+"
 _LAST_WORD_WEIGHTS = (8, 4)
 _NOTES_WEIGHT = 0.2
 
+# A format needs terms that at least one listing in this many uses; rarer ones are names of places.
+_RAREST_TERM = 500
 _VOCABULARY_SIZE = 2000
-_NAME_SHARE = 0.25
 
 
 def _terms(text: Column) -> Column:
@@ -57,11 +59,15 @@ def _weighted(terms: Column) -> Column:
     return F.flatten(F.transform(terms, repeated))
 
 
-def _vocabulary(texts: DataFrame) -> list[str]:
-    """The terms of the most listings; the model's width, not a limit on the listings it covers."""
-    terms = texts.select(F.explode(F.array_union("title_terms", "note_terms")).alias("term"), "weight")
-    ranked = terms.groupBy("term").agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "term")
-    return [row["term"] for row in ranked.take(_VOCABULARY_SIZE)]
+def _all_terms() -> Column:
+    return F.array_union("title_terms", "note_terms")
+
+
+def _common_terms(described: DataFrame) -> dict[str, int]:
+    """The model's vocabulary, with the number of listings that use each term."""
+    counts = described.select(F.explode(_all_terms()).alias("term")).groupBy("term").count()
+    common = counts.where(F.col("count") * _RAREST_TERM >= described.select(F.count("*")).scalar())
+    return dict(common.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE))
 
 
 def _vectoriser(vocabulary: Sequence[str]) -> PipelineModel:
@@ -82,36 +88,52 @@ def _vectoriser(vocabulary: Sequence[str]) -> PipelineModel:
     )
 
 
-def _format_name(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
-    """The one or two heaviest terms of a cluster, the heaviest last as in a title."""
-    weights = centre.reshape(2, -1).max(axis=0)
-    heaviest = np.argsort(weights, kind="stable")[-2:]
-    return " ".join(vocabulary[i] for i in heaviest if weights[i] >= _NAME_SHARE * weights.max())
+def _format_names(
+    centres: Sequence[np.ndarray], points: DataFrame, term_counts: Mapping[str, int]
+) -> list[str]:
+    """Each cluster's heaviest term, after its second heaviest if the two form a set phrase.
+
+    They do if the rarer of them mostly comes with the other, across all listings.
+    """
+    vocabulary = np.array(list(term_counts))
+    weights = (centre.reshape(2, -1).max(axis=0) for centre in centres)
+    heaviest = [vocabulary[np.argsort(each, kind="stable")[-2:]].tolist() for each in weights]
+    phrases = F.lit(sorted({" ".join(terms) for terms in heaviest}))
+    used = F.filter(phrases, lambda phrase: F.size(F.array_except(F.split(phrase, " "), _all_terms())) == 0)
+    uses = dict(points.withColumn("phrase", F.explode(used)).groupBy("phrase").sum("count").collect())
+
+    def name(terms: list[str]) -> str:
+        is_phrase = uses.get(" ".join(terms), 0) > min(map(term_counts.get, terms)) / 2
+        return " ".join(terms) if is_phrase else terms[-1]
+
+    return [name(terms) for terms in heaviest]
 
 
 def assign_formats(listings: DataFrame, clusters: int) -> DataFrame:
-    """Give each listing with ``title`` and ``notes`` a ``format_name``, null if it has no known term.
+    """Give each listing with ``title`` and ``notes`` a ``format_name``, or null if none fits it.
 
-    Equal texts become one weighted point for k-means. Clusters that earn the same name are one
-    format, so ``clusters`` is only an upper bound.
+    Listings with the same common terms become one weighted point for k-means. Clusters that earn
+    the same name are one format, so ``clusters`` is only an upper bound.
     """
-    terms = {"title_terms": _terms(F.col("title")), "note_terms": F.array_distinct(_terms(F.col("notes")))}
-    described = listings.withColumns(terms).withColumn("title_terms", _weighted(F.col("title_terms")))
-    described = staged(described.drop("notes"))
-    texts = staged(described.groupBy(*terms).agg(F.count("*").alias("weight")))
-    vocabulary = _vocabulary(texts)
-    if not vocabulary:
-        return described.drop(*terms).withColumn("format_name", F.lit(None).cast("string"))
-    known_terms = F.split(F.lit(" ".join(vocabulary)), " ")
-    has_terms = F.exists(F.concat(*terms), lambda term: F.array_contains(known_terms, term))
-    vectoriser = _vectoriser(vocabulary)
-    learner = KMeans(k=clusters, weightCol="weight", maxIter=10, tol=0.01, seed=1)
-    model = learner.fit(vectoriser.transform(texts.where(has_terms)))
-    names = F.lit([_format_name(centre, vocabulary) for centre in model.clusterCenters()])
-    return model.transform(vectoriser.transform(described)).select(
-        *described.drop(*terms).columns,
-        F.when(has_terms, F.get(names, F.col("prediction"))).alias("format_name"),
+    key = ["title_terms", "note_terms"]
+    terms = (_weighted(F.col("title_terms")), F.sort_array(F.array_distinct(_terms(F.col("notes")))))
+    described = listings.withColumn("title_terms", _terms(F.col("title")))
+    described = staged(described.withColumns(dict(zip(key, terms))).drop("notes"))
+    term_counts = _common_terms(described)
+    if not term_counts:
+        return described.drop(*key).withColumn("format_name", F.lit(None).cast("string"))
+    vocabulary = F.split(F.lit(" ".join(term_counts)), " ")
+    described = described.withColumns(
+        {name: F.filter(name, lambda term: F.array_contains(vocabulary, term)) for name in key}
     )
+    texts = described.groupBy(*key).count().where(F.size(_all_terms()) > 0)
+    points = staged(_vectoriser(list(term_counts)).transform(texts).select(*key, "count", "features"))
+    model = KMeans(k=clusters, weightCol="count", maxIter=10, tol=0.05, seed=1).fit(points)
+    names = F.lit(_format_names(model.clusterCenters(), points, term_counts))
+    named = model.transform(points).select(*key, F.get(names, F.col("prediction")).alias("format_name"))
+    # K-means puts every point somewhere, so a listing must also use a word of the format's name.
+    named = named.where(F.arrays_overlap(F.split("format_name", " "), _all_terms()))
+    return join_skewed(described, named, key, "left").drop(*key)
 
 
 def meeting_format_clusters(
@@ -119,7 +141,7 @@ def meeting_format_clusters(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    clusters: int = 40,
+    clusters: int = 60,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Discover meeting formats from titles and notes, to offer as filters on the sites.

@@ -1,4 +1,4 @@
-"""The registry: which sites can be published, in which zone, from which sheet and template."""
+"""Which sites can be published, in which zone, from which sheet and template."""
 
 from __future__ import annotations
 
@@ -7,13 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekboard.functions.cells import is_listing
 from weekboard.functions.instants import instant
 from weekboard.functions.zones import usable_zone
 from weekboard.operators.joins import join_skewed
-from weekboard.operators.listings import LISTING_KEY, read_cells
 from weekboard.settings import DEFAULT_RULES, Rules
-from weekboard.sources.templates import TEMPLATE_SUFFIX
 
 
 def names_a_file(site_id: Column) -> Column:
@@ -89,28 +86,3 @@ def publishable(checked: DataFrame) -> DataFrame:
 def rows_of(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """The rows of the sheets that these sites show."""
     return join_skewed(rows, sites.select("sheet_id").distinct(), ["sheet_id"], "left_semi")
-
-
-def count_rows(sites: DataFrame, rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per site with a sheet: its rows above the footer, its listings, and how many are published."""
-    listing = is_listing(F.col("row_idx"), F.col("row_count"), rules)
-    verdict = F.when(listing, F.col("accepted")).alias("accepted")
-    judged = read_cells(rows, rules).select(*LISTING_KEY, "row_count", verdict).distinct()
-    per_sheet = judged.groupBy("sheet_id").agg(
-        (F.max("row_count") - rules.footer_rows).alias("raw_count"),
-        F.count("accepted").alias("listing_count"),
-        F.count_if(~F.col("accepted")).alias("rejected_count"),
-        F.count_if("accepted").alias("published_count"),
-    )
-    return attach_site(per_sheet, sites).select("site_id", *per_sheet.columns[1:])
-
-
-def find_unused(sites: DataFrame, rows: DataFrame, template_files: DataFrame) -> DataFrame:
-    """The sheets (sized in rows) and template files (sized in bytes) that no site names."""
-    sheet_sizes = rows.groupBy("sheet_id").agg(F.count_distinct("row_idx").alias("size"))
-    sheets = sheet_sizes.join(sheet_ids(sites), "sheet_id", "left_anti")
-    file_sizes = template_files.select("file_name", F.octet_length("template_html").alias("size"))
-    named_files = sites.select(F.concat("site_id", F.lit(TEMPLATE_SUFFIX)).alias("file_name"))
-    files = file_sizes.join(named_files, "file_name", "left_anti")
-    both = sheets.select(F.lit("sheet"), "*").union(files.select(F.lit("template"), "*"))
-    return both.toDF("kind", "name", "size")

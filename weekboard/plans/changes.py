@@ -12,7 +12,7 @@ from weekboard.functions.instants import instant
 from weekboard.operators.changes import STATS_SCHEMA, label_changes, schedule_stats
 from weekboard.operators.sites import publishable, rows_of, sheet_ids, with_sheet, with_status
 from weekboard.operators.snapshots import grid_rows, newest, readable, replace_sheets
-from weekboard.plans.schedules import read_sites_and_rows
+from weekboard.plans.inputs import read_sites_and_rows
 from weekboard.scratch import output_folder, staged
 from weekboard.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from weekboard.sinks.store import SiteStore

@@ -8,19 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekboard.operators import programmes
 from weekboard.operators.sites import sheet_ids, with_sheet, zoned_sites
-from weekboard.plans.schedules import read_sites_and_rows
+from weekboard.plans.inputs import read_sessions, read_sites_and_rows
 from weekboard.scratch import output_folder
 from weekboard.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from weekboard.sinks.tables import Table
-from weekboard.sources.programmes import SESSION_KEY, flatten_sessions, parse_programmes
+from weekboard.sources.programmes import SESSION_KEY
 from weekboard.sources.tables import read_table, read_tables
 
 
-def read_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The sessions of all readable programmes."""
-    return flatten_sessions(parse_programmes(read_table(spark, input_dir, "programmes")))
-
-
 def programme_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn each session of an event programme into a meeting record."""
     return programmes.session_records(read_sessions(spark, input_dir))

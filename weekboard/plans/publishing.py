@@ -14,7 +14,7 @@ from weekboard.operators.listings import rejected_listings
 from weekboard.operators.sites import names_a_file, publishable, sheet_ids, with_sheet, with_status
 from weekboard.operators.snapshots import grid_rows, newest
 from weekboard.plans.ingest import load_json_exports
-from weekboard.plans.schedules import read_sites_and_rows
+from weekboard.plans.inputs import read_sessions, read_site_inputs, read_sites_and_rows
 from weekboard.scratch import output_folder, staged
 from weekboard.settings import (
     DEFAULT_AS_OF,
@@ -27,6 +27,7 @@ from weekboard.settings import (
 from weekboard.sinks.assembly import DOCUMENT, GZIPPED_DOCUMENT, PAGE
 from weekboard.sinks.store import SiteStore, write_schedules
 from weekboard.sinks.tables import Table
+from weekboard.sources.folders import with_text
 from weekboard.sources.tables import read_table, read_tables
 from weekboard.sources.templates import read_templates
 
@@ -111,9 +112,29 @@ def rebuild_from_json_exports(
     receipts = store.publish(ready, rows, templates, rules)
     store.invalidate_all(as_of)
     files = receipts.join(ready.select("site_id", "delivery_id"), "site_id")
-    return store.with_body(
-        files.select("file_name", "site_id", "content_type", "delivery_id", "meeting_count")
-    )
+    files = files.select("file_name", "site_id", "content_type", "delivery_id", "meeting_count")
+    return with_text(files, store.folder, "body")
+
+
+def publish_with_programmes(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    templates_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish every site with the one-off sessions of its programmes among its weekly meetings.
+
+    A site without sessions gets the same bytes as from ``rebuild_all``.
+    """
+    checked, rows, templates = read_site_inputs(spark, input_dir, as_of, templates_dir, rules)
+    store = SiteStore(spark, output_folder(spark, output_dir))
+    ready = staged(publishable(checked))
+    receipts = store.publish(ready, rows, templates, rules, read_sessions(spark, input_dir))
+    store.invalidate_all(as_of)
+    return receipts.select("file_name", "site_id", "content_type", *_SIZES)
 
 
 def schedule_documents(
@@ -145,11 +166,10 @@ def render_pages(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Put each site's schedule into its template at the marker, as ``pages/<site_id>.html``."""
-    sites, rows = read_tables(spark, input_dir, "sites", "sheet_rows")
-    templates = read_templates(spark, input_dir, templates_dir)
-    checked = with_status(sites.withColumn("as_of", instant(as_of)), sheet_ids(rows), templates, rules)
+    checked, rows, templates = read_site_inputs(spark, input_dir, as_of, templates_dir, rules)
     folder = storage.join(output_folder(spark, output_dir), "pages")
-    receipts = write_schedules(staged(publishable(checked)), rows, folder, [PAGE], templates, rules)
+    ready = staged(publishable(checked))
+    receipts = write_schedules(ready, rows, folder, [PAGE], templates=templates, rules=rules)
     injected = F.col("template_html").contains(rules.marker).alias("injected")
     pages = receipts.join(templates.select("site_id", injected), "site_id")
     return pages.select("site_id", "injected", "byte_count", "sha256")

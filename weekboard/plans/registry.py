@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekboard.operators.sites import count_rows, find_unused, sheet_ids, with_status
+from weekboard.operators.registry import count_rows, find_unused, suggest_fixes, summarise_statuses
+from weekboard.operators.sites import sheet_ids, with_status
 from weekboard.settings import DEFAULT_RULES, Rules
 from weekboard.sources.tables import read_tables
 from weekboard.sources.templates import read_templates
@@ -32,3 +33,21 @@ def site_counts(spark: SparkSession, input_dir: str, *, rules: Rules = DEFAULT_R
 def unused_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the sheets and template files that no site uses, so that registry mistakes get noticed."""
     return find_unused(*read_tables(spark, input_dir, "sites", "sheet_rows", "templates"))
+
+
+def run_summary(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    templates_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Sum up a rebuild in one row per status, as the body of a notification or the input of an alert."""
+    sites, rows = read_tables(spark, input_dir, "sites", "sheet_rows")
+    statuses = site_status(spark, input_dir, templates_dir=templates_dir, rules=rules)
+    return summarise_statuses(statuses, count_rows(sites, rows, rules))
+
+
+def registry_fixes(spark: SparkSession, input_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Suggest corrections for the mistyped zones and sheet ids that keep sites from being published."""
+    return suggest_fixes(*read_tables(spark, input_dir, "sites", "sheet_rows"), rules)

@@ -16,7 +16,7 @@ from weekboard.operators.history import room_moves
 from weekboard.operators.listings import LISTING_KEY, accepted_listings, listing_rows
 from weekboard.operators.schedule import dated_meetings, with_fields
 from weekboard.operators.snapshots import grid_rows
-from weekboard.plans.schedules import read_sites_and_rows
+from weekboard.plans.inputs import read_sites_and_rows
 from weekboard.scratch import output_folder, staged
 from weekboard.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from weekboard.sinks.tables import Table

@@ -13,18 +13,11 @@ from weekboard.operators.listings import rejected_listings
 from weekboard.operators.schedule import RECORD_CELLS
 from weekboard.operators.sites import sheet_ids, sites_as_of, with_sheet
 from weekboard.plans.ingest import cells_to_rows, sheet_scan_csv
+from weekboard.plans.inputs import read_sites_and_rows
 from weekboard.scratch import output_folder, staged
 from weekboard.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from weekboard.sinks.tables import Table
-from weekboard.sources.tables import read_table, read_tables
-
-
-def read_sites_and_rows(
-    spark: SparkSession, input_dir: str, as_of: datetime, rules: Rules
-) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of a schedule: the sites with a valid zone at ``as_of``, and the sheet rows."""
-    sites, rows = read_tables(spark, input_dir, "sites", "sheet_rows")
-    return sites_as_of(sites, as_of, rules), rows
+from weekboard.sources.tables import read_table
 
 
 def generate_schedule(

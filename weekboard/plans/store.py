@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from weekboard.concurrency import together
 from weekboard.functions.instants import MINUTE, instant, plus_seconds
-from weekboard.operators.sites import publishable, rows_of, sheet_ids, with_status
+from weekboard.operators.sites import publishable, rows_of
 from weekboard.operators.stored_files import audit_store, file_pairs
+from weekboard.plans.inputs import read_site_inputs
 from weekboard.scratch import output_folder, staged
 from weekboard.settings import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_START, Rules
 from weekboard.sinks.store import SiteStore
 from weekboard.sinks.tables import Table
 from weekboard.sources.published import parse_schedules, stored_meetings
 from weekboard.sources.tables import has_table, read_table, read_tables
-from weekboard.sources.templates import read_templates
 
 
 def _open(store: SiteStore, input_dir: str) -> None:
@@ -41,9 +41,7 @@ def publish_artifacts(
 
     Files of failed and unregistered sites, and unrelated files, are kept as they are.
     """
-    sites, rows = read_tables(spark, input_dir, "sites", "sheet_rows")
-    templates = read_templates(spark, input_dir, templates_dir)
-    checked = with_status(sites.withColumn("as_of", instant(as_of)), sheet_ids(rows), templates, rules)
+    checked, rows, templates = read_site_inputs(spark, input_dir, as_of, templates_dir, rules)
     store = SiteStore(spark, output_folder(spark, output_dir))
     ready, _ = together(spark, lambda: staged(publishable(checked)), lambda: _open(store, input_dir))
     existed = store.manifest.read().select("file_name", F.lit(True).alias("existed"))
@@ -74,9 +72,7 @@ def resume_publish(
     Returns one row per site: ``skipped``, ``republished`` or ``failed``, and its files' sizes.
     """
     as_of = instant(run_start)
-    sites, rows = read_tables(spark, input_dir, "sites", "sheet_rows")
-    templates = read_templates(spark, input_dir, templates_dir)
-    checked = with_status(sites.withColumn("as_of", as_of), sheet_ids(rows), templates, rules)
+    checked, rows, templates = read_site_inputs(spark, input_dir, run_start, templates_dir, rules)
     store = SiteStore(spark, output_folder(spark, output_dir))
     _open(store, input_dir)
     finished = (F.col("html.modified_at") >= as_of) & (F.col("json.modified_at") >= as_of)

@@ -11,7 +11,7 @@ from weekboard.operators import calendar, timetable
 from weekboard.operators.listings import accepted_listings, listing_rows
 from weekboard.operators.schedule import dated_meetings, site_meetings, with_fields
 from weekboard.operators.sites import with_default_zone, zoned_sites
-from weekboard.plans.schedules import read_sites_and_rows
+from weekboard.plans.inputs import read_sites_and_rows
 from weekboard.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from weekboard.sources.tables import read_table, read_tables
 

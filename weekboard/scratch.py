@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import atexit
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from weekboard.settings import SettingsError, require
 from weekboard.storage import WorkFolder, absolute, join, unique_name
 
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -42,12 +47,24 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return absolute(output_dir)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Free the space of frames staged inside the block when it ends, as a long-lived stream must."""
+    with WorkFolder(_process_folder(_shared_folder(spark)), "stages") as folder:
+        token = _stage_folder.set(folder)
+        try:
+            yield
+        finally:
+            _stage_folder.reset(token)
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Compute a frame once and continue from a written copy, which survives lost executors.
 
     Unlike a checkpoint, the copy can be read by column and tells the planner its true size.
     """
     spark = frame.sparkSession
-    location = scratch_location(spark, "stage")
+    folder = _stage_folder.get()
+    location = join(folder, unique_name()) if folder else scratch_location(spark, "stage")
     frame.write.parquet(location)
     return spark.read.schema(frame.schema).parquet(location)

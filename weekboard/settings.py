@@ -44,6 +44,8 @@ class Rules:
     marker: str = "/* INJECT_SCHEDULE_JSON */"
 
     def __post_init__(self) -> None:
+        # Rules key the caches of column expressions, so aliases given as a list or dict are frozen.
+        object.__setattr__(self, "weekday_aliases", tuple(dict(self.weekday_aliases).items()))
         require(default_zone=self.default_zone, marker=self.marker)
         if min(self.header_rows, self.footer_rows, self.grace_minutes) < 0:
             raise SettingsError("header_rows, footer_rows and grace_minutes must not be negative")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice, pairwise
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -75,15 +75,19 @@ class _Writer:
     def _batch_notes(self, batch: pa.RecordBatch) -> Iterator[dict]:
         sections = batch["section"].to_numpy()
         texts = batch["json_text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        for start, end in pairwise([0, *pc.run_end_encode(batch["site_id"]).run_ends.to_pylist()]):
+        edges = [0, *pc.run_end_encode(batch["site_id"]).run_ends.to_pylist()]
+        first_rows = batch.select(_SITE_COLUMNS).take(edges[:-1]).to_pylist()
+
+        def write_stretch(index: int) -> list[dict]:
+            start, end = edges[index], edges[index + 1]
             meetings = texts[start:end][sections[start:end] == _MEETING]
-            note = {name: batch[name][start].as_py() for name in _SITE_COLUMNS}
-            note["meeting_count"] = len(meetings)
+            note = {**first_rows[index], "meeting_count": len(meetings)}
             body = b",".join(meetings)
             if sections[start] == _OPENING and sections[end - 1] == _CLOSING:
-                yield from self._publish(note, partial(iter, [Block(body)]))
-            else:
-                yield {**note, "part": self._save_part(body) if body else None}
+                return list(self._publish(note, lambda: [Block(body)]))
+            return [{**note, "part": self._save_part(body) if body else None}]
+
+        return chain(*storage.for_each_file(self.folder, write_stretch, range(len(first_rows))))
 
     def _receipts(self, notes: Iterable[dict]) -> Iterator[dict]:
         for _, site_notes in groupby(notes, itemgetter("site_id")):

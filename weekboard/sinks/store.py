@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 from weekboard import storage
 from weekboard.functions.instants import instant
 from weekboard.operators import schedule
+from weekboard.operators.programmes import merged_records, merged_ties
 from weekboard.operators.sites import pair_templates
 from weekboard.scratch import staged
 from weekboard.settings import DEFAULT_RULES, Rules
@@ -24,7 +25,6 @@ from weekboard.sinks.documents import write_site_files
 from weekboard.sinks.tables import Log, Table
 from weekboard.sources.folders import scan_files
 
-_FILES_PER_BATCH = 64
 _MANIFEST = (
     "file_name STRING, content_type STRING, modified_at TIMESTAMP, byte_count BIGINT, "
     "site_id STRING, meeting_count BIGINT, sha256 STRING"
@@ -36,22 +36,26 @@ def write_schedules(
     rows: DataFrame,
     folder: str,
     kinds: Sequence[FileKind],
+    *,
     templates: DataFrame | None = None,
+    sessions: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
     keep: Callable[[DataFrame], DataFrame] = staged,
 ) -> DataFrame:
-    """Build the sites' schedules from sheet rows and write them; return one receipt per file."""
-    meetings = schedule.site_meetings(sites, rows, *schedule.RECORD_CELLS, rules=rules)
-    return write_site_files(
-        sites if templates is None else pair_templates(sites, templates),
-        meetings.select("site_id", "next_occurrence", "row_idx", *schedule.RECORD_CELLS),
-        order=[F.asc_nulls_last("next_occurrence"), "row_idx"],
-        serialise=lambda placed: schedule.with_json(schedule.as_records(placed, rules)),
-        folder=folder,
-        kinds=kinds,
-        marker=rules.marker,
-        keep=keep,
-    )
+    """Build the sites' schedules from sheet rows and any one-off sessions, and ``write_site_files``."""
+    if sessions is None:
+        meetings = schedule.site_meetings(sites, rows, *schedule.RECORD_CELLS, rules=rules)
+        meetings = meetings.select("site_id", "next_occurrence", "row_idx", *schedule.RECORD_CELLS)
+        ties = ["row_idx"]
+    else:
+        meetings, ties = merged_records(sites, rows, sessions, rules), merged_ties()
+
+    def serialise(ordered: DataFrame) -> DataFrame:
+        return schedule.with_json(schedule.as_records(ordered, rules) if sessions is None else ordered)
+
+    framed = sites if templates is None else pair_templates(sites, templates)
+    order = [F.asc_nulls_last("next_occurrence"), *ties]
+    return write_site_files(framed, meetings, order, serialise, folder, kinds, rules.marker, keep)
 
 
 def _stored_path(file_name: str) -> str:
@@ -62,23 +66,16 @@ def _stored_path(file_name: str) -> str:
 
 
 def _copy_in(folder: str, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.select(["file_name", "content_type", "content"]).to_pylist():
-            path = _stored_path(file["file_name"])
-            location = storage.join(folder, path)
-            if "/" in path:
-                storage.make_folder(storage.parent(location))
-            storage.put_file(location, [file["content"]], staging, file["content_type"])
-        yield batch.drop_columns("content")
+    def copy(file: dict) -> None:
+        path = _stored_path(file["file_name"])
+        location = storage.join(folder, path)
+        if "/" in path:
+            storage.make_folder(storage.parent(location))
+        storage.put_file(location, [file["content"]], staging, file["content_type"])
 
-
-def _read_back(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-            files = batch.slice(start, _FILES_PER_BATCH)
-            names = files["file_name"].to_pylist()
-            bodies = [storage.read_bytes(storage.join(folder, _stored_path(name))) for name in names]
-            yield files.append_column("body", pa.array(bodies, pa.string()))
+        storage.for_each_file(folder, copy, batch.drop_columns("modified_at").to_pylist())
+        yield batch.drop_columns("content")
 
 
 class SiteStore:
@@ -101,14 +98,19 @@ class SiteStore:
         return entries
 
     def publish(
-        self, sites: DataFrame, rows: DataFrame, templates: DataFrame, rules: Rules = DEFAULT_RULES
+        self,
+        sites: DataFrame,
+        rows: DataFrame,
+        templates: DataFrame,
+        rules: Rules = DEFAULT_RULES,
+        sessions: DataFrame | None = None,
     ) -> DataFrame:
         """Write each site's page and then its JSON, leave all other files alone, return receipts.
 
         ``sites`` are publishable ones, with their ``zone`` and ``as_of``.
         """
-        kinds = (PAGE, DOCUMENT)
-        return write_schedules(sites, rows, self.folder, kinds, templates, rules, self._record)
+        content = {"templates": templates, "sessions": sessions, "rules": rules}
+        return write_schedules(sites, rows, self.folder, (PAGE, DOCUMENT), keep=self._record, **content)
 
     def copy_in(self, files: DataFrame) -> None:
         """Fill a new store from a table of files, keeping their types and times in the manifest."""
@@ -135,12 +137,6 @@ class SiteStore:
             )
             self._record(files.withColumn("content_type", content_type))
 
-    def with_body(self, files: DataFrame) -> DataFrame:
-        """Add the text of each named file, read from the store. Each must fit in a single value."""
-        ship_package(self.spark)
-        schema = files.withColumn("body", F.lit(None).cast("string")).schema
-        return files.mapInArrow(partial(_read_back, self.folder), schema)
-
     def invalidate(self, paths: DataFrame, as_of: datetime) -> None:
         """Log that the cached copy of each ``path`` must be fetched anew."""
         entries = paths.select("path", instant(as_of).alias("as_of"))

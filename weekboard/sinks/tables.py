@@ -2,8 +2,7 @@
 
 Every write goes to a new folder and counts only once a marker of the same name stands in
 ``_commits``. Readers never see half a write, a job may read the version that it replaces, and
-nothing is deleted: superseded folders are left to the storage's retention policy. A table takes
-one writer at a time.
+nothing is deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -92,6 +91,10 @@ class Table(_ParquetCommits):
         """The current rows."""
         return self._read(self.names()[-1:])
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions, which can go once their readers have finished."""
+        return [storage.join(self.location, name) for name in self.names()[:-1]]
+
     def replace(self, rows: DataFrame, label: str = "full") -> DataFrame:
         """Make these rows the table's content, and return them as stored."""
         return self._read([self._write(rows, label)])

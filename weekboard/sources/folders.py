@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekboard import storage
+from weekboard.shipping import ship_package
+
+_FILES_PER_BATCH = 64
 
 
 def scan_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
@@ -22,14 +29,35 @@ def scan_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     )
 
 
+def _read_named(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+            files = batch.slice(start, _FILES_PER_BATCH)
+            locations = [storage.join(folder, name) for name in files["file_name"].to_pylist()]
+            contents = storage.for_each_file(folder, storage.read_bytes, locations)
+            yield files.append_column("content", pa.array(contents, pa.binary()))
+
+
+def _decoded(files: DataFrame, column: str) -> DataFrame:
+    return files.withColumn(column, F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
+
+
+def with_text(files: DataFrame, folder: str, column: str) -> DataFrame:
+    """Add the text of each ``file_name`` in the folder. Each text must fit in a single value."""
+    ship_package(files.sparkSession)
+    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
+    return _decoded(files.mapInArrow(partial(_read_named, storage.absolute(folder)), schema), column)
+
+
 def read_text_files(spark: SparkSession, folder: str, suffix: str, column: str) -> DataFrame:
     """One row per file with the suffix: ``file_name`` and its exact UTF-8 text in ``column``."""
-    text = F.make_valid_utf8(F.col("content").cast("string")).alias(column)
-    files = scan_files(spark, folder, suffix).select("file_name", text)
-    # Spark never opens an empty file, but an empty template or export still has a meaning.
-    empty = [
-        (entry.base_name, "")
+    files = _decoded(scan_files(spark, folder, suffix).select("file_name", "content"), column)
+    # Spark skips empty and hidden files, but an empty template or a sheet id with "_" in front counts.
+    skipped = [
+        (entry.base_name,)
         for entry in storage.list_files(storage.absolute(folder))
-        if entry.size == 0 and entry.base_name.endswith(suffix)
+        if entry.base_name.endswith(suffix) and (entry.size == 0 or entry.base_name[0] in "._")
     ]
-    return files.union(spark.createDataFrame(empty, files.schema)) if empty else files
+    if not skipped:
+        return files
+    return files.union(with_text(spark.createDataFrame(skipped, "file_name STRING"), folder, column))

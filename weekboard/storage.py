@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from typing import Any
 
 from pyarrow import fs
 
 # Hadoop's names for file systems that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_REMOTE_REQUESTS = 16
 
 
 def join(folder: str, *names: str) -> str:
@@ -103,6 +106,14 @@ def put_file(location: str, chunks: Iterable[bytes], staging: str, content_type:
     return size
 
 
+def for_each_file(folder: str, action: Callable[[Any], Any], items: Iterable[Any]) -> list[Any]:
+    """Apply an action that reads or writes a small file; on remote storage, several at a time."""
+    if isinstance(_resolve(folder)[0], fs.LocalFileSystem):
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(_REMOTE_REQUESTS) as pool:
+        return list(pool.map(action, items))
+
+
 class WorkFolder:
     """A fresh, uniquely named folder: the only kind of path that this library ever removes."""
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from weekboard import storage
+from weekboard.scratch import temporary_stages
 from weekboard.sources.tables import stream_table
 
 
@@ -39,10 +40,15 @@ class Pace:
 
         After a stop, the last batch may come again with the same rows and the same label.
         """
+
+        def take(batch: DataFrame, number: int) -> None:
+            with temporary_stages(batch.sparkSession):
+                handle(batch, f"{name}-{number:09d}")
+
         every = {"processingTime": f"{self.poll_seconds} seconds"}
         query = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, number: handle(batch, f"{name}-{number:09d}"))
+            .foreachBatch(take)
             .option("checkpointLocation", storage.join(output, "_progress", name))
             .trigger(**(every if self.poll_seconds else {"availableNow": True}))
             .start()
