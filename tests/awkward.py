@@ -45,6 +45,7 @@ PROGRAMME_STARTS = [
     *("2024-01-23T00:00:00Z", "2024-01-23T01:59:59.999+01:00", "2024-01-23T02:00:00Z"),
     *("2024-03-10T07:00:00Z", "2024-03-10T08:20:00Z", "2024-11-03T05:00:00Z", "2024-11-03T06:40:00Z"),
     *("2024-01-22T04:30:00Z", "1969-12-30T00:00:00Z", "2024-02-30T00:00:00Z", "2024-01-23T00:00:00", ""),
+    *("1024-01-23T00:00:00Z", "9024-01-23T00:00:00Z"),
 ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -41,10 +43,21 @@ def tables(tmp_path_factory) -> str:
     return add_tables(folder, **awkward_tables())
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables) -> dict[str, Future]:
+    """The selected jobs, compared side by side: on tables this small, most of the time is planning."""
+
+    def compare(name: str) -> int:
+        return assert_matches_definition(JOBS[name](spark, tables), name, tables)
+
+    selected = [test for test in request.session.items if test.function is test_job_matches_its_statement]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in (t.callspec.params["name"] for t in selected)}
+
+
 @pytest.mark.parametrize("name", sorted(set(JOBS) - WITHOUT_STATEMENT))
-def test_job_matches_its_statement(spark, tables, name):
-    result = JOBS[name](spark, tables)
-    assert assert_matches_definition(result, name, tables) > 0
+def test_job_matches_its_statement(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 @pytest.mark.parametrize("name", WITH_SLICED_PLAN)

@@ -24,7 +24,8 @@ def test_the_audience_model_beats_the_keyword_rule_and_can_be_reloaded(spark, tm
 
     expected = [("", "ALL"), ("Fundamentals", "ALL"), ("Ladies Discussion", "WOMEN_ONLY"), (None, "ALL")]
     titles = spark.createDataFrame([(title,) for title, _ in expected], "title STRING")
-    scored = audience.predict_audience(TokenClassifier.load(str(tmp_path), audience.MODEL_NAME), titles)
+    model = TokenClassifier.load(spark, str(tmp_path), audience.MODEL_NAME)
+    scored = audience.predict_audience(model, titles)
     assert rows_of(scored, "title", "predicted") == expected
     assert all(0 <= confidence <= 1 for (confidence,) in rows_of(scored, "confidence"))
 
@@ -46,7 +47,7 @@ def test_column_roles_are_named_in_a_reversed_sheet(spark, tmp_path):
     row += ["https://meet.example.net/abc", "sam@valley.example", "Cameras optional."]
     cells = [("new", 3, 9, position, value) for position, value in enumerate(reversed(row))]
     cells += [("new", 0, 9, 0, "Monday"), ("new", 4, 9, 1, ""), ("new", 4, 9, 8, None)]
-    model = TokenClassifier.load(str(tmp_path), column_roles.MODEL_NAME)
+    model = TokenClassifier.load(spark, str(tmp_path), column_roles.MODEL_NAME)
     roles = column_roles.predict_roles(model, frame(spark, "sheet_cells", cells * 2))
     expected = [(position, 1, role) for position, role in enumerate(reversed(CELLS))]
     assert rows_of(roles, "col_idx", "value_count", "role") == expected

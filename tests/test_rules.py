@@ -30,7 +30,7 @@ def read(spark, listings, *fields, rules=DEFAULT_RULES) -> list[tuple]:
 
 def test_white_space_is_controls_separators_and_the_byte_order_mark():
     separators = {chr(n) for n in range(sys.maxunicode) if unicodedata.category(chr(n))[0] == "Z"}
-    assert set(SPACE_CHARACTERS) == separators | set("\t\n\v\f\r﻿")
+    assert set(SPACE_CHARACTERS) == separators | set("\t\n\v\f\r\ufeff")
 
 
 @pytest.mark.parametrize(
@@ -69,7 +69,7 @@ def test_the_first_reject_reason_applies(spark):
         (listing("Daily", "19:00", meeting_id="", contact="a@example.org"), "no_connection"),
         (listing("Mon", "19:00"), "bad_weekday"),
         (listing("Monday", "19:00"), "bad_time"),
-        (listing(" SATRDAY ", "13:00 PM", meeting_id=None, password=" "), None),
+        (listing(" SATRDAY\u00a0", "13:00 PM", meeting_id=None, password=" "), None),
     ]
     judged = read(spark, [cells for cells, _ in cases], "reject_reason", "accepted")
     assert judged == [(reason, reason is None) for _, reason in cases]
@@ -106,7 +106,7 @@ def test_gender(spark, whole_words, inside_a_word):
 
 def test_open_meeting(spark):
     expected = {
-        **dict.fromkeys(["Open Discussion", "Friday OPEN talk"], True),
+        **dict.fromkeys(["Open Discussion", "Friday OPEN\u00a0talk"], True),
         **dict.fromkeys(["Book Study Open", "(Open) talk", "Reopen day", None], False),
     }
     assert results(spark, classify.open_meeting, expected) == expected
@@ -118,7 +118,7 @@ def test_feedback_email(spark):
         "host@example.org, second@example.org",
         "host AT example dot org",
         "host (at) example[dot]org",
-        "host<at>example \t<dot> org",
+        "host<at>example \t<dot>\u00a0org",
     ]
     expected = {**dict.fromkeys(spellings, "host@example.org"), **dict.fromkeys(["chat at 7", "a@b.c", None])}
     assert results(spark, classify.feedback_email, expected) == expected

@@ -40,7 +40,7 @@ def test_written_csv_is_read_back_exactly(spark):
     for name, records in grids.items():
         ending, quoting = chance.choice(["\n", "\r\n"]), chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         body = csv_text(records, lineterminator=ending, quoting=quoting)
-        body = chance.choice(["", "﻿"]) + body.removesuffix(chance.choice(["", ending]))
+        body = chance.choice(["", "\ufeff"]) + body.removesuffix(chance.choice(["", ending]))
         files.append((f"{name}.csv", body))
     parsed = parse_csv_files(frame(spark, "csv_exports", files))
     expected = {name: [[cell or None for cell in row] for row in rows] for name, rows in grids.items()}
@@ -50,7 +50,7 @@ def test_written_csv_is_read_back_exactly(spark):
 def test_malformed_csv_files_in_a_folder_are_named_with_a_reason(spark, tmp_path):
     problems = {
         "": "empty_file",
-        "﻿": "empty_file",
+        "\ufeff": "empty_file",
         'a,"b\n': "bad_quoting",
         'a,b"c\n': "bad_quoting",
         '"a"b,c\n': "bad_quoting",
@@ -85,7 +85,7 @@ def test_a_csv_run_replaces_only_the_sites_that_it_rebuilds(spark, tmp_path):
 
 
 def test_templates_are_read_whole_from_a_folder(spark, tmp_path):
-    texts = {"a b%20#é": "﻿🙂\r\n" + TEMPLATE * 2, "empty": "", ".dotted": "<p>"}
+    texts = {"a b%20#é": "\ufeff🙂\r\n" + TEMPLATE * 2, "empty": "", ".dotted": "<p>"}
     for site_id, text in texts.items():
         (tmp_path / f"{site_id}.template.html").write_bytes(text.encode())
     (tmp_path / "a.template.html.bak").write_text(TEMPLATE)

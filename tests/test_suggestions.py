@@ -21,7 +21,7 @@ MEANINGS = [
     ("Miércoles", "7 PM", [3], 19, 0),
     ("日曜日", "0.7916666667", [7], 19, 0),
     ("1st Tuesday", "7:00 PM EST", [2], 19, 0),
-    ("7:45 AM", "Friday", [5], 7, 45),
+    ("7:45\u202fAM", "Friday", [5], 7, 45),
 ]
 BEYOND_REPAIR = [
     listing("Monday", "TBD"),

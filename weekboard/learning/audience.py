@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +17,6 @@ from weekboard.sources.tables import read_table
 
 MODEL_NAME = "audience_model"
 
-_FEATURE_COUNT = 1 << 14
-
 
 def _with_tokens(titles: DataFrame) -> DataFrame:
     """Add a title's words and word pairs; the pairs tell "Men and Women" from "Women"."""
@@ -30,20 +27,15 @@ def _with_tokens(titles: DataFrame) -> DataFrame:
 
 
 def train_audience(reviews: DataFrame) -> TokenClassifier:
-    """Fit a logistic regression to reviews with a title and a verdict. Equal ones become one weight."""
+    """Fit a classifier to reviews with a title and a verdict. Equal ones become one weight."""
     decided = reviews.where(F.col("title").isNotNull() & F.col("audience").isin(*AUDIENCES))
     examples = decided.groupBy("title", F.col("audience").alias("label")).agg(F.count("*").alias("weight"))
-    learner = LogisticRegression(
-        family="multinomial", regParam=3e-4, standardization=False, maxIter=40, tol=1e-3
-    )
-    return TokenClassifier.train(_with_tokens(examples), AUDIENCES, learner, _FEATURE_COUNT)
+    return TokenClassifier.train(_with_tokens(examples), AUDIENCES)
 
 
 def predict_audience(classifier: TokenClassifier, titles: DataFrame) -> DataFrame:
-    """Add ``predicted`` and its ``confidence`` from ``title`` alone. A missing title is for ``ALL``."""
-    # Rounding turns the noise of an untrained model into a tie, which goes to the first label.
-    chances = F.transform("chances", lambda chance: F.round(chance, 6))
-    has_title = F.col("title").isNotNull()
+    """Add to distinct rows what is ``predicted`` from their ``title``, and its ``confidence``."""
+    chances, has_title = F.col("chances"), F.col("title").isNotNull()
     results = {
         "predicted": F.when(has_title, classifier.likeliest(chances)).otherwise(AUDIENCES[0]),
         "confidence": F.when(has_title, F.array_max(chances)).otherwise(chances[0]),
@@ -66,8 +58,7 @@ def learn_audience(
     output = output_folder(spark, output_dir)
     reviews = read_table(spark, input_dir, "title_reviews")
     is_past = F.col("reviewed_at") < instant(cutoff)
-    classifier = train_audience(reviews.where(is_past))
-    classifier.save(output, MODEL_NAME)
+    classifier = train_audience(reviews.where(is_past)).save(output, MODEL_NAME)
     rule_gender = gender(F.col("title")).alias("rule_gender")
     predicted = predict_audience(classifier, reviews.where(~is_past))
     return predicted.select("review_id", "audience", rule_gender, "predicted", "confidence")

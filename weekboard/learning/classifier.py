@@ -1,29 +1,31 @@
-"""A classifier over lists of tokens that can be trained, saved, loaded and applied."""
+"""Bernoulli naive Bayes over lists of tokens.
+
+Training is one aggregation and the model is a table, so neither is limited by the size of the
+vocabulary, and the weights can be inspected with SQL.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    NaiveBayes,
-    NaiveBayesModel,
-)
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekboard import storage
+from weekboard.operators.joins import join_skewed
 from weekboard.scratch import staged
-from weekboard.sinks.tables import Commits
+from weekboard.sinks.tables import Table
+
+# Every text holds this token. Its counts are the labels' totals, and its weights the intercepts.
+_ALWAYS = ""
 
-_MODEL_TYPES = {kind.__name__: kind for kind in (LogisticRegressionModel, NaiveBayesModel)}
+# A token is kept if its chi-square against the labels exceeds this much per degree of freedom.
+_LEAST_EVIDENCE = 5.0
+_SMOOTHING = 0.5
 
-# Every label gets one example without tokens, so the model knows it even if the data never shows it.
-_PRIOR_WEIGHT = 0.01
+# Weights are whole millionths, so that their sum doesn't depend on the order of adding.
+_UNIT = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -31,62 +33,63 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
 
 
-def _hashed(frame: DataFrame, feature_count: int) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_count, binary=True)
-    return hashing.transform(frame)
+def _by_token(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("token", F.explode(F.array_union("tokens", F.lit([_ALWAYS])))).drop("tokens")
 
 
 @dataclass(frozen=True)
 class TokenClassifier:
-    """A fitted model with the names of its labels. Hashing keeps its size fixed for any vocabulary."""
+    """``weights`` has a row per telling ``token`` and a column of log odds per label."""
+
+    weights: DataFrame
 
-    labels: tuple[str, ...]
-    model: LogisticRegressionModel | NaiveBayesModel
+    @property
+    def labels(self) -> list[str]:
+        """The labels, in the order in which ties are settled."""
+        return self.weights.columns[1:]
 
     @classmethod
-    def train(
-        cls,
-        examples: DataFrame,
-        labels: Sequence[str],
-        learner: LogisticRegression | NaiveBayes,
-        feature_count: int,
-    ) -> TokenClassifier:
-        """Fit ``learner`` to examples that have ``tokens``, a ``label`` and a ``weight``."""
-        names = F.lit(list(labels))
-        priors = examples.sparkSession.range(1, numPartitions=1).select(
-            F.array().alias("tokens"), F.explode(names).alias("label"), F.lit(_PRIOR_WEIGHT)
-        )
-        indexed = (
-            examples.select("tokens", "label", "weight")
-            .union(priors)
-            .withColumn("label", F.array_position(names, F.col("label")) - 1)
-        )
-        features = _hashed(staged(indexed), feature_count)
-        return cls(tuple(labels), learner.setWeightCol("weight").fit(features))
+    def train(cls, examples: DataFrame, labels: Sequence[str]) -> TokenClassifier:
+        """Fit to examples that have ``tokens``, a ``label`` and a ``weight``."""
+        tallies = (F.sum(F.when(F.col("label") == name, F.col("weight"))).alias(name) for name in labels)
+        counts = staged(_by_token(examples).groupBy("token").agg(*tallies).fillna(0))
+        always = counts.where(F.col("token") == _ALWAYS).first()
+        totals = {name: always[name] if always else 0 for name in labels}
+
+        share = sum(map(F.col, labels)) / max(sum(totals.values()), 1)
+        misfits = (F.pow(F.col(name) - share * n, 2) / (share * n) for name, n in totals.items() if n)
+        telling = counts.where(sum(misfits, F.lit(0)) > _LEAST_EVIDENCE * (len(labels) - 1))
+
+        weights, intercepts = [], []
+        for name, total in totals.items():
+            chance = (F.col(name) + _SMOOTHING) / (total + 2 * _SMOOTHING)
+            none_present = F.zeroifnull(F.sum(F.log1p(-chance))) + math.log(total + _SMOOTHING)
+            weights.append((F.log(chance / (1 - chance)) * _UNIT).cast("long").alias(name))
+            intercepts.append((none_present * _UNIT).cast("long"))
+        return cls(telling.select("token", *weights).union(telling.select(F.lit(_ALWAYS), *intercepts)))
 
     @classmethod
-    def load(cls, output_dir: str, name: str) -> TokenClassifier:
+    def load(cls, spark: SparkSession, output_dir: str, name: str) -> TokenClassifier:
         """The classifier that was last saved under this name."""
-        versions = Commits(output_dir, name)
-        if not versions.exists():
-            raise FileNotFoundError(f"no model has been saved to {versions.location}")
-        latest = versions.names()[-1]
-        facts = versions.facts(latest)
-        model = _MODEL_TYPES[facts["type"]].load(storage.join(versions.location, latest))
-        return cls(tuple(facts["labels"]), model)
-
-    def save(self, output_dir: str, name: str) -> None:
-        """Store the classifier as the newest version of this name."""
-        facts = {"labels": self.labels, "type": type(self.model).__name__}
-        Commits(output_dir, name).commit(self.model.save, "model", **facts)
-
-    def with_chances(self, frame: DataFrame) -> DataFrame:
-        """Replace ``tokens`` with ``chances``: the probability of each label, in their order."""
-        scored = self.model.transform(_hashed(frame, self.model.numFeatures))
-        chances = vector_to_array(F.col("probability")).alias("chances")
-        return scored.select(*frame.drop("tokens").columns, chances)
+        return cls(Table(spark, output_dir, name).read())
+
+    def save(self, output_dir: str, name: str) -> TokenClassifier:
+        """Store the weights as a table, and return the classifier that reads them from there."""
+        return TokenClassifier(Table(self.weights.sparkSession, output_dir, name).replace(self.weights))
+
+    def with_chances(self, texts: DataFrame) -> DataFrame:
+        """Replace the ``tokens`` of distinct rows with ``chances``: each label's probability, in order."""
+        scores = F.array(*(F.sum(name) / _UNIT for name in self.labels))
+        scored = join_skewed(_by_token(texts), self.weights, ["token"]).groupBy(*texts.drop("tokens").columns)
+        chances = F.col("chances")
+        total = F.aggregate(chances, F.lit(0.0), lambda so_far, odds: so_far + odds)
+        return (
+            scored.agg(scores.alias("chances"))
+            .withColumn("chances", F.transform(chances, lambda score: F.exp(score - F.array_max(chances))))
+            .withColumn("chances", F.transform(chances, lambda odds: odds / total))
+        )
 
     def likeliest(self, chances: Column) -> Column:
-        """The label with the greatest chance, the first on a tie."""
+        """The label with the greatest chance."""
         position = F.array_position(chances, F.array_max(chances)).cast("int")
-        return F.element_at(F.lit(list(self.labels)), position)
+        return F.element_at(F.lit(self.labels), position)

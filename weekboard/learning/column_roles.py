@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +14,6 @@ from weekboard.sources.tables import read_tables
 
 MODEL_NAME = "column_role_model"
 
-_FEATURE_COUNT = 1 << 14
-
 
 def _masked(text: Column) -> Column:
     """The text with every digit as 9. Which digits they are says nothing, and most cells then repeat."""
@@ -38,11 +35,11 @@ def _with_tokens(cells: DataFrame) -> DataFrame:
 
 
 def train_roles(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> TokenClassifier:
-    """Fit naive Bayes, in one pass, to the cells of accepted listings, labelled by their position."""
+    """Fit a classifier to the cells of accepted listings, labelled by their position."""
     cells = accepted_listings(rows, *CELLS, rules=rules).unpivot([], list(CELLS), "label", "text")
     examples = cells.dropna().groupBy("label", _masked(F.col("text")).alias("text"))
     weighted = _with_tokens(examples.agg(F.count("*").alias("weight")))
-    return TokenClassifier.train(weighted, CELLS, NaiveBayes(smoothing=0.05), _FEATURE_COUNT)
+    return TokenClassifier.train(weighted, CELLS)
 
 
 def predict_roles(
@@ -81,6 +78,5 @@ def learn_column_roles(
     """
     output = output_folder(spark, output_dir)
     rows, cells = read_tables(spark, input_dir, "sheet_rows", "sheet_cells")
-    classifier = train_roles(rows, rules)
-    classifier.save(output, MODEL_NAME)
+    classifier = train_roles(rows, rules).save(output, MODEL_NAME)
     return predict_roles(classifier, cells, rules)

@@ -83,7 +83,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     """
     start = {"hops": F.lit(1).cast("long"), "done": F.lit(False)}
     pointers = steps.toDF("node", "end").withColumns(start)
-    finished = 0
+    unfinished = None
     while True:
         onward = pointers.toDF("end", "next_end", "next_hops", "next_done")
         moving = pointers.where(~F.col("done"))
@@ -95,7 +95,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
                 F.coalesce("next_done", F.lit(True)).alias("done"),
             )
         pointers = staged(pointers.where("done").union(moving))
-        finished, finished_before = pointers.where("done").count(), finished
-        if finished == finished_before:
+        unfinished, unfinished_before = pointers.where(~F.col("done")).count(), unfinished
+        if unfinished in (0, unfinished_before):
             results = (F.when(F.col("done"), F.col(name)).alias(name) for name in ("end", "hops"))
             return pointers.select("node", *results)

@@ -89,12 +89,8 @@ def stream_snapshot_decisions(
     that this overturns are recorded as corrections; the log itself is only ever appended to.
     """
     output = output_folder(spark, output_dir)
-    arrivals = (
-        pace.read(spark, input_dir, "sheet_snapshots")
-        .withColumn("content", content_digest(rules))
-        .select(*_ARRIVAL)
-        .dropDuplicates(["snapshot_id"])
-    )
+    content = content_digest(rules).alias("content")
+    arrivals = pace.read_snapshots_once(spark, input_dir, *VERSION_COLUMNS, "received_at", content)
 
     def take(batch: DataFrame, label: str) -> None:
         _DecisionTables(batch.sparkSession, output).take(staged(batch), label)

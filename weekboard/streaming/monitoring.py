@@ -1,7 +1,7 @@
 """Streams that watch how sheets are edited.
 
 A snapshot counts however late it comes, so these streams set no watermark. Each grid is reduced to
-a few values before the first shuffle, and the state that spots repeats is one id per snapshot.
+a few values before the first shuffle, and the state that spots repeats holds only ids.
 """
 
 from __future__ import annotations
@@ -35,10 +35,9 @@ def stream_reject_rates(
     """Keep ``reject_rates`` up to date: accepted and rejected listings by reason, per hour of saving."""
     output = output_folder(spark, output_dir)
     listing_count = F.size("outcomes") - F.size(F.array_remove("outcomes", F.col("outcome")))
+    outcomes = listing_outcomes(rules).alias("outcomes")
     rates = (
-        pace.read(spark, input_dir, "sheet_snapshots")
-        .select("snapshot_id", "snapshot_ts", listing_outcomes(rules).alias("outcomes"))
-        .dropDuplicates(["snapshot_id"])
+        pace.read_snapshots_once(spark, input_dir, "snapshot_id", "snapshot_ts", outcomes)
         .withColumn("outcome", F.explode(F.array_distinct("outcomes")))
         .groupBy(F.window("snapshot_ts", "1 hour"), "outcome")
         .agg(F.sum(listing_count).alias("listing_count"), F.count("*").alias("snapshot_count"))
@@ -76,6 +75,6 @@ def stream_edit_sessions(
         stored = table.read().join(sheets, "sheet_id", "left_semi")
         table.upsert(merge_sessions(saves.unionByName(stored), gap_minutes), ["sheet_id"], sheets, label)
 
-    saves = pace.read(spark, input_dir, "sheet_snapshots").select(*VERSION_COLUMNS)
-    pace.run(saves.dropDuplicates(["snapshot_id"]), merge, output, "edit-sessions")
+    saves = pace.read_snapshots_once(spark, input_dir, *VERSION_COLUMNS)
+    pace.run(saves, merge, output, "edit-sessions")
     return Table(spark, output, "edit_sessions", _SESSIONS).read()

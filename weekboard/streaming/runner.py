@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weekboard import storage
 from weekboard.scratch import temporary_stages
 from weekboard.sources.tables import stream_table
 
+_SALTS = 256
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,6 +31,15 @@ class Pace:
         """An input table as a stream."""
         return stream_table(spark, input_dir, table, self.files_per_batch)
 
+    def read_snapshots_once(self, spark: SparkSession, input_dir: str, *columns: Column | str) -> DataFrame:
+        """``columns``, which must include ``snapshot_id``, of each snapshot's first delivery.
+
+        Repeats are dropped within salted groups first, so a flood of one snapshot is spread out.
+        """
+        salt = (F.col("_metadata.row_index") % _SALTS).alias("salt")
+        deliveries = self.read(spark, input_dir, "sheet_snapshots").select(*columns, salt)
+        return deliveries.dropDuplicates(["snapshot_id", "salt"]).drop("salt").dropDuplicates(["snapshot_id"])
+
     def run(
         self,
         stream: DataFrame,
