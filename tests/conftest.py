@@ -5,19 +5,23 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
-from weekboard.operators import history, schedule
+from weekboard.operators import history, schedule, sites
 from weekboard.session import build_session
 
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
-        # The tests run many short plans, which never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.master": "local[*,2]",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # These only cut the fixed cost of the many short plans that the tests run.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g",
+        "spark.buffer.pageSize": "1m",
+        "spark.default.parallelism": "2",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         # No result may depend on the session's zone, so it is an unusual one.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
         # Several partitions and short batches make even small groups cross their edges.
@@ -48,6 +52,6 @@ def spark_settings(spark):
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Treat small sheets as long ones, so that the plans for hot groups do the work."""
-    monkeypatch.setattr(schedule, "LONG_SHEET_ROWS", 20)
+    monkeypatch.setattr(sites, "LONG_SHEET_ROWS", 20)
     monkeypatch.setattr(schedule, "SLICE_ROWS", 7)
     monkeypatch.setattr(history, "BLOCK_VERSIONS", 3)

@@ -45,6 +45,7 @@ def test_defaults_are_the_present_moment_and_the_standard_rules():
         ("resume_publish --input a --output b", "--run-start"),
         ("site_counts --input a", "--result or --show"),
         ("site_counts --input a --show 1 --header-rows -1", "negative"),
+        ("site_counts --input nowhere --show 1", "no such input"),
     ],
 )
 def test_incomplete_commands_are_refused(capsys, command, complaint):

@@ -8,6 +8,7 @@ import zlib
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import TEMPLATE, add_tables, grid, listing, rows_of, sheet, utc
 from weekboard import storage
@@ -115,6 +116,23 @@ def test_a_write_that_fails_leaves_the_old_file_whole(tmp_path):
     assert contents(str(tmp_path), "") == {"a.json": b"old"}
 
 
+def test_tasks_retried_after_writing_give_the_same_files(spark, tables, output, monkeypatch):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def flaky(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: fail_first_attempt(function(batches)), schema)
+
+    receipts = rows_of(publishing.rebuild_all(spark, tables, output + "-calm"))
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+    monkeypatch.setattr(frame_type, "mapInArrow", flaky)
+    assert rows_of(publishing.rebuild_all(spark, tables, output)) == receipts
+    assert contents(output) == contents(output + "-calm")
+
+
 def test_each_gzip_file_is_one_member_holding_the_document(spark, tables, output):
     add_tables(Path(tables), sites=[("a/b", None, "golden", None)])
     publishing.schedule_documents(spark, tables, output)
@@ -173,6 +191,7 @@ def test_an_upsert_keeps_other_files_and_can_be_repeated(spark, tables, output):
 
 
 def test_resume_finishes_a_stopped_run_and_then_writes_nothing(spark, tables, output):
+    add_tables(Path(tables), site_files=[("empty.html", None, "older copy", utc("2024-01-01T00:00"))])
     Path(output, "public").mkdir(parents=True)
     for name in ("empty.html", "empty.json", "golden.html"):
         Path(output, "public", name).write_text("written before the stop")

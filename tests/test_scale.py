@@ -50,10 +50,11 @@ def test_a_hot_group_is_numbered_and_scanned_in_even_slices(spark):
     assert rows_of(scanned, "key", "number", "best") == [("cold", 1, None), ("cold", 2, None), *hot]
 
 
-def test_long_schedules_stay_in_the_jvm_and_are_never_numbered_whole(spark, tiny_slices, capsys):
+def test_long_schedules_stay_in_the_jvm_and_are_never_joined_or_numbered_whole(spark, tiny_slices, capsys):
     plan = plan_of(JOBS["meeting_json"](spark, data_dir("sf0.001")), capsys)
     assert not re.search("Python|MapInArrow|SinglePartition|CartesianProduct|NestedLoop", plan)
     assert re.search(r"row_number\(\) windowspecdefinition\(site_id#\d+, _cut0#\w+, _cut1", plan)
+    assert re.search(r"Left keys \[3\]: \[sheet_id#\d+, salt#", plan)
     assert "GreaterThanOrEqual(row_idx,3)" in plan
 
 

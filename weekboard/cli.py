@@ -9,6 +9,8 @@ import typing
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
+
 from weekboard.catalog import JOBS, Job
 from weekboard.functions.recurrence import WEEKDAYS
 from weekboard.session import build_session
@@ -104,6 +106,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = JOBS[options.job](build_session(f"weekboard {options.job}"), options.input, **arguments)
     except SettingsError as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(f"no such input: {error.getMessageParameters()['path']}")
     if options.result:
         result.write.parquet(options.result)
     if options.show:

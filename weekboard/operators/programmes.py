@@ -12,8 +12,9 @@ from weekboard.functions.text import or_empty
 from weekboard.operators import schedule
 from weekboard.operators.joins import join_skewed
 from weekboard.operators.listings import accepted_listings
+from weekboard.operators.sites import mark_long
 from weekboard.settings import DEFAULT_RULES, MEETING_MINUTES, Rules
-from weekboard.sources.programmes import SESSION_KEY, flatten_sessions, parse_programmes
+from weekboard.sources.programmes import SESSION_KEY
 
 # What a session's name shows in place of a missing title or speaker.
 MISSING_TEXT = "undefined"
@@ -52,12 +53,20 @@ def merged_ties() -> list[Column | str]:
 
 
 def merged_records(
-    sites: DataFrame, rows: DataFrame, sessions: DataFrame, rules: Rules = DEFAULT_RULES
+    sites: DataFrame,
+    rows: DataFrame,
+    sessions: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
-    """The flat records of the sites' weekly meetings and of their sessions, with their ``source``."""
+    """The flat records of the sites' weekly meetings and of their sessions, with their ``source``.
+
+    ``crowded`` sites count as long whatever their sheet.
+    """
+    sites = mark_long(sites, rows, crowded)
     carried = [name for name in ("site_id", "is_long") if name in sites.columns]
-    meetings = schedule.site_meetings(sites, rows, *schedule.RECORD_CELLS, rules=rules)
-    weekly = schedule.as_records(meetings, rules).select(
+    listings = accepted_listings(rows, "week_minute", *schedule.RECORD_CELLS, rules=rules)
+    weekly = schedule.as_records(schedule.place_listings(sites, listings, rules), rules).select(
         *carried, F.lit("sheet").alias("source"), "row_idx", *listing_fields(rules)
     )
     one_off = join_skewed(session_records(sessions), sites.select(*carried), ["site_id"])
@@ -65,24 +74,20 @@ def merged_records(
     return weekly.unionByName(one_off, allowMissingColumns=True)
 
 
-def merged_schedule(
-    sites: DataFrame, rows: DataFrame, programmes: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """``merged_records`` of raw programmes, with one ``position`` per site across both sources.
+def busy_sites(sites: DataFrame, programmes: DataFrame) -> DataFrame:
+    """The sites whose raw programmes are too large to sort in one task; nothing needs to be parsed."""
+    sizes = programmes.groupBy("site_id").agg(F.sum(F.octet_length("body")).alias("size"))
+    return sites.join(sizes.where(F.col("size") > _SLICE_BYTES), "site_id", "left_semi")
 
-    The documents' size shows, without parsing them, which sites have too much to sort in one task.
-    """
-    is_busy = F.sum(F.octet_length("body")) > _SLICE_BYTES
-    busy = programmes.groupBy("site_id").agg(is_busy.alias("is_busy")).where("is_busy")
-    marked = schedule.mark_long(sites, rows, crowded=sites.join(busy, "site_id"))
-    sessions = flatten_sessions(parse_programmes(programmes))
+
+def order_merged(records: DataFrame) -> DataFrame:
+    """Add to ``merged_records`` one ``position`` per site across both sources."""
     is_session = F.col("source") == "programme"
     block = F.coalesce(
         floor_div(F.col("row_idx"), schedule.SLICE_ROWS),
         floor_div(F.col("programme_id"), _PROGRAMMES_PER_SLICE),
     )
-    records = merged_records(marked, rows, sessions, rules)
-    return schedule.order_schedule(records, ties=merged_ties(), tie_cut=[is_session, block])
+    return schedule.order_schedule(records, ties=merged_ties(), tie_cut=[is_session, block]).drop("is_long")
 
 
 def audit_sessions(sessions: DataFrame) -> DataFrame:

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from weekboard.functions import records
 from weekboard.functions.cells import CELLS
 from weekboard.functions.instants import MINUTE, WEEK, floor_div, from_wall, plus_seconds, week_start
-from weekboard.operators.joins import join_skewed
 from weekboard.operators.listings import accepted_listings
 from weekboard.operators.ordering import number_rows
-from weekboard.operators.sites import attach_site, with_sheet
-from weekboard.scratch import staged
+from weekboard.operators.sites import attach_site, mark_long
 from weekboard.settings import DEFAULT_RULES, Rules
 
 # The cells that a meeting record is made of, besides its day and time.
@@ -36,10 +34,7 @@ SCHEDULE_FIELDS = (
     "gender",
 )
 
-# A schedule is sorted in one piece only if its sheet is proven to be shorter than this.
-LONG_SHEET_ROWS = 20_000
-
-# Longer ones are sorted start by start, and a crowded start in blocks of this many row indexes.
+# A long schedule is sorted start by start, and a crowded start in blocks of this many row indexes.
 SLICE_ROWS = 200_000
 
 _SCHEDULE_CELLS = ("title", "join_url", "contact")
@@ -76,7 +71,8 @@ def site_meetings(
     sites: DataFrame, rows: DataFrame, *fields: Column | str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per site and accepted listing, with ``fields``. A time out of range has a null start."""
-    return place_listings(sites, accepted_listings(rows, "week_minute", *fields, rules=rules), rules)
+    listings = accepted_listings(rows, "week_minute", *fields, rules=rules)
+    return place_listings(mark_long(sites, rows), listings, rules)
 
 
 def dated_meetings(
@@ -113,23 +109,6 @@ def with_json(meetings: DataFrame) -> DataFrame:
     return meetings
 
 
-def mark_long(sites: DataFrame, rows: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
-    """Add ``is_long`` if any sheet reaches ``LONG_SHEET_ROWS`` or is listed in ``crowded``.
-
-    The test is a filter on ``row_idx``, so Parquet statistics skip nearly all of the scan.
-    """
-    long_sheets = rows.where(F.col("row_idx") >= LONG_SHEET_ROWS).select("sheet_id")
-    if crowded is not None:
-        long_sheets = long_sheets.union(crowded.select("sheet_id"))
-    if long_sheets.isEmpty():
-        return sites
-    # Stored apart, the few long sites have a known size, so Spark can choose to broadcast them.
-    long_sites = staged(with_sheet(sites, long_sheets.distinct()))
-    short_sites = join_skewed(sites, long_sites.select("sheet_id"), ["sheet_id"], "left_anti")
-    marked_long = long_sites.withColumn("is_long", F.lit(True))
-    return short_sites.withColumn("is_long", F.lit(False)).unionByName(marked_long)
-
-
 def order_schedule(
     meetings: DataFrame,
     schedule: Sequence[str] = ("site_id",),
@@ -159,7 +138,7 @@ def ordered_meetings(
     sites: DataFrame, rows: DataFrame, *fields: Column | str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """``site_meetings`` with each meeting's ``position`` in its site's schedule."""
-    return order_schedule(site_meetings(mark_long(sites, rows), rows, *fields, rules=rules))
+    return order_schedule(site_meetings(sites, rows, *fields, rules=rules))
 
 
 def weekly_schedule(sites: DataFrame, rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -7,11 +7,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekboard.functions.instants import instant
+from weekboard.functions.instants import floor_div, instant
 from weekboard.functions.zones import usable_zone
 from weekboard.operators.joins import join_skewed
+from weekboard.scratch import staged
 from weekboard.settings import DEFAULT_RULES, Rules
 
+# A sheet is joined and sorted in one piece only if it is proven to be shorter than this.
+LONG_SHEET_ROWS = 20_000
+
+_MOST_SALTS = 8192
+
+
+def _row_block() -> Column:
+    return floor_div(F.col("row_idx"), LONG_SHEET_ROWS)
+
 
 def names_a_file(site_id: Column) -> Column:
     """Whether the id can be part of a file name: not empty, and without a slash or backslash."""
@@ -34,9 +44,36 @@ def sites_as_of(sites: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES)
     return zoned_sites(sites, rules).withColumn("as_of", instant(as_of))
 
 
+def mark_long(sites: DataFrame, rows: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
+    """Add ``is_long`` and ``last_block`` if any sheet reaches ``LONG_SHEET_ROWS`` or is in ``crowded``.
+
+    The test is a filter on ``row_idx``, so Parquet statistics skip nearly all of the scan.
+    """
+    blocks = rows.where(F.col("row_idx") >= LONG_SHEET_ROWS).select("sheet_id", _row_block().alias("block"))
+    if crowded is not None:
+        blocks = blocks.union(crowded.select("sheet_id", F.lit(0)))
+    if blocks.isEmpty():
+        return sites
+    long_sheets = blocks.groupBy("sheet_id").agg(F.max("block").alias("last_block"))
+    # Stored apart, the few long sites have a known size, so Spark can choose to broadcast them.
+    long_sites = staged(join_skewed(sites, long_sheets, ["sheet_id"]))
+    short_sites = join_skewed(sites, long_sites.select("sheet_id"), ["sheet_id"], "left_anti")
+    short_sites = short_sites.withColumns({"last_block": F.lit(0), "is_long": F.lit(False)})
+    return short_sites.unionByName(long_sites.withColumn("is_long", F.lit(True)))
+
+
 def attach_site(listings: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per listing and site that shows its sheet."""
-    return join_skewed(listings, sites, ["sheet_id"])
+    """One row per listing, or summary of a sheet, and site that shows the sheet.
+
+    If ``mark_long`` has found long sheets, the join is salted by block of rows. Only their sites are
+    repeated, once per block, since a short sheet lies wholly in the first.
+    """
+    if "last_block" not in sites.columns:
+        return join_skewed(listings, sites, ["sheet_id"])
+    salts = F.sequence(F.lit(0), F.least("last_block", F.lit(_MOST_SALTS - 1)))
+    copies = sites.withColumn("salt", F.explode(salts)).drop("last_block")
+    salted = listings.withColumn("salt", _row_block() % _MOST_SALTS)
+    return join_skewed(salted, copies, ["sheet_id", "salt"]).drop("salt")
 
 
 def sheet_ids(rows: DataFrame) -> DataFrame:

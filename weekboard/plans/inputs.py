@@ -10,7 +10,7 @@ from weekboard.functions.instants import instant
 from weekboard.operators.sites import sheet_ids, sites_as_of, with_status
 from weekboard.settings import Rules
 from weekboard.sources.programmes import flatten_sessions, parse_programmes
-from weekboard.sources.tables import read_table, read_tables
+from weekboard.sources.tables import read_documents, read_tables
 from weekboard.sources.templates import read_templates
 
 
@@ -34,4 +34,4 @@ def read_site_inputs(
 
 def read_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sessions of all readable programmes."""
-    return flatten_sessions(parse_programmes(read_table(spark, input_dir, "programmes")))
+    return flatten_sessions(parse_programmes(read_documents(spark, input_dir, "programmes")))

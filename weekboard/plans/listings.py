@@ -15,7 +15,7 @@ from weekboard.operators.listings import (
     all_listings,
     rejected_listings,
 )
-from weekboard.operators.sites import attach_site, with_default_zone
+from weekboard.operators.sites import attach_site, mark_long, with_default_zone
 from weekboard.scratch import output_folder
 from weekboard.settings import DEFAULT_RULES, Rules
 from weekboard.sinks.tables import Table
@@ -25,7 +25,8 @@ from weekboard.sources.tables import read_table, read_tables
 def site_listings(spark: SparkSession, input_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Cut the margins from every sheet, name the cells, and attach each listing's site and zone."""
     sites, rows = read_tables(spark, input_dir, "sites", "sheet_rows")
-    listings = attach_site(all_listings(rows, *CELLS, rules=rules), with_default_zone(sites, rules))
+    sites = mark_long(with_default_zone(sites, rules), rows)
+    listings = attach_site(all_listings(rows, *CELLS, rules=rules), sites)
     return listings.select("site_id", "row_idx", "sheet_id", "timezone", *CELLS)
 
 

@@ -34,8 +34,9 @@ def merge_programme(
     The table ``merged_schedule`` holds the whole records.
     """
     sites, rows = read_sites_and_rows(spark, input_dir, as_of, rules)
-    documents = read_table(spark, input_dir, "programmes")
-    merged = programmes.merged_schedule(with_sheet(sites, sheet_ids(rows)), rows, documents, rules)
+    busy = programmes.busy_sites(sites, read_table(spark, input_dir, "programmes"))
+    sites, sessions = with_sheet(sites, sheet_ids(rows)), read_sessions(spark, input_dir)
+    merged = programmes.order_merged(programmes.merged_records(sites, rows, sessions, rules, crowded=busy))
     stored = Table(spark, output_folder(spark, output_dir), "merged_schedule").replace(merged)
     return stored.select(
         "site_id", "position", "source", "row_idx", *SESSION_KEY, "name", "next_occurrence", "platform"

@@ -17,13 +17,13 @@ from weekboard.settings import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_START,
 from weekboard.sinks.store import SiteStore
 from weekboard.sinks.tables import Table
 from weekboard.sources.published import parse_schedules, stored_meetings
-from weekboard.sources.tables import has_table, read_table, read_tables
+from weekboard.sources.tables import has_table, read_documents, read_tables
 
 
 def _open(store: SiteStore, input_dir: str) -> None:
     """Start a new store as a copy of the input's ``site_files``, or take stock of an existing one."""
-    if not store.manifest.exists() and has_table(input_dir, "site_files"):
-        store.copy_in(read_table(store.spark, input_dir, "site_files"))
+    if store.is_new() and has_table(input_dir, "site_files"):
+        store.copy_in(read_documents(store.spark, input_dir, "site_files"))
     else:
         store.recover()
 
@@ -106,7 +106,7 @@ def published_meetings(
     """
     output = output_folder(spark, output_dir)
     cutoff = plus_seconds(instant(run_start), -rules.grace_minutes * MINUTE)
-    parsed = staged(parse_schedules(read_table(spark, input_dir, "site_files")))
+    parsed = staged(parse_schedules(read_documents(spark, input_dir, "site_files")))
     unreadable = parsed.where(F.col("document").isNull()).select("file_name")
     Table(spark, output, "quarantined_schedules").replace(unreadable)
     expired = F.coalesce(F.col("next_occurrence") < cutoff, F.lit(False))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekboard.operators import calendar, timetable
 from weekboard.operators.listings import accepted_listings, listing_rows
 from weekboard.operators.schedule import dated_meetings, site_meetings, with_fields
-from weekboard.operators.sites import with_default_zone, zoned_sites
+from weekboard.operators.sites import mark_long, with_default_zone, zoned_sites
 from weekboard.plans.inputs import read_sites_and_rows
 from weekboard.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from weekboard.sources.tables import read_table, read_tables
@@ -104,7 +104,7 @@ def calendar_occurrences(
     """Expand weekly meetings into dated occurrences that keep their local time through clock changes."""
     sites, rows = read_tables(spark, input_dir, "sites", "sheet_rows")
     listings = accepted_listings(rows, "week_minute", rules=rules)
-    return calendar.occurrences(zoned_sites(sites, rules), listings, first_date, last_date)
+    return calendar.occurrences(mark_long(zoned_sites(sites, rules), rows), listings, first_date, last_date)
 
 
 def dst_drift(

@@ -85,6 +85,7 @@ class SiteStore:
         self.spark = spark
         self.output_dir = storage.absolute(output_dir)
         self.folder = storage.join(self.output_dir, "public")
+        self._copy_marker = storage.join(self.output_dir, "_copied_in")
         self.manifest = Table(spark, output_dir, "manifest", _MANIFEST)
         self.invalidations = Log(spark, output_dir, "invalidations", "path STRING, as_of TIMESTAMP")
 
@@ -112,12 +113,20 @@ class SiteStore:
         content = {"templates": templates, "sessions": sessions, "rules": rules}
         return write_schedules(sites, rows, self.folder, (PAGE, DOCUMENT), keep=self._record, **content)
 
+    def is_new(self) -> bool:
+        """Whether the store holds nothing, or only what an unfinished ``copy_in`` has left."""
+        if self.manifest.exists():
+            return False
+        return not storage.exists(self.folder) or storage.exists(self._copy_marker)
+
     def copy_in(self, files: DataFrame) -> None:
         """Fill a new store from a table of files, keeping their types and times in the manifest."""
         ship_package(self.spark)
         size = F.octet_length("body").cast("long").alias("byte_count")
         content = F.col("body").cast("binary").alias("content")
         files = files.select("file_name", "content_type", "modified_at", size, content)
+        storage.make_folder(self.output_dir)
+        storage.write_chunks(self._copy_marker, [])
         storage.make_folder(self.folder)
         with storage.WorkFolder(self.output_dir, "_staging") as staging:
             copy = partial(_copy_in, self.folder, staging)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weekboard.functions.text import without_suffix
 from weekboard.sources.folders import read_text_files
-from weekboard.sources.tables import read_table
+from weekboard.sources.tables import read_documents
 
 CSV_SUFFIX = ".csv"
 
@@ -28,7 +28,7 @@ def read_csv_files(spark: SparkSession, input_dir: str, folder: str | None = Non
     """``file_name`` and ``body``, from a folder of files if one is given, else from the input table."""
     if folder:
         return read_text_files(spark, folder, CSV_SUFFIX, "body")
-    return read_table(spark, input_dir, "csv_exports")
+    return read_documents(spark, input_dir, "csv_exports")
 
 
 def _cell(field: Column) -> Column:

@@ -50,6 +50,13 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
     return [read_table(spark, input_dir, name) for name in names]
 
 
+def read_documents(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to process, shuffling it if its files would leave cores idle."""
+    table, cores = read_table(spark, input_dir, name), spark.sparkContext.defaultParallelism
+    is_narrow = len(table.inputFiles()) < cores and table.rdd.getNumPartitions() <= cores
+    return table.repartition(cores, table.columns[0]) if is_narrow else table
+
+
 def stream_table(
     spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
