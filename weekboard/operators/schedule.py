@@ -35,7 +35,7 @@ SCHEDULE_FIELDS = (
 )
 
 # A long schedule is sorted start by start, and a crowded start in blocks of this many row indexes.
-SLICE_ROWS = 200_000
+SLICE_ROWS = 50_000
 
 _SCHEDULE_CELLS = ("title", "join_url", "contact")
 _AFTER_ALL_STARTS = 2**63 - 1

@@ -11,6 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekboard.session import is_local
 from weekboard.settings import SettingsError, require
 from weekboard.storage import WorkFolder, absolute, join, unique_name
 
@@ -18,11 +19,10 @@ _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
 

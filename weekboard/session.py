@@ -11,17 +11,26 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The streams remember every snapshot id, which belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def build_session(name: str = "weekboard", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and resources come from ``spark-submit`` or ``extra``."""
     settings = {**_SETTINGS, **(extra or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    if is_local(spark):
+        key, value = "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)
+    else:
+        # The streams remember every snapshot id, which belongs on disk rather than on the heap.
+        key, value = "spark.sql.streaming.stateStore.providerClass", _ROCKSDB
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+    return spark
