@@ -71,6 +71,8 @@ def test_refresh_rewrites_only_sites_with_a_newer_snapshot(spark, tmp_path):
     assert rows_of(stream_refresh(spark, tables, tables), "site_id", "snapshot_id") == [("a", 1), ("b", 4)]
     assert Path(tables, "public", "a.json").stat().st_mtime_ns == written_at
     assert "Saved at 13" in Path(tables, "public", "b.json").read_text()
+    purged = rows_of(Log(spark, tables, "invalidations").read().where("path LIKE '%.json'"), "path")
+    assert purged == [("/a.json",), ("/b.json",), ("/b.json",)]
 
 
 def test_only_a_later_firing_rebuilds(spark, tmp_path):

@@ -73,7 +73,7 @@ def _common_terms(described: DataFrame) -> dict[str, int]:
 def _vectoriser(vocabulary: Sequence[str]) -> PipelineModel:
     """Title and notes are scaled apart, so that long notes can't outweigh a title."""
     stages = []
-    for part in ("title", "note"):
+    for part in ("weighted", "note"):
         stages += [
             CountVectorizerModel.from_vocabulary(list(vocabulary), f"{part}_terms", f"{part}_counts"),
             Normalizer(inputCol=f"{part}_counts", outputCol=f"{part}_unit"),
@@ -82,7 +82,7 @@ def _vectoriser(vocabulary: Sequence[str]) -> PipelineModel:
     return PipelineModel(
         [
             *stages,
-            VectorAssembler(inputCols=["title_unit", "note_unit"], outputCol="joined"),
+            VectorAssembler(inputCols=["weighted_unit", "note_unit"], outputCol="joined"),
             ElementwiseProduct(scalingVec=scale, inputCol="joined", outputCol="features"),
         ]
     )
@@ -115,19 +115,23 @@ def assign_formats(listings: DataFrame, clusters: int) -> DataFrame:
     Listings with the same common terms become one weighted point for k-means. Clusters that earn
     the same name are one format, so ``clusters`` is only an upper bound.
     """
-    key = ["title_terms", "note_terms"]
-    terms = (_weighted(F.col("title_terms")), F.sort_array(F.array_distinct(_terms(F.col("notes")))))
-    described = listings.withColumn("title_terms", _terms(F.col("title")))
-    described = staged(described.withColumns(dict(zip(key, terms))).drop("notes"))
+    terms = {
+        "title_terms": _terms(F.col("title")),
+        "note_terms": F.sort_array(F.array_distinct(_terms(F.col("notes")))),
+    }
+    key = list(terms)
+    described = staged(listings.withColumns(terms).drop("notes"))
     term_counts = _common_terms(described)
     if not term_counts:
         return described.drop(*key).withColumn("format_name", F.lit(None).cast("string"))
-    vocabulary = F.split(F.lit(" ".join(term_counts)), " ")
-    described = described.withColumns(
-        {name: F.filter(name, lambda term: F.array_contains(vocabulary, term)) for name in key}
-    )
-    texts = described.groupBy(*key).count().where(F.size(_all_terms()) > 0)
+
+    def blank_if_rare(term: Column) -> Column:
+        return F.when(term.isin(*term_counts), term).otherwise("")
+
+    described = described.withColumns({name: F.transform(name, blank_if_rare) for name in key})
+    texts = described.groupBy(*key).count().withColumn("weighted_terms", _weighted(F.col("title_terms")))
     points = staged(_vectoriser(list(term_counts)).transform(texts).select(*key, "count", "features"))
+    points = points.where(F.size(F.array_remove(_all_terms(), "")) > 0)
     model = KMeans(k=clusters, weightCol="count", maxIter=10, tol=0.05, seed=1).fit(points)
     names = F.lit(_format_names(model.clusterCenters(), points, term_counts))
     named = model.transform(points).select(*key, F.get(names, F.col("prediction")).alias("format_name"))

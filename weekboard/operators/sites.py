@@ -122,4 +122,4 @@ def publishable(checked: DataFrame) -> DataFrame:
 
 def rows_of(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """The rows of the sheets that these sites show."""
-    return join_skewed(rows, sites.select("sheet_id").distinct(), ["sheet_id"], "left_semi")
+    return join_skewed(rows, sheet_ids(sites), ["sheet_id"], "left_semi")

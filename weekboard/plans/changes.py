@@ -15,7 +15,7 @@ from weekboard.operators.snapshots import grid_rows, newest, readable, replace_s
 from weekboard.plans.inputs import read_sites_and_rows
 from weekboard.scratch import output_folder, staged
 from weekboard.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from weekboard.sinks.store import SiteStore
+from weekboard.sinks.store import SiteStore, cache_path
 from weekboard.sinks.tables import Table
 from weekboard.sources.tables import read_table, read_tables
 from weekboard.sources.templates import read_templates
@@ -33,13 +33,17 @@ def changed_sites(
     Both sides use one ``as_of``, so only edits count. Sheets without a snapshot are built once.
     """
     sites, rows = read_sites_and_rows(spark, input_dir, as_of, rules)
-    old, latest = together(
-        spark,
-        lambda: staged(schedule_stats(with_sheet(sites, sheet_ids(rows)), rows, rules)),
-        lambda: staged(newest(read_table(spark, input_dir, "sheet_snapshots"))),
-    )
-    edited = schedule_stats(with_sheet(sites, readable(latest)), grid_rows(latest), rules)
-    untouched = old.join(with_sheet(sites, latest), "site_id", "left_anti")
+    snapshots = read_table(spark, input_dir, "sheet_snapshots")
+
+    def stats_before() -> DataFrame:
+        return staged(schedule_stats(with_sheet(sites, sheet_ids(rows)), rows, rules))
+
+    def stats_after() -> DataFrame:
+        latest = staged(readable(newest(snapshots)))
+        return staged(schedule_stats(with_sheet(sites, latest), grid_rows(latest), rules))
+
+    old, edited = together(spark, stats_before, stats_after)
+    untouched = old.join(with_sheet(sites, sheet_ids(snapshots)), "site_id", "left_anti")
     changes = label_changes(old, edited.unionByName(untouched))
     return changes.select("site_id", "change", "old_count", F.col("meeting_count").alias("new_count"))
 
@@ -85,15 +89,10 @@ def publish_changed_only(
     current = untouched.join(downloaded_stats, "site_id").unionByName(edited.join(edited_stats, "site_id"))
     changed = staged(label_changes(old, current).where(F.col("change").isin("added", "changed")))
     if changed.isEmpty():
-        return _changed_paths(store.manifest.read().limit(0), changed)
-    receipts = store.publish(changed, rows_of(replace_sheets(rows, latest), changed), templates, rules)
-    paths = _changed_paths(receipts, changed)
-    store.invalidate(paths, as_of)
-    published.upsert(changed.select(*old.columns), ["site_id"])
-    return paths
-
-
-def _changed_paths(receipts: DataFrame, changed: DataFrame) -> DataFrame:
-    path = F.concat(F.lit("/"), "file_name").alias("path")
+        receipts = store.manifest.read().limit(0)
+    else:
+        receipts = store.publish(changed, rows_of(replace_sheets(rows, latest), changed), templates, rules)
+        store.invalidate(receipts)
+        published.upsert(changed.select(*old.columns), ["site_id"])
     labelled = receipts.join(changed.select("site_id", "change"), "site_id")
-    return labelled.select(path, "site_id", "change", "meeting_count", "byte_count")
+    return labelled.select(cache_path().alias("path"), "site_id", "change", "meeting_count", "byte_count")

@@ -8,7 +8,7 @@ from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -58,6 +58,11 @@ def write_schedules(
     return write_site_files(framed, meetings, order, serialise, folder, kinds, rules.marker, keep)
 
 
+def cache_path() -> Column:
+    """The path under which a ``file_name`` is served and cached."""
+    return F.concat(F.lit("/"), "file_name")
+
+
 def _stored_path(file_name: str) -> str:
     """A file's place in the store. A name that would lead out of the folder is stored by its hash."""
     if "\0" in file_name or {"", ".", ".."} & set(file_name.split("/")):
@@ -146,11 +151,11 @@ class SiteStore:
             )
             self._record(files.withColumn("content_type", content_type))
 
-    def invalidate(self, paths: DataFrame, as_of: datetime) -> None:
-        """Log that the cached copy of each ``path`` must be fetched anew."""
-        entries = paths.select("path", instant(as_of).alias("as_of"))
-        self.invalidations.append(entries, storage.unique_name())
+    def invalidate(self, receipts: DataFrame) -> None:
+        """Log that the cached copies of these newly written files must be fetched anew."""
+        paths = receipts.select(cache_path().alias("path"), F.col("modified_at").alias("as_of"))
+        self.invalidations.append(paths, storage.unique_name())
 
     def invalidate_all(self, as_of: datetime) -> None:
         """Log that every cached file must be fetched anew."""
-        self.invalidate(self.spark.sql("SELECT '/*' AS path"), as_of)
+        self.invalidate(self.spark.sql("SELECT '*' AS file_name").withColumn("modified_at", instant(as_of)))

@@ -52,7 +52,8 @@ def stream_refresh(
         templates = read_templates(session, input_dir, templates_dir)
         ready = publishable(with_status(sites, versions, templates, rules))
         ready = staged(ready.select("site_id", "sheet_id", "zone", F.col("snapshot_ts").alias("as_of")))
-        SiteStore(session, output).publish(ready, snapshots.grid_rows(fresh), templates, rules)
+        store = SiteStore(session, output)
+        store.invalidate(store.publish(ready, snapshots.grid_rows(fresh), templates, rules))
         published.upsert(versions, ["sheet_id"], label=label)
 
     arriving = snapshots.readable(pace.read(spark, input_dir, "sheet_snapshots"))
