@@ -66,6 +66,9 @@ def rewritten(output: str, before: dict[str, int]) -> list[str]:
 
 
 def test_rebuild_writes_files_reports_and_one_invalidation(spark, tables, output):
+    unfit = {"é" * 200: "bad_site_id", "a\0b": "bad_site_id"}
+    templates = [(f"{site_id}.template.html", TEMPLATE) for site_id in unfit]
+    add_tables(Path(tables), sites=[(name, None, "golden", None) for name in unfit], templates=templates)
     receipts = rows_of(publishing.rebuild_all(spark, tables, output), "file_name", "byte_count", "sha256")
     files = contents(output)
     assert receipts == [(n, len(files[n]), hashlib.sha256(files[n]).hexdigest()) for n in PUBLISHED]
@@ -80,7 +83,7 @@ def test_rebuild_writes_files_reports_and_one_invalidation(spark, tables, output
     assert json.loads(files["long.html"].split(b"JSON_SCHEDULE=")[1].split(b"</script>")[0]) == document
 
     status = dict(rows_of(Table(spark, output, "site_status").read(), "site_id", "status"))
-    assert status == {"golden": "ok", "long": "ok", "empty": "ok", "failed": "missing_sheet"}
+    assert status == {"golden": "ok", "long": "ok", "empty": "ok", "failed": "missing_sheet", **unfit}
     rejected = rows_of(Table(spark, output, "rejected_listings").read())
     assert rejected == [("empty", 3, "time_without_digit", "Monday", "Noon", "Discussion")]
     assert rows_of(SiteStore(spark, output).invalidations.read()) == [("/*", DEFAULT_AS_OF)]

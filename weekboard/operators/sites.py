@@ -17,6 +17,7 @@ from weekboard.settings import DEFAULT_RULES, Rules
 LONG_SHEET_ROWS = 20_000
 
 _MOST_SALTS = 8192
+_LONGEST_ID_BYTES = 255 - len(".json.gz")
 
 
 def _row_block() -> Column:
@@ -24,8 +25,8 @@ def _row_block() -> Column:
 
 
 def names_a_file(site_id: Column) -> Column:
-    """Whether the id can be part of a file name: not empty, and without a slash or backslash."""
-    return site_id.rlike(r"^[^/\\]+\z")
+    """Whether the id can name a file: not empty, not too long, and without slash, backslash or NUL."""
+    return site_id.rlike(r"^[^/\\\x00]+\z") & (F.octet_length(site_id) <= _LONGEST_ID_BYTES)
 
 
 def with_default_zone(sites: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -120,6 +121,6 @@ def publishable(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") == "ok")
 
 
-def rows_of(rows: DataFrame, sites: DataFrame) -> DataFrame:
+def rows_shown_by(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """The rows of the sheets that these sites show."""
     return join_skewed(rows, sheet_ids(sites), ["sheet_id"], "left_semi")

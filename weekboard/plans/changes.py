@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weekboard.concurrency import together
 from weekboard.functions.instants import instant
 from weekboard.operators.changes import STATS_SCHEMA, label_changes, schedule_stats
-from weekboard.operators.sites import publishable, rows_of, sheet_ids, with_sheet, with_status
+from weekboard.operators.sites import publishable, rows_shown_by, sheet_ids, with_sheet, with_status
 from weekboard.operators.snapshots import grid_rows, newest, readable, replace_sheets
 from weekboard.plans.inputs import read_sites_and_rows
 from weekboard.scratch import output_folder, staged
@@ -81,7 +81,7 @@ def publish_changed_only(
         spark,
         lambda: staged(schedule_stats(downloaded, rows, rules)),
         lambda: staged(schedule_stats(edited, grid_rows(latest), rules)),
-        lambda: is_first_run and store.publish(downloaded, rows, templates, rules),
+        lambda: store.publish(downloaded, rows, templates, rules) if is_first_run else None,
     )
     old = published.replace(downloaded_stats) if is_first_run else published.read()
 
@@ -91,7 +91,8 @@ def publish_changed_only(
     if changed.isEmpty():
         receipts = store.manifest.read().limit(0)
     else:
-        receipts = store.publish(changed, rows_of(replace_sheets(rows, latest), changed), templates, rules)
+        their_rows = rows_shown_by(replace_sheets(rows, latest), changed)
+        receipts = store.publish(changed, their_rows, templates, rules)
         store.invalidate(receipts)
         published.upsert(changed.select(*old.columns), ["site_id"])
     labelled = receipts.join(changed.select("site_id", "change"), "site_id")

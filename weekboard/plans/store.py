@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weekboard.concurrency import together
 from weekboard.functions.instants import MINUTE, instant, plus_seconds
-from weekboard.operators.sites import publishable, rows_of
+from weekboard.operators.sites import publishable, rows_shown_by
 from weekboard.operators.stored_files import audit_store, file_pairs
 from weekboard.plans.inputs import read_site_inputs
 from weekboard.scratch import output_folder, staged
@@ -81,7 +81,7 @@ def resume_publish(
     planned = staged(planned.select(*checked.columns, action.alias("action")))
     unfinished = planned.where(F.col("action") == "republished")
     if not unfinished.isEmpty():
-        store.publish(unfinished, rows_of(rows, unfinished), templates, rules)
+        store.publish(unfinished, rows_shown_by(rows, unfinished), templates, rules)
         store.invalidate_all(run_start)
     return planned.join(file_pairs(store.manifest.read(), "byte_count"), "site_id", "left").select(
         "site_id",
