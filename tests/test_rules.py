@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import sys
 import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, listing, rows_of, sheet, utc
+from tests.support import add_tables, assert_matches_definition, frame, listing, rows_of, sheet, utc
+from weekboard.catalog import JOBS
 from weekboard.functions import classify
 from weekboard.functions.instants import parse_instant
 from weekboard.functions.text import SPACE_CHARACTERS
@@ -129,6 +131,26 @@ def test_an_address_is_found_at_the_end_of_a_very_long_cell(spark):
     assert results(spark, classify.feedback_email, [text]) == {text: "host@example.org"}
 
 
+@pytest.mark.parametrize(
+    "name", ["audit_listings", "classify_audience", "classify_platform", "extract_contact_email"]
+)
+def test_shortcuts_in_the_patterns_agree_with_the_plain_ones_on_random_text(spark, tmp_path, name):
+    def jumble(pieces: str) -> str:
+        return "".join(chance.choices([*pieces.split(), " ", " ", "\n", "\xa0"], k=chance.randint(1, 12)))
+
+    chance = random.Random(9)
+    listings = [
+        listing(
+            title=jumble("wo MEN man fe male open OPEN aa é _"),
+            join_url=jumble("https:// HTTP:// join.skype .zoom.us / tel: mailto: x"),
+            contact=jumble("ab Cd ab@cd .ef . @ at dot [at] (dot) <AT> -"),
+        )
+        for _ in range(20_000)
+    ]
+    tables = add_tables(tmp_path, sites=[("a", None, "s", None)], sheet_rows=sheet("s", *listings))
+    assert_matches_definition(JOBS[name](spark, tables), name, tables)
+
+
 def test_room(spark):
     expected = {"012-345 678": "012345678", "id 12345678": None, "١٢٣٤٥٦٧٨٩": None, None: None}
     assert results(spark, classify.room, expected) == expected

@@ -12,7 +12,7 @@ from weekboard.functions.instants import DAY, MICROS, MINUTE, WEEK, floor_div, p
 from weekboard.operators.joins import join_skewed
 from weekboard.operators.schedule import anchor_in_week, has_passed
 from weekboard.operators.sites import attach_site
-from weekboard.settings import MEETING_MINUTES, Rules, SettingsError
+from weekboard.settings import MEETING_MINUTES, Rules, SettingsError, require_positive
 
 
 def occurrences(sites: DataFrame, listings: DataFrame, first_date: date, last_date: date) -> DataFrame:
@@ -58,8 +58,7 @@ def roll_drift(
 
     Only a few runs a year lie near a clock change, so meetings are paired with those alone.
     """
-    if weeks < 1:
-        raise SettingsError("weeks must be at least 1")
+    require_positive(weeks=weeks)
     slots = listings.groupBy("sheet_id", "week_minute").agg(
         F.count("*").alias("meeting_count"), F.min("row_idx").alias("row_idx")
     )

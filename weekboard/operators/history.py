@@ -18,7 +18,7 @@ from weekboard.functions.instants import floor_div
 from weekboard.operators.listings import SHOWN_CELLS
 from weekboard.operators.ordering import best_before
 from weekboard.operators.snapshots import numbered_versions, readable, save_order, version_listings
-from weekboard.settings import DEFAULT_RULES, Rules
+from weekboard.settings import DEFAULT_RULES, Rules, require_positive
 
 BLOCK_VERSIONS = 4096
 
@@ -124,6 +124,7 @@ def sudden_shrinks(snapshots: DataFrame, lookback: int, rules: Rules = DEFAULT_R
     listed once per level that it crosses, which is at most once per listing, so recovery becomes a
     search for the next event on one level instead of a scan over all later versions.
     """
+    require_positive(lookback=lookback)
     versions = numbered_versions(readable(snapshots), accepted_count(rules).alias("accepted_count"))
     age, count, baseline = F.col("age"), F.col("accepted_count"), F.col("baseline_count")
     baselines = (

@@ -58,4 +58,11 @@ def require(**settings: object) -> None:
         raise SettingsError(f"missing required settings: {', '.join(missing)}")
 
 
+def require_positive(**settings: int) -> None:
+    """Fail, naming every setting that is below 1."""
+    too_small = [name for name, value in settings.items() if value < 1]
+    if too_small:
+        raise SettingsError(f"must be at least 1: {', '.join(too_small)}")
+
+
 DEFAULT_RULES = Rules()

@@ -13,7 +13,7 @@ from weekboard.functions.grids import listing_outcomes
 from weekboard.operators.arrivals import merge_sessions, single_save_sessions
 from weekboard.operators.snapshots import VERSION_COLUMNS
 from weekboard.scratch import output_folder, staged
-from weekboard.settings import DEFAULT_RULES, Rules
+from weekboard.settings import DEFAULT_RULES, Rules, require_positive
 from weekboard.sinks.tables import Table
 from weekboard.streaming.runner import DEFAULT_PACE, Pace
 
@@ -64,6 +64,7 @@ def stream_edit_sessions(
 
     A batch's saves are merged into the stored sessions of their sheets, so a late one can join two.
     """
+    require_positive(gap_minutes=gap_minutes)
     output = output_folder(spark, output_dir)
 
     def merge(batch: DataFrame, label: str) -> None:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,28 @@ from pyspark.sql import functions as F
 
 from weekboard import storage
 from weekboard.scratch import temporary_stages
+from weekboard.session import is_local
 from weekboard.sources.tables import stream_table
 
 _SALTS = 256
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
+    """Let a stream started on one machine keep a state store per core, unless told otherwise.
+
+    Adaptive execution can't merge state partitions, so Spark's default would open 200 per operator.
+    A stream copies the session's settings as it starts, so the change is undone right away.
+    """
+    if not is_local(spark) or spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
 
 
 @dataclass(frozen=True)
@@ -58,13 +78,14 @@ class Pace:
                 handle(batch, f"{name}-{number:09d}")
 
         every = {"processingTime": f"{self.poll_seconds} seconds"}
-        query = (
+        writer = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(take)
             .option("checkpointLocation", storage.join(output, "_progress", name))
             .trigger(**(every if self.poll_seconds else {"availableNow": True}))
-            .start()
         )
+        with _state_sized_for_machine(stream.sparkSession):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
