@@ -21,7 +21,7 @@ _BATCHES_PER_CHUNK = 100
 _JUMPS_PER_PASS = 3
 
 
-def _least_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def least_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``size`` - 1 and edges between them, the least node that each one reaches."""
     root = np.arange(size)
     while ((left := root[first]) != (right := root[second])).any():
@@ -38,7 +38,7 @@ def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = pd.concat([edges["a"], edges["b"]]).to_numpy()
         ranks = pd.concat([edges["a_rank"], edges["b_rank"]]).to_numpy()
         nodes = pd.Index(pd.unique(ends[np.argsort(ranks)]))
-        root = _least_connected(len(nodes), *np.split(nodes.get_indexer(ends), 2))
+        root = least_connected(len(nodes), *np.split(nodes.get_indexer(ends), 2))
         yield pd.DataFrame({"a": nodes, "b": nodes[root]})
 
 
@@ -48,7 +48,7 @@ def _relabelled(edges: DataFrame, parents: DataFrame, end: str) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges given as two string columns: each ``node`` and a label for its ``component``.
+    """For edges given as two columns of one type: each ``node`` and a label for its ``component``.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node merges into the lowest-ranked node near it, under
@@ -61,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"}
         ranked = edges.hint("rebalance", "b").withColumns(ranks)
-        stars = staged(ranked.mapInPandas(_local_stars, "a STRING, b STRING"))
+        stars = staged(ranked.mapInPandas(_local_stars, edges.schema))
         parents = stars.groupBy("a").agg(F.min(F.struct(ranks["b_rank"], "b"))["b"])
         merges.append(parents.toDF("node", "component"))
         edges = _relabelled(_relabelled(stars, parents, "a"), parents, "b")

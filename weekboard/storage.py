@@ -1,18 +1,22 @@
 """Single files on the shared file system, for the application and its tasks alike.
 
-Locations are plain paths or URIs of any file system that Arrow speaks: local, HDFS, S3, GCS.
+Locations are URIs of any file system that Arrow speaks: local, HDFS, S3, GCS. ``absolute`` makes one
+of a plain path.
 """
 
 from __future__ import annotations
 
 import os
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 # Hadoop's names for file systems that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -52,10 +56,23 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def absolute(location: str) -> str:
-    """A form of the location that means the same in any process and to Spark's own readers."""
+    """A form of the location that means the same in any process and to Spark's own readers.
+
+    As in Spark, a path without a scheme lies on the session's default file system, ``fs.defaultFS``.
+    """
     location = os.fspath(location)
-    is_uri = location.startswith("file:") or "://" in location
-    return location if is_uri else "file://" + os.path.abspath(location)
+    if location.startswith("file:") or "://" in location:
+        return location
+    context = SparkSession.active().sparkContext
+    default = context._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    if default.startswith("file:"):
+        return "file://" + os.path.abspath(location)
+    return default.rstrip("/") + posixpath.normpath(posixpath.join("/user", context.sparkUser(), location))
+
+
+def is_mounted(location: str) -> bool:
+    """Whether the operating system itself reaches the location."""
+    return isinstance(_resolve(location)[0], fs.LocalFileSystem)
 
 
 def make_folder(location: str) -> None:
@@ -77,13 +94,24 @@ def exists(location: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def open_file(location: str) -> pa.NativeFile:
+    """Open a file for reads at any offset."""
+    system, path = _resolve(location)
+    return system.open_input_file(path)
+
+
 def read_bytes(location: str) -> bytes:
     """The content of a small file."""
-    system, path = _resolve(location)
-    with system.open_input_file(path) as stream:
+    with open_file(location) as stream:
         return stream.read()
 
 
+def map_file(location: str) -> pa.Buffer:
+    """Map a file into memory. A remote file can't be mapped and is fetched instead."""
+    with pa.memory_map(_resolve(location)[1]) if is_mounted(location) else open_file(location) as stream:
+        return stream.read_buffer()
+
+
 def write_chunks(location: str, chunks: Iterable[bytes]) -> int:
     """Write a file and return its size."""
     system, path = _resolve(location)
@@ -108,7 +136,7 @@ def put_file(location: str, chunks: Iterable[bytes], staging: str, content_type:
 
 def for_each_file(folder: str, action: Callable[[Any], Any], items: Iterable[Any]) -> list[Any]:
     """Apply an action that reads or writes a small file; on remote storage, several at a time."""
-    if isinstance(_resolve(folder)[0], fs.LocalFileSystem):
+    if is_mounted(folder):
         return [action(item) for item in items]
     with ThreadPoolExecutor(_REMOTE_REQUESTS) as pool:
         return list(pool.map(action, items))
