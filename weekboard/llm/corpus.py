@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekboard.settings import require
 from weekboard.storage import absolute, join
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` with all of its columns."""
@@ -28,3 +33,17 @@ def content_address(text: Column) -> Column:
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder. False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop an action's shuffle files when it ends, instead of at some later garbage collection.
+
+    This suits a run of steps that each store their result, whose shuffles would otherwise add up on disk.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)

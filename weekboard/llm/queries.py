@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekboard.llm.corpus import read_corpus
+from weekboard.llm.corpus import in_fold, read_corpus
 from weekboard.llm.decontamination import find_benchmark_passages
+from weekboard.llm.jaccard_join import jaccard_join
+from weekboard.llm.language_model import LanguageModel
 from weekboard.llm.packing import pack_documents
+from weekboard.llm.quality import train_quality_model
 from weekboard.llm.secret_ledger import BASE_RULES, SecretLedger
 from weekboard.llm.sharding import hilbert_shards
 from weekboard.llm.warc import WarcArchive
@@ -15,6 +18,7 @@ from weekboard.operators.joins import join_skewed
 from weekboard.scratch import output_folder, staged
 
 END_OF_DOCUMENT = 1
+GOOD_FROM = 0.5
 
 _ID_BYTES = 8
 
@@ -35,6 +39,23 @@ def hilbert_sharding(spark: SparkSession, input_dir: str, *, shards: int = 24) -
     )
 
 
+def _is_quality_test() -> Column:
+    return in_fold(3, 1)
+
+
+def training_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The labels that the classifier may learn from. A third is held out to measure it."""
+    return read_corpus(spark, input_dir, "labels").where(~_is_quality_test())
+
+
+def ftrl_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Train the quality classifier and score every document."""
+    documents = read_corpus(spark, input_dir)
+    score = train_quality_model(documents, training_labels(spark, input_dir)).score()
+    scored = documents.select("doc_id", _is_quality_test().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
 def seekable_warc(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the pages, and report each one as it is read back from the bundles."""
     archive = WarcArchive(spark, output_folder(spark, output_dir))
@@ -73,6 +94,15 @@ def secret_ledger_scan(spark: SparkSession, input_dir: str, output_dir: str | No
     )
 
 
+def trigram_scores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the language model on six sevenths of the documents, and score all of them."""
+    documents, held_out = read_corpus(spark, input_dir), in_fold(7, 2)
+    model = LanguageModel(output_folder(spark, output_dir))
+    model.train(documents.where(~held_out))
+    scores = model.score(documents)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def cost_balanced_packing(spark: SparkSession, input_dir: str, *, vocabulary: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and report each piece with its ids' checksum."""
     pieces = pack_documents(read_corpus(spark, input_dir), END_OF_DOCUMENT, vocabulary=vocabulary)
@@ -93,3 +123,8 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
         (F.col("overlap.n_hit") > 0).alias("contaminated"),
         F.array_join(spans, ",").alias("spans"),
     )
+
+
+def minhash_jaccard_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document its class and its number of links, at 0.8 over five-word shingles."""
+    return jaccard_join(read_corpus(spark, input_dir))

@@ -17,11 +17,13 @@ _ROW_BYTES = 64
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into chunks that end with the first ``text`` to reach ``limit`` bytes."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into chunks that end with the row in which ``column`` adds up to ``limit`` bytes."""
     held, room = [], limit
     for batch in batches:
-        edges = to_offsets(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
+        edges = to_offsets(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)
         start = 0
         while start < len(batch):
             stop = min(int(np.searchsorted(edges, edges[start] + room)), len(batch))
