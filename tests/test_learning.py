@@ -7,10 +7,12 @@ from collections import defaultdict
 from datetime import timedelta
 from statistics import mean
 
+import pytest
+
 from tests.support import add_tables, data_dir, frame, listing, rows_of, sheet
 from weekboard.functions.cells import CELLS
 from weekboard.learning import audience, column_roles
-from weekboard.learning.activity import forecast_saves
+from weekboard.learning.activity import forecast_saves, forecast_sheet_activity
 from weekboard.learning.classifier import TokenClassifier
 from weekboard.learning.formats import meeting_format_clusters
 from weekboard.settings import DEFAULT_CUTOFF
@@ -75,6 +77,14 @@ def test_the_forecast_ranks_busy_sheets_first_and_never_sees_the_future(spark):
     assert forecast([(1, "new", yesterday, yesterday, None, None)]) == [("new", 1, 0.5, False)]
 
 
+def test_the_forecast_is_better_than_chance_and_calibrated_on_the_shared_tables(spark):
+    sheets = rows_of(forecast_sheet_activity(spark, data_dir("sf0.1")), "probability", "saved")
+    saved, quiet = ([p for p, outcome in sheets if outcome == wanted] for wanted in (True, False))
+    assert len(sheets) >= 500
+    assert sum((a > b) + (a == b) / 2 for a in saved for b in quiet) / len(saved) / len(quiet) >= 0.58
+    assert abs(mean(saved + quiet) - len(saved) / len(sheets)) <= 0.15
+
+
 def test_planted_formats_are_found(spark, tmp_path):
     chance = random.Random(8)
     places = ["Harbour", "Valley", "Hill", "Lakeside", "Forest", "Meadow", "Riverside", "Village"]
@@ -84,8 +94,25 @@ def test_planted_formats_are_found(spark, tmp_path):
     listings += [listing(title=None, notes="Yoga")] * 20 + [listing(title="?")]
     truths += ["Yoga"] * 20 + ["?"]
     tables = add_tables(tmp_path, sheet_rows=sheet("s", *listings, listing(time=None)) * 2)
-    assigned = rows_of(meeting_format_clusters(spark, tables, clusters=8), "row_idx", "format_name")
+    assigned = rows_of(meeting_format_clusters(spark, tables), "row_idx", "format_name")
     found = defaultdict(set)
     for truth, (_, name) in zip(truths, assigned, strict=True):
         found[truth].add(name)
     assert found == {truth: {truth.lower()} for truth in truths} | {"?": {None}}
+
+
+def test_a_rare_format_is_kept_and_notes_on_conduct_are_none(spark, tmp_path):
+    common = [listing(title=title, notes="Cameras optional") for title in ("Discussion", "Book Circle")]
+    rare = [listing(title="Meditation")] * 19 + [listing(title="Thornwick Meditation")]
+    untitled = [listing(title=None, notes=notes) for notes in ("Cameras optional", "Silent meditation today")]
+    rows = sheet("s", *common * 6_000, *rare, *untitled * 30)
+    assigned = meeting_format_clusters(spark, add_tables(tmp_path, sheet_rows=rows))
+    counts = rows_of(assigned.groupBy("format_name").count())
+    assert counts == [("book circle", 6_000), ("discussion", 6_000), ("meditation", 50), (None, 30)]
+
+
+@pytest.mark.parametrize("titles", [[], ["Yoga"], ["Discussion", "Speaker Hour", "Yoga"] * 27])
+def test_formats_of_very_few_titles(spark, tmp_path, titles):
+    tables = add_tables(tmp_path, sheet_rows=sheet("s", *(listing(title=title) for title in titles)))
+    assigned = rows_of(meeting_format_clusters(spark, tables), "title", "format_name")
+    assert assigned == sorted((title, title.lower()) for title in titles)

@@ -1,14 +1,13 @@
-"""Discovering meeting formats, such as reading, speaker or meditation, from titles and notes."""
+"""Discovering meeting formats, such as reading, speaker or meditation, from titles and notes.
 
-from __future__ import annotations
+A title begins with where or whose a meeting is and ends in what it is, as in "Harbour Book Circle".
+So a word or set phrase names a format if most titles that use it end in it, and each listing joins the
+cluster of its last such name. The model is a table of counts with a row for every name, so no number of
+clusters is chosen and no word is dropped for being rare.
+"""
 
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +31,7 @@ _NOT_A_FORMAT = (
     *"aa an and at de for in of on the to with".split(),
 )
 _WORD = r"\p{L}[\p{L}\p{M}]++(?:['-]\p{L}++)*+"
-
-# A title ends in what the meeting is and begins with where or whose it is, as in "Harbour Book
-# Circle". These are the weights of its last word and of the one before; earlier words weigh 1.
-_LAST_WORD_WEIGHTS = (8, 4)
-_NOTES_WEIGHT = 0.2
-
-# A format needs terms that at least one listing in this many uses; rarer ones are names of places.
-_RAREST_TERM = 500
-_VOCABULARY_SIZE = 2000
+_WORDS_IN_A_NAME = 2
 
 
 def _terms(text: Column) -> Column:
@@ -49,95 +40,75 @@ def _terms(text: Column) -> Column:
     return F.filter(found, lambda word: ~word.isin(*_NOT_A_FORMAT))
 
 
-def _weighted(terms: Column) -> Column:
-    """Each term repeated as often as its weight."""
-
-    def repeated(term: Column, index: Column) -> Column:
-        weight = F.get(F.lit(list(_LAST_WORD_WEIGHTS)), F.size(terms) - 1 - index)
-        return F.array_repeat(term, F.coalesce(weight, F.lit(1)))
-
-    return F.flatten(F.transform(terms, repeated))
+def _mentions(texts: DataFrame) -> DataFrame:
+    """One row per distinct text and word, for its last use in the title or else in the notes.
 
+    ``is_ending`` marks the last word of a title, or of a short note that stands in for a missing one.
+    """
 
-def _all_terms() -> Column:
-    return F.array_union("title_terms", "note_terms")
+    def uses(terms: Column, in_title: bool, is_heading: Column) -> Column:
+        def use(term: Column, place: Column) -> Column:
+            return F.struct(
+                F.lit(in_title).alias("in_title"),
+                place.alias("place"),
+                term.alias("term"),
+                F.coalesce(F.get(terms, place - 1), F.lit("")).alias("before"),
+                (is_heading & (place == F.size(terms) - 1)).alias("is_ending"),
+            )
 
+        return F.transform(terms, use)
 
-def _common_terms(described: DataFrame) -> dict[str, int]:
-    """The model's vocabulary, with the number of listings that use each term."""
-    counts = described.select(F.explode(_all_terms()).alias("term")).groupBy("term").count()
-    common = counts.where(F.col("count") * _RAREST_TERM >= described.select(F.count("*")).scalar())
-    return dict(common.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE))
+    title, notes = F.col("title_terms"), F.col("note_terms")
+    stands_in = (F.size(title) == 0) & (F.size(notes) <= _WORDS_IN_A_NAME)
+    every_use = F.explode(F.concat(uses(title, True, F.lit(True)), uses(notes, False, stands_in)))
+    by_word = texts.select("text_id", "count", every_use.alias("use")).groupBy("text_id", "count", "use.term")
+    return by_word.agg(F.max("use").alias("use")).select("text_id", "count", "use.*")
 
 
-def _vectoriser(vocabulary: Sequence[str]) -> PipelineModel:
-    """Title and notes are scaled apart, so that long notes can't outweigh a title."""
-    stages = []
-    for part in ("weighted", "note"):
-        stages += [
-            CountVectorizerModel.from_vocabulary(list(vocabulary), f"{part}_terms", f"{part}_counts"),
-            Normalizer(inputCol=f"{part}_counts", outputCol=f"{part}_unit"),
-        ]
-    scale = Vectors.dense(np.repeat([1.0, _NOTES_WEIGHT], len(vocabulary)))
-    return PipelineModel(
-        [
-            *stages,
-            VectorAssembler(inputCols=["weighted_unit", "note_unit"], outputCol="joined"),
-            ElementwiseProduct(scalingVec=scale, inputCol="joined", outputCol="features"),
-        ]
-    )
+def _set_phrases(mentions: DataFrame) -> DataFrame:
+    """The pairs (``before``, ``term``) in whose titles the rarer word mostly comes with the other.
 
+    If the other is common, that must be more than chance, since a rare place stands before some format.
+    """
+    in_titles = mentions.where("in_title")
+    words = in_titles.groupBy("term").sum("count")
+    pairs = in_titles.groupBy("before", "term").agg(F.sum("count").alias("together"))
+    for end in ("before", "term"):
+        pairs = join_skewed(pairs, words.toDF(end, f"{end}_titles"), [end])
+    titles, together = in_titles.where("is_ending").select(F.sum("count")).scalar(), F.col("together")
+    may_be_chance = F.pow(F.col("term_titles") / titles, together - 1) * titles >= 1
+    rarer, commoner = (pick("before_titles", "term_titles") for pick in (F.least, F.greatest))
+    is_usual = 2 * together > F.when(may_be_chance, commoner).otherwise(rarer)
+    return pairs.where(is_usual).select("before", "term")
 
-def _format_names(
-    centres: Sequence[np.ndarray], points: DataFrame, term_counts: Mapping[str, int]
-) -> list[str]:
-    """Each cluster's heaviest term, after its second heaviest if the two form a set phrase.
 
-    They do if the rarer of them mostly comes with the other, across all listings.
-    """
-    vocabulary = np.array(list(term_counts))
-    weights = (centre.reshape(2, -1).max(axis=0) for centre in centres)
-    heaviest = [vocabulary[np.argsort(each, kind="stable")[-2:]].tolist() for each in weights]
-    phrases = F.lit(sorted({" ".join(terms) for terms in heaviest}))
-    used = F.filter(phrases, lambda phrase: F.size(F.array_except(F.split(phrase, " "), _all_terms())) == 0)
-    uses = dict(points.withColumn("phrase", F.explode(used)).groupBy("phrase").sum("count").collect())
+def _format_names(named: DataFrame) -> DataFrame:
+    """The names that end most titles that use them or, if no title does, stand in for one in most notes."""
 
-    def name(terms: list[str]) -> str:
-        is_phrase = uses.get(" ".join(terms), 0) > min(map(term_counts.get, terms)) / 2
-        return " ".join(terms) if is_phrase else terms[-1]
+    def share_of_endings(counts: Column) -> Column:
+        return F.sum(F.when(F.col("is_ending"), counts).otherwise(0)) / F.sum(counts)
 
-    return [name(terms) for terms in heaviest]
+    everywhere = F.col("count")
+    share = F.coalesce(share_of_endings(F.when(F.col("in_title"), everywhere)), share_of_endings(everywhere))
+    return named.groupBy("format_name").agg(share.alias("share")).where("share > 0.5").drop("share")
 
 
-def assign_formats(listings: DataFrame, clusters: int) -> DataFrame:
-    """Give each listing with ``title`` and ``notes`` a ``format_name``, or null if none fits it.
+def assign_formats(listings: DataFrame) -> DataFrame:
+    """Give each listing with ``title`` and ``notes`` a ``format_name``, or null if neither names one.
 
-    Listings with the same common terms become one weighted point for k-means. Clusters that earn
-    the same name are one format, so ``clusters`` is only an upper bound.
+    Listings with the same words are read once, with their number. Notes decide only where the title
+    doesn't, and a phrase that merely recurs in notes is no format.
     """
-    terms = {
-        "title_terms": _terms(F.col("title")),
-        "note_terms": F.sort_array(F.array_distinct(_terms(F.col("notes")))),
-    }
-    key = list(terms)
-    described = staged(listings.withColumns(terms).drop("notes"))
-    term_counts = _common_terms(described)
-    if not term_counts:
-        return described.drop(*key).withColumn("format_name", F.lit(None).cast("string"))
-
-    def blank_if_rare(term: Column) -> Column:
-        return F.when(term.isin(*term_counts), term).otherwise("")
-
-    described = described.withColumns({name: F.transform(name, blank_if_rare) for name in key})
-    texts = described.groupBy(*key).count().withColumn("weighted_terms", _weighted(F.col("title_terms")))
-    points = staged(_vectoriser(list(term_counts)).transform(texts).select(*key, "count", "features"))
-    points = points.where(F.size(F.array_remove(_all_terms(), "")) > 0)
-    model = KMeans(k=clusters, weightCol="count", maxIter=10, tol=0.05, seed=1).fit(points)
-    names = F.lit(_format_names(model.clusterCenters(), points, term_counts))
-    named = model.transform(points).select(*key, F.get(names, F.col("prediction")).alias("format_name"))
-    # K-means puts every point somewhere, so a listing must also use a word of the format's name.
-    named = named.where(F.arrays_overlap(F.split("format_name", " "), _all_terms()))
-    return join_skewed(described, named, key, "left").drop(*key)
+    terms = {"title_terms": _terms(F.col("title")), "note_terms": _terms(F.col("notes"))}
+    text_id = F.unhex(F.md5(F.to_json(F.array(*terms))))
+    described = staged(listings.withColumns(terms).withColumn("text_id", text_id).drop("notes"))
+    mentions = staged(_mentions(described.groupBy("text_id", *terms).count()))
+    phrases = _set_phrases(mentions).withColumn("phrase", F.concat_ws(" ", "before", "term"))
+    named = join_skewed(mentions, phrases, ["before", "term"], "left")
+    named = staged(named.withColumn("format_name", F.coalesce("phrase", "term")))
+    last_name = F.max_by("format_name", F.struct("in_title", "place")).alias("format_name")
+    chosen = join_skewed(named, _format_names(named), ["format_name"]).groupBy("text_id").agg(last_name)
+    return join_skewed(described, chosen, ["text_id"], "left").drop("text_id", *terms)
 
 
 def meeting_format_clusters(
@@ -145,7 +116,6 @@ def meeting_format_clusters(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    clusters: int = 60,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Discover meeting formats from titles and notes, to offer as filters on the sites.
@@ -155,7 +125,7 @@ def meeting_format_clusters(
     """
     output = output_folder(spark, output_dir)
     listings = accepted_listings(read_table(spark, input_dir, "sheet_rows"), "title", "notes", rules=rules)
-    assigned = Table(spark, output, "listing_formats").replace(assign_formats(listings, clusters))
+    assigned = Table(spark, output, "listing_formats").replace(assign_formats(listings))
     Table(spark, output, "formats").replace(
         assigned.dropna(subset="format_name")
         .groupBy("format_name")
