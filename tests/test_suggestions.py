@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tests.support import add_tables, frame, listing, rows_of, sheet
 from weekboard.operators.listings import RECURRENCE, accepted_listings
-from weekboard.operators.repairs import propose_repairs
+from weekboard.plans.quality import repair_free_text_schedules
 from weekboard.plans.registry import registry_fixes
 
 # Day text, time text, and the weekdays, hour and minute that they mean.
@@ -22,12 +22,29 @@ MEANINGS = [
     ("日曜日", "0.7916666667", [7], 19, 0),
     ("1st Tuesday", "7:00 PM EST", [2], 19, 0),
     ("7:45\u202fAM", "Friday", [5], 7, 45),
+    ("Mon-Fri except Wed", "7:00 PM", [1, 2, 4, 5], 19, 0),
+    ("Mon-Wed, Fri", "7:00 PM", [1, 2, 3, 5], 19, 0),
+    ("Mon-Fri & Sun", "7:00 PM", [1, 2, 3, 4, 5, 7], 19, 0),
+    ("Mon-Wed-Fri", "7:00-8:00 PM", [1, 3, 5], 19, 0),
+    ("Every day but not Fri-Sun", "10-noon", [1, 2, 3, 4], 10, 0),
+    ("Monday", "11-1pm", [1], 11, 0),
+    ("Monday", "12-1pm", [1], 12, 0),
+    ("Monday", "11.30 to 1 am", [1], 23, 30),
+    ("Monday", "11am-1pm", [1], 11, 0),
+    ("Monday", "Noon - 1", [1], 12, 0),
+    ("Monday", "7 in the morning", [1], 7, 0),
+    ("Friday mornings", "7", [5], 7, 0),
+    ("Monday", "12 at night", [1], 0, 0),
+    ("Mondays in term", "7 PM", [1], 19, 0),
+    ("Sat", "7 PM or later", [6], 19, 0),
 ]
 BEYOND_REPAIR = [
     listing("Monday", "TBD"),
     listing("Monday", "3/9/2023"),
     listing("Monday", "25:00"),
     listing("Monday", None),
+    listing("Monday", "quarter to 7"),
+    listing("Not Sunday", "7:00 PM"),
     listing("Holiday", "7:00 PM"),
     listing("7", "Monday"),
     listing("Daily", "Noon", meeting_id=None),
@@ -35,16 +52,17 @@ BEYOND_REPAIR = [
 ]
 
 
-def test_free_text_is_read_as_it_was_meant_and_the_proposals_would_be_accepted(spark):
+def test_free_text_is_read_as_it_was_meant_and_the_proposals_would_be_accepted(spark, tmp_path):
     rows = sheet("s", *(listing(day, time) for day, time, *_ in MEANINGS), *BEYOND_REPAIR, listing())
-    proposals = propose_repairs(frame(spark, "sheet_rows", rows * 2))
+    proposals = repair_free_text_schedules(spark, add_tables(tmp_path, sheet_rows=rows * 2))
     found = rows_of(proposals, "row_idx", *RECURRENCE, "proposed_day", "proposed_time", "confidence")
     assert [row[:4] for row in found] == [
         (row_idx, weekday, hour, minute)
         for row_idx, (_, _, weekdays, hour, minute) in enumerate(MEANINGS, 3)
         for weekday in weekdays
     ]
-    assert {MEANINGS[row[0] - 3][0] for row in found if row[-1] < 0.7} == {"Daily", "1st Tuesday"}
+    doubtful = {MEANINGS[row[0] - 3][0] for row in found if row[-1] < 0.7}
+    assert doubtful == {"Daily", "1st Tuesday", "Mondays in term", "Sat"}
 
     mended = frame(spark, "sheet_rows", sheet("s", *(listing(*row[4:6]) for row in found)))
     assert [row[2:] for row in rows_of(accepted_listings(mended, *RECURRENCE))] == [row[1:4] for row in found]

@@ -21,18 +21,40 @@ _OTHER_DAY_NAMES = (
 
 # Words for several days at once, each with its first and last weekday.
 _DAY_GROUPS = {
-    r"\b(?:daily|nightly|every ?day)\b": (1, 7),
-    r"\bweek ?(?:day|night)s?\b": (1, 5),
-    r"\bweek ?ends?\b": (6, 7),
+    "daily nightly everyday everynight": (1, 7),
+    "weekday weekdays weeknight weeknights": (1, 5),
+    "weekend weekends": (6, 7),
 }
 
 # Real words that lie within typing distance of a weekday.
 _NOT_TYPOS = ("today", "midday", "payday", "someday", "holiday", "month", "monthly")
 
-_DAY_RANGE = r"\p{L}\.?\s*+(?:[-–—]|\b(?:to|through|thru|until)\b)\s*+\p{L}"
+_RANGE_MARKS = ("-", "–", "—", "to", "through", "thru", "until", "till")
+_DAY_PARTS = ("morning", "afternoon", "evening", "night")
+ZONE_WORDS = (
+    *(zone + kind + "t" for zone in "ecmp" for kind in ("", "s", "d")),
+    *"utc gmt bst cet cest eastern central mountain pacific".split(),
+)
+
+# Words that change nothing in the days or in the time that a cell means, or that a rule reads.
+_DAY_FILLERS = (
+    *_RANGE_MARKS,
+    *(part + ending for part in _DAY_PARTS for ending in ("", "s")),
+    *"and every each on from for only also plus weekly".split(),
+)
+_TIME_WORDS = (
+    *_RANGE_MARKS,
+    *_DAY_PARTS,
+    *ZONE_WORDS,
+    *"am pm a p m h noon midday midnight o clock ish about around sharp at in the from starts time".split(),
+)
+
+_EXCLUSION = r"\b(?:except|excluding|but not|not|never|no)\b|\bbut\b(?! also)"
 _NOT_WEEKLY = r"\b(?:\d(?:st|nd|rd|th)|first|second|third|fourth|last|other|alternate|monthly)\b"
-_LOOSE_CLOCK = r"^\D*+(\d{1,2}+)(?:\s?[:.h]\s?(\d\d))?+(?![\d/]|[:.]\d(?!\d))"
+_CLOCK = r"(\d{1,2}+)(?:\s?[:.h]\s?(\d\d))?+(?![\d/]|[:.]\d(?!\d))"
 _MERIDIEM = r"(?<![a-z])([ap])\.?\s?m(?![a-z])"
+_UNTIL = r"(?:[-–—]|\b(?:to|until|till)\b)\s*+"
+_RELATIVE_CLOCK = r"\b(?:half|quarter|past|before|after)\b"
 
 _MOST_TYPOS = 2
 _SHORTEST_TYPO = 5
@@ -48,78 +70,142 @@ def nearest_weekday(word: Column) -> Column:
 
 
 def _day_lookup() -> Column:
-    numbers = {
-        name: number
+    days = {
+        name: [number]
         for number, (day, others) in enumerate(zip(WEEKDAYS, _OTHER_DAY_NAMES), 1)
         for name in (day, day + "s", *others.split())
     }
-    return constant_map(numbers, "int")
+    for names, (first, last) in _DAY_GROUPS.items():
+        days |= dict.fromkeys(names.split(), list(range(first, last + 1)))
+    return constant_map(days, "array<int>")
+
+
+def read_day_words(text: Column) -> Column:
+    """The words and dashes of lower-case text, as one list before any "except" and one after it.
+
+    Each has the ``days`` that it names, and whether it ``is_typo``, ``is_mark`` of a range or ``is_unread``.
+    """
+
+    def read(word: Column) -> Column:
+        known, is_filler = F.try_element_at(_day_lookup(), word), word.isin(*_DAY_FILLERS)
+        may_be_typo = (F.length(word) >= _SHORTEST_TYPO) & ~is_filler & ~word.isin(*_NOT_TYPOS)
+        typo = F.when(known.isNull() & may_be_typo, nearest_weekday(word))
+        return F.struct(
+            F.coalesce(known, F.array_compact(F.array(typo))).alias("days"),
+            typo.isNotNull().alias("is_typo"),
+            word.isin(*_RANGE_MARKS).alias("is_mark"),
+            (known.isNull() & typo.isNull() & ~is_filler).alias("is_unread"),
+        )
+
+    def read_all(part: Column) -> Column:
+        return F.transform(F.regexp_extract_all(part, F.lit(r"\p{L}++|\d++|[-–—]"), 0), read)
+
+    joined = F.regexp_replace(text, r"\b(every|week) (?=(?:day|night|end)s?\b)", "$1")
+    return F.transform(F.array_append(F.split(joined, _EXCLUSION, 2), ""), read_all)
+
 
+def _ranges(words: Column) -> Column:
+    """The days that ranges span. Three or more days joined by dashes are a list instead."""
 
-def named_days(text: Column, forgive_typos: bool) -> Column:
-    """The weekdays that lower-case text names, in the order in which it names them."""
+    def joins_days(place: Column) -> Column:
+        ends = [F.array_size(F.get(words, place + side)["days"]) == 1 for side in (-1, 1)]
+        return (F.get(words, place)["is_mark"] & ends[0] & ends[1]).eqNullSafe(True)
 
-    def day_of(word: Column) -> Column:
-        known = F.try_element_at(_day_lookup(), word)
-        if not forgive_typos:
-            return known
-        may_be_typo = (F.length(word) >= _SHORTEST_TYPO) & ~word.isin(*_NOT_TYPOS)
-        return F.coalesce(known, F.when(may_be_typo, nearest_weekday(word)))
+    def spanned(_: Column, place: Column) -> Column:
+        first, last = (F.get(words, place + side)["days"][0] for side in (-1, 1))
+        span = F.transform(F.sequence(first, first + F.pmod(last - first, 7)), lambda n: (n - 1) % 7 + 1)
+        is_range = joins_days(place) & ~joins_days(place - 2) & ~joins_days(place + 2)
+        return F.when(is_range, span).otherwise(F.array())
 
-    return F.array_compact(F.transform(F.split(text, r"\P{L}+"), day_of))
+    return F.flatten(F.transform(words, spanned))
 
 
-def guess_days(text: Column, spelled: Column, named: Column) -> Column:
-    """A struct of the ``days`` meant by lower-case text and the ``rule`` that found them, or null.
+def guess_days(text: Column, day_words: Column) -> Column:
+    """From lower-case text and its ``read_day_words``: its ``days``, their ``rule``, and ``has_unread``.
 
-    ``spelled`` and ``named`` are its ``named_days`` without and with typos forgiven.
+    Every list item and range counts, and what follows an "except" is taken away. Text that only
+    excludes days names none.
     """
 
-    def guess(days: Column, rule: str) -> Column:
-        return F.struct(days.alias("days"), F.lit(rule).alias("rule"))
-
-    first, last = F.get(named, 0), F.get(named, 1)
-    span = F.transform(F.sequence(first, first + F.pmod(last - first, 7)), lambda n: (n - 1) % 7 + 1)
-    listed = F.array_distinct(named)
-    result = F.when(text.rlike(_NOT_WEEKLY) & (F.size(named) > 0), guess(listed, "not_weekly"))
-    for pattern, ends in _DAY_GROUPS.items():
-        group = F.sequence(*map(F.lit, ends))
-        days = F.when(text.rlike(r"\b(?:except|but|not)\b"), F.array_except(group, spelled))
-        days = days.otherwise(F.array_union(group, spelled))
-        result = result.when(text.rlike(pattern), guess(days, "day_group"))
-    return (
-        result.when((F.size(named) == 2) & text.rlike(_DAY_RANGE), guess(span, "day_range"))
-        .when(F.size(named) > F.size(spelled), guess(listed, "day_typo"))
-        .when(F.size(named) > 0, guess(listed, "day_names"))
+    def named(words: Column) -> Column:
+        return F.concat(F.flatten(words["days"]), _ranges(words))
+
+    wanted, unwanted, words = day_words[0], day_words[1], F.flatten(day_words)
+    rule = (
+        F.when(text.rlike(_NOT_WEEKLY), "not_weekly")
+        .when(F.array_contains(words["is_typo"], True), "day_typo")
+        .when(F.size(unwanted) > 0, "day_exception")
+        .when(F.exists(wanted["days"], lambda days: F.size(days) > 1), "day_group")
+        .when(F.size(_ranges(wanted)) > 0, "day_range")
+        .otherwise("day_names")
+    )
+    return F.struct(
+        F.array_except(named(wanted), named(unwanted)).alias("days"),
+        rule.alias("rule"),
+        F.array_contains(words["is_unread"], True).alias("has_unread"),
     )
 
 
-def guess_time(text: Column) -> Column:
+def _minute_of_half_day(text: Column, pattern: str) -> Column:
+    hour, minute = (F.regexp_extract(text, pattern, group).try_cast("int") for group in (1, 2))
+    return hour % 12 * 60 + F.zeroifnull(minute)
+
+
+def _is_after_noon(text: Column) -> Column:
+    """Whether AM or PM puts the first time after noon; null without either.
+
+    In a range with only one at its end, the start lies in the other half of the day if it comes later
+    on the dial, as in "11-1pm".
+    """
+    text = F.regexp_replace(text, rf"{_UNTIL}(?:12 ?)?(?:noon|midday)", "-12pm")
+    text = F.regexp_replace(text, rf"{_UNTIL}(?:12 ?)?midnight", "-12am")
+    meridiem = F.nullif(F.regexp_extract(text, _MERIDIEM, 1), F.lit(""))
+    start = _minute_of_half_day(text, _CLOCK)
+    end = _minute_of_half_day(text, rf"^\D*+[\d:.h\s]++(?:ish\s*+)?{_UNTIL}{_CLOCK}")
+    return (meridiem == "p") != (start > end).eqNullSafe(True)
+
+
+def guess_time(text: Column, day_text: Column) -> Column:
     """A struct of the ``hour`` and ``minute`` meant by lower-case text and its ``rule``, or null.
 
-    A bare hour without AM or PM is taken for the afternoon or evening, when most meetings start.
+    Without AM or PM, a word such as "morning" in either cell decides. Failing that, a bare hour is taken
+    for the afternoon or evening, when most meetings start.
     """
 
     def guess(hour: Column, minute: Column, rule: str) -> Column:
         return F.struct(hour.alias("hour"), minute.alias("minute"), F.lit(rule).alias("rule"))
 
-    hour, given_minute = (F.regexp_extract(text, _LOOSE_CLOCK, n).try_cast("int") for n in (1, 2))
+    def in_half(is_after_noon: Column, rule: str) -> Column:
+        return guess(hour % 12 + F.when(is_after_noon, 12).otherwise(0), minute, rule)
+
+    text = F.regexp_replace(text, r"^\D*?\b(noon|midday|midnight)\b", "12 $1")
+    hour, given_minute = (F.regexp_extract(text, rf"^\D*+{_CLOCK}", n).try_cast("int") for n in (1, 2))
     minute = F.zeroifnull(given_minute)
-    meridiem = F.regexp_extract(text, _MERIDIEM, 1)
-    half_day = F.when(meridiem == "p", 12).otherwise(0)
-    is_twelve = F.coalesce(hour, F.lit(12)) == 12
+    word = F.regexp_extract(text, r"^\D*+12(?::\d\d)?\s*+(?:[ap]m\W*+)?(noon|midday|midnight)\b", 1)
+    part = F.regexp_extract(F.concat_ws(" ", text, day_text), f"({'|'.join(_DAY_PARTS)})", 1)
+    is_small_hour = (part == "night") & (hour % 12 < 5)
     # A time cell that has lost its number format shows the fraction of the day.
     fraction = F.regexp_extract(text, r"^\s*+(0\.\d{3,}+)\s*+\z", 1).try_cast("double")
     minute_of_day = F.round(fraction * MINUTES_PER_DAY).cast("int") % MINUTES_PER_DAY
     from_fraction = guess((minute_of_day / 60).cast("int"), minute_of_day % 60, "day_fraction")
     return (
         F.when(fraction.isNotNull(), from_fraction)
-        .when(is_twelve & text.rlike(r"\b(?:noon|midday)\b"), guess(F.lit(12), minute, "time_word"))
-        .when(is_twelve & text.rlike(r"\bmidnight\b"), guess(F.lit(0), minute, "time_word"))
-        .when(hour.isNull() | (hour > 23) | (minute > 59), None)
+        .when(hour.isNull() | (hour > 23) | (minute > 59) | text.rlike(_RELATIVE_CLOCK), None)
+        .when(word != "", in_half(word != "midnight", "time_word"))
         .when((hour > 12) | (hour == 0), guess(hour, minute, "24_hour"))
-        .when(meridiem != "", guess(hour % 12 + half_day, minute, "12_hour"))
+        .when(_is_after_noon(text).isNotNull(), in_half(_is_after_noon(text), "12_hour"))
+        .when(part != "", in_half((part != "morning") & ~is_small_hour, "day_part"))
         .when(text.rlike(r"^\D*+0"), guess(hour, minute, "24_hour"))
         .when(given_minute.isNotNull() & (hour >= 10), guess(hour, minute, "no_meridiem"))
-        .otherwise(guess(hour % 12 + 12, minute, "no_meridiem"))
+        .otherwise(in_half(F.lit(True), "no_meridiem"))
     )
+
+
+def time_words(text: Column) -> Column:
+    """The words of a lower-case time cell."""
+    return F.regexp_extract_all(text, F.lit(r"\p{L}++"), 0)
+
+
+def has_unread_time_words(text: Column) -> Column:
+    """Whether a lower-case time cell says more than ``guess_time`` reads."""
+    return F.size(F.array_except(time_words(text), F.lit(list(_TIME_WORDS)))) > 0

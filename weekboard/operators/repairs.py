@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekboard.functions.cells import is_reachable
-from weekboard.functions.free_text import guess_days, guess_time, named_days
+from weekboard.functions.free_text import (
+    ZONE_WORDS,
+    guess_days,
+    guess_time,
+    has_unread_time_words,
+    read_day_words,
+    time_words,
+)
 from weekboard.functions.recurrence import WEEKDAYS, is_clock
 from weekboard.functions.text import SPACE, constant_map
 from weekboard.operators.joins import join_skewed
@@ -18,19 +27,23 @@ RULE_TRUST = {
     "day_names": 1.0,
     "day_group": 0.95,
     "day_range": 0.95,
+    "day_exception": 0.9,
     "day_typo": 0.85,
     "not_weekly": 0.3,
     "12_hour": 1.0,
     "24_hour": 0.95,
     "time_word": 0.95,
     "day_fraction": 0.9,
+    "day_part": 0.9,
     "no_meridiem": 0.6,
 }
 
 # A time that names a zone may not be meant in the site's own.
-_NAMES_A_ZONE = r"(?i)\b(?:[ecmp][sd]?t|utc|gmt|bst|ces?t|eastern|central|mountain|pacific)\b"
 _ZONE_TRUST = 0.8
 
+# A cell with words that no rule reads may mean something else altogether.
+_UNREAD_TRUST = 0.5
+
 
 def _plain(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, f"{SPACE}+", " "))
@@ -45,13 +58,9 @@ def _read_spellings(spellings: DataFrame) -> DataFrame:
         "day": _plain(F.when(swapped, time_text).otherwise(day_text)),
         "time": _plain(F.when(swapped, day_text).otherwise(time_text)),
     }
-    mentions = {"spelled": named_days(day, False), "named": named_days(day, True)}
-    guesses = {
-        "days": guess_days(day, F.col("spelled"), F.col("named")),
-        "start": guess_time(F.col("time")),
-    }
+    guesses = {"days": guess_days(day, F.col("day_words")), "start": guess_time(F.col("time"), day)}
     weekdays = F.when(F.col("start").isNotNull(), F.col("days.days"))
-    guessed = spellings.withColumns(texts).withColumns(mentions).withColumns(guesses)
+    guessed = spellings.withColumns(texts).withColumn("day_words", read_day_words(day)).withColumns(guesses)
     return guessed.withColumn("weekday", F.explode(weekdays))
 
 
@@ -68,8 +77,13 @@ def propose_repairs(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     hour, minute = F.col("start.hour"), F.col("start.minute")
     meridiem = F.when(hour < 12, "AM").otherwise("PM")
     trust = constant_map(RULE_TRUST, "double")
-    zone_trust = F.when(F.col("time").rlike(_NAMES_A_ZONE), _ZONE_TRUST).otherwise(1.0)
-    confidence = trust[F.col("days.rule")] * trust[F.col("start.rule")] * zone_trust
+    doubts = [
+        (F.arrays_overlap(time_words(F.col("time")), F.lit(list(ZONE_WORDS))), _ZONE_TRUST),
+        (has_unread_time_words(F.col("time")), _UNREAD_TRUST),
+        (F.col("days.has_unread"), _UNREAD_TRUST),
+    ]
+    factors = (F.when(applies, factor).otherwise(1.0) for applies, factor in doubts)
+    confidence = math.prod(factors, start=trust[F.col("days.rule")] * trust[F.col("start.rule")])
     day_names = F.lit([day.title() for day in WEEKDAYS])
     proposals = readings.select(
         *spelling,
