@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import random
 from datetime import timedelta
@@ -40,7 +41,7 @@ LISTINGS = [
 
 VALID_ZONES = [None, "UTC", "Australia/Lord_Howe", "Asia/Kathmandu", "Europe/London", "EST", "ROC"]
 INVALID_ZONES = ["", "utc", "UTC ", "+01:00", "Z", "PST", "SystemV/EST5", "UTC,Universal", "Mars/Olympus"]
-ODD_SITE_IDS = ["", "a/b", "a\\b", "..", "_hidden", "sp ace%41#?:é+"]
+ODD_SITE_IDS = ["", "a/b", "a\\b", "..", "_hidden", "sp ace%41#?:é+", "x" * 248, "会" * 28, "y" * 251]
 PROGRAMME_STARTS = [
     *("2024-01-23T00:00:00Z", "2024-01-23T01:59:59.999+01:00", "2024-01-23T02:00:00Z"),
     *("2024-03-10T07:00:00Z", "2024-03-10T08:20:00Z", "2024-11-03T05:00:00Z", "2024-11-03T06:40:00Z"),
@@ -121,6 +122,8 @@ VALID_EXPORTS = [
 INVALID_EXPORTS = [
     *(None, "", "null", "7", "{}", '{"error": {"code": 429}}', export()[:-1], f"[{export()}]"),
     *(export() + tail for tail in (" x", ",", "}", "]}", export(), "," + export())),
+    export() + ',{"seal":"end of document"}]} junk',
+    export() + f',{{"seal":"{hashlib.sha256(export().encode()).hexdigest()}"}}]}} junk',
     export().replace('"', "'"),
     *(export(sheet_id=value) for value in (7, None, ["a"])),
     *(export(row_count=value) for value in ("7", 7.5, 7.0, True)),

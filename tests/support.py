@@ -20,6 +20,8 @@ TEMPLATE = "<html><script>/* INJECT_SCHEDULE_JSON */</script></html>"
 
 
 def data_dir(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -14,8 +14,15 @@ from tests.support import TEMPLATE, add_tables, grid, listing, rows_of, sheet, u
 from weekboard import storage
 from weekboard.plans import publishing
 from weekboard.plans.changes import publish_changed_only
-from weekboard.plans.store import publish_artifacts, resume_publish
+from weekboard.plans.registry import run_summary
+from weekboard.plans.store import (
+    isolate_write_failures,
+    publish_artifacts,
+    resume_publish,
+    roll_out_templates,
+)
 from weekboard.settings import DEFAULT_AS_OF, Rules, SettingsError
+from weekboard.sinks.failures import write_failures
 from weekboard.sinks.store import SiteStore
 from weekboard.sinks.tables import Table
 
@@ -53,6 +60,11 @@ def output(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def templates(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("templates")
+
+
 def contents(output: str, folder: str = "public") -> dict[str, bytes]:
     return {file.name: file.read_bytes() for file in sorted(Path(output, folder).iterdir()) if file.is_file()}
 
@@ -66,7 +78,7 @@ def rewritten(output: str, before: dict[str, int]) -> list[str]:
 
 
 def test_rebuild_writes_files_reports_and_one_invalidation(spark, tables, output):
-    unfit = {"é" * 200: "bad_site_id", "a\0b": "bad_site_id"}
+    unfit = {"a\0b": "ok", "é" * 200: "ok"}
     templates = [(f"{site_id}.template.html", TEMPLATE) for site_id in unfit]
     add_tables(Path(tables), sites=[(name, None, "golden", None) for name in unfit], templates=templates)
     receipts = rows_of(publishing.rebuild_all(spark, tables, output), "file_name", "byte_count", "sha256")
@@ -88,6 +100,94 @@ def test_rebuild_writes_files_reports_and_one_invalidation(spark, tables, output
     assert rejected == [("empty", 3, "time_without_digit", "Monday", "Noon", "Discussion")]
     assert rows_of(SiteStore(spark, output).invalidations.read()) == [("/*", DEFAULT_AS_OF)]
     assert not list(Path(output).glob("_staging*"))
+    refused = rows_of(write_failures(spark, output).read().where("error != ''"), "site_id", "file_name")
+    assert refused == [(site_id, f"{site_id}.html") for site_id in unfit]
+    assert rows_of(run_summary(spark, tables, output)) == [
+        ("finished", "missing_sheet", 1, 0, 0, 0, "failed"),
+        ("finished", "ok", 3, 1, 401, 1, "empty"),
+        ("finished", "write_failed", 2, 0, 0, 0, "a\0b"),
+    ]
+
+
+def test_long_ids_are_published_if_their_names_fit_and_always_get_a_document(spark, tables, output):
+    fitting, unfit = ["x" * 250, "会" * 28], ["y" * 251]
+    templates = [(f"{name}.template.html", TEMPLATE) for name in fitting + unfit]
+    sites = [(name, None, "golden", None) for name in fitting + unfit]
+    publishing.rebuild_all(spark, add_tables(Path(tables), sites=sites, templates=templates), output)
+    added = set(contents(output)) - set(PUBLISHED)
+    assert added == {name + end for name in fitting for end in (".html", ".json")}
+    assert publishing.schedule_documents(spark, tables, output).count() == 6
+    names = dict(rows_of(Table(spark, output, "document_names").read(), "site_id", "file_name"))
+    assert {contents(output, "documents")[names[name]].decode() for name in fitting + unfit} == {GOLDEN}
+
+
+def test_a_refused_write_costs_only_the_rest_of_its_own_site(spark, tables, output):
+    new_year, locked = utc("2024-01-01T00:00"), hashlib.sha256(b"old").hexdigest()
+    stored = [("empty.html", None, new_year), ("golden.html", "x/y", new_year)]
+    stored += [("long.json", "x/y", utc("2023-12-31T23:59:59"))]
+    add_tables(Path(tables), site_files=[(name, kind, "old", at) for name, kind, at in stored])
+    outcomes = rows_of(isolate_write_failures(spark, tables, output))
+    held = {name: hashlib.sha256(content).hexdigest() for name, content in contents(output).items()}
+    assert outcomes == [
+        ("empty", "write_failed", "empty.html", locked, None),
+        ("failed", "missing_sheet", None, None, None),
+        ("golden", "published", None, held["golden.html"], hashlib.sha256(GOLDEN.encode()).hexdigest()),
+        ("long", "write_failed", "long.json", held["long.html"], locked),
+    ]
+    assert [name for name in held if held[name] == locked] == ["empty.html", "long.json"]
+    assert rows_of(write_failures(spark, output).read(), "file_name") == [("empty.html",), ("long.json",)]
+    assert rows_of(SiteStore(spark, output).invalidations.read(), "path") == [("/*",)]
+
+
+def test_a_stopped_run_is_reported_and_gets_its_one_invalidation(spark, tables, output, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    def summary() -> list[tuple]:
+        return rows_of(run_summary(spark, tables, output), "run_state", "status", "site_count")
+
+    assert summary() == [("not_started", "not_reached", 4)]
+    for step, status in (("publish", "unfinished"), ("finish_run", "ok")):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(SiteStore, step, stop)
+            publishing.rebuild_all(spark, tables, output)
+        assert summary() == [("stopped", "missing_sheet", 1), ("stopped", status, 3)]
+    times = write_times(output)
+    for _ in range(2):
+        resume_publish(spark, tables, output, run_start=DEFAULT_AS_OF)
+    assert not rewritten(output, times)
+    assert rows_of(SiteStore(spark, output).invalidations.read()) == [("/*", DEFAULT_AS_OF)]
+    assert summary()[1] == ("finished", "ok", 3)
+
+
+def test_a_template_edit_rewrites_only_its_own_page(spark, tables, output, templates):
+    def roll_out() -> list[str]:
+        result = roll_out_templates(spark, tables, output, templates_dir=str(templates))
+        return [action for _, action in rows_of(result, "site_id", "action")]
+
+    # The second document is cut off on purpose.
+    stored = {"golden.json": '{"meetings": ["<", 1]} ', "long.json": GOLDEN[:-1], "empty.json": GOLDEN}
+    add_tables(Path(tables), site_files=[(name, None, body, DEFAULT_AS_OF) for name, body in stored.items()])
+    for name in ("empty", "golden", "long"):
+        (templates / f"{name}.template.html").write_text(TEMPLATE)
+    assert roll_out() == ["written", "missing_template", "written", "no_schedule"]
+    times = write_times(output)
+    (templates / "golden.template.html").write_text("New /* INJECT_SCHEDULE_JSON */!")
+    assert roll_out() == ["unchanged", "missing_template", "written", "no_schedule"]
+    assert rewritten(output, times) == ["golden.html"]
+    assert contents(output)["golden.html"] == b'New const JSON_SCHEDULE={"meetings": ["\\u003c", 1]} !'
+    purged = rows_of(SiteStore(spark, output).invalidations.read(), "path")
+    assert purged == [("/empty.html",), ("/golden.html",), ("/golden.html",)]
+
+
+def test_a_template_edit_counts_as_a_change(spark, tables, output, templates):
+    add_tables(Path(tables), sheet_snapshots=[])
+    for name in ("empty", "golden"):
+        (templates / f"{name}.template.html").write_text(TEMPLATE)
+    assert publish_changed_only(spark, tables, output, templates_dir=str(templates)).isEmpty()
+    (templates / "golden.template.html").write_text("New look")
+    written = publish_changed_only(spark, tables, output, templates_dir=str(templates))
+    assert rows_of(written, "path", "change") == [("/golden.html", "changed"), ("/golden.json", "changed")]
 
 
 def test_rebuilding_one_site_leaves_the_others_alone(spark, tables, output):

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import time
 from datetime import timedelta
 
+import pyarrow.parquet as pq
+
 from tests.support import add_tables, frame, grid, listing, rows_of, sheet, utc
 from weekboard.operators import history, timer
 from weekboard.operators.arrivals import merge_sessions, single_save_sessions
+from weekboard.plans.ingest import expire_snapshots
 from weekboard.plans.rooms import room_conflicts
 from weekboard.plans.timetable import longest_gaps, peak_concurrency
 
@@ -62,6 +66,33 @@ def test_only_a_real_change_restarts_the_twelve_hours(spark):
     ]
 
 
+def test_two_years_of_hourly_firings_are_planned_in_seconds(spark):
+    hours = 2 * 365 * 24
+    triggers = frame(spark, "run_triggers", [(hour, at(hour)) for hour in range(hours)])
+    snapshots = saves(spark, *((hour, hour, "AB"[hour >= 9_005]) for hour in range(0, hours, 5)))
+    started = time.perf_counter()
+    planned = rows_of(timer.plan_refreshes(snapshots, triggers, 12), "fired_at", "snapshot_id")
+    assert time.perf_counter() - started < 30
+    assert planned == [(at(hour), hour // 5 + 1) for hour in [*range(0, 9_005, 12), *range(9_005, hours, 12)]]
+
+
+def test_expiry_keeps_what_a_rebuild_needs_and_frees_the_rest(spark, tmp_path):
+    versions = [("a", 0, 0, []), ("a", 1, 1, []), ("a", 1, 5, []), ("a", 2, 2, None), ("a", 0, 6, None)]
+    versions += [("b", 0, 0, None), ("b", 1, 1, grid())]
+    rows = [(n, key, at(saved), at(sent), None, held) for n, (key, saved, sent, held) in enumerate(versions)]
+    tables, output = add_tables(tmp_path, sheet_snapshots=rows * 2), tmp_path / "out"
+
+    def kept(hour: int) -> list[tuple]:
+        left = expire_snapshots(spark, tables, str(output), received_until=at(hour))
+        return rows_of(left, "snapshot_id", "kept_as")
+
+    assert kept(5) == [(2, "base"), (3, "gone"), (4, "recent"), (6, "base")]
+    files = sorted(output.rglob("*.parquet"))
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 4
+    assert len(kept(5)) == 4 and sorted(output.rglob("*.parquet")) == files
+    assert kept(6) == [(2, "base"), (3, "gone"), (6, "base")]
+
+
 def test_a_pause_of_exactly_thirty_minutes_keeps_the_session(spark):
     snapshots = saves(spark, *((hour, hour, "") for hour in (0.25, 0.75, 0.75, 1.2501)))
     assert rows_of(merge_sessions(single_save_sessions(snapshots.distinct()), 30)) == [

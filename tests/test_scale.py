@@ -54,10 +54,16 @@ def test_long_schedules_stay_in_the_jvm_and_are_never_joined_or_numbered_whole(s
     plan = plan_of(JOBS["meeting_json"](spark, data_dir("sf0.001")), capsys)
     assert not re.search("Python|MapInArrow|SinglePartition|CartesianProduct|NestedLoop", plan)
     assert re.search(r"row_number\(\) windowspecdefinition\(site_id#\d+, _cut0#\w+, _cut1", plan)
-    assert re.search(r"Left keys \[3\]: \[sheet_id#\d+, salt#", plan)
+    assert re.search(r"Left keys \[2\]: \[sheet_id#\d+, salt#", plan)
     assert "GreaterThanOrEqual(row_idx,3)" in plan
 
 
+def test_cells_are_shuffled_only_to_be_joined_and_ordered(spark, tiny_slices, spark_settings, capsys):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(JOBS["meeting_json"](spark, data_dir("sf0.001")), capsys)
+    assert len(re.findall(r"Exchange\nInput .*row_idx.*notes", plan)) == 2
+
+
 def test_top_meetings_are_cut_before_the_shuffle_by_code_the_jvm_can_compile(spark, spark_settings, capsys):
     spark_settings({"spark.sql.adaptive.enabled": "false"})
     upcoming = JOBS["upcoming_meetings"](spark, data_dir("sf0.001"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from tests.awkward import awkward_tables
 from tests.support import TEMPLATE, add_tables, assert_matches_definition, grid, listing, rows_of, sheet, utc
 from weekboard.catalog import JOBS
 from weekboard.settings import SettingsError
-from weekboard.sinks.tables import Commits, Log
+from weekboard.sinks.tables import BucketedTable, Commits, Log, Table
 from weekboard.streaming.refresh import stream_hourly_rebuild, stream_refresh
 from weekboard.streaming.runner import Pace
 
@@ -45,13 +46,90 @@ def test_disorder_repeats_and_a_stop_inside_a_batch_change_nothing(spark, tmp_pa
     assert assert_matches_definition(JOBS[name](spark, tables, output), name, tables) > 0
 
 
-def test_decisions_on_files_in_arrival_order_need_no_corrections(spark, tmp_path):
-    rows = sorted(awkward_tables()["sheet_snapshots"], key=lambda row: (row[3], row[0]))
+@pytest.mark.parametrize("is_reversed", [False, True])
+def test_the_stored_decisions_are_the_final_ones_in_any_order_of_files(spark, tmp_path, is_reversed):
+    rows = sorted(awkward_tables()["sheet_snapshots"], key=lambda row: (row[3], row[0]), reverse=is_reversed)
     for start in range(0, len(rows), 40):
         tables = add_tables(tmp_path, sheet_snapshots=rows[start : start + 40] + rows[:2])
         decisions = JOBS["stream_snapshot_decisions"](spark, tables, tables)
     assert_matches_definition(decisions, "stream_snapshot_decisions", tables)
-    assert not Commits(tables, "decision_corrections").exists()
+    stored = Table(spark, tables, "snapshot_decisions").read()
+    assert rows_of(stored, *decisions.columns) == rows_of(decisions)
+
+
+@pytest.mark.parametrize(
+    ("name", "rewritten"),
+    [
+        ("merge_snapshots", {"sheet_rows": 1, "merged_snapshots": 1}),
+        ("stream_refresh", {"published_snapshots": 1, "manifest": 2}),
+        ("stream_edit_sessions", {"edit_sessions": 1}),
+        ("stream_snapshot_decisions", {"current_snapshots": 1, "snapshot_decisions": 0}),
+    ],
+)
+def test_a_batch_of_one_sheet_leaves_the_other_buckets_alone(spark, tmp_path, name, rewritten):
+    def save(number: int, sheet_id: str) -> tuple:
+        saved = utc(f"2024-01-{number:02d}T00:00")
+        return number, sheet_id, saved, saved, None, grid(listing(title=str(number)))
+
+    def files(table: str) -> set[str]:
+        return set(Table(spark, tables, table).read().inputFiles())
+
+    names = [f"s{number}" for number in range(20)]
+    tables = add_tables(
+        tmp_path,
+        sites=[(each, None, each, None) for each in names],
+        templates=[(f"{each}.template.html", TEMPLATE) for each in names],
+        sheet_rows=[],
+        sheet_snapshots=[save(number, each) for number, each in enumerate(names, 1)],
+    )
+    JOBS[name](spark, tables, tables)
+    before = {table: files(table) for table in rewritten}
+    JOBS[name](spark, add_tables(tmp_path, sheet_snapshots=[save(30, "s0")]), tables)
+    for table, most in rewritten.items():
+        assert len(before[table]) >= 4 and files(table) != before[table]
+        assert len(before[table] - files(table)) <= most
+    assert len(list(tmp_path.glob("_progress/*/state/*"))) <= 1
+
+
+def test_the_timer_republishes_edits_templates_and_aged_files_across_stops(spark, tmp_path, monkeypatch):
+    def at(hour: int):
+        return utc("2024-01-18T00:00") + timedelta(hours=hour)
+
+    def fire(*hours: int, **options) -> list[tuple]:
+        for hour in hours:
+            add_tables(tmp_path, run_triggers=[(hour, at(hour))])
+        stats = JOBS["stream_timer_publish"](spark, tables, tables, templates_dir=str(templates), **options)
+        return rows_of(stats, "site_id", "publish_count", "as_of", "reason", "snapshot_id")
+
+    def stop(table: BucketedTable, *arguments, **options) -> None:
+        if table.location.endswith("timer_stats"):
+            raise OSError("stopped")
+        upsert(table, *arguments, **options)
+
+    same, edited = grid([], listing(notes="")), grid(listing(title="Edited"))
+    tables = add_tables(
+        tmp_path,
+        sites=[(name, None, name, None) for name in "abc"],
+        sheet_rows=[row for name in "abc" for row in sheet(name, listing())],
+        sheet_snapshots=[(1, "a", at(1), at(1), None, same), (2, "b", at(1), at(1), None, edited)],
+    )
+    (templates := tmp_path / "templates").mkdir()
+    for name in "abc":
+        (templates / f"{name}.template.html").write_text(TEMPLATE)
+    first = fire(2, 0, pace=Pace(files_per_batch=1))
+    untouched = (1, at(0), "first", None)
+    assert first == [("a", *untouched), ("b", 2, at(2), "changed", 2), ("c", *untouched)]
+
+    written_at, upsert = (tmp_path / "public" / "b.html").stat().st_mtime_ns, BucketedTable.upsert
+    (templates / "c.template.html").write_text("New look")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(BucketedTable, "upsert", stop)
+        fire(11, 12)
+    assert fire(13) == [("a", 2, at(12), "aged", 1), first[1], ("c", 2, at(11), "changed", None)]
+    assert (tmp_path / "public" / "b.html").stat().st_mtime_ns == written_at
+    assert (tmp_path / "public" / "c.html").read_text() == "New look"
+    logged = rows_of(Log(spark, tables, "publications").read(), "site_id", "publish_count", "paths")
+    assert logged == [(name, n, [f"/{name}.html", f"/{name}.json"]) for name in "abc" for n in (1, 2)]
 
 
 def test_refresh_rewrites_only_sites_with_a_newer_snapshot(spark, tmp_path):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from weekboard.sinks.tables import Archive, Log, Table
+from weekboard import storage
+from weekboard.sinks.tables import Archive, BucketedTable, Log, Table
 
 
 def test_a_failed_write_leaves_the_last_version(spark, tmp_path):
@@ -31,6 +32,40 @@ def test_an_upsert_can_add_replace_and_empty_keys(spark, tmp_path):
     assert len(table.superseded()) == 1
 
 
+def test_a_bucketed_upsert_reads_and_writes_only_the_buckets_of_its_keys(spark, tmp_path, spark_settings):
+    table = BucketedTable(spark, str(tmp_path), "pairs", by="id")
+    table.upsert(spark.range(40).withColumn("n", F.lit(0)), ["id"])
+    files = set(table.read().inputFiles())
+    spark_settings({"spark.sql.shuffle.partitions": "7"})
+    assert len(files) == 4 and len(table.read(near=spark.range(1)).inputFiles()) == 1
+    table.upsert(spark.range(1).withColumn("n", F.lit(1)), ["id"])
+    assert len(files & set(table.read().inputFiles())) == 3 and len(table.superseded()) == 1
+    table.upsert(table.read().limit(0), ["id"], replacing=spark.range(2, 40))
+    assert rows_of(table.read()) == [(0, 1), (1, 0)]
+
+
+def test_a_writer_frees_its_own_old_buckets_and_no_others(spark, tmp_path):
+    BucketedTable(spark, str(tmp_path), "one", by="id").upsert(spark.range(1), ["id"])
+    table = BucketedTable(spark, str(tmp_path), "one", by="id", keep_versions=2)
+    for _ in range(4):
+        table.upsert(spark.range(1), ["id"])
+    assert sorted(int(bucket.parent.name[:9]) for bucket in tmp_path.glob("one/*/bucket=*")) == [1, 4, 5]
+
+
+def test_a_write_costs_the_same_after_many_others(spark, tmp_path, monkeypatch):
+    def counted(location: str) -> bytes:
+        markers_read[-1] += 1
+        return read_bytes(location)
+
+    log, markers_read, read_bytes = Log(spark, str(tmp_path), "log"), [], storage.read_bytes
+    monkeypatch.setattr(storage, "read_bytes", counted)
+    monkeypatch.setattr(storage, "_entries", lambda folder: pytest.fail(f"{folder} was listed"))
+    for number in range(6):
+        markers_read.append(0)
+        log.append(spark.range(1), f"batch_{number}")
+    assert markers_read[1] == markers_read[-1] and log.has("batch_0")
+
+
 def test_a_log_takes_each_label_once(spark, tmp_path):
     log = Log(spark, str(tmp_path), "log", "id BIGINT")
     assert log.read().isEmpty()

@@ -21,7 +21,7 @@ from weekboard.plans import (
     store,
     timetable,
 )
-from weekboard.streaming import decisions, exports, monitoring, refresh
+from weekboard.streaming import decisions, exports, monitoring, refresh, timer
 
 Job = Callable[..., DataFrame]
 
@@ -34,7 +34,9 @@ THEMES: dict[str, tuple[Job, ...]] = {
         publishing.render_pages,
         publishing.publish_gzip,
         store.publish_artifacts,
+        store.isolate_write_failures,
         store.resume_publish,
+        store.roll_out_templates,
         store.published_meetings,
         store.store_audit,
         changes.changed_sites,
@@ -57,6 +59,7 @@ THEMES: dict[str, tuple[Job, ...]] = {
         ingest.template_scan,
         ingest.programme_flatten,
         ingest.merge_snapshots,
+        ingest.expire_snapshots,
     ),
     "Listings and the registry": (
         listings.site_listings,
@@ -113,6 +116,7 @@ THEMES: dict[str, tuple[Job, ...]] = {
     "Streams": (
         refresh.stream_refresh,
         refresh.stream_hourly_rebuild,
+        timer.stream_timer_publish,
         exports.stream_export_ingest,
         monitoring.stream_reject_rates,
         monitoring.stream_edit_sessions,

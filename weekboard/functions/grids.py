@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from weekboard.functions.cells import CELLS, cells_of, is_accepted, is_listing, reject_reason
+from weekboard.functions.text import or_empty
 from weekboard.settings import Rules
 
 ACCEPTED = "accepted"
@@ -43,6 +45,38 @@ def content_digest(rules: Rules) -> Column:
     return digest(F.transform(_accepted(rules), lambda row: F.array(*map(cells_of(row), CELLS))))
 
 
+def place_hashes(*values: Column | str) -> list[Column]:
+    """Two 64-bit hashes of an item and its place in a list.
+
+    Combined by XOR they give a fingerprint that is sensitive to order, yet adds up in any order.
+    """
+    return [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
+
+
+def fingerprint(halves: Iterable[Column | str]) -> Column:
+    """Combined ``place_hashes`` as text. Null halves stand for an empty list."""
+    return F.concat_ws("-", *(F.hex(F.coalesce(half, F.lit(0))) for half in halves))
+
+
+def cells_hash(cells: Iterable[Column]) -> Column:
+    """A hash of cells in which a missing one keeps its place."""
+    return F.xxhash64(*map(or_empty, cells))
+
+
+@cache
+def content_fingerprint(rules: Rules) -> Column:
+    """The ``fingerprint`` of a grid's accepted listings, which a sheet's separate rows can match."""
+
+    def half(number: int) -> Column:
+        def hashed(row: Column, index: Column) -> Column:
+            return place_hashes(index.cast("long") + 1, cells_hash(map(cells_of(row), CELLS)))[number]
+
+        hashes = F.transform(_accepted(rules), hashed)
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, each: total.bitwiseXOR(each))
+
+    return fingerprint(map(half, range(2)))
+
+
 @cache
 def listing_outcomes(rules: Rules) -> Column:
     """Each listing's reject reason, or ``ACCEPTED``."""

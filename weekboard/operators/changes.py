@@ -2,28 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekboard.operators.schedule import RECORD_CELLS, as_records, ordered_meetings, with_json
+from weekboard.functions.cells import CELLS
+from weekboard.functions.grids import cells_hash, fingerprint, place_hashes
+from weekboard.functions.instants import floor_div
+from weekboard.functions.records import UNTITLED
+from weekboard.operators import schedule
+from weekboard.operators.listings import accepted_listings
+from weekboard.operators.ordering import number_rows
+from weekboard.operators.sites import sheet_ids
+from weekboard.operators.snapshots import without_sheets
+from weekboard.scratch import staged
 from weekboard.settings import DEFAULT_RULES, Rules
 
 STATS_SCHEMA = "site_id STRING, meeting_count BIGINT, fingerprint STRING"
 
+_HALVES = ("first_half", "second_half")
+
+
+def _combined(*values: Column | str) -> list[Column]:
+    return [F.bit_xor(half).alias(name) for half, name in zip(place_hashes(*values), _HALVES)]
+
 
 def schedule_stats(sites: DataFrame, rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per site: its ``meeting_count`` and a 128-bit ``fingerprint`` of its ordered meetings.
 
-    Each meeting's JSON is hashed together with its position and the hashes are combined by XOR.
-    That is sensitive to order, yet adds up in any order, so no task sees a long schedule whole.
+    A meeting's JSON follows from its start and its cells, so nothing is serialised. The cells shrink
+    to one hash in the scan, and no task sees a long schedule whole.
     """
-    meetings = with_json(as_records(ordered_meetings(sites, rows, *RECORD_CELLS, rules=rules), rules))
-    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "position", "json_text"))) for seed in (1, 2))
+    shown = [F.coalesce("title", F.lit(UNTITLED)), *map(F.col, schedule.RECORD_CELLS[1:])]
+    meetings = schedule.ordered_meetings(sites, rows, cells_hash(shown).alias("shown"), rules=rules)
     stats = meetings.groupBy("site_id").agg(
-        F.count("*").alias("meeting_count"), F.concat_ws("-", *halves).alias("fingerprint")
+        F.count("*").alias("meeting_count"), *_combined("position", "shown", "next_occurrence")
     )
-    every_site = sites.select("site_id").join(stats, "site_id", "left")
-    return every_site.fillna({"meeting_count": 0, "fingerprint": ""})
+    every_site = sites.select("site_id").join(stats, "site_id", "left").fillna(0, ["meeting_count"])
+    return every_site.select("site_id", "meeting_count", fingerprint(_HALVES).alias("fingerprint"))
+
+
+def content_fingerprints(rows: DataFrame, replaced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per sheet not among ``replaced``: the ``content`` that ``content_fingerprint`` gives its grid."""
+    listings = accepted_listings(rows, cells_hash(map(F.col, CELLS)).alias("shown"), rules=rules)
+    block = floor_div(F.col("row_idx"), schedule.SLICE_ROWS)
+    listings = staged(without_sheets(listings, replaced))
+    numbered = number_rows(listings, "position", ["sheet_id"], ["row_idx"], [block])
+    halves = numbered.groupBy("sheet_id").agg(*_combined("position", "shown"))
+    every_sheet = without_sheets(sheet_ids(rows), replaced).join(halves, "sheet_id", "left")
+    return every_sheet.select("sheet_id", fingerprint(_HALVES).alias("content"))
+
+
+def template_fingerprint(rules: Rules) -> Column:
+    """Stands for all but the sheet that shapes a site's files: its ``template_html`` and the rules."""
+    return F.md5(F.concat(F.lit(repr(rules)), "template_html"))
 
 
 def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:

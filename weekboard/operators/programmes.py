@@ -65,8 +65,8 @@ def merged_records(
     """
     sites = mark_long(sites, rows, crowded)
     carried = [name for name in ("site_id", "is_long") if name in sites.columns]
-    listings = accepted_listings(rows, "week_minute", *schedule.RECORD_CELLS, rules=rules)
-    weekly = schedule.as_records(schedule.place_listings(sites, listings, rules), rules).select(
+    meetings = schedule.place_listings(sites, rows, *schedule.RECORD_CELLS, rules=rules)
+    weekly = schedule.as_records(meetings, rules).select(
         *carried, F.lit("sheet").alias("source"), "row_idx", *listing_fields(rules)
     )
     one_off = join_skewed(session_records(sessions), sites.select(*carried), ["site_id"])

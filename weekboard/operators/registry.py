@@ -40,14 +40,34 @@ def find_unused(sites: DataFrame, rows: DataFrame, template_files: DataFrame) ->
     return both.toDF("kind", "name", "size")
 
 
-def summarise_statuses(checked: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per status: its sites, those without any meeting, and their accepted and rejected listings."""
-    sites = checked.join(counts, "site_id", "left").fillna(0)
-    return sites.groupBy("status").agg(
+def summarise_run(
+    sites: DataFrame, checked: DataFrame, files: DataFrame, refused: DataFrame, rejected: DataFrame
+) -> DataFrame:
+    """Per status: its sites, those published empty, and their published and rejected listings.
+
+    The other arguments are what one run recorded: the sites it ``checked``, the ``file_pairs`` of its
+    ``files``, its ``refused`` writes and its ``rejected`` listings. A site that it found in order but
+    didn't publish is ``write_failed`` or ``unfinished``, and one that it never checked is ``not_reached``.
+    """
+    published = files.dropna().select("site_id", "json.meeting_count", F.lit(True).alias("is_published"))
+    status = (
+        F.when(F.col("status").isNull(), "not_reached")
+        .when((F.col("status") != "ok") | F.col("is_published"), F.col("status"))
+        .when(F.col("is_refused"), "write_failed")
+        .otherwise("unfinished")
+    )
+    outcomes = (
+        sites.select("site_id")
+        .join(checked.select("site_id", "sheet_id", "status"), "site_id", "full")
+        .join(published, "site_id", "left")
+        .join(refused.select("site_id", F.lit(True).alias("is_refused")).distinct(), "site_id", "left")
+    )
+    counted = join_skewed(outcomes, rejected.groupBy("sheet_id").count(), ["sheet_id"], "left")
+    return counted.groupBy(status.alias("status")).agg(
         F.count("*").alias("site_count"),
-        F.count_if(F.col("published_count") == 0).alias("empty_site_count"),
-        F.sum("published_count").alias("accepted_count"),
-        F.sum("rejected_count").alias("rejected_count"),
+        F.count_if(F.col("meeting_count") == 0).alias("empty_site_count"),
+        F.zeroifnull(F.sum("meeting_count")).alias("meeting_count"),
+        F.zeroifnull(F.sum("count")).alias("rejected_count"),
         F.min("site_id").alias("example_site_id"),
     )
 

@@ -5,8 +5,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from weekboard.functions import records
 from weekboard.functions.cells import CELLS
 from weekboard.functions.instants import MINUTE, WEEK, floor_div, from_wall, plus_seconds, week_start
-from weekboard.operators.listings import accepted_listings
+from weekboard.operators.listings import LISTING_KEY, accepted_listings, listing_rows
 from weekboard.operators.ordering import number_rows
-from weekboard.operators.sites import attach_site, mark_long
+from weekboard.operators.sites import attach_site, attach_site_once, mark_long
 from weekboard.settings import DEFAULT_RULES, Rules
 
 # The cells that a meeting record is made of, besides its day and time.
@@ -60,19 +60,29 @@ def _start_columns(rules: Rules) -> tuple[Column, Column, Column]:
     return week_start(F.col("as_of"), F.col("zone")), anchor_in_week(), next_occurrence
 
 
-def place_listings(sites: DataFrame, listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Join listings that have a ``week_minute`` to their sites; add ``anchor`` and ``next_occurrence``."""
+def _placed(sites: DataFrame, attach: Callable[[DataFrame], DataFrame], rules: Rules) -> DataFrame:
+    """Let ``attach`` join listings to their sites, and add ``anchor`` and ``next_occurrence``."""
     monday, anchor, next_occurrence = _start_columns(rules)
-    placed = attach_site(listings, sites.withColumn("week_start", monday))
+    placed = attach(sites.withColumn("week_start", monday))
     return placed.withColumn("anchor", anchor).withColumn("next_occurrence", next_occurrence)
 
 
+def place_listings(
+    marked_sites: DataFrame, rows: DataFrame, *fields: Column | str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``site_meetings`` of sites that have been through ``mark_long``."""
+    if "is_long" in marked_sites.columns:
+        listings = listing_rows(rows, rules).where("accepted").select(*LISTING_KEY, "week_minute", *fields)
+        return _placed(marked_sites, partial(attach_site_once, listings), rules)
+    listings = accepted_listings(rows, "week_minute", *fields, rules=rules)
+    return _placed(marked_sites, partial(attach_site, listings), rules)
+
+
 def site_meetings(
     sites: DataFrame, rows: DataFrame, *fields: Column | str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per site and accepted listing, with ``fields``. A time out of range has a null start."""
-    listings = accepted_listings(rows, "week_minute", *fields, rules=rules)
-    return place_listings(mark_long(sites, rows), listings, rules)
+    return place_listings(mark_long(sites, rows), rows, *fields, rules=rules)
 
 
 def dated_meetings(
@@ -148,12 +158,12 @@ def weekly_schedule(sites: DataFrame, rows: DataFrame, rules: Rules = DEFAULT_RU
     return described.select("site_id", "position", "row_idx", *SCHEDULE_FIELDS)
 
 
-def repeated_schedules(sites: DataFrame, rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The weekly schedules of sites that appear once for each of several ``as_of``.
+def repeated_schedules(marked_sites: DataFrame, rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The weekly schedules of sites that appear once for each of several ``as_of``, after ``mark_long``.
 
-    Listings are classified before they are multiplied by the runs.
+    Listings lose their repeats and are classified before they are multiplied by the runs.
     """
     listings = accepted_listings(rows, "week_minute", *_SCHEDULE_CELLS, rules=rules)
     timeless = (name for name in SCHEDULE_FIELDS if name != "next_occurrence")
-    meetings = place_listings(mark_long(sites, rows), with_fields(listings, *timeless, rules=rules), rules)
-    return order_schedule(meetings, schedule=("site_id", "as_of"))
+    attach = partial(attach_site, with_fields(listings, *timeless, rules=rules))
+    return order_schedule(_placed(marked_sites, attach, rules), schedule=("site_id", "as_of"))

@@ -17,7 +17,7 @@ from weekboard.settings import DEFAULT_RULES, Rules
 LONG_SHEET_ROWS = 20_000
 
 _MOST_SALTS = 8192
-_LONGEST_ID_BYTES = 255 - len(".json.gz")
+_BLOCK_KEY = ["sheet_id", "salt"]
 
 
 def _row_block() -> Column:
@@ -25,8 +25,8 @@ def _row_block() -> Column:
 
 
 def names_a_file(site_id: Column) -> Column:
-    """Whether the id can name a file: not empty, not too long, and without slash, backslash or NUL."""
-    return site_id.rlike(r"^[^/\\\x00]+\z") & (F.octet_length(site_id) <= _LONGEST_ID_BYTES)
+    """Whether the id is not empty and has no slash or backslash. The store may still refuse the name."""
+    return site_id.rlike(r"^[^/\\]+\z")
 
 
 def with_default_zone(sites: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -71,10 +71,22 @@ def attach_site(listings: DataFrame, sites: DataFrame) -> DataFrame:
     """
     if "last_block" not in sites.columns:
         return join_skewed(listings, sites, ["sheet_id"])
+    return join_skewed(*_salted(listings, sites), _BLOCK_KEY).drop("salt")
+
+
+def attach_site_once(listings: DataFrame, sites: DataFrame) -> DataFrame:
+    """``attach_site`` for listings that still hold repeats, and sites among which some are long.
+
+    Copies of a row meet in the join's own partitions, so removing them takes no further shuffle.
+    """
+    salted, copies = _salted(listings, sites)
+    return salted.join(copies, _BLOCK_KEY).dropDuplicates([*_BLOCK_KEY, "site_id", "row_idx"]).drop("salt")
+
+
+def _salted(listings: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
     salts = F.sequence(F.lit(0), F.least("last_block", F.lit(_MOST_SALTS - 1)))
     copies = sites.withColumn("salt", F.explode(salts)).drop("last_block")
-    salted = listings.withColumn("salt", _row_block() % _MOST_SALTS)
-    return join_skewed(salted, copies, ["sheet_id", "salt"]).drop("salt")
+    return listings.withColumn("salt", _row_block() % _MOST_SALTS), copies
 
 
 def sheet_ids(rows: DataFrame) -> DataFrame:

@@ -48,8 +48,48 @@ def grid_rows(snapshots: DataFrame) -> DataFrame:
 
 def replace_sheets(rows: DataFrame, latest: DataFrame) -> DataFrame:
     """Swap all rows of the sheets in ``latest``, one snapshot each, for the rows of its grids."""
-    kept = join_skewed(rows, latest.select("sheet_id"), ["sheet_id"], "left_anti")
-    return kept.unionByName(grid_rows(latest).select(*rows.columns))
+    return without_sheets(rows, latest).unionByName(grid_rows(latest).select(*rows.columns))
+
+
+def without_sheets(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The rows whose sheet isn't among ``sheets``, which has one row per sheet."""
+    return join_skewed(rows, sheets.select("sheet_id"), ["sheet_id"], "left_anti")
+
+
+def edition() -> Column:
+    """A sheet id for one state of a sheet, so that all states can be scheduled side by side."""
+    return F.format_string("%s:%s", "snapshot_id", "sheet_id")
+
+
+def edition_rows(rows: DataFrame, snapshots: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of the ``wanted`` pairs of sheet and snapshot, with their ``edition`` as the sheet id.
+
+    A null snapshot stands for the sheet as downloaded. Repeated deliveries go before grids are unfolded.
+    """
+    used = snapshots.join(wanted.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
+    used = staged(grid_rows(used.dropDuplicates(["snapshot_id"])).select(*ROW_COLUMNS, "snapshot_id"))
+    editions = rows.unionByName(used, allowMissingColumns=True)
+    return editions.withColumn("sheet_id", edition()).select(*ROW_COLUMNS)
+
+
+def label_retention(snapshots: DataFrame, cutoff: Column) -> DataFrame:
+    """Each distinct snapshot's ``sheet_id``, ``snapshot_id`` and ``kept_as``, which is null if it can go.
+
+    What arrived after the cutoff is ``recent``. Of a sheet's other snapshots, the newest readable one is
+    its ``base``, and the newest of all marks the sheet as ``gone`` if it is unreadable.
+    """
+    flags = {"is_old": F.col("received_at") <= cutoff, "is_readable": F.col("grid").isNotNull()}
+    versions = snapshots.withColumns(flags).select(*VERSION_COLUMNS, *flags).distinct()
+    last_old = versions.where("is_old").groupBy("sheet_id").agg(
+        F.max(F.when(F.col("is_readable"), save_order())).alias("base"), F.max(save_order()).alias("last")
+    )
+    kept_as = (
+        F.when(~F.col("is_old"), "recent")
+        .when(save_order() == F.col("base"), "base")
+        .when(save_order() == F.col("last"), "gone")
+    )
+    labelled = join_skewed(versions, last_old, ["sheet_id"], "left")
+    return labelled.select("sheet_id", "snapshot_id", kept_as.alias("kept_as"))
 
 
 def numbered_versions(snapshots: DataFrame, *summaries: Column) -> DataFrame:

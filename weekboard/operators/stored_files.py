@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from weekboard.functions.instants import HOUR, plus_seconds
 from weekboard.functions.records import DOCUMENT_END, ESCAPED_ANGLE, PAGE_ASSIGNMENT
 from weekboard.functions.text import without_suffix
+from weekboard.operators.sites import names_a_file, pair_templates
+from weekboard.sources.strict_json import parse_documents
 
 
 def file_pairs(files: DataFrame, *columns: str) -> DataFrame:
@@ -21,6 +23,36 @@ def file_pairs(files: DataFrame, *columns: str) -> DataFrame:
     return of_kind("html").join(of_kind("json"), "site_id", "full")
 
 
+def published_pairs(receipts: DataFrame) -> DataFrame:
+    """Per site with a receipt for both of its files: their ``meeting_count`` and their two hashes."""
+
+    def sha256_of(kind: str) -> Column:
+        is_of_kind = F.col("file_name").endswith(f".{kind}")
+        return F.max(F.when(is_of_kind, F.col("sha256"))).alias(f"{kind}_sha256")
+
+    count = F.max("meeting_count").alias("meeting_count")
+    return receipts.groupBy("site_id").agg(count, sha256_of("html"), sha256_of("json")).dropna()
+
+
+def pages_from_documents(
+    sites: DataFrame, templates: DataFrame, documents: DataFrame, marker: str
+) -> DataFrame:
+    """Per site: the ``body`` of its page around the ``body`` of its stored JSON, or else the ``problem``."""
+    parsed = parse_documents(documents, "body", "meetings ARRAY<VARIANT>")
+    schedules = parsed.where(F.col("document.meetings").isNotNull()).select("site_id", "body")
+    template = F.col("template_html")
+    problem = (
+        F.when(~names_a_file(F.col("site_id")), "bad_site_id")
+        .when(template.isNull(), "missing_template")
+        .when(F.col("body").isNull(), "no_schedule")
+    )
+    at = F.instr(template, marker)
+    script = F.concat(F.lit(PAGE_ASSIGNMENT), F.replace("body", F.lit("<"), F.lit(ESCAPED_ANGLE)))
+    page = F.when(at > 0, F.overlay(template, script, at, len(marker))).otherwise(template)
+    paired = pair_templates(sites, templates).join(schedules, "site_id", "left")
+    return paired.select("site_id", problem.alias("problem"), page.alias("body"))
+
+
 def audit_store(sites: DataFrame, files: DataFrame, max_age_hours: int) -> DataFrame:
     """The ``state`` of every site that is registered or has a file; the first finding wins."""
     page, document = F.col("html.body"), F.col("json.body")

@@ -2,19 +2,28 @@
 
 Snapshots are first reduced to one per sheet and run, so a window over a sheet is no longer than the
 timer's log. That log grows with the calendar alone, by about 9,000 firings a year, and is the only
-thing that is ever ordered in a single task.
+thing that is ever ordered in a single task or broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekboard.functions.grids import content_digest
-from weekboard.functions.instants import HOUR, MICROS, floor_div, plus_seconds, utc_date
+from weekboard.functions.instants import HOUR, MICROS, floor_div, utc_date
 from weekboard.operators.joins import join_skewed
 from weekboard.operators.snapshots import VERSION_COLUMNS, readable, save_order
-from weekboard.settings import DEFAULT_RULES, Rules
+from weekboard.scratch import staged
+from weekboard.settings import DEFAULT_RULES, Rules, require_positive
+from weekboard.shipping import ship_package
+
+_NEVER = 2**63 - 1
 
 
 def with_next_run(arrivals: DataFrame, triggers: DataFrame) -> DataFrame:
@@ -63,52 +72,75 @@ def measure_lag(snapshots: DataFrame, triggers: DataFrame) -> DataFrame:
     )
 
 
-def _due_runs(triggers: DataFrame, max_age_hours: int) -> DataFrame:
-    """Per firing ``changed_at``: the ``due`` runs of a sheet published then and never edited again."""
+def firing_times(triggers: DataFrame) -> np.ndarray:
+    """The distinct firings in order, in microseconds."""
+    times = triggers.select(F.unix_micros("fired_at")).distinct().toArrow()
+    return np.sort(times.column(0).to_numpy())
 
-    def add_if_due(due: Column, firing: Column) -> Column:
-        is_due = firing >= plus_seconds(F.element_at(due, -1), max_age_hours * HOUR)
-        return F.when(is_due, F.array_append(due, firing)).otherwise(due)
 
-    later_firings = Window.orderBy(F.desc("fired_at")).rowsBetween(Window.unboundedPreceding, -1)
-    firings = triggers.select("fired_at").distinct()
-    return firings.withColumn("later", F.collect_list("fired_at").over(later_firings)).select(
-        F.col("fired_at").alias("changed_at"),
-        F.aggregate(F.sort_array("later"), F.array("fired_at"), add_if_due).alias("due"),
-    )
+def current_at_firings(saves: DataFrame, firings: np.ndarray) -> DataFrame:
+    """Per sheet and ``fired_at`` by which a save arrived: the current ``snapshot_id`` and ``content``."""
+    triggers = saves.sparkSession.createDataFrame(pa.table({"fired_at": _instants(firings)}))
+    seen = with_next_run(saves, triggers).where(F.col("run_at").isNotNull())
+    current = _newest_so_far(seen.withColumnRenamed("run_at", "fired_at"), "fired_at", "content")
+    return current.select("sheet_id", "fired_at", "current.snapshot_id", "current.content")
 
 
-def plan_refreshes(
-    snapshots: DataFrame, triggers: DataFrame, max_age_hours: int, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The runs at which each sheet must be published: its ``first``, when ``changed``, when ``aged``.
+def _instants(micros: np.ndarray) -> pa.Array:
+    return pa.array(micros, pa.timestamp("us", "UTC"))
 
-    Every change is published at once and restarts the clock. So the runs that are due afterwards
-    depend only on the run of the last change, and are worked out once for all sheets.
-    """
-    content = content_digest(rules).alias("content")
-    saves = with_next_run(readable(snapshots).select(*VERSION_COLUMNS, "received_at", content), triggers)
-    in_order = Window.partitionBy("sheet_id").orderBy("run_at")
-    previous = F.lag("current.content").over(in_order)
-    edit = F.when(previous.isNull(), "first").when(previous != F.col("current.content"), "changed")
-    last_edit = F.max(F.when(F.col("edit").isNotNull(), F.col("run_at"))).over(in_order)
-    spans = (
-        _newest_so_far(saves.where(F.col("run_at").isNotNull()), "run_at", "content")
-        .withColumns({"edit": edit, "until": F.lead("run_at").over(in_order)})
-        .withColumn("changed_at", last_edit)
-    )
 
-    def in_span(run: Column) -> Column:
-        return (run >= F.col("run_at")) & (F.col("until").isNull() | (run < F.col("until")))
+def _aged_runs(firings: np.ndarray, hours: int, edits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From each edit up to the next, follow every firing's pointer to the first one so many hours later."""
+    max_age = hours * HOUR * MICROS
+    next_due = np.searchsorted(firings, firings + max_age)
+    for batch in edits:
+        rows = np.arange(len(batch))
+        due = np.searchsorted(firings, batch["since"].to_numpy() + max_age)
+        next_edit = np.searchsorted(firings, batch["until"].to_numpy())
+        while (is_open := due < next_edit[rows]).any():
+            rows, due = rows[is_open], due[is_open]
+            yield batch.select([0]).take(rows).append_column("fired_at", _instants(firings[due]))
+            due = next_due[due]
+
 
-    reason = F.when(F.col("fired_at") == F.col("changed_at"), F.col("edit")).otherwise("aged")
+def publications(states: DataFrame, key: str, firings: np.ndarray, max_age_hours: int) -> DataFrame:
+    """The firings at which each ``key`` must be published: its ``first``, when ``changed``, when ``aged``.
+
+    ``states`` says which ``snapshot_id`` and ``content`` hold from which ``fired_at`` on. A state from
+    before all firings stands for the last publication. Every change is published at once and restarts
+    the clock, so the work is in proportion to the states and the publications.
+    """
+    require_positive(max_age_hours=max_age_hours)
+    ship_package(states.sparkSession)
+    in_order, micros = Window.partitionBy(key).orderBy("fired_at"), F.unix_micros("fired_at")
+    previous = F.lag("content").over(in_order)
+    edit = F.when(previous.isNull(), "first").when(previous != F.col("content"), "changed")
+    marked = staged(states.withColumn("reason", edit))
+    until = F.lead(micros, default=_NEVER).over(in_order)
+    aged = (
+        marked.where("reason IS NOT NULL")
+        .select(key, micros.alias("since"), until.alias("until"))
+        .mapInArrow(partial(_aged_runs, firings, max_age_hours), f"{key} STRING, fired_at TIMESTAMP")
+        .withColumn("reason", F.lit("aged"))
+    )
+    held = {name: F.last(name, ignorenulls=True).over(in_order) for name in ("snapshot_id", "content")}
     return (
-        join_skewed(spans, _due_runs(triggers, max_age_hours), ["changed_at"])
-        .withColumn("fired_at", F.explode(F.filter("due", in_span)))
-        .select("sheet_id", "fired_at", "current.snapshot_id", reason.alias("reason"))
+        marked.unionByName(aged, allowMissingColumns=True)
+        .withColumns(held)
+        .where(F.col("reason").isNotNull() & (micros >= int(firings.min(initial=_NEVER))))
     )
 
 
+def plan_refreshes(
+    snapshots: DataFrame, triggers: DataFrame, max_age_hours: int, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``publications`` of every sheet that has sent a readable snapshot."""
+    firings, content = firing_times(triggers), content_digest(rules).alias("content")
+    states = current_at_firings(readable(snapshots).select(*VERSION_COLUMNS, "received_at", content), firings)
+    return publications(states, "sheet_id", firings, max_age_hours).drop("content")
+
+
 def daily_runs(triggers: DataFrame) -> DataFrame:
     """Each UTC ``run_date`` on which the timer fired, with its first firing as ``as_of``."""
     run_date = utc_date(F.col("fired_at")).alias("run_date")

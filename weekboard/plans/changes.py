@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from weekboard.concurrency import together
 from weekboard.functions.instants import instant
-from weekboard.operators.changes import STATS_SCHEMA, label_changes, schedule_stats
+from weekboard.operators.changes import STATS_SCHEMA, label_changes, schedule_stats, template_fingerprint
 from weekboard.operators.sites import publishable, rows_shown_by, sheet_ids, with_sheet, with_status
-from weekboard.operators.snapshots import grid_rows, newest, readable, replace_sheets
+from weekboard.operators.snapshots import grid_rows, newest, readable, replace_sheets, without_sheets
+from weekboard.operators.stored_files import published_pairs
 from weekboard.plans.inputs import read_sites_and_rows
 from weekboard.scratch import output_folder, staged
 from weekboard.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from weekboard.sinks.store import SiteStore, cache_path
-from weekboard.sinks.tables import Table
+from weekboard.sinks.tables import BucketedTable
 from weekboard.sources.tables import read_table, read_tables
 from weekboard.sources.templates import read_templates
 
@@ -57,43 +58,54 @@ def publish_changed_only(
     templates_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Republish only the sites whose meetings differ from those last published.
+    """Republish only the sites whose meetings or template differ from those last published.
 
     The table ``site_stats`` keeps a fingerprint per published site. A new output folder is first
-    published from ``sheet_rows``; then the newest snapshots are applied and compared. Fingerprints
-    are stored last, so a run that stops is redone, not forgotten. Returns the paths to invalidate.
+    published from ``sheet_rows``; then the newest snapshots are applied and compared. A fingerprint is
+    stored only after both files, so a run that stops is redone, not forgotten. Returns the paths to
+    invalidate.
     """
     sites, rows, snapshots = read_tables(spark, input_dir, "sites", "sheet_rows", "sheet_snapshots")
     sites = sites.withColumn("as_of", instant(as_of))
     templates = read_templates(spark, input_dir, templates_dir)
     output = output_folder(spark, output_dir)
-    store, published = SiteStore(spark, output), Table(spark, output, "site_stats", STATS_SCHEMA)
+    store = SiteStore(spark, output)
+    published = BucketedTable(spark, output, "site_stats", STATS_SCHEMA, by="site_id")
     is_first_run = not published.exists()
 
     def ready_sites(sheets: DataFrame) -> DataFrame:
-        return staged(publishable(with_status(sites, sheets, templates, rules)))
+        template = templates.select("site_id", template_fingerprint(rules).alias("template"))
+        return staged(publishable(with_status(sites, sheets, templates, rules)).join(template, "site_id"))
+
+    def with_stats(ready: DataFrame, their_rows: DataFrame) -> DataFrame:
+        described = ready.join(schedule_stats(ready, their_rows, rules), "site_id")
+        return staged(described.withColumn("fingerprint", F.concat("fingerprint", "template")))
+
+    def remember(described: DataFrame, receipts: DataFrame) -> None:
+        complete = described.join(published_pairs(receipts), "site_id", "left_semi")
+        published.upsert(complete.select("site_id", "meeting_count", "fingerprint"), ["site_id"])
 
     latest, downloaded = together(
         spark, lambda: staged(newest(snapshots)), lambda: ready_sites(sheet_ids(rows))
     )
-    edited = ready_sites(readable(latest).select("sheet_id"))
-    downloaded_stats, edited_stats, _ = together(
+    compared = downloaded if is_first_run else without_sheets(downloaded, latest)
+    from_download, from_snapshot, first_files = together(
         spark,
-        lambda: staged(schedule_stats(downloaded, rows, rules)),
-        lambda: staged(schedule_stats(edited, grid_rows(latest), rules)),
+        lambda: with_stats(compared, rows),
+        lambda: with_stats(ready_sites(readable(latest).select("sheet_id")), grid_rows(latest)),
         lambda: store.publish(downloaded, rows, templates, rules) if is_first_run else None,
     )
-    old = published.replace(downloaded_stats) if is_first_run else published.read()
+    if is_first_run:
+        remember(from_download, first_files)
 
-    untouched = downloaded.join(latest, "sheet_id", "left_anti")
-    current = untouched.join(downloaded_stats, "site_id").unionByName(edited.join(edited_stats, "site_id"))
-    changed = staged(label_changes(old, current).where(F.col("change").isin("added", "changed")))
+    current = without_sheets(from_download, latest).unionByName(from_snapshot)
+    changed = staged(label_changes(published.read(), current).where(F.col("change").isin("added", "changed")))
     if changed.isEmpty():
         receipts = store.manifest.read().limit(0)
     else:
         their_rows = rows_shown_by(replace_sheets(rows, latest), changed)
         receipts = store.publish(changed, their_rows, templates, rules)
         store.invalidate(receipts)
-        published.upsert(changed.select(*old.columns), ["site_id"])
+        remember(changed, receipts)
     labelled = receipts.join(changed.select("site_id", "change"), "site_id")
     return labelled.select(cache_path().alias("path"), "site_id", "change", "meeting_count", "byte_count")

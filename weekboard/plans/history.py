@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekboard.operators import history, schedule, timer
-from weekboard.operators.sites import attach_site, sheet_ids, zoned_sites
-from weekboard.operators.snapshots import ROW_COLUMNS, grid_rows
+from weekboard.operators.sites import attach_site, mark_long, sheet_ids, zoned_sites
+from weekboard.operators.snapshots import edition, edition_rows
 from weekboard.scratch import output_folder, staged
 from weekboard.settings import DEFAULT_RULES, Rules
 from weekboard.sinks.tables import Archive, Table
@@ -53,11 +53,6 @@ def refresh_plan(
     return timer.plan_refreshes(snapshots, triggers, max_age_hours, rules)
 
 
-def _edition() -> Column:
-    """A sheet id for one state of a sheet, so that all states can be scheduled side by side."""
-    return F.format_string("%s:%s", "snapshot_id", "sheet_id")
-
-
 def daily_schedule_backfill(
     spark: SparkSession,
     input_dir: str,
@@ -78,12 +73,9 @@ def daily_schedule_backfill(
     runs = staged(runs if run_date is None else runs.where(F.col("run_date") == run_date))
     known = timer.known_snapshots(snapshots, sheet_ids(rows), runs)
     site_runs = attach_site(known, zoned_sites(sites, rules).select("site_id", "sheet_id", "zone"))
-    site_runs = staged(site_runs.withColumn("sheet_id", _edition()))
-
-    used = snapshots.join(site_runs.select("snapshot_id").distinct(), "snapshot_id")
-    editions = rows.unionByName(grid_rows(used), allowMissingColumns=True)
-    editions = editions.withColumn("sheet_id", _edition()).select(*ROW_COLUMNS)
-    meetings = schedule.repeated_schedules(site_runs, editions, rules)
+    site_runs = staged(site_runs.withColumn("sheet_id", edition()))
+    editions = edition_rows(rows, snapshots, site_runs)
+    meetings = schedule.repeated_schedules(mark_long(site_runs, editions), editions, rules)
     archived = Archive(spark, output_folder(spark, output_dir), "schedule_archive").replace_dates(
         meetings.select(
             "run_date", "site_id", "as_of", "position", "row_idx", *schedule.SCHEDULE_FIELDS

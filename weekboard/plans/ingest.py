@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekboard.functions.instants import instant
 from weekboard.functions.text import null_if_empty
 from weekboard.operators import snapshots
 from weekboard.operators.snapshots import ROW_COLUMNS, VERSION_COLUMNS, VERSION_SCHEMA, grid_rows
 from weekboard.scratch import output_folder, staged
-from weekboard.settings import DEFAULT_RULES, Rules
-from weekboard.sinks.tables import Table
+from weekboard.settings import DEFAULT_EXPIRY, DEFAULT_RULES, Rules
+from weekboard.sinks.tables import BucketedTable, Table
 from weekboard.sources import csv_exports, json_exports
 from weekboard.sources.cells import assemble_rows
 from weekboard.sources.programmes import SESSION_KEY, flatten_sessions, parse_programmes
@@ -94,24 +97,55 @@ def programme_flatten(spark: SparkSession, input_dir: str, output_dir: str | Non
     return flatten_sessions(parsed).select(*SESSION_KEY, "site_id", *channel, *session)
 
 
+def unapplied(snapshots_sent: DataFrame, applied: BucketedTable) -> DataFrame:
+    """Each sheet's newest snapshot, stored, unless ``applied`` holds it or a newer one."""
+    latest = staged(snapshots.newest(snapshots_sent))
+    return staged(snapshots.newer_than(latest, applied.read(latest))) if applied.exists() else latest
+
+
 def merge_snapshots(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the table of sheet rows up to date by replacing whole sheets with newer snapshots.
 
-    The output's ``sheet_rows`` starts as a copy of the input's. ``merged_snapshots`` remembers what
-    each sheet was last replaced with, so repeated and late snapshots change nothing.
+    The output's ``sheet_rows`` starts as a copy of the input's, and afterwards only the buckets of
+    replaced sheets are rewritten. ``merged_snapshots`` remembers what each sheet was last replaced
+    with, so repeated and late snapshots change nothing.
     """
     output = output_folder(spark, output_dir)
-    table = Table(spark, output, "sheet_rows")
-    applied = Table(spark, output, "merged_snapshots", VERSION_SCHEMA)
-    latest = snapshots.newest(read_table(spark, input_dir, "sheet_snapshots"))
-    fresh = staged(snapshots.newer_than(latest, applied.read()))
+    table = BucketedTable(spark, output, "sheet_rows", by="sheet_id")
+    applied = BucketedTable(spark, output, "merged_snapshots", VERSION_SCHEMA, by="sheet_id")
+    fresh = unapplied(read_table(spark, input_dir, "sheet_snapshots"), applied)
     if not table.exists():
         download = read_table(spark, input_dir, "sheet_rows").distinct()
-        rows = download.withColumn("snapshot_id", F.lit(None).cast("long"))
+        rows = snapshots.replace_sheets(download.withColumn("snapshot_id", F.lit(None).cast("long")), fresh)
     elif fresh.isEmpty():
         return table.read()
     else:
-        rows = table.read()
-    merged = table.replace(snapshots.replace_sheets(rows, fresh))
+        rows = grid_rows(fresh)
+    table.upsert(rows.select(*ROW_COLUMNS, "snapshot_id"), ["sheet_id"], fresh)
     applied.upsert(fresh.select(*VERSION_COLUMNS), ["sheet_id"])
-    return merged
+    return table.read()
+
+
+def expire_snapshots(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    received_until: datetime = DEFAULT_EXPIRY,
+) -> DataFrame:
+    """Delete old, superseded snapshots, so that every sheet can still be rebuilt from the cutoff on.
+
+    The output's ``sheet_snapshots`` starts as a copy of the input's. Snapshots that arrived up to
+    ``received_until`` are old. Only buckets that lose one are rewritten. Their former files are removed
+    if this run made them; those of earlier runs are left as the table's ``superseded`` folders.
+    Returns what the table holds, with why each snapshot is ``kept_as``.
+    """
+    key, output = ["sheet_id", "snapshot_id"], output_folder(spark, output_dir)
+    table = BucketedTable(spark, output, "sheet_snapshots", by="sheet_id", keep_versions=1)
+    if not table.exists():
+        table.upsert(read_table(spark, input_dir, "sheet_snapshots").dropDuplicates(["snapshot_id"]), key)
+    labels = staged(snapshots.label_retention(table.read(), instant(received_until)))
+    expired = labels.where("kept_as IS NULL")
+    if not expired.isEmpty():
+        table.upsert(table.read().limit(0), key, expired)
+    return table.read().join(labels.drop("sheet_id"), "snapshot_id")

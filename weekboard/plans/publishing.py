@@ -25,6 +25,7 @@ from weekboard.settings import (
     require,
 )
 from weekboard.sinks.assembly import DOCUMENT, GZIPPED_DOCUMENT, PAGE
+from weekboard.sinks.failures import set_failures_aside
 from weekboard.sinks.store import SiteStore, write_schedules
 from weekboard.sinks.tables import Table
 from weekboard.sources.folders import with_text
@@ -56,8 +57,9 @@ def rebuild_all(
     """The hourly job: rebuild every site, or the one named, into a page and a JSON schedule.
 
     A site that can't be published gets no file and doesn't stop the others; ``site_status`` says
-    why, and ``rejected_listings`` does the same for rows. The cache invalidation is logged last, so
-    it marks a finished run. Returns one row per file written.
+    why, ``rejected_listings`` does the same for rows, and ``write_failures`` for files that the store
+    refuses. The cache invalidation is logged last, so it marks a finished run. Returns one row per
+    file written.
     """
     require(input_dir=input_dir, as_of=as_of)
     moment = instant(as_of)
@@ -81,7 +83,7 @@ def rebuild_all(
         return store.publish(publishable(status), rows, templates, rules)
 
     receipts, _ = together(spark, publish, lambda: save("rejected_listings", rejected, "sheet_id"))
-    store.invalidate_all(as_of)
+    store.finish_run(as_of)
     return receipts.select("file_name", "site_id", "content_type", *_SIZES)
 
 
@@ -110,7 +112,7 @@ def rebuild_from_json_exports(
     store = SiteStore(spark, output)
     rows = grid_rows(valid.join(ready, "delivery_id", "left_semi"))
     receipts = store.publish(ready, rows, templates, rules)
-    store.invalidate_all(as_of)
+    store.finish_run(as_of)
     files = receipts.join(ready.select("site_id", "delivery_id"), "site_id")
     files = files.select("file_name", "site_id", "content_type", "delivery_id", "meeting_count")
     return with_text(files, store.folder, "body")
@@ -133,7 +135,7 @@ def publish_with_programmes(
     store = SiteStore(spark, output_folder(spark, output_dir))
     ready = staged(publishable(checked))
     receipts = store.publish(ready, rows, templates, rules, read_sessions(spark, input_dir))
-    store.invalidate_all(as_of)
+    store.finish_run(as_of)
     return receipts.select("file_name", "site_id", "content_type", *_SIZES)
 
 
@@ -147,13 +149,21 @@ def schedule_documents(
 ) -> DataFrame:
     """Build one JSON schedule document per site, as ``documents/<site_id>.json``.
 
-    No template is needed. Ids are percent-encoded in these names, so every site gets a document.
+    No template is needed, and every site gets a document. Ids are percent-encoded in these names, and
+    one that is then too long is replaced by its hash. The table ``document_names`` leads to each file.
     """
+    output = output_folder(spark, output_dir)
     sites, rows = read_sites_and_rows(spark, input_dir, as_of, rules)
-    sites = with_sheet(sites, sheet_ids(rows)).withColumn("site_id", F.url_encode("site_id"))
-    folder = storage.join(output_folder(spark, output_dir), "documents")
-    receipts = write_schedules(sites, rows, folder, [DOCUMENT], rules=rules)
-    return receipts.select(F.url_decode("site_id").alias("site_id"), *_SIZES)
+    encoded = F.url_encode("site_id")
+    # The tilde is itself encoded, so no id can take the name of a hashed one.
+    hashed = F.concat(F.lit("~"), F.sha2("site_id", 256))
+    stem = F.when(F.length(encoded) + len(DOCUMENT.suffix) <= storage.NAME_BYTES, encoded).otherwise(hashed)
+    named = with_sheet(sites, sheet_ids(rows)).withColumn("file_name", F.concat(stem, F.lit(DOCUMENT.suffix)))
+    named = Table(spark, output, "document_names").replace(named)
+    folder = storage.join(output, "documents")
+    receipts = write_schedules(named.withColumn("site_id", stem), rows, folder, [DOCUMENT], rules=rules)
+    written = set_failures_aside(receipts, output).drop("site_id")
+    return written.join(named, "file_name").select("site_id", *_SIZES)
 
 
 def render_pages(
@@ -167,11 +177,11 @@ def render_pages(
 ) -> DataFrame:
     """Put each site's schedule into its template at the marker, as ``pages/<site_id>.html``."""
     checked, rows, templates = read_site_inputs(spark, input_dir, as_of, templates_dir, rules)
-    folder = storage.join(output_folder(spark, output_dir), "pages")
-    ready = staged(publishable(checked))
+    output = output_folder(spark, output_dir)
+    folder, ready = storage.join(output, "pages"), staged(publishable(checked))
     receipts = write_schedules(ready, rows, folder, [PAGE], templates=templates, rules=rules)
     injected = F.col("template_html").contains(rules.marker).alias("injected")
-    pages = receipts.join(templates.select("site_id", injected), "site_id")
+    pages = set_failures_aside(receipts, output).join(templates.select("site_id", injected), "site_id")
     return pages.select("site_id", "injected", "byte_count", "sha256")
 
 
@@ -188,7 +198,8 @@ def publish_gzip(
     require(folder=folder)
     sites, rows = read_sites_and_rows(spark, input_dir, as_of, rules)
     sites = with_sheet(sites.where(names_a_file(F.col("site_id"))), sheet_ids(rows))
-    target = storage.join(output_folder(spark, output_dir), folder)
-    receipts = write_schedules(sites, rows, target, [GZIPPED_DOCUMENT], rules=rules)
+    output = output_folder(spark, output_dir)
+    receipts = write_schedules(sites, rows, storage.join(output, folder), [GZIPPED_DOCUMENT], rules=rules)
+    receipts = set_failures_aside(receipts, output)
     path = F.concat(F.lit(storage.join(folder, "")), "file_name").alias("path")
     return receipts.select(path, "site_id", *_SIZES, F.col("stored_bytes").alias("compressed_bytes"))

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from weekboard.operators.registry import count_rows, find_unused, suggest_fixes, summarise_statuses
+from weekboard.functions.instants import instant
+from weekboard.operators.registry import count_rows, find_unused, suggest_fixes, summarise_run
 from weekboard.operators.sites import sheet_ids, with_status
-from weekboard.settings import DEFAULT_RULES, Rules
-from weekboard.sources.tables import read_tables
+from weekboard.operators.stored_files import file_pairs
+from weekboard.plans.publishing import rebuild_all
+from weekboard.scratch import output_folder
+from weekboard.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from weekboard.sinks.failures import write_failures
+from weekboard.sinks.store import SiteStore
+from weekboard.sinks.tables import Table
+from weekboard.sources.tables import read_table, read_tables
 from weekboard.sources.templates import read_templates
 
+_STATUS = "site_id STRING, sheet_id STRING, status STRING, as_of TIMESTAMP"
+
 
 def site_status(
     spark: SparkSession,
@@ -38,14 +50,30 @@ def unused_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_summary(
     spark: SparkSession,
     input_dir: str,
+    output_dir: str | None = None,
     *,
-    templates_dir: str | None = None,
-    rules: Rules = DEFAULT_RULES,
+    run_start: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Sum up a rebuild in one row per status, as the body of a notification or the input of an alert."""
-    sites, rows = read_tables(spark, input_dir, "sites", "sheet_rows")
-    statuses = site_status(spark, input_dir, templates_dir=templates_dir, rules=rules)
-    return summarise_statuses(statuses, count_rows(sites, rows, rules))
+    """Sum up how a rebuild ended, in one row per status, for a notification or an alert.
+
+    This reads what the run for ``run_start`` left in ``output_dir``, and writes nothing there. Its
+    ``run_state`` is ``finished``, ``stopped`` or ``not_started``. Without a folder, a trial rebuild is
+    made in scratch space, to show how a real one would end.
+    """
+    output, as_of = output_folder(spark, output_dir), instant(run_start)
+    if output_dir is None:
+        rebuild_all(spark, input_dir, output, as_of=run_start)
+    store = SiteStore(spark, output)
+    checked = Table(spark, output, "site_status", _STATUS).read().where(F.col("as_of") == as_of)
+    summary = summarise_run(
+        read_table(spark, input_dir, "sites"),
+        checked,
+        file_pairs(store.manifest.read().where(F.col("modified_at") >= as_of), "meeting_count"),
+        write_failures(spark, output).read().where(F.col("modified_at") == as_of),
+        Table(spark, output, "rejected_listings", "sheet_id STRING").read(),
+    )
+    state = "finished" if store.has_finished(run_start) else "not_started" if checked.isEmpty() else "stopped"
+    return summary.select(F.lit(state).alias("run_state"), "*")
 
 
 def registry_fixes(spark: SparkSession, input_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:

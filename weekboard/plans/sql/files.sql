@@ -4,7 +4,8 @@ SELECT
     *,
     instr(template_html, '/* INJECT_SCHEDULE_JSON */') AS marker,
     CASE
-        WHEN strlen(site_id) NOT BETWEEN 1 AND 247 OR regexp_matches(site_id, '[/\\\x00]') THEN NULL
+        WHEN site_id = '' OR strlen(site_id || '.html') > 255 OR regexp_matches(site_id, '[/\\\x00]')
+            THEN NULL
         WHEN marker = 0 THEN template_html
         ELSE template_html[:marker - 1] || 'const JSON_SCHEDULE=' || replace(document, '<', '\u003c')
             || template_html[marker + length('/* INJECT_SCHEDULE_JSON */'):]

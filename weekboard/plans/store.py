@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 from weekboard.concurrency import together
 from weekboard.functions.instants import MINUTE, instant, plus_seconds
 from weekboard.operators.sites import publishable, rows_shown_by
-from weekboard.operators.stored_files import audit_store, file_pairs
+from weekboard.operators.stored_files import audit_store, file_pairs, pages_from_documents
 from weekboard.plans.inputs import read_site_inputs
 from weekboard.scratch import output_folder, staged
-from weekboard.settings import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_START, Rules
+from weekboard.settings import DEFAULT_AS_OF, DEFAULT_LOCKED_BEFORE, DEFAULT_RULES, DEFAULT_RUN_START, Rules
+from weekboard.sinks.assembly import DOCUMENT, PAGE
 from weekboard.sinks.store import SiteStore
 from weekboard.sinks.tables import Table
 from weekboard.sources.published import parse_schedules, stored_meetings
-from weekboard.sources.tables import has_table, read_documents, read_tables
+from weekboard.sources.tables import has_table, read_documents, read_table, read_tables
+from weekboard.sources.templates import read_templates
 
 
 def _open(store: SiteStore, input_dir: str) -> None:
     """Start a new store as a copy of the input's ``site_files``, or take stock of an existing one."""
-    if store.is_new() and has_table(input_dir, "site_files"):
+    if store.is_new() and has_table(store.spark, input_dir, "site_files"):
         store.copy_in(read_documents(store.spark, input_dir, "site_files"))
     else:
         store.recover()
@@ -58,6 +60,45 @@ def publish_artifacts(
     )
 
 
+def isolate_write_failures(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    locked_before: datetime = DEFAULT_LOCKED_BEFORE,
+    templates_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish into a store that refuses some writes; each costs only its own site and is recorded.
+
+    The store locks files of unknown type and those written before ``locked_before``. After a refused
+    page the JSON isn't tried; after a refused JSON the new page stays. Returns each site's ``outcome``,
+    its ``failed_file`` and the hashes of its files afterwards. The errors are in ``write_failures``.
+    """
+    checked, rows, templates = read_site_inputs(spark, input_dir, as_of, templates_dir, rules)
+    store = SiteStore(spark, output_folder(spark, output_dir))
+    _open(store, input_dir)
+    is_locked = F.col("content_type").isNull() | (F.col("modified_at") < instant(locked_before))
+    locks = file_pairs(store.manifest.read().where(is_locked), "file_name")
+    locks = locks.select("site_id", F.array("html.file_name", "json.file_name").alias("locked"))
+    checked = staged(checked.join(locks, "site_id", "left"))
+    written = file_pairs(store.publish(publishable(checked), rows, templates, rules), "file_name")
+    store.finish_run(as_of)
+
+    is_ok = F.col("status") == "ok"
+    unwritten = F.when(F.col("html").isNull(), PAGE.suffix).when(F.col("json").isNull(), DOCUMENT.suffix)
+    outcome = F.when(~is_ok, F.col("status")).when(unwritten.isNull(), "published").otherwise("write_failed")
+    outcomes = checked.join(written, "site_id", "left").select(
+        "site_id",
+        outcome.alias("outcome"),
+        F.when(is_ok, F.concat("site_id", unwritten)).alias("failed_file"),
+    )
+    hashes = (F.col(f"{kind}.sha256").alias(f"{kind}_sha256") for kind in ("html", "json"))
+    held = file_pairs(store.manifest.read(), "sha256")
+    return outcomes.join(held, "site_id", "left").select(*outcomes.columns, *hashes)
+
+
 def resume_publish(
     spark: SparkSession,
     input_dir: str,
@@ -69,28 +110,77 @@ def resume_publish(
 ) -> DataFrame:
     """Finish the run that began at ``run_start``, redoing only sites whose two files aren't both new.
 
-    Returns one row per site: ``skipped``, ``republished`` or ``failed``, and its files' sizes.
+    The run's cache invalidation is logged even if only that was missing. Returns one row per site:
+    ``skipped``, ``republished`` or ``failed``, and its files' sizes.
     """
     as_of = instant(run_start)
     checked, rows, templates = read_site_inputs(spark, input_dir, run_start, templates_dir, rules)
     store = SiteStore(spark, output_folder(spark, output_dir))
     _open(store, input_dir)
     finished = (F.col("html.modified_at") >= as_of) & (F.col("json.modified_at") >= as_of)
-    action = F.when(finished, "skipped").when(F.col("status") == "ok", "republished").otherwise("failed")
     planned = checked.join(file_pairs(store.manifest.read(), "modified_at"), "site_id", "left")
-    planned = staged(planned.select(*checked.columns, action.alias("action")))
-    unfinished = planned.where(F.col("action") == "republished")
+    planned = staged(planned.select(*checked.columns, finished.eqNullSafe(True).alias("is_skipped")))
+    unfinished, has_written = publishable(planned).where("NOT is_skipped"), False
     if not unfinished.isEmpty():
-        store.publish(unfinished, rows_shown_by(rows, unfinished), templates, rules)
-        store.invalidate_all(run_start)
-    return planned.join(file_pairs(store.manifest.read(), "byte_count"), "site_id", "left").select(
+        receipts = store.publish(unfinished, rows_shown_by(rows, unfinished), templates, rules)
+        has_written = not receipts.isEmpty()
+    if has_written or not store.has_finished(run_start):
+        store.finish_run(run_start)
+    action = F.when(F.col("is_skipped"), "skipped").when(finished, "republished").otherwise("failed")
+    held = file_pairs(store.manifest.read(), "modified_at", "byte_count")
+    return planned.join(held, "site_id", "left").select(
         "site_id",
-        "action",
+        action.alias("action"),
         F.col("html.byte_count").alias("html_bytes"),
         F.col("json.byte_count").alias("json_bytes"),
     )
 
 
+def roll_out_templates(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    templates_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Bring template edits to the published pages without reading a sheet, rewriting only what differs.
+
+    A page gets the schedule that its site's stored JSON file holds, however old. Returns each site's
+    ``action``, and the size and hash of its page afterwards.
+    """
+    sites = read_table(spark, input_dir, "sites").select("site_id")
+    templates = read_templates(spark, input_dir, templates_dir)
+    store = SiteStore(spark, output_folder(spark, output_dir))
+    _open(store, input_dir)
+
+    def held(suffix: str) -> DataFrame:
+        names = sites.withColumn("file_name", F.concat("site_id", F.lit(suffix)))
+        return names.join(store.manifest.read().select("file_name", "byte_count", "sha256"), "file_name")
+
+    # Entries are tiny but stand for whole files, so they are spread over all cores to be read.
+    documents = store.with_body(held(DOCUMENT.suffix).repartition(spark.sparkContext.defaultParallelism))
+    # A page that a stopped run left unrecorded has no hash, so it is written and invalidated again.
+    differs = F.when(F.col("sha256") == F.sha2("body", 256), "unchanged").otherwise("written")
+    planned = staged(
+        pages_from_documents(sites, templates, documents, rules.marker)
+        .join(held(PAGE.suffix), "site_id", "left")
+        .withColumn("action", F.coalesce("problem", differs))
+        .select("site_id", "action", F.when(F.col("action") == "written", F.col("body")).alias("body"))
+    )
+    pages = planned.where("action = 'written'").withColumns(
+        {
+            "file_name": F.concat("site_id", F.lit(PAGE.suffix)),
+            "content_type": F.lit(PAGE.content_type),
+            "modified_at": instant(as_of),
+        }
+    )
+    if not pages.isEmpty():
+        store.invalidate(store.put(pages))
+    return planned.join(held(PAGE.suffix), "site_id", "left").drop("body", "file_name")
+
+
 def published_meetings(
     spark: SparkSession,
     input_dir: str,

@@ -23,7 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured
     if is_local(spark):
-        return tempfile.gettempdir()
+        return "file://" + tempfile.gettempdir()
     raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
@@ -58,12 +58,13 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             _stage_folder.reset(token)
 
 
-def staged(frame: DataFrame) -> DataFrame:
+def staged(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and continue from a written copy, which survives lost executors.
 
-    Unlike a checkpoint, the copy can be read by column and tells the planner its true size.
+    Unlike a checkpoint, the copy can be read by column and tells the planner its true size. It can
+    be read in another ``session``: that of a stateful stream's batch has adaptive execution turned off.
     """
-    spark = frame.sparkSession
+    spark = session or frame.sparkSession
     folder = _stage_folder.get()
     location = join(folder, unique_name()) if folder else scratch_location(spark, "stage")
     frame.write.parquet(location)

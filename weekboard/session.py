@@ -6,11 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Long sheets lose their repeats in their join's partitions. A skewed join is to be split even so.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,12 +26,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """How finely to cut stored state, whose parts adaptive execution can't merge later.
+
+    That is the number of shuffle partitions or, on one machine where none is set, the number of cores.
+    """
+    if is_local(spark) and spark.conf.get(PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS))
+
+
 def build_session(name: str = "weekboard", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and resources come from ``spark-submit`` or ``extra``."""
     settings = {**_SETTINGS, **(extra or {})}
     spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
     if is_local(spark):
-        key, value = "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)
+        key, value = PARTITIONS, str(lasting_partitions(spark))
     else:
         # The streams remember every snapshot id, which belongs on disk rather than on the heap.
         key, value = "spark.sql.streaming.stateStore.providerClass", _ROCKSDB

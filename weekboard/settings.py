@@ -13,6 +13,8 @@ DEFAULT_AS_OF = datetime(2024, 1, 17, 15, tzinfo=timezone.utc)
 DEFAULT_EXPORTS_AS_OF = datetime(2024, 1, 31, 15, tzinfo=timezone.utc)
 DEFAULT_RUN_START = datetime(2024, 1, 10, 15, tzinfo=timezone.utc)
 DEFAULT_CUTOFF = datetime(2024, 1, 28, 15, tzinfo=timezone.utc)
+DEFAULT_EXPIRY = datetime(2024, 1, 24, 15, tzinfo=timezone.utc)
+DEFAULT_LOCKED_BEFORE = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
 class SettingsError(ValueError):

@@ -9,11 +9,13 @@ row, and the sequence is range-partitioned. Tasks thus get equal shares however
    streamed into its files. A single file and its SHA-256 can only be produced front to back, so
    this copy is sequential; sorting, serialising and compressing have all been done in step 1.
 
-Files are renamed into place and always get the same bytes, so any task can be repeated.
+Files are renamed into place and always get the same bytes, so any task can be repeated. A file that
+the store refuses ends the work on its own site only.
 """
 
 from __future__ import annotations
 
+import errno
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -32,9 +34,10 @@ from weekboard.scratch import staged
 from weekboard.shipping import ship_package
 from weekboard.sinks import assembly
 from weekboard.sinks.assembly import GZIPPED_DOCUMENT, PAGE, Block, FileKind, Frame
+from weekboard.sinks.failures import try_write
 
 _OPENING, _MEETING, _CLOSING = range(3)
-_SITE_COLUMNS = ("site_id", "sequence", "modified_at", "frame")
+_SITE_COLUMNS = ("site_id", "sequence", "modified_at", "frame", "locked")
 _NOTES_PER_BATCH = 10_000
 
 _RECEIPT = [
@@ -46,11 +49,13 @@ _RECEIPT = [
     ("byte_count", pa.int64()),
     ("sha256", pa.string()),
     ("stored_bytes", pa.int64()),
+    ("error", pa.string()),
 ]
 _PART = [
     ("sequence", pa.int64()),
     ("part", pa.string()),
     ("frame", pa.struct([(name, pa.string()) for name in Frame._fields])),
+    ("locked", pa.list_(pa.string())),
 ]
 
 # A note is either the receipt of a finished file or the description of a part.
@@ -100,18 +105,25 @@ class _Writer:
             yield from self._publish(first, partial(map, self._load_part, parts))
 
     def _publish(self, site: dict, meetings: Callable[[], Iterable[Block]]) -> Iterator[dict]:
+        def write(name: str, kind: FileKind) -> dict:
+            if name in (site["locked"] or ()):
+                raise PermissionError(errno.EPERM, "the store has locked this file", name)
+            location = storage.join(self.folder, name)
+            return assembly.write_file(location, kind, Frame(**site["frame"]), meetings, self.staging)
+
         for kind in self.kinds:
             name = site["site_id"] + kind.suffix
-            location = storage.join(self.folder, name)
-            sizes = assembly.write_file(location, kind, Frame(**site["frame"]), meetings, self.staging)
+            outcome = try_write(partial(write, name, kind))
             yield {
                 "file_name": name,
                 "site_id": site["site_id"],
                 "content_type": kind.content_type,
                 "modified_at": site["modified_at"],
                 "meeting_count": site["meeting_count"],
-                **sizes,
+                **outcome,
             }
+            if "error" in outcome:
+                return
 
     def _save_part(self, body: bytes) -> str:
         name = storage.unique_name()
@@ -144,13 +156,12 @@ def write_site_files(
     folder: str,
     kinds: Sequence[FileKind],
     marker: str,
-    keep: Callable[[DataFrame], DataFrame] = staged,
 ) -> DataFrame:
     """Write ``<site_id><suffix>`` for each site and kind, in the order of ``kinds``.
 
     Args:
-        sites: ``site_id`` and ``as_of``, and ``template_html`` if pages are written. Every id must
-            be fit to name a file.
+        sites: ``site_id`` and ``as_of``, and ``template_html`` if pages are written. No id may
+            hold a slash. An optional list, ``locked``, names files that the store won't replace.
         meetings: The meetings of those sites and of no others.
         order: A total order of one site's meetings.
         serialise: Adds ``json_text`` to meetings, row by row. It runs after the shuffle, which
@@ -158,18 +169,20 @@ def write_site_files(
         folder: Where the files go. Work in progress is kept beside it, not in it.
         kinds: The files that each site gets.
         marker: The text in a template that the schedule replaces.
-        keep: Stores the receipts and returns them as stored. The files are written as it runs.
 
     Returns:
-        One receipt per file written. Its ``modified_at`` is the site's ``as_of``.
+        One stored receipt per file tried, whose ``modified_at`` is the site's ``as_of``. A refused
+        file has an ``error``, and the site's later files aren't tried.
     """
     ship_package(sites.sparkSession)
     template = F.col("template_html") if PAGE in kinds else F.lit(None).cast("string")
+    locked = F.col("locked") if "locked" in sites.columns else F.lit(None).cast("array<string>")
     edges = sites.withColumn("section", F.explode(F.lit([_OPENING, _CLOSING]))).select(
         "site_id",
         "section",
         F.col("as_of").alias("modified_at"),
         F.when(F.col("section") == _OPENING, _frame(template, marker)).alias("frame"),
+        locked.alias("locked"),
     )
     sequence = ["site_id", "section", *order]
     pieces = (
@@ -187,7 +200,7 @@ def write_site_files(
     copiers = sites.sparkSession.sparkContext.defaultParallelism
     with storage.WorkFolder(storage.parent(folder), "_staging") as staging:
         writer = _Writer(folder, staging, tuple(kinds))
-        return keep(
+        return staged(
             pieces.mapInArrow(writer.write_whole_sites, from_arrow_schema(_NOTE))
             .repartition(copiers, "site_id")
             .sortWithinPartitions("site_id", "sequence")

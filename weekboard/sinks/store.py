@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
+from collections.abc import Iterator, Sequence
+from datetime import datetime, timezone
 from functools import partial
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from weekboard import storage
+from weekboard.concurrency import together
 from weekboard.functions.instants import instant
 from weekboard.operators import schedule
 from weekboard.operators.programmes import merged_records, merged_ties
@@ -22,8 +22,9 @@ from weekboard.settings import DEFAULT_RULES, Rules
 from weekboard.shipping import ship_package
 from weekboard.sinks.assembly import DOCUMENT, PAGE, FileKind
 from weekboard.sinks.documents import write_site_files
-from weekboard.sinks.tables import Log, Table
-from weekboard.sources.folders import scan_files
+from weekboard.sinks.failures import set_failures_aside, try_write
+from weekboard.sinks.tables import BucketedTable, Log
+from weekboard.sources.folders import scan_files, with_text
 
 _MANIFEST = (
     "file_name STRING, content_type STRING, modified_at TIMESTAMP, byte_count BIGINT, "
@@ -40,7 +41,6 @@ def write_schedules(
     templates: DataFrame | None = None,
     sessions: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
-    keep: Callable[[DataFrame], DataFrame] = staged,
 ) -> DataFrame:
     """Build the sites' schedules from sheet rows and any one-off sessions, and ``write_site_files``."""
     if sessions is None:
@@ -55,7 +55,7 @@ def write_schedules(
 
     framed = sites if templates is None else pair_templates(sites, templates)
     order = [F.asc_nulls_last("next_occurrence"), *ties]
-    return write_site_files(framed, meetings, order, serialise, folder, kinds, rules.marker, keep)
+    return write_site_files(framed, meetings, order, serialise, folder, kinds, rules.marker)
 
 
 def cache_path() -> Column:
@@ -63,45 +63,58 @@ def cache_path() -> Column:
     return F.concat(F.lit("/"), "file_name")
 
 
-def _stored_path(file_name: str) -> str:
-    """A file's place in the store. A name that would lead out of the folder is stored by its hash."""
-    if "\0" in file_name or {"", ".", ".."} & set(file_name.split("/")):
-        return f"_unsafe_names/{hashlib.sha256(file_name.encode()).hexdigest()}"
-    return file_name
+def _stored_path() -> Column:
+    """A file's place in the store. A name that is unfit or would lead out of it is stored by its hash."""
+    name = F.col("file_name")
 
+    def is_unfit(part: Column) -> Column:
+        return part.isin("", ".", "..") | part.contains("\0") | (F.octet_length(part) > storage.NAME_BYTES)
 
-def _copy_in(folder: str, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def copy(file: dict) -> None:
-        path = _stored_path(file["file_name"])
-        location = storage.join(folder, path)
-        if "/" in path:
+    hashed = F.concat(F.lit("_unsafe_names/"), F.sha2(name, 256))
+    return F.when(F.exists(F.split(name, "/"), is_unfit), hashed).otherwise(name)
+
+
+def _put_files(folder: str, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def put(file: dict) -> dict:
+        location = storage.join(folder, file["path"])
+        if "/" in file["path"]:
             storage.make_folder(storage.parent(location))
         storage.put_file(location, [file["content"]], staging, file["content_type"])
+        return {"error": None}
 
     for batch in batches:
-        storage.for_each_file(folder, copy, batch.drop_columns("modified_at").to_pylist())
-        yield batch.drop_columns("content")
+        files = batch.select(["path", "content", "content_type"]).to_pylist()
+        errors = storage.for_each_file(folder, lambda file: try_write(partial(put, file))["error"], files)
+        yield batch.drop_columns("content").append_column("error", pa.array(errors, pa.string()))
+
+
+def _run_label(as_of: datetime) -> str:
+    return f"run-{as_of.astimezone(timezone.utc):%Y%m%dT%H%M%S.%f}"
 
 
 class SiteStore:
-    """The files under ``<output_dir>/public``, a manifest of them and a log of cache invalidations."""
+    """The files under ``<output_dir>/public``, a manifest of them and a log of cache invalidations.
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    Files that the store refuses are logged in ``write_failures`` and cost no other site anything.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, keep_versions: int | None = None) -> None:
         self.spark = spark
         self.output_dir = storage.absolute(output_dir)
         self.folder = storage.join(self.output_dir, "public")
         self._copy_marker = storage.join(self.output_dir, "_copied_in")
-        self.manifest = Table(spark, output_dir, "manifest", _MANIFEST)
+        self.manifest = BucketedTable(
+            spark, output_dir, "manifest", _MANIFEST, by="file_name", keep_versions=keep_versions
+        )
         self.invalidations = Log(spark, output_dir, "invalidations", "path STRING, as_of TIMESTAMP")
 
-    def _record(self, files: DataFrame) -> DataFrame:
-        """Upsert files into the manifest and return their entries. ``files`` is computed only once."""
-        entries = files.to(DataType.fromDDL(_MANIFEST))
-        if not self.manifest.exists():
-            return self.manifest.replace(entries)
-        entries = staged(entries)
-        self.manifest.upsert(entries, ["file_name"])
-        return entries
+    def _enter(self, files: DataFrame) -> None:
+        self.manifest.upsert(files.to(DataType.fromDDL(_MANIFEST)), ["file_name"])
+
+    def _record(self, receipts: DataFrame) -> DataFrame:
+        """Note the stored receipts of attempted writes, and return those of the files now in place."""
+        set_aside = partial(set_failures_aside, receipts, self.output_dir)
+        return together(self.spark, set_aside, lambda: self._enter(receipts.where("error IS NULL")))[0]
 
     def publish(
         self,
@@ -116,7 +129,26 @@ class SiteStore:
         ``sites`` are publishable ones, with their ``zone`` and ``as_of``.
         """
         content = {"templates": templates, "sessions": sessions, "rules": rules}
-        return write_schedules(sites, rows, self.folder, (PAGE, DOCUMENT), keep=self._record, **content)
+        return self._record(write_schedules(sites, rows, self.folder, (PAGE, DOCUMENT), **content))
+
+    def put(self, files: DataFrame) -> DataFrame:
+        """Write rows of ``file_name``, ``content_type``, ``body`` and ``modified_at``; return receipts."""
+        ship_package(self.spark)
+        described = {
+            "byte_count": F.octet_length("body").cast("long"),
+            "sha256": F.sha2("body", 256),
+            "path": _stored_path(),
+            "content": F.col("body").cast("binary"),
+        }
+        files = files.withColumns(described).drop("body")
+        receipt = files.drop("content").withColumn("error", F.lit(None).cast("string")).schema
+        storage.make_folder(self.folder)
+        with storage.WorkFolder(self.output_dir, "_staging") as staging:
+            return self._record(staged(files.mapInArrow(partial(_put_files, self.folder, staging), receipt)))
+
+    def with_body(self, files: DataFrame) -> DataFrame:
+        """Add to entries of the manifest the ``body`` that their files now hold."""
+        return with_text(files.withColumn("path", _stored_path()), self.folder, "body", "path").drop("path")
 
     def is_new(self) -> bool:
         """Whether the store holds nothing, or only what an unfinished ``copy_in`` has left."""
@@ -126,16 +158,9 @@ class SiteStore:
 
     def copy_in(self, files: DataFrame) -> None:
         """Fill a new store from a table of files, keeping their types and times in the manifest."""
-        ship_package(self.spark)
-        size = F.octet_length("body").cast("long").alias("byte_count")
-        content = F.col("body").cast("binary").alias("content")
-        files = files.select("file_name", "content_type", "modified_at", size, content)
         storage.make_folder(self.output_dir)
         storage.write_chunks(self._copy_marker, [])
-        storage.make_folder(self.folder)
-        with storage.WorkFolder(self.output_dir, "_staging") as staging:
-            copy = partial(_copy_in, self.folder, staging)
-            self._record(files.mapInArrow(copy, files.drop("content").schema))
+        self.put(files)
 
     def recover(self) -> None:
         """Add to the manifest the files that a stopped run put in place but never recorded."""
@@ -149,13 +174,18 @@ class SiteStore:
             content_type = F.when(name.endswith(PAGE.suffix), PAGE.content_type).when(
                 name.endswith(DOCUMENT.suffix), DOCUMENT.content_type
             )
-            self._record(files.withColumn("content_type", content_type))
+            self._enter(staged(files.withColumn("content_type", content_type)))
 
-    def invalidate(self, receipts: DataFrame) -> None:
-        """Log that the cached copies of these newly written files must be fetched anew."""
+    def invalidate(self, receipts: DataFrame, label: str | None = None) -> None:
+        """Log that the cached copies of these newly written files must be fetched anew; once per label."""
         paths = receipts.select(cache_path().alias("path"), F.col("modified_at").alias("as_of"))
-        self.invalidations.append(paths, storage.unique_name())
+        self.invalidations.append(paths, label or storage.unique_name())
+
+    def finish_run(self, as_of: datetime) -> None:
+        """Log that every cached file must be fetched anew. This entry marks a run as finished."""
+        everything = self.spark.sql("SELECT '*' AS file_name").withColumn("modified_at", instant(as_of))
+        self.invalidate(everything, None if self.has_finished(as_of) else _run_label(as_of))
 
-    def invalidate_all(self, as_of: datetime) -> None:
-        """Log that every cached file must be fetched anew."""
-        self.invalidate(self.spark.sql("SELECT '*' AS file_name").withColumn("modified_at", instant(as_of)))
+    def has_finished(self, as_of: datetime) -> bool:
+        """Whether a run for this instant got as far as ``finish_run``."""
+        return self.invalidations.has(_run_label(as_of))

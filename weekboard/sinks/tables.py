@@ -1,23 +1,25 @@
 """Parquet result tables that a stopped or repeated job can't damage.
 
-Every write goes to a new folder and counts only once a marker of the same name stands in
-``_commits``. Readers never see half a write, a job may read the version that it replaces, and
-nothing is deleted. A table takes one writer at a time.
+Every write goes to a new folder and counts only once the marker ``_last`` names it. Readers never see
+half a write, and a job may read the version that it replaces. A write reads only that marker, so it
+costs the same however many came before. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekboard import storage
 from weekboard.operators.joins import join_skewed
+from weekboard.session import lasting_partitions
 
 
 class Commits:
@@ -25,43 +27,49 @@ class Commits:
 
     def __init__(self, folder: str, name: str) -> None:
         self.location = storage.join(storage.absolute(folder), name)
-        self._markers = storage.join(self.location, "_commits")
-
-    def names(self) -> list[str]:
-        """The finished writes, oldest first."""
-        return [marker.base_name for marker in storage.list_files(self._markers)]
-
-    def labels(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return [name.split("_", 2)[2] for name in self.names()]
+        self._marker = storage.join(self.location, "_last")
+        self._earlier_markers = storage.join(self.location, "_earlier")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.names())
+        return storage.exists(self._marker)
+
+    def last(self) -> dict:
+        """What was noted of the last finished write, with its ``name`` and ``label``; empty without one."""
+        return _facts(self._marker)
+
+    def find(self, label: str) -> dict:
+        """What was noted of the last finished write with this label; empty without one."""
+        last = self.last()
+        return last if last.get("label") == label else _facts(storage.join(self._earlier_markers, label))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return label in self.labels()
+        return bool(self.find(label))
 
     def written_at(self) -> datetime | None:
         """When the last write finished, by the file system's clock."""
-        markers = storage.list_files(self._markers)
-        return markers[-1].mtime if markers else None
+        return storage.modified_at(self._marker)
 
-    def facts(self, name: str) -> dict:
-        """What was noted in a write's marker."""
-        return json.loads(storage.read_bytes(storage.join(self._markers, name)))
-
-    def commit(self, write: Callable[[str], None], label: str, **facts: object) -> str:
-        """Let ``write`` fill a new folder, mark it as finished, and return its name."""
-        number = 1 + max((int(name.split("_")[0]) for name in self.names()), default=0)
+    def commit(self, write: Callable[[str], dict | None], label: str, **facts: object) -> str:
+        """Let ``write`` fill a new folder, note it as finished with any facts it returns, and name it."""
+        last = self.last()
+        number = last.get("number", 0) + 1
         name = f"{number:09d}_{storage.unique_name()}_{label}"
-        write(storage.join(self.location, name))
-        storage.make_folder(self._markers)
-        marker = storage.join(self._markers, name)
-        storage.put_file(marker, [json.dumps(facts).encode()], self.location, "application/json")
+        facts |= write(storage.join(self.location, name)) or {}
+        storage.make_folder(self._earlier_markers)
+        if last:
+            self._note(storage.join(self._earlier_markers, last["label"]), last)
+        self._note(self._marker, {**facts, "number": number, "name": name, "label": label})
         return name
 
+    def _note(self, marker: str, facts: dict) -> None:
+        storage.put_file(marker, [json.dumps(facts).encode()], self.location, "application/json")
+
+
+def _facts(marker: str) -> dict:
+    return json.loads(storage.read_bytes(marker)) if storage.exists(marker) else {}
+
 
 class _ParquetCommits(Commits):
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str = "") -> None:
@@ -70,51 +78,143 @@ class _ParquetCommits(Commits):
         self._spark = spark
         self._empty_schema = schema
 
-    def _write(self, rows: DataFrame, label: str, *partition_by: str, **facts: object) -> str:
-        writer = rows.write.partitionBy(*partition_by)
-        return self.commit(writer.parquet, label, schema=rows.schema.jsonValue(), **facts)
+    def _write(self, rows: DataFrame, label: str, **facts: object) -> str:
+        return self.commit(rows.write.parquet, label, schema=rows.schema.jsonValue(), **facts)
 
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        if names:
-            reader = self._spark.read.schema(StructType.fromJson(self.facts(names[-1])["schema"]))
-            return reader.parquet(*(storage.join(self.location, name) for name in names))
-        if not self._empty_schema:
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        last = self.last()
+        if not (last or self._empty_schema):
             raise FileNotFoundError(f"nothing has been written to {self.location}")
+        schema = StructType.fromJson(last["schema"]) if last else self._empty_schema
+        if folders := [storage.join(self.location, name) for name in names]:
+            return self._spark.read.schema(schema).parquet(*folders)
         # The limit lets the optimizer see that the frame is empty and drop joins against it.
-        return self._spark.createDataFrame([], self._empty_schema).limit(0)
+        return self._spark.createDataFrame([], schema).limit(0)
+
+    def _earlier_writes(self) -> list[str]:
+        present = f"{self.last().get('number', 0):09d}"
+        return [name for name in storage.list_folders(self.location) if name < present]
 
 
 class Table(_ParquetCommits):
     """A table that holds what was last written to it."""
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(self.names()[-1:])
+        """The current rows, also of a table that is written as a ``BucketedTable``."""
+        last = self.last()
+        if "buckets" in last:
+            return self._read(last["buckets"].values())
+        return self._read([last["name"]] if last else [])
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which can go once their readers have finished."""
-        return [storage.join(self.location, name) for name in self.names()[:-1]]
+        return [storage.join(self.location, name) for name in self._earlier_writes()]
 
     def replace(self, rows: DataFrame, label: str = "full") -> DataFrame:
         """Make these rows the table's content, and return them as stored."""
         return self._read([self._write(rows, label)])
 
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None, label: str = "upsert"
+    ) -> DataFrame:
+        """Swap the stored rows of some keys for new ones by rewriting the table, and return all of it.
+
+        ``replacing`` lists those keys. It defaults to the keys of the new rows; pass it if a key
+        may be left with no rows at all. A large table that changes often is a ``BucketedTable``.
+        """
+        return self.replace(_swapped(self.read(), rows, key, replacing) if self.exists() else rows, label)
+
+
+def _swapped(old: DataFrame, new: DataFrame, key: Sequence[str], replacing: DataFrame | None) -> DataFrame:
+    keys = (new if replacing is None else replacing).select(*key).distinct()
+    return new.unionByName(join_skewed(old, keys, key, "left_anti"))
+
+
+class BucketedTable(_ParquetCommits):
+    """A table in buckets, of which an upsert reads and rewrites only those that hold its keys."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: str = "",
+        *,
+        by: str | Column,
+        keep_versions: int | None = None,
+    ) -> None:
+        """``by`` names a column to hash, or is an expression that numbers the buckets.
+
+        A hashed table gets as many buckets as its first writer's session has ``lasting_partitions``.
+        With ``keep_versions``, this object removes the buckets that it wrote itself once that many
+        latest versions no longer use them. Those of earlier runs are only listed as ``superseded``.
+        """
+        super().__init__(spark, folder, name, schema)
+        self._by, self._keep_versions = by, keep_versions
+        self._own_buckets: set[str] = set()
+        self._replaced: deque[set[str]] = deque()
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or only the buckets into which the rows of ``near`` would fall."""
+        buckets = self.last().get("buckets", {})
+        wanted = self._buckets_of(near) if buckets and near is not None else buckets
+        return self._read(folder for bucket, folder in buckets.items() if bucket in wanted)
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced buckets, which can go once their readers have finished."""
+        current = {storage.join(self.location, name) for name in self.last().get("buckets", {}).values()}
+        writes = (storage.join(self.location, name) for name in self._earlier_writes())
+        buckets = (storage.join(write, bucket) for write in writes for bucket in storage.list_folders(write))
+        return [bucket for bucket in buckets if bucket not in current]
+
     def upsert(
         self,
         rows: DataFrame,
         key: Sequence[str],
         replacing: DataFrame | None = None,
         label: str = "upsert",
-    ) -> DataFrame:
-        """Swap the stored rows of some keys for new ones, and return the whole table.
+        **facts: object,
+    ) -> None:
+        """Swap the stored rows of the keys in ``replacing``, by default those of ``rows``, for new ones.
 
-        ``replacing`` lists those keys. It defaults to the keys of the new rows; pass it if a key
-        may be left with no rows at all.
+        The key decides the bucket. Those keys are read twice, so they should be stored already.
         """
-        if self.exists():
-            keys = (rows if replacing is None else replacing).select(*key).distinct()
-            rows = rows.unionByName(join_skewed(self.read(), keys, key, "left_anti"))
-        return self.replace(rows, label)
+        buckets, touched = self.last().get("buckets", {}), set()
+        if buckets:
+            touched = self._buckets_of(rows if replacing is None else replacing) & set(buckets)
+            rows = _swapped(self._read(buckets[bucket] for bucket in sorted(touched)), rows, key, replacing)
+        kept = {bucket: folder for bucket, folder in buckets.items() if bucket not in touched}
+        # Rebalancing gathers a bucket into few files, yet splits the bucket of a hot key over tasks.
+        bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+
+        def write(location: str) -> dict:
+            bucketed.write.partitionBy("bucket").parquet(location)
+            name = location.rpartition("/")[2]
+            written = {bucket: storage.join(name, bucket) for bucket in storage.list_folders(location)}
+            if kept.keys() & written:
+                raise ValueError("replacing must hold the keys of all new rows")
+            self._own_buckets.update(written.values())
+            return {"buckets": kept | written}
+
+        self.commit(write, label, schema=rows.schema.jsonValue(), hashed_into=self._hashed_into(), **facts)
+        self._retire({buckets[bucket] for bucket in touched} & self._own_buckets)
+
+    def _hashed_into(self) -> int:
+        return self.last().get("hashed_into") or lasting_partitions(self._spark)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._by), self._hashed_into()) if isinstance(self._by, str) else self._by
+
+    def _buckets_of(self, rows: DataFrame) -> set[str]:
+        return {f"bucket={number}" for (number,) in rows.select(self._bucket()).distinct().collect()}
+
+    def _retire(self, replaced: set[str]) -> None:
+        self._own_buckets -= replaced
+        if self._keep_versions:
+            self._replaced.append(replaced)
+            if len(self._replaced) >= self._keep_versions:
+                for folder in self._replaced.popleft():
+                    storage.remove_own_folder(storage.join(self.location, folder))
 
 
 class Log(_ParquetCommits):
@@ -122,12 +222,19 @@ class Log(_ParquetCommits):
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read(self.names())
+        last, folder = self.last(), self._earlier_markers
+        markers = [storage.join(folder, marker.base_name) for marker in storage.list_files(folder)]
+        writes = [last, *storage.for_each_file(folder, _facts, markers)]
+        return self._read(sorted({write["name"] for write in writes if write}))
+
+    def entry(self, label: str) -> DataFrame:
+        """The rows that were appended with this label."""
+        return self._read([self.find(label)["name"]])
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, label: str, **facts: object) -> None:
         """Add rows, unless rows with this label are already there."""
         if not self.has(label):
-            self._write(rows, label)
+            self._write(rows, label, **facts)
 
 
 class Archive(_ParquetCommits):
@@ -135,14 +242,18 @@ class Archive(_ParquetCommits):
 
     def read(self) -> DataFrame:
         """Every date's rows, from the last write that named the date."""
-        owners = {day: name for name in self.names() for day in self.facts(name)["dates"]}
-        parts = []
+        owners, parts = self.last().get("owners", {}), []
         for name in sorted(set(owners.values())):
             dates = [day for day, owner in owners.items() if owner == name]
             parts.append(self._read([name]).where(F.col("run_date").isin(dates)))
-        return reduce(DataFrame.unionByName, parts) if parts else self._read(self.names()[-1:])
+        return reduce(DataFrame.unionByName, parts) if parts else self._read([])
 
     def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> DataFrame:
         """Make these rows the content of these dates, and return them as stored."""
-        named = [day.isoformat() for day in dates]
-        return self._read([self._write(rows, "dates", "run_date", dates=named)])
+
+        def write(location: str) -> dict:
+            rows.write.partitionBy("run_date").parquet(location)
+            named = {day.isoformat(): location.rpartition("/")[2] for day in dates}
+            return {"owners": self.last().get("owners", {}) | named}
+
+        return self._read([self.commit(write, "dates", schema=rows.schema.jsonValue())])

@@ -29,11 +29,11 @@ def scan_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     )
 
 
-def _read_named(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_named(folder: str, path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _FILES_PER_BATCH):
             files = batch.slice(start, _FILES_PER_BATCH)
-            locations = [storage.join(folder, name) for name in files["file_name"].to_pylist()]
+            locations = [storage.join(folder, name) for name in files[path].to_pylist()]
             contents = storage.for_each_file(folder, storage.read_bytes, locations)
             yield files.append_column("content", pa.array(contents, pa.binary()))
 
@@ -42,11 +42,11 @@ def _decoded(files: DataFrame, column: str) -> DataFrame:
     return files.withColumn(column, F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
 
 
-def with_text(files: DataFrame, folder: str, column: str) -> DataFrame:
-    """Add the text of each ``file_name`` in the folder. Each text must fit in a single value."""
+def with_text(files: DataFrame, folder: str, column: str, path: str = "file_name") -> DataFrame:
+    """Add the text of the file that each ``path`` names in the folder. Each must fit in a single value."""
     ship_package(files.sparkSession)
     schema = files.withColumn("content", F.lit(None).cast("binary")).schema
-    return _decoded(files.mapInArrow(partial(_read_named, storage.absolute(folder)), schema), column)
+    return _decoded(files.mapInArrow(partial(_read_named, storage.absolute(folder), path), schema), column)
 
 
 def read_text_files(spark: SparkSession, folder: str, suffix: str, column: str) -> DataFrame:

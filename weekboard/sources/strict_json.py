@@ -2,7 +2,8 @@
 
 ``from_json`` turns numbers and objects into text where a string is declared, and ignores whatever
 follows the first value. Here leaves are read as variants, so their true types can be checked, and
-the text is read as the first of two list items, so anything left over or cut off shows.
+the text is read as the first of two list items, so anything left over or cut off shows. The second
+item holds the text's own SHA-256, which the text can't imitate.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_SEAL = "end of document"
 
 # The variant types that may stand for each declared leaf type. VOID is JSON's null.
 _ACCEPTED_TYPES = {
@@ -31,7 +31,7 @@ _ACCEPTED_TYPES = {
 
 
 def _is_leaf(declared: DataType) -> bool:
-    return declared.simpleString() in (*_ACCEPTED_TYPES, "double")
+    return declared.simpleString() in (*_ACCEPTED_TYPES, "double", "variant")
 
 
 def _with_variant_leaves(declared: DataType) -> DataType:
@@ -44,6 +44,8 @@ def _with_variant_leaves(declared: DataType) -> DataType:
 
 def _conforms(value: Column, declared: DataType) -> Column:
     """False if a leaf has another type than declared; true or null if none has."""
+    if isinstance(declared, VariantType):
+        return F.lit(True)
     if declared.simpleString() == "double":
         return F.schema_of_variant(value).rlike("^(?:VOID|BIGINT|DECIMAL|DOUBLE)")
     if _is_leaf(declared):
@@ -58,17 +60,21 @@ def _parser(text_column: str, schema: str) -> Column:
     declared = DataType.fromDDL(schema)
     sealed = _with_variant_leaves(declared).add("seal", StringType())
     envelope = StructType().add("items", ArrayType(sealed)).add("corrupt", StringType())
-    wrapped = F.concat(F.lit('{"items":['), text_column, F.lit(f',{{"seal":"{_SEAL}"}}]}}'))
 
-    def checked(parsed: Column) -> Column:
+    def checked(parsed: Column, seal: Column) -> Column:
         items = parsed["items"]
         document = F.get(items, 0)
-        is_whole = (F.size(items) == 2) & (F.get(items, 1)["seal"] == _SEAL)
+        is_whole = (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
         is_sound = parsed["corrupt"].isNull() & is_whole & document.isNotNull()
         typed = F.struct(*(document[f.name].try_cast(f.dataType).alias(f.name) for f in declared))
         return F.when(is_sound & F.coalesce(_conforms(document, declared), F.lit(True)), typed)
 
-    return F.transform(F.array(F.from_json(wrapped, envelope, _OPTIONS)), checked)
+    def parse(seal: Column) -> Column:
+        wrapped = F.concat(F.lit('{"items":['), text_column, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+        parsed = F.array(F.from_json(wrapped, envelope, _OPTIONS))
+        return F.transform(parsed, lambda each: checked(each, seal))[0]
+
+    return F.transform(F.array(F.sha2(text_column, 256)), parse)
 
 
 def parse_documents(frame: DataFrame, text_column: str, schema: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from weekboard.settings import SettingsError, require
-from weekboard.storage import absolute, exists, join
+from weekboard.storage import absolute, join
 
 SCHEMAS = {
     "sites": "site_id STRING, site_name STRING, sheet_id STRING, timezone STRING",
@@ -35,9 +36,15 @@ def _inside(input_dir: str, file_name: str) -> str:
     return join(absolute(input_dir), file_name)
 
 
-def has_table(input_dir: str, name: str) -> bool:
-    """Whether the folder holds this input table."""
-    return exists(_inside(input_dir, f"{name}.parquet"))
+def has_table(spark: SparkSession, input_dir: str, name: str) -> bool:
+    """Whether the folder holds this input table. Spark is asked, since no one else may reach the input."""
+    try:
+        read_table(spark, input_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -61,7 +68,7 @@ def stream_table(
     spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of the files that are added to it."""
-    if not has_table(input_dir, name):
+    if not has_table(spark, input_dir, name):
         raise SettingsError(f"{input_dir} has no table {name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:

@@ -11,6 +11,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import cache
 from typing import Any
 
@@ -20,8 +21,15 @@ from pyspark.sql import SparkSession
 
 # Hadoop's names for file systems that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "gcs")
 _REMOTE_REQUESTS = 16
 
+# The longest file name that common file systems take.
+NAME_BYTES = 255
+
+# Arrow can't abort an upload, and completes it when the stream is closed or freed. These never are.
+_failed_uploads: list[pa.NativeFile] = []
+
 
 def join(folder: str, *names: str) -> str:
     """The location of a name inside a folder."""
@@ -81,11 +89,26 @@ def make_folder(location: str) -> None:
     system.create_dir(path, recursive=True)
 
 
-def list_files(folder: str) -> list[fs.FileInfo]:
-    """The files directly inside a folder, by name; none if the folder is missing."""
+def remove_own_folder(location: str) -> None:
+    """Remove a folder that this run has made under a fresh, unique name. No other path is ever removed."""
+    if exists(location):
+        system, path = _resolve(location)
+        system.delete_dir(path)
+
+
+def _entries(folder: str) -> list[fs.FileInfo]:
     system, path = _resolve(folder)
-    entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return sorted((entry for entry in entries if entry.is_file), key=lambda entry: entry.base_name)
+    return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+
+
+def list_files(folder: str) -> list[fs.FileInfo]:
+    """The files directly inside a folder, in no order; none if the folder is missing."""
+    return [entry for entry in _entries(folder) if entry.is_file]
+
+
+def list_folders(folder: str) -> list[str]:
+    """The names of the folders directly inside a folder, in order."""
+    return sorted(entry.base_name for entry in _entries(folder) if not entry.is_file)
 
 
 def exists(location: str) -> bool:
@@ -94,6 +117,12 @@ def exists(location: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def modified_at(location: str) -> datetime | None:
+    """When a file was last written; None if it isn't there."""
+    system, path = _resolve(location)
+    return system.get_file_info(path).mtime
+
+
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reads at any offset."""
     system, path = _resolve(location)
@@ -123,17 +152,30 @@ def put_file(location: str, chunks: Iterable[bytes], staging: str, content_type:
     """Write a file that appears whole or not at all, and return its size.
 
     The bytes go to ``staging``, a folder on the same file system, and are then renamed into place.
-    Repeated and speculative task attempts therefore can't mix their output.
+    Repeated and speculative task attempts therefore can't mix their output. An object store shows an
+    upload only when it is complete and renames by copying, so there the bytes go straight to the target.
     """
     system, target = _resolve(location)
-    _, draft = _resolve(join(staging, unique_name()))
     metadata = {"Content-Type": content_type} if content_type else None
+    if location.partition("://")[0] in _OBJECT_STORES:
+        return _upload(system.open_output_stream(target, compression=None, metadata=metadata), chunks)
+    _, draft = _resolve(join(staging, unique_name()))
     with system.open_output_stream(draft, compression=None, metadata=metadata) as stream:
         size = sum(stream.write(chunk) for chunk in chunks)
     system.move(draft, target)
     return size
 
 
+def _upload(stream: pa.NativeFile, chunks: Iterable[bytes]) -> int:
+    try:
+        size = sum(stream.write(chunk) for chunk in chunks)
+    except BaseException:
+        _failed_uploads.append(stream)
+        raise
+    stream.close()
+    return size
+
+
 def for_each_file(folder: str, action: Callable[[Any], Any], items: Iterable[Any]) -> list[Any]:
     """Apply an action that reads or writes a small file; on remote storage, several at a time."""
     if is_mounted(folder):
@@ -143,7 +185,7 @@ def for_each_file(folder: str, action: Callable[[Any], Any], items: Iterable[Any
 
 
 class WorkFolder:
-    """A fresh, uniquely named folder: the only kind of path that this library ever removes."""
+    """A fresh, uniquely named folder for work in progress."""
 
     def __init__(self, parent: str, prefix: str) -> None:
         self.location = join(absolute(parent), f"{prefix}-{unique_name()}")
@@ -151,9 +193,7 @@ class WorkFolder:
 
     def remove(self) -> None:
         """Remove the folder with everything that was put into it."""
-        if exists(self.location):
-            system, path = _resolve(self.location)
-            system.delete_dir(path)
+        remove_own_folder(self.location)
 
     def __enter__(self) -> str:
         return self.location

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekboard.functions.grids import content_digest
+from weekboard.functions.instants import DAY, period_number
 from weekboard.operators.arrivals import ARRIVAL_ORDER, decide
 from weekboard.operators.joins import join_skewed
 from weekboard.operators.snapshots import VERSION_COLUMNS, VERSION_SCHEMA, save_order
 from weekboard.scratch import output_folder, staged
 from weekboard.settings import DEFAULT_RULES, Rules
-from weekboard.sinks.tables import Log, Table
+from weekboard.sinks.tables import BucketedTable
 from weekboard.streaming.runner import DEFAULT_PACE, Pace
 
 _ARRIVAL = (*VERSION_COLUMNS, "received_at", "content")
@@ -23,55 +26,47 @@ _LOG_SCHEMA = (
 
 
 class _DecisionTables:
-    """``snapshot_decisions``, its ``decision_corrections``, and each sheet's ``current_snapshots``."""
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self._log = Log(spark, output, "snapshot_decisions", _LOG_SCHEMA)
-        self._corrections = Table(spark, output, "decision_corrections")
-        self._sheets = Table(spark, output, "current_snapshots")
+    """``snapshot_decisions``, by day of arrival, and each sheet's entry in ``current_snapshots``."""
 
-    def read(self) -> DataFrame:
-        """One row per snapshot, with the decision that stands."""
-        if not self._corrections.exists():
-            return self._log.read()
-        corrections = self._corrections.read()
-        return self._log.read().join(corrections, "snapshot_id", "left_anti").unionByName(corrections)
+    def __init__(self, spark: SparkSession, output: str, keep_versions: int) -> None:
+        table = partial(BucketedTable, spark, output, keep_versions=keep_versions)
+        self._spark = spark
+        self.log = table("snapshot_decisions", _LOG_SCHEMA, by=period_number(F.col("received_at"), DAY))
+        self._sheets = table("current_snapshots", by="sheet_id")
 
-    def take(self, arrivals: DataFrame, label: str) -> None:
+    def take(self, batch: DataFrame, label: str) -> None:
         """Log the decisions on new, distinct arrivals. Every step may safely be repeated."""
-        if not self._log.has(label):
-            self._log.append(self._decide(arrivals).select(*_ARRIVAL, *_VERDICT), label)
-        self._advance(arrivals)
-
-    def _decide(self, arrivals: DataFrame) -> DataFrame:
-        if not self._sheets.exists():
-            return decide(arrivals)
-        first = arrivals.groupBy("sheet_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival"))
-        sheets = staged(self._sheets.read().join(first, "sheet_id"))
+        arrivals, known = staged(batch, self._spark), None
+        if self._sheets.exists():
+            first = arrivals.groupBy("sheet_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival"))
+            known = staged(self._sheets.read(arrivals).join(first, "sheet_id"))
+        if not self.log.has(label):
+            decided = decide(arrivals) if known is None else staged(self._decide_after(known, arrivals))
+            self.log.upsert(decided.select(*_ARRIVAL, *_VERDICT), ARRIVAL_ORDER, label=label)
+        self._advance(known, arrivals)
+
+    def _decide_after(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """The decisions on the arrivals, and the logged ones that they overturn."""
         in_order = F.col("first_arrival") > F.col("last_arrival")
-        earlier = sheets.where(in_order & F.col("current").isNotNull()).select("sheet_id", "current.*")
-        reopened = sheets.where(~in_order).select("sheet_id")
-        is_reopening = not reopened.isEmpty()
-        if is_reopening:
-            logged = join_skewed(self.read(), reopened, ["sheet_id"])
+        earlier = known.where(in_order & F.col("current").isNotNull()).select("sheet_id", "current.*")
+        reopened, is_wanted = known.where(~in_order).select("sheet_id"), F.col("is_new")
+        if not reopened.isEmpty():
+            logged = join_skewed(self.log.read(), reopened, ["sheet_id"])
             logged = logged.select(*_ARRIVAL, F.struct(*_VERDICT).alias("logged"))
             earlier = earlier.unionByName(logged, allowMissingColumns=True)
+            is_wanted |= F.col("logged") != F.struct(*_VERDICT)
         new = arrivals.withColumn("is_new", F.lit(True))
-        decided = decide(new.unionByName(earlier, allowMissingColumns=True))
-        if is_reopening:
-            overturned = decided.where(F.col("logged") != F.struct(*_VERDICT))
-            self._corrections.upsert(staged(overturned.select(*_ARRIVAL, *_VERDICT)), ["snapshot_id"])
-        return decided.where("is_new")
+        return decide(new.unionByName(earlier, allowMissingColumns=True)).where(is_wanted)
 
-    def _advance(self, arrivals: DataFrame) -> None:
+    def _advance(self, known: DataFrame | None, arrivals: DataFrame) -> None:
         current = F.when(F.col("content").isNotNull(), save_order("received_at", "content"))
         sheets = arrivals.select(
             "sheet_id", F.struct(*ARRIVAL_ORDER).alias("last_arrival"), current.alias("current")
         )
-        if self._sheets.exists():
-            sheets = sheets.unionByName(self._sheets.read())
+        if known is not None:
+            sheets = sheets.unionByName(known.drop("first_arrival"))
         latest = (F.max(name).alias(name) for name in ("last_arrival", "current"))
-        self._sheets.replace(sheets.groupBy("sheet_id").agg(*latest))
+        self._sheets.upsert(sheets.groupBy("sheet_id").agg(*latest), ["sheet_id"], arrivals)
 
 
 def stream_snapshot_decisions(
@@ -84,16 +79,14 @@ def stream_snapshot_decisions(
 ) -> DataFrame:
     """Log for each snapshot whether to ``publish`` it, or that it is stale, unchanged or unreadable.
 
-    A batch is normally decided against each sheet's current snapshot alone. If files come out of
-    ``received_at`` order, the sheets concerned are decided again from the log, and the decisions
-    that this overturns are recorded as corrections; the log itself is only ever appended to.
+    ``snapshot_decisions`` holds one row per snapshot, with the decision that stands. A batch is normally
+    decided against each sheet's current snapshot alone and touches only its own day of that table. If
+    files come out of ``received_at`` order, the sheets concerned are decided again from the table, and
+    the decisions that this overturns are replaced in the same write.
     """
     output = output_folder(spark, output_dir)
     content = content_digest(rules).alias("content")
     arrivals = pace.read_snapshots_once(spark, input_dir, *VERSION_COLUMNS, "received_at", content)
-
-    def take(batch: DataFrame, label: str) -> None:
-        _DecisionTables(batch.sparkSession, output).take(staged(batch), label)
-
-    pace.run(arrivals, take, output, "snapshot-decisions")
-    return _DecisionTables(spark, output).read().select("snapshot_id", "sheet_id", *_VERDICT)
+    tables = _DecisionTables(spark, output, pace.keep_versions)
+    pace.run(arrivals, tables.take, output, "snapshot-decisions")
+    return tables.log.read().select("snapshot_id", "sheet_id", *_VERDICT)

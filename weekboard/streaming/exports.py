@@ -15,13 +15,6 @@ _DELIVERY = "delivery_id BIGINT, received_at TIMESTAMP"
 _SNAPSHOT = "sheet_id STRING, snapshot_ts TIMESTAMP, row_count BIGINT, grid ARRAY<ARRAY<STRING>>"
 
 
-def _tables(spark: SparkSession, output: str) -> tuple[Log, Log]:
-    return (
-        Log(spark, output, "export_snapshots", f"{_DELIVERY}, {_SNAPSHOT}"),
-        Log(spark, output, "export_quarantine", f"{_DELIVERY}, problem STRING, payload STRING"),
-    )
-
-
 def stream_export_ingest(
     spark: SparkSession,
     input_dir: str,
@@ -31,27 +24,23 @@ def stream_export_ingest(
 ) -> DataFrame:
     """Ingest raw sheet exports, each delivery once, into ``export_snapshots`` or ``export_quarantine``.
 
-    The two tables are themselves the memory of what has been seen, so a repeat is recognised however
-    late it comes. Only their id column is read for that, and only within the batch's range of ids.
+    The ids that have been seen lie in one state store, so a repeat is recognised however late it comes,
+    and a batch never reads the tables.
     """
     output = output_folder(spark, output_dir)
+    stored = Log(spark, output, "export_snapshots", f"{_DELIVERY}, {_SNAPSHOT}")
+    quarantine = Log(spark, output, "export_quarantine", f"{_DELIVERY}, problem STRING, payload STRING")
 
     def ingest(batch: DataFrame, label: str) -> None:
-        stored, quarantine = _tables(batch.sparkSession, output)
-        new = batch.distinct()
-        if stored.exists() or quarantine.exists():
-            bounds = batch.select(F.min("delivery_id"), F.max("delivery_id")).first()
-            seen = stored.read().select("delivery_id").union(quarantine.read().select("delivery_id"))
-            new = new.join(seen.where(F.col("delivery_id").between(*bounds)), "delivery_id", "left_anti")
-        parsed = staged(parse_deliveries(new))
+        parsed = staged(parse_deliveries(batch))
         together(
             batch.sparkSession,
             lambda: stored.append(valid_deliveries(parsed), label),
             lambda: quarantine.append(invalid_deliveries(parsed), label),
         )
 
-    pace.run(pace.read(spark, input_dir, "json_exports"), ingest, output, "export-ingest")
-    stored, quarantine = _tables(spark, output)
+    first_deliveries = pace.read(spark, input_dir, "json_exports").dropDuplicates(["delivery_id"])
+    pace.run(first_deliveries, ingest, output, "export-ingest")
     deliveries = stored.read().withColumn("outcome", F.lit("stored")).unionByName(
         quarantine.read().withColumn("outcome", F.lit("quarantined")), allowMissingColumns=True
     )

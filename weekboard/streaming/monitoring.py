@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekboard.functions.grids import listing_outcomes
+from weekboard.functions.instants import WEEK, period_number
 from weekboard.operators.arrivals import merge_sessions, single_save_sessions
 from weekboard.operators.snapshots import VERSION_COLUMNS
 from weekboard.scratch import output_folder, staged
 from weekboard.settings import DEFAULT_RULES, Rules, require_positive
-from weekboard.sinks.tables import Table
+from weekboard.sinks.tables import BucketedTable
 from weekboard.streaming.runner import DEFAULT_PACE, Pace
 
 _RATES = "window_start TIMESTAMP, outcome STRING, listing_count BIGINT, snapshot_count BIGINT"
@@ -43,13 +44,14 @@ def stream_reject_rates(
         .agg(F.sum(listing_count).alias("listing_count"), F.count("*").alias("snapshot_count"))
         .select(F.col("window.start").alias("window_start"), "outcome", "listing_count", "snapshot_count")
     )
+    week = period_number(F.col("window_start"), WEEK)
+    table = BucketedTable(spark, output, "reject_rates", _RATES, by=week, keep_versions=pace.keep_versions)
 
     def upsert(totals: DataFrame, label: str) -> None:
-        table = Table(totals.sparkSession, output, "reject_rates")
-        table.upsert(staged(totals), ["window_start", "outcome"], label=label)
+        table.upsert(staged(totals, spark), ["window_start", "outcome"], label=label)
 
     pace.run(rates, upsert, output, "reject-rates", mode="update")
-    return Table(spark, output, "reject_rates", _RATES).read()
+    return table.read()
 
 
 def stream_edit_sessions(
@@ -65,17 +67,15 @@ def stream_edit_sessions(
     A batch's saves are merged into the stored sessions of their sheets, so a late one can join two.
     """
     require_positive(gap_minutes=gap_minutes)
-    output = output_folder(spark, output_dir)
+    output, keep = output_folder(spark, output_dir), pace.keep_versions
+    table = BucketedTable(spark, output, "edit_sessions", _SESSIONS, by="sheet_id", keep_versions=keep)
 
     def merge(batch: DataFrame, label: str) -> None:
-        table = Table(batch.sparkSession, output, "edit_sessions", _SESSIONS)
-        saves = staged(single_save_sessions(batch))
-        if table.has(label):
-            return
-        sheets = saves.select("sheet_id").distinct()
-        stored = table.read().join(sheets, "sheet_id", "left_semi")
-        table.upsert(merge_sessions(saves.unionByName(stored), gap_minutes), ["sheet_id"], sheets, label)
+        saves = staged(single_save_sessions(batch), spark)
+        if not table.has(label):
+            stored = table.read(saves).join(saves.select("sheet_id").distinct(), "sheet_id", "left_semi")
+            table.upsert(merge_sessions(saves.unionByName(stored), gap_minutes), ["sheet_id"], saves, label)
 
     saves = pace.read_snapshots_once(spark, input_dir, *VERSION_COLUMNS)
     pace.run(saves, merge, output, "edit-sessions")
-    return Table(spark, output, "edit_sessions", _SESSIONS).read()
+    return table.read()

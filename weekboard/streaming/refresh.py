@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekboard.functions.instants import from_micros, instant
@@ -10,11 +10,12 @@ from weekboard.operators import snapshots
 from weekboard.operators.schedule import weekly_schedule
 from weekboard.operators.sites import attach_site, publishable, sites_as_of, with_sheet, with_status
 from weekboard.operators.snapshots import VERSION_COLUMNS, VERSION_SCHEMA
+from weekboard.operators.stored_files import published_pairs
+from weekboard.plans.ingest import unapplied
 from weekboard.scratch import output_folder, staged
 from weekboard.settings import DEFAULT_RULES, Rules
-from weekboard.sinks.assembly import DOCUMENT, PAGE, FileKind
 from weekboard.sinks.store import SiteStore
-from weekboard.sinks.tables import Log, Table
+from weekboard.sinks.tables import BucketedTable, Log, Table
 from weekboard.sources.tables import read_table, read_tables
 from weekboard.sources.templates import read_templates
 from weekboard.streaming.runner import DEFAULT_PACE, Pace
@@ -39,12 +40,15 @@ def stream_refresh(
     ``published_snapshots`` holds each sheet's published snapshot and is updated after the files. A
     schedule's ``as_of`` is the time of its snapshot, so a replayed batch writes the same bytes.
     """
-    output = output_folder(spark, output_dir)
+    output, keep = output_folder(spark, output_dir), pace.keep_versions
+    store = SiteStore(spark, output, keep)
+    published = BucketedTable(
+        spark, output, "published_snapshots", VERSION_SCHEMA, by="sheet_id", keep_versions=keep
+    )
 
     def republish(batch: DataFrame, label: str) -> None:
         session = batch.sparkSession
-        published = Table(session, output, "published_snapshots", VERSION_SCHEMA)
-        fresh = staged(snapshots.newer_than(snapshots.newest(batch), published.read()))
+        fresh = unapplied(batch, published)
         if fresh.isEmpty():
             return
         versions = fresh.select(*VERSION_COLUMNS)
@@ -52,23 +56,13 @@ def stream_refresh(
         templates = read_templates(session, input_dir, templates_dir)
         ready = publishable(with_status(sites, versions, templates, rules))
         ready = staged(ready.select("site_id", "sheet_id", "zone", F.col("snapshot_ts").alias("as_of")))
-        store = SiteStore(session, output)
-        store.invalidate(store.publish(ready, snapshots.grid_rows(fresh), templates, rules))
+        store.invalidate(store.publish(ready, snapshots.grid_rows(fresh), templates, rules), label)
         published.upsert(versions, ["sheet_id"], label=label)
 
     arriving = snapshots.readable(pace.read(spark, input_dir, "sheet_snapshots"))
     pace.run(arriving, republish, output, "refresh")
-
-    def sha256_of(kind: FileKind) -> Column:
-        return F.max(F.when(F.col("content_type") == kind.content_type, F.col("sha256")))
-
-    files = SiteStore(spark, output).manifest.read().groupBy("site_id").agg(
-        F.max("meeting_count").alias("meeting_count"),
-        sha256_of(PAGE).alias("html_sha256"),
-        sha256_of(DOCUMENT).alias("json_sha256"),
-    )
-    versions = Table(spark, output, "published_snapshots", VERSION_SCHEMA).read()
-    shown = attach_site(versions, read_table(spark, input_dir, "sites"))
+    shown = attach_site(published.read(), read_table(spark, input_dir, "sites"))
+    files = published_pairs(store.manifest.read())
     return shown.select("site_id", "snapshot_id", "snapshot_ts").join(files, "site_id")
 
 
@@ -91,7 +85,7 @@ def stream_hourly_rebuild(
 
     def rebuild(batch: DataFrame, _label: str) -> None:
         latest = batch.select(F.unix_micros(F.max("fired_at"))).first()[0]
-        if latest is None or any(latest <= int(applied) for applied in rebuilds.labels()):
+        if latest is None or rebuilds.exists() and latest <= int(rebuilds.last()["label"]):
             return
         as_of = from_micros(latest)
         sites, rows = read_tables(spark, input_dir, "sites", "sheet_rows")

@@ -7,32 +7,27 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekboard import storage
 from weekboard.scratch import temporary_stages
-from weekboard.session import is_local
+from weekboard.session import PARTITIONS, lasting_partitions
 from weekboard.sources.tables import stream_table
 
-_SALTS = 256
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @contextmanager
 def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
-    """Let a stream started on one machine keep a state store per core, unless told otherwise.
+    """Let a stream keep as many state stores as ``lasting_partitions`` says.
 
-    Adaptive execution can't merge state partitions, so Spark's default would open 200 per operator.
     A stream copies the session's settings as it starts, so the change is undone right away.
     """
-    if not is_local(spark) or spark.conf.get(_PARTITIONS, None) is not None:
+    if spark.conf.get(PARTITIONS, None) is not None:
         yield
         return
-    spark.conf.set(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    spark.conf.set(PARTITIONS, str(lasting_partitions(spark)))
     try:
         yield
     finally:
-        spark.conf.unset(_PARTITIONS)
+        spark.conf.unset(PARTITIONS)
 
 
 @dataclass(frozen=True)
@@ -42,23 +37,20 @@ class Pace:
     Attributes:
         files_per_batch: The most files in one batch; by default all that are waiting.
         poll_seconds: Keep running and look for new files this often; by default stop when done.
+        keep_versions: How many of its own latest versions of a table a running stream keeps; 0 for all.
     """
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    keep_versions: int = 10
 
     def read(self, spark: SparkSession, input_dir: str, table: str) -> DataFrame:
         """An input table as a stream."""
         return stream_table(spark, input_dir, table, self.files_per_batch)
 
     def read_snapshots_once(self, spark: SparkSession, input_dir: str, *columns: Column | str) -> DataFrame:
-        """``columns``, which must include ``snapshot_id``, of each snapshot's first delivery.
-
-        Repeats are dropped within salted groups first, so a flood of one snapshot is spread out.
-        """
-        salt = (F.col("_metadata.row_index") % _SALTS).alias("salt")
-        deliveries = self.read(spark, input_dir, "sheet_snapshots").select(*columns, salt)
-        return deliveries.dropDuplicates(["snapshot_id", "salt"]).drop("salt").dropDuplicates(["snapshot_id"])
+        """``columns``, which must include ``snapshot_id``, of each snapshot's first delivery."""
+        return self.read(spark, input_dir, "sheet_snapshots").select(*columns).dropDuplicates(["snapshot_id"])
 
     def run(
         self,
