@@ -27,6 +27,8 @@ from weekboard.llm.language_model import LanguageModel
 from weekboard.llm.queries import trigram_scores
 from weekboard.llm.trigrams import Lexicon, pack, tokens_of, unpack
 
+PIECES = [*" \t\r\x08\x0e\x00aAé", "x" * 7, "x" * 31]
+
 repeatable = settings(max_examples=300, database=None, derandomize=True, deadline=None)
 
 
@@ -110,7 +112,7 @@ def test_without_training_rows_or_any_rows(spark, tmp_path):
 
 def test_a_word_that_is_half_of_all_tokens_is_spread_evenly():
     texts = pa.array([" the ".join(f"w{n}-{k}" for k in range(100)) for n in range(100)])
-    lexicon = Lexicon(tokens_of(pa.array(["the"]))[1], np.array([100, 0, 9_900]), 20_000, 10_002, 10)
+    lexicon = Lexicon(tokens_of(pa.array(["the"]))[0], np.array([100, 0, 9_900]), 20_000, 10_002, 10)
     sizes = [len(columns[0]) for _, columns in lexicon.route(texts)]
     assert sum(sizes) == 20_000 and max(sizes) < 2_300
 
@@ -126,6 +128,16 @@ def test_elias_fano_access_and_successors(lists):
     assert is_equal.tolist() == np.isin(targets, values).tolist()
 
 
+@repeatable
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=1))
+def test_tokens_have_equal_hashes_exactly_if_they_are_equal(texts):
+    hashes, offsets = tokens_of(pa.array(["skipped", *texts])[1:])
+    split = [text.encode().lower().split() for text in texts]
+    assert np.diff(offsets).tolist() == list(map(len, split))
+    words = [word for each in split for word in each]
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 def test_elias_fano_takes_two_bits_more_than_the_mean_gap():
     values = np.sort(np.random.default_rng(1).integers(0, 10_000 << 10, 10_000))
     assert 8 * len(encode(values)) / len(values) < 12.1

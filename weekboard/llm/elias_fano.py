@@ -14,6 +14,7 @@ import numpy as np
 
 _HEADER = struct.Struct("<qqq")
 _WORD_BYTES = 8
+_BLOCK = 8_192
 
 # For each byte, the places of its set bits in ascending order.
 _SET_BITS = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, kind="stable").astype(np.uint8)
@@ -21,14 +22,17 @@ _SET_BITS = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, kind="stabl
 
 def encode(values: np.ndarray) -> bytes:
     """The stored form of numbers from 0 to ``2 ** 56`` that never decrease."""
-    values = values.astype("<i8", copy=False)
+    values = np.ascontiguousarray(values, "<i8")
     count, last = len(values), int(values[-1]) if len(values) else 0
     width = max((last // max(count, 1)).bit_length() - 1, 0)
-    low = np.unpackbits(values[:, None].view(np.uint8), axis=1, count=width, bitorder="little")
-    high = np.zeros(count + (last >> width) + 1, bool)
-    high[np.arange(count) + (values >> width)] = True
-    low, high = (np.packbits(bits, bitorder="little").tobytes() for bits in (low, high))
-    return _HEADER.pack(count, width, last) + low + bytes(_WORD_BYTES) + high
+    low, high = [], np.zeros(count + (last >> width) + 1, bool)
+    for start in range(0, count, _BLOCK):
+        block = values[start : start + _BLOCK]
+        bits = np.unpackbits(block.view(np.uint8), bitorder="little").reshape(len(block), -1)
+        low.append(np.packbits(bits[:, :width], bitorder="little").tobytes())
+        high[np.arange(start, start + len(block)) + (block >> width)] = True
+    high = np.packbits(high, bitorder="little").tobytes()
+    return b"".join([_HEADER.pack(count, width, last), *low, bytes(_WORD_BYTES), high])
 
 
 class _Select:

@@ -17,7 +17,7 @@ import numpy as np
 from weekboard.llm import elias_fano
 from weekboard.llm.ngram_trie import ABSENT, encode_level, file_chunks, map_trie
 from weekboard.llm.trigrams import ANY_WORD, BOUNDARY, Lexicon
-from weekboard.llm.words import owners, run_offsets, to_offsets
+from weekboard.llm.words import run_offsets, to_offsets
 
 # Discounts are estimated from how many n-grams occur once, twice, and so on up to this often.
 COUNTS_OF_COUNTS = 4
@@ -37,21 +37,28 @@ class _Ids:
         return cls(hashes[run_offsets(hashes)[:-1]], lexicon)
 
     def __call__(self, codes: np.ndarray) -> np.ndarray:
-        ids, hashed = codes + len(self.rare), np.flatnonzero(codes < 0)
+        ids, hashed = codes.astype(np.int32) + len(self.rare), np.flatnonzero(codes < 0)
+        hashed = hashed[np.argsort(codes[hashed])]
         place = np.searchsorted(self.rare, codes[hashed])
         is_held = self.rare.take(place, mode="clip") == codes[hashed] if len(self.rare) else False
         ids[hashed] = np.where(is_held, place, ABSENT)
         return ids
 
+    def pair(self, first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
+        """One number that sorts as the two do. The second is an id."""
+        paired = first * np.int64(self.size)
+        paired += second
+        return paired
+
 
 def merge_counts(parts: Sequence[Sequence[np.ndarray]], lexicon: Lexicon) -> list[np.ndarray]:
     """Add up tables of (middle, before, word, count) into one that is sorted."""
     *trigram, count = map(np.concatenate, zip(*parts))
     ids = _Ids.of(trigram, lexicon)
-    context = ids(trigram[0]) * ids.size + ids(trigram[1])
+    key = ids.pair(ids(trigram[0]), ids(trigram[1]))
     if ids.size**3 >= 1 << 63:
-        context = np.unique(context, return_inverse=True)[1]
-    key = context * ids.size + ids(trigram[2])
+        key = np.unique(key, return_inverse=True)[1]
+    key = ids.pair(key, ids(trigram[2]))
     order = np.argsort(key)
     firsts = run_offsets(key[order])[:-1]
     return [*(codes[order[firsts]] for codes in trigram), np.add.reduceat(count[order], firsts)]
@@ -59,7 +66,7 @@ def merge_counts(parts: Sequence[Sequence[np.ndarray]], lexicon: Lexicon) -> lis
 
 def counts_of_counts(counts: np.ndarray) -> np.ndarray:
     """How many of the counts are 1, how many 2, and so on."""
-    return np.bincount(np.minimum(counts, COUNTS_OF_COUNTS + 1), minlength=COUNTS_OF_COUNTS + 2)[1:-1]
+    return np.array([np.count_nonzero(counts == count + 1) for count in range(COUNTS_OF_COUNTS)])
 
 
 def discounts(frequencies: np.ndarray) -> np.ndarray:
@@ -87,22 +94,23 @@ class ShardCounts:
         self, shard: int, merged: Sequence[np.ndarray], lexicon: Lexicon, answers: np.ndarray = _NO_ANSWERS
     ) -> None:
         """``answers`` are the middle, word and full count of all ``questions`` put for this shard."""
-        *trigram, self._count = merged
+        *trigram, count = merged
         self._shard, self._lexicon = shard, lexicon
+        self._count = count.astype(np.min_scalar_type(count.max(initial=0)))
         self._ids = ids = _Ids.of([*trigram, answers[1]], lexicon)
         self._middle, self._before, self._word = map(ids, trigram)
         unigrams, bigrams = answers[:, answers[0] == ANY_WORD], answers[:, answers[0] != ANY_WORD]
-        answered = ids(bigrams[0]) * ids.size + ids(bigrams[1])
+        answered = ids.pair(ids(bigrams[0]), ids(bigrams[1]))
         # One bigram of each split token, seen or not, makes sure that its back-off weight is here.
-        anchors = ids(lexicon.split_over(shard)) * ids.size + len(ids.rare) + BOUNDARY
-        pairs = np.concatenate([self._middle * ids.size + self._word, answered, anchors])
-        self._bigrams, places = np.unique(pairs, return_inverse=True)
+        anchors = ids.pair(ids(lexicon.split_over(shard)), len(ids.rare) + BOUNDARY)
+        pairs, places = _distinct(np.concatenate([ids.pair(self._middle, self._word), answered, anchors]))
+        self._bigrams = [each.astype(np.int32) for each in np.divmod(pairs, ids.size)]
         self._bigram_of, answered, _ = np.split(places, np.cumsum([len(self._word), len(answered)]))
-        self._contexts = np.bincount(self._bigram_of, minlength=len(self._bigrams))
+        self._contexts = np.bincount(self._bigram_of, minlength=len(pairs))
         self._contexts[answered] = bigrams[2]
         self._word_counts = np.append(np.zeros_like(ids.rare), lexicon.counts)
         self._word_counts[ids(unigrams[1])] = unigrams[2]
-        self._is_split = lexicon.is_split(self._bigrams // ids.size - len(ids.rare))
+        self._is_split = lexicon.is_split(self._bigrams[0] - len(ids.rare))
 
     def frequencies(self) -> np.ndarray:
         """The counts of counts of the bigrams that this shard holds whole, and then of its trigrams."""
@@ -115,7 +123,7 @@ class ShardCounts:
         after ``ANY_WORD`` the words without a short code, which those homes need too.
         """
         codes = np.append(self._ids.rare, np.arange(len(self._lexicon.counts)))
-        middle, word = codes[np.array(np.divmod(self._bigrams, self._ids.size))]
+        middle, word = (codes[each] for each in self._bigrams)
         rare = _Ids.of([word], self._lexicon).rare
         is_partial = self._is_split & (self._contexts > 0)
         middle, word, count = middle[is_partial], word[is_partial], self._contexts[is_partial]
@@ -129,51 +137,73 @@ class ShardCounts:
 
     def trie(self, smoothing: Smoothing, bits: int) -> Iterator[bytes]:
         """The shard's file, with weights of so many ``bits``."""
-        size, rare = self._ids.size, len(self._ids.rare)
-        middle, word = np.divmod(self._bigrams, size)
-        backoff, lift = self._weights(middle, word, smoothing)
-        context = np.append(middle * size + rare + ANY_WORD, self._middle * size + self._before)
-        order = np.argsort(context, kind="stable")
-        runs = run_offsets(context[order])
-        context, backoff, lift = context[order[runs[:-1]]], backoff[order[runs[:-1]]], lift[order]
-        # Every token is the middle of one trigram, and a rare token's trigrams all lie in one shard.
-        rare_counts = np.bincount(self._middle, self._count, rare)[:rare].astype(np.int64)
-        return file_chunks(
-            [
-                *encode_level(size, *np.divmod(context, size), backoff, bits),
-                *encode_level(len(context), owners(runs), np.append(word, self._word)[order], lift, bits),
-                self._ids.rare.astype("<i8").tobytes(),
-                elias_fano.encode(to_offsets(rare_counts)),
-            ]
-        )
-
-    def _weights(self, middle: np.ndarray, word: np.ndarray, smoothing: Smoothing) -> list[np.ndarray]:
-        """For the bigrams and then the trigrams: their contexts' log back-offs, and their own weights."""
-        unigram = self._lexicon.unigram(self._word_counts[word])
-        runs = run_offsets(middle)
-        kept, sums = _discounted(self._contexts, runs, smoothing.bigram_discounts)
-        for run in np.flatnonzero(self._is_split[runs[:-1]]):
-            sums[:, run] = smoothing.split_totals[middle[runs[run]] - len(self._ids.rare)]
-        bigram, bigram_backoff = _interpolated(kept, sums[:, owners(runs)], unigram)
-
-        runs = run_offsets(self._middle, self._before)
-        kept, sums = _discounted(self._count, runs, smoothing.trigram_discounts)
-        trigram, trigram_backoff = _interpolated(kept, sums[:, owners(runs)], bigram[self._bigram_of])
+        runs = run_offsets(self._bigrams[0]), run_offsets(self._middle, self._before)
+        backoffs, lifts = self._weights(*runs, smoothing)
+        pointers, before, slots = self._context_nodes(*(each[:-1] for each in runs))
+        sections = encode_level(pointers, before, _slotted(*backoffs, slots), bits)
+        pointers = to_offsets(_slotted(*map(np.diff, runs), slots))
+        slots = np.repeat(runs[1][slots], np.diff(runs[0]))
+        words = _slotted(self._bigrams[1], self._word, slots)
+        sections += encode_level(pointers, words, _slotted(*lifts, slots), bits)
+        return file_chunks([*sections, self._ids.rare.astype("<i8").tobytes(), self._rare_counts()])
+
+    def _context_nodes(self, bigrams: np.ndarray, trigrams: np.ndarray) -> list[np.ndarray]:
+        """The level of these n-grams' contexts, and where the short ones go among the sorted long ones."""
+        ids = self._ids
+        short = ids.pair(self._bigrams[0][bigrams], len(ids.rare) + ANY_WORD)
+        long = ids.pair(self._middle[trigrams], self._before[trigrams])
+        slots = np.searchsorted(long, short)
+        middle, before = np.divmod(_slotted(short, long, slots), ids.size)
+        return [to_offsets(np.bincount(middle, minlength=ids.size)), before.astype(np.int32), slots]
+
+    def _rare_counts(self) -> bytes:
+        """Every token is the middle of one trigram, and a rare token's trigrams all lie in one shard."""
+        rows = slice(np.searchsorted(self._middle, len(self._ids.rare)))
+        counts = np.bincount(self._middle[rows], self._count[rows], len(self._ids.rare))
+        return elias_fano.encode(to_offsets(counts.astype(np.int64)))
+
+    def _weights(self, short_runs: np.ndarray, long_runs: np.ndarray, smoothing: Smoothing) -> list[list]:
+        """The log back-offs of the short and long contexts, and the weights of the bigrams and trigrams."""
+        middle, word = self._bigrams
+        unigram = self._lexicon.unigram(self._word_counts).astype(np.float32)[word]
+        kept, sums = _discounted(self._contexts, short_runs, smoothing.bigram_discounts)
+        for run in np.flatnonzero(self._is_split[short_runs[:-1]]):
+            sums[:, run] = smoothing.split_totals[middle[short_runs[run]] - len(self._ids.rare)]
+        bigram, short_backoff = _interpolated(kept, sums, short_runs, unigram)
+
+        kept, sums = _discounted(self._count, long_runs, smoothing.trigram_discounts)
+        trigram, long_backoff = _interpolated(kept, sums, long_runs, bigram[self._bigram_of])
         trigram /= np.where(self._is_split, bigram, unigram)[self._bigram_of]
-        weights = (bigram_backoff, trigram_backoff), (bigram / unigram, trigram)
-        return [np.log10(np.concatenate(orders, dtype=np.float32)) for orders in weights]
+        weights = (short_backoff, long_backoff), (bigram / unigram, trigram)
+        return [list(map(np.log10, orders)) for orders in weights]
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and each key's place among them. ``keys`` is sorted on the way."""
+    order, places = np.argsort(keys), np.empty(len(keys), np.int32)
+    keys.sort()
+    runs = run_offsets(keys)
+    places[order] = np.repeat(np.arange(len(runs) - 1, dtype=np.int32), np.diff(runs))
+    return keys[runs[:-1]], places
+
+
+def _slotted(few: np.ndarray, many: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return np.insert(many, slots, few)
 
 
-def _discounted(count: np.ndarray, contexts: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _discounted(count: np.ndarray, runs: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What is left of each count, and for each context the sums of its counts and of their discounts."""
-    cut = np.append(0, cuts)[np.minimum(count, len(cuts))]
-    return count - cut, np.array([np.add.reduceat(each, contexts[:-1]) for each in (count, cut)])
+    cut = np.append(0, cuts).astype(np.float32)[np.minimum(count, len(cuts))]
+    count = count.astype(np.float32)
+    return count - cut, np.array([np.add.reduceat(each, runs[:-1]) for each in (count, cut)])
 
 
-def _interpolated(kept: np.ndarray, sums: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's probability and the back-off weight of its context."""
-    total, freed = sums
-    return (kept + freed * lower) / total, freed / total
+def _interpolated(
+    kept: np.ndarray, sums: np.ndarray, runs: np.ndarray, lower: np.ndarray
+) -> list[np.ndarray]:
+    """Each n-gram's probability, and each context's back-off weight."""
+    total, freed = np.repeat(sums, np.diff(runs), axis=1)
+    return [(kept + freed * lower) / total, sums[1] / sums[0]]
 
 
 class ShardModel:

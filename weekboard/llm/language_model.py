@@ -33,7 +33,8 @@ from weekboard.settings import require_positive
 from weekboard.shipping import ship_package
 from weekboard.sinks.tables import Commits
 
-_COUNTING_BYTES = 24 << 20
+_HASHING_BYTES = 512 << 10
+_COUNTING_BYTES = 48 << 20
 _ROUTING_BYTES = 8 << 20
 _LOOK_UP_BYTES = 256 << 10
 
@@ -50,9 +51,11 @@ _NOTE = pa.schema([*((name, pa.int64()) for name in ("shard", "home", *_NGRAM)),
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, _COUNTING_BYTES):
-        words, hashes = tokens_of(chunk["text"])
-        counts = np.append(np.bincount(words.index, minlength=len(hashes)), len(chunk))
-        yield pa.record_batch({"word": np.append(hashes, BOUNDARY), "count": counts}).filter(counts > 0)
+        hashes = np.concatenate([tokens_of(some["text"])[0] for some in text_chunks([chunk], _HASHING_BYTES)])
+        hashes.sort()
+        runs = run_offsets(hashes)
+        words, counts = np.append(hashes[runs[:-1]], BOUNDARY), np.append(np.diff(runs), len(chunk))
+        yield pa.record_batch({"word": words, "count": counts})
 
 
 def _lexicon(vocabulary: DataFrame, short_codes: int, shard_tokens: int) -> Lexicon:
@@ -249,4 +252,4 @@ class LanguageModel:
         """The folder that holds the model's lexicon and shards."""
         if not self._versions.exists():
             raise FileNotFoundError(f"no model has been trained in {self._versions.location}")
-        return storage.join(self._versions.location, self._versions.names()[-1])
+        return storage.join(self._versions.location, self._versions.last()["name"])

@@ -35,14 +35,14 @@ def _code_type(bins: int) -> np.dtype:
     return np.min_scalar_type(bins - 1).newbyteorder("<")
 
 
-def encode_level(
-    parents: int, parent: np.ndarray, word: np.ndarray, weight: np.ndarray, bits: int
-) -> list[bytes]:
-    """The sections of a level whose nodes are sorted by ``parent`` and ``word``."""
-    pointers = to_offsets(np.bincount(parent, minlength=parents))
-    is_first_child = np.diff(parent, prepend=ABSENT) != 0
-    words = to_offsets(np.where(is_first_child, word + 1, np.diff(word, prepend=0)))
-    return [*map(elias_fano.encode, (pointers, words)), *(each.tobytes() for each in quantise(weight, bits))]
+def encode_level(pointers: np.ndarray, word: np.ndarray, weight: np.ndarray, bits: int) -> list[bytes]:
+    """The sections of a level, given where each parent's nodes start, and their ascending words."""
+    steps = word + 1
+    is_later_child = np.ones(len(word) + 1, bool)
+    is_later_child[pointers] = False
+    steps[1:] -= steps[:-1] * is_later_child[1:-1]
+    sequences = [elias_fano.encode(pointers), elias_fano.encode(to_offsets(steps))]
+    return [*sequences, *(each.tobytes() for each in quantise(weight, bits))]
 
 
 def file_chunks(sections: Sequence[bytes]) -> Iterator[bytes]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from weekboard.llm.words import Words, hash_strings, owners, run_offsets, to_offsets
+from weekboard.llm.words import hash_words, owners, run_offsets, to_offsets
 
 # Codes that stand for no word: the start and end of a text, and the older token of a shortened context.
 BOUNDARY, ANY_WORD = 0, 1
@@ -29,10 +29,11 @@ _ESCAPE = (1 << 8 * _PLANES) - 1
 _END_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
 
 
-def tokens_of(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words of texts with A to Z lower-cased, and a negative 64-bit hash of each distinct one."""
-    words = Words.of(pc.ascii_lower(texts))
-    return words, (hash_strings(words.distinct) | 1 << 63).view(np.int64)
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A negative 64-bit hash of each word, with A to Z lower-cased, and the offsets of the texts."""
+    hashes, offsets = hash_words(pc.ascii_lower(texts))
+    hashes |= 1 << 63
+    return hashes.view(np.int64), offsets
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,15 +80,16 @@ class Lexicon:
 
         ``with_bigrams`` adds the bigrams of split tokens, which lie apart from their trigrams.
         """
-        words, hashes = tokens_of(texts)
+        hashes, offsets = tokens_of(texts)
+        index, hashes = pd.factorize(hashes, size_hint=len(hashes) // 8)
         ranks = self._ranks.get_indexer(hashes)
         codes = np.append(np.where(ranks < 0, hashes, ranks + _FIRST_WORD), [BOUNDARY, ANY_WORD])
         codes, local = np.unique(codes, return_inverse=True)
         boundary, any_word = local[-2:].tolist()
-        word = np.insert(local.astype(np.int32)[words.index], words.offsets[1:], boundary)
+        word = np.insert(local.astype(np.int32)[index], offsets[1:], boundary)
         middle = np.roll(word, 1)
         before = np.where(middle == boundary, boundary, np.roll(word, 2))
-        text = owners(words.offsets + np.arange(len(words.offsets)))
+        text = owners(offsets + np.arange(len(offsets))).astype(np.int32)
         if with_bigrams:
             apart = np.flatnonzero(self.is_split(codes)[middle])
             middle, word, text = (np.append(each, each[apart]) for each in (middle, word, text))
@@ -106,9 +108,11 @@ class Lexicon:
         short = np.maximum(codes, 0)
         salt = (pd.util.hash_array(codes) >> 1).view(np.int64)
         start = np.where(codes < 0, salt % (self._share * self.shards), self._starts[short])
-        stretch = np.where(self.is_split(codes), self.counts[short], 1)
-        shard = (start[middle] + salt[salting] % stretch[middle]) // self._share
-        return shard.astype(np.min_scalar_type(self.shards))
+        shard = (start // self._share).astype(np.min_scalar_type(self.shards))[middle]
+        salted = np.flatnonzero(self.is_split(codes)[middle])
+        middle, salt = middle[salted], salt[salting[salted]]
+        shard[salted] = (start[middle] + salt % self.counts[short[middle]]) // self._share
+        return shard
 
     @cached_property
     def _ranks(self) -> pd.Index:
@@ -128,10 +132,10 @@ def pack(first: np.ndarray, *others: np.ndarray) -> bytes:
     columns = [np.diff(first, prepend=0), *others]
     values = np.concatenate(columns, dtype="<i8")
     is_wide = values.view("<u8") >= _ESCAPE
-    narrow = np.where(is_wide, _ESCAPE, values).astype("<u4").view(np.uint8)
+    narrow = np.minimum(values.view("<u8"), _ESCAPE).astype(np.uint32)
     sizes = np.array([len(columns), *map(len, columns)], "<i8")
     stream = zstandard.ZstdCompressor(level=1).compressobj()
-    blocks = [sizes, *(narrow[plane::4] for plane in range(_PLANES)), values[is_wide]]
+    blocks = [sizes, *((narrow >> 8 * plane).astype(np.uint8) for plane in range(_PLANES)), values[is_wide]]
     packed = [stream.compress(block.tobytes()) + stream.flush(_END_BLOCK) for block in blocks]
     return b"".join(packed) + stream.flush()
 
@@ -141,10 +145,8 @@ def unpack(parcel: bytes) -> list[np.ndarray]:
     content = zstandard.ZstdDecompressor().decompressobj().decompress(parcel)
     sizes = np.frombuffer(content, "<i8", np.frombuffer(content, "<i8", 1)[0], 8)
     planes = np.frombuffer(content, np.uint8, _PLANES * sizes.sum(), 8 + sizes.nbytes)
-    narrow = np.zeros(4 * sizes.sum(), np.uint8)
-    for number, plane in enumerate(planes.reshape(_PLANES, -1)):
-        narrow[number::4] = plane
-    values = narrow.view("<u4").astype(np.int64)
+    shifted = (plane.astype(np.uint32) << 8 * n for n, plane in enumerate(planes.reshape(_PLANES, -1)))
+    values = sum(shifted).astype(np.int64)
     values[values == _ESCAPE] = np.frombuffer(content, "<i8", offset=8 + sizes.nbytes + planes.nbytes)
     steps, *others = np.split(values, np.cumsum(sizes)[:-1])
     return [np.cumsum(steps), *others]

@@ -15,6 +15,8 @@ CHUNK_BYTES = 4 << 20
 # What a row costs besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+_SHORT_WORD_BYTES = 32
 
 
 def text_chunks(
@@ -39,7 +41,9 @@ def text_chunks(
 
 def to_offsets(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes start, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    np.cumsum(sizes, dtype=np.int64, out=offsets[1:])
+    return offsets
 
 
 def owners(offsets: np.ndarray) -> np.ndarray:
@@ -60,6 +64,32 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word between ASCII white space, and the offsets of the texts among them.
+
+    Words are hashed where they lie, eight bytes at a time, so no string is made for any but the longest.
+    """
+    padded = pc.binary_join_element_wise("", texts.cast(pa.string()), "", " " * 8)
+    _, bounds, content = padded.buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(padded) + 1)
+    content = np.frombuffer(content, np.uint8, bounds[-1])
+    is_space = (content == ord(" ")) | (content - ord("\t") <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(content) - 7, "<u8", content, 0, (1,))
+    hashes, rows = sizes.view(np.uint64) * _GOLDEN_RATIO, slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        mixed = hashes[rows] ^ eight_bytes[starts[rows] + done] & _MASKS.take(sizes[rows] - done, mode="clip")
+        for _ in range(2):
+            mixed *= _GOLDEN_RATIO
+            mixed ^= mixed >> 32
+        hashes[rows] = mixed
+        rows = np.flatnonzero(sizes > done + 8)
+    for row in rows:
+        hashes[row] = xxhash.xxh3_64_intdigest(content[starts[row] : starts[row] + sizes[row]])
+    return hashes, np.searchsorted(starts, bounds)
+
+
 @dataclass(frozen=True)
 class Words:
     """Text ``i`` consists of the words ``distinct[index[offsets[i]:offsets[i + 1]]]``."""
