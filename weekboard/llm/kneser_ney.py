@@ -51,17 +51,19 @@ class _Ids:
         return paired
 
 
-def merge_counts(parts: Sequence[Sequence[np.ndarray]], lexicon: Lexicon) -> list[np.ndarray]:
-    """Add up tables of (middle, before, word, count) into one that is sorted."""
+def merge_counts(parts: list[Sequence[np.ndarray]], lexicon: Lexicon) -> list[np.ndarray]:
+    """Add up tables of (middle, before, word, count) into one that is sorted, emptying ``parts``."""
     *trigram, count = map(np.concatenate, zip(*parts))
+    parts.clear()
     ids = _Ids.of(trigram, lexicon)
     key = ids.pair(ids(trigram[0]), ids(trigram[1]))
     if ids.size**3 >= 1 << 63:
         key = np.unique(key, return_inverse=True)[1]
     key = ids.pair(key, ids(trigram[2]))
     order = np.argsort(key)
-    firsts = run_offsets(key[order])[:-1]
-    return [*(codes[order[firsts]] for codes in trigram), np.add.reduceat(count[order], firsts)]
+    firsts, key = run_offsets(key[order])[:-1], None
+    count, order = np.add.reduceat(count[order], firsts), order[firsts]
+    return [*(codes[order] for codes in trigram), count]
 
 
 def counts_of_counts(counts: np.ndarray) -> np.ndarray:
@@ -215,15 +217,14 @@ class ShardModel:
         self._rare_counts = elias_fano.EliasFano(rare_counts)
 
     def look_up(self, *trigram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per n-gram: its middle token's count, and what it adds to the log10 of its word's unigram."""
+        """Per n-gram: the count of a rare middle token, and what it adds to its word's log10 unigram."""
         middle, before, word = map(self._ids, trigram)
         lift, is_seen = self._step(middle, before, word)
         unseen = np.flatnonzero(~is_seen & ~self._lexicon.is_split(trigram[0]))
         any_word = self._ids(np.full(len(unseen), ANY_WORD))
         lift[unseen] += self._step(middle[unseen], any_word, word[unseen])[0]
-        is_rare = trigram[0] < 0
-        counts = self._lexicon.counts[np.where(is_rare, ANY_WORD, trigram[0])]
-        held = np.flatnonzero(is_rare & (middle != ABSENT))
+        counts = np.zeros(len(middle), np.int64)
+        held = np.flatnonzero((trigram[0] < 0) & (middle != ABSENT))
         counts[held] = self._rare_counts[middle[held] + 1] - self._rare_counts[middle[held]]
         return counts, lift
 

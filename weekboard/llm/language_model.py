@@ -2,7 +2,7 @@
 
 No word or n-gram is pruned, so the model grows with the corpus. It is cut into shards of bounded size,
 and neither training nor scoring ever holds more than one in a task. Instead the trigrams travel: each
-task sends every shard one compressed parcel, and a shard answers with partial sums per text.
+chunk of texts sends every shard one compressed parcel, and gets one back with partial sums per text.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end of text.
 """
@@ -13,11 +13,12 @@ import io
 from collections.abc import Iterator
 from dataclasses import asdict
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,8 +27,7 @@ from weekboard.llm import kneser_ney
 from weekboard.llm.corpus import shuffles_freed, whole_text
 from weekboard.llm.kneser_ney import COUNTS_OF_COUNTS, ShardCounts, ShardModel, Smoothing, merge_counts
 from weekboard.llm.trigrams import ANY_WORD, BOUNDARY, Lexicon, pack, tokens_of, unpack
-from weekboard.llm.words import run_offsets, text_chunks, to_offsets
-from weekboard.operators.joins import join_skewed
+from weekboard.llm.words import run_offsets, text_chunks
 from weekboard.scratch import staged, temporary_stages
 from weekboard.settings import require_positive
 from weekboard.shipping import ship_package
@@ -40,9 +40,15 @@ _LOOK_UP_BYTES = 256 << 10
 
 _PARCEL = pa.schema([("shard", pa.int64()), ("parcel", pa.binary())])
 _NGRAM = ("middle", "word", "count")
-_TEXT_KEY = ("text_hash", "text_bytes")
-_SUMS = ("copies", "n_tokens", "n_known", "log_counts", "lift")
-_PARTIAL = pa.schema([(name, pa.int64()) for name in _TEXT_KEY] + [(name, pa.float64()) for name in _SUMS])
+
+# A letter goes from a chunk of texts, its origin, to a shard and back. The one with ``doc_ids`` holds
+# what the origin knows by itself. It has a negative shard and only passes through.
+_LETTER = pa.schema([*_PARCEL, ("origin", pa.int64()), ("doc_ids", pa.list_(pa.int64()))])
+_SUMS = "doc_id LONG, n_tokens LONG, n_known LONG, log_counts DOUBLE, lift DOUBLE"
+
+# Partial sums travel as whole multiples of these, which pack well and add up alike in any order.
+_LOG_COUNT_UNIT = 2.0**-30
+_LIFT_UNIT = 2.0**-15
 
 # A shard's note is a question about an n-gram or, once, the shard's counts of counts.
 _FREQUENCIES = pa.field("frequencies", pa.list_(pa.int64()))
@@ -146,19 +152,34 @@ def _write_tries(
     shards.applyInArrow(write, "bytes LONG").write.save(format="noop", mode="append")
 
 
-def _text_key() -> list[Column]:
-    """Names a text by its content, so that repeated tasks agree however the rows reach them."""
-    parts = F.xxhash64(whole_text()), F.octet_length(whole_text()).cast("long")
-    return [part.alias(name) for part, name in zip(parts, _TEXT_KEY)]
+def _sums_by_text(text: np.ndarray, counts: np.ndarray, lift: np.ndarray) -> list[np.ndarray]:
+    """The texts that occur, each with its known tokens, their log counts, and its gains and losses."""
+    present = np.flatnonzero(np.bincount(text))
+    terms = counts > 0, np.log10(counts + 1) / _LOG_COUNT_UNIT, lift / _LIFT_UNIT
+    known, log_counts, lift = (np.rint(np.bincount(text, term)[present]).astype(np.int64) for term in terms)
+    return [present, known, log_counts, np.maximum(lift, 0), np.maximum(-lift, 0)]
 
 
-def _asking_parcels(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _ROUTING_BYTES):
-        keys, parcels = [chunk[name].to_numpy() for name in _TEXT_KEY], {}
-        for shard, (*trigram, text) in lexicon.value.route(chunk["text"], with_bigrams=True):
-            asks = np.bincount(text, minlength=len(chunk)) > 0
-            parcels[shard] = pack(*trigram, (np.cumsum(asks) - 1)[text], *(key[asks] for key in keys))
-        yield pa.record_batch([list(parcels), list(parcels.values())], schema=_PARCEL)
+def _ask(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first_origin = TaskContext.get().partitionId() << 32
+    for origin, chunk in enumerate(text_chunks(batches, _ROUTING_BYTES), first_origin):
+        letters, texts, counts = [], [], []
+        for shard, (middle, before, word, text) in lexicon.value.route(chunk["text"], with_bigrams=True):
+            letters.append({"shard": shard, "origin": origin, "parcel": pack(middle, before, word, text)})
+            # A text has the same tokens as middles that it has as words, its start standing for its end.
+            texts.append(text[before != ANY_WORD])
+            counts.append(lexicon.value.short_counts(middle[before != ANY_WORD]))
+        text, doc_ids = np.concatenate(texts), chunk["doc_id"].to_pylist()
+        own = pack(*_sums_by_text(text, np.concatenate(counts), np.zeros(len(text))), np.bincount(text))
+        letters.append({"shard": ~origin, "origin": origin, "parcel": own, "doc_ids": doc_ids})
+        yield pa.RecordBatch.from_pylist(letters, _LETTER)
+
+
+def _replies(model: ShardModel, parcels: list[bytes]) -> list[bytes]:
+    *trigram, texts = zip(*map(unpack, parcels))
+    edges = np.cumsum([len(text) for text in texts])[:-1]
+    found = (np.split(each, edges) for each in model.look_up(*map(np.concatenate, trigram)))
+    return [pack(*_sums_by_text(*parcel)) for parcel in zip(texts, *found)]
 
 
 def _answer(lexicon: Broadcast, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,19 +187,25 @@ def _answer(lexicon: Broadcast, folder: str, batches: Iterator[pa.RecordBatch])
     def model(shard: int) -> ShardModel:
         return ShardModel(_shard_file(folder, shard), lexicon.value)
 
-    for chunk in text_chunks(batches, _LOOK_UP_BYTES, "parcel"):
-        runs = run_offsets(chunk["shard"].to_numpy())
-        for start, stop in zip(runs, runs[1:]):
-            parts = [unpack(parcel) for parcel in chunk["parcel"][start:stop].to_pylist()]
-            for part, earlier_texts in zip(parts, to_offsets([len(part[-1]) for part in parts])):
-                part[3] += earlier_texts
-            middle, before, word, text, *keys = map(np.concatenate, zip(*parts))
-            counts, lift = model(chunk["shard"][start].as_py()).look_up(middle, before, word)
-            # A text has the same tokens as middles that it has as words, its start standing for its end.
-            is_token = before != ANY_WORD
-            counts *= is_token
-            terms = is_token & (middle == BOUNDARY), is_token, counts > 0, np.log10(counts + 1), lift
-            yield pa.record_batch([*keys, *(np.bincount(text, term) for term in terms)], schema=_PARTIAL)
+    for letters in text_chunks(batches, _LOOK_UP_BYTES, "parcel"):
+        shards, parcels = letters["shard"].to_numpy(), letters["parcel"].to_pylist()
+        for start, stop in pairwise(run_offsets(shards)):
+            if shards[start] >= 0:
+                parcels[start:stop] = _replies(model(shards[start]), parcels[start:stop])
+        yield pa.record_batch([shards, parcels, letters["origin"], letters["doc_ids"]], schema=_LETTER)
+
+
+def _add_up(letters: pa.Table) -> pa.Table:
+    own, *replies = letters.sort_by("shard").to_pylist()
+    _, *sums, n_tokens = unpack(own["parcel"])
+    sums = np.array(sums)
+    for reply in replies:
+        texts, *more = unpack(reply["parcel"])
+        sums[:, texts] += more
+    known, log_counts, gains, losses = sums
+    counted = {"doc_id": pa.array(own["doc_ids"], pa.int64()), "n_tokens": n_tokens, "n_known": known}
+    scaled = {"log_counts": log_counts * _LOG_COUNT_UNIT, "lift": (gains - losses) * _LIFT_UNIT}
+    return pa.table(counted | scaled)
 
 
 class LanguageModel:
@@ -229,20 +256,22 @@ class LanguageModel:
         with np.load(io.BytesIO(storage.read_bytes(storage.join(folder, "lexicon.npz")))) as saved:
             lexicon = Lexicon(**{name: each if each.ndim else each.item() for name, each in saved.items()})
         shared = spark.sparkContext.broadcast(lexicon)
+        # Sorting gives a repeated task the same chunks, in whatever order its rows arrive.
         sums = (
-            documents.select(*_text_key(), whole_text().alias("text"))
-            .mapInArrow(partial(_asking_parcels, shared), from_arrow_schema(_PARCEL))
+            documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+            .sortWithinPartitions("doc_id", "text")
+            .mapInArrow(partial(_ask, shared), from_arrow_schema(_LETTER))
             .hint("rebalance", "shard")
             .sortWithinPartitions("shard")
-            .mapInArrow(partial(_answer, shared, folder), from_arrow_schema(_PARTIAL))
-            .groupBy(*_TEXT_KEY)
-            .agg(*((F.sum(name) / F.sum("copies")).alias(name) for name in _SUMS[1:]))
+            .mapInArrow(partial(_answer, shared, folder), from_arrow_schema(_LETTER))
+            .groupBy("origin")
+            .applyInArrow(_add_up, _SUMS)
         )
         base_score = F.col("log_counts") + F.col("n_tokens") * float(np.log10(lexicon.unigram(0)))
-        return join_skewed(documents.select("doc_id", *_text_key()), sums, _TEXT_KEY).select(
+        return sums.select(
             "doc_id",
-            F.col("n_tokens").cast("long"),
-            F.col("n_known").cast("long"),
+            "n_tokens",
+            "n_known",
             F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
             base_score.alias("base_score"),
             (base_score + F.col("lift")).alias("score"),

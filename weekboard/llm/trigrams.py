@@ -61,9 +61,13 @@ class Lexicon:
         """The add-one probability of tokens with these counts; all unknown ones are one more type."""
         return (counts + 1) / (self.tokens + self.types + 1)
 
+    def short_counts(self, codes: np.ndarray) -> np.ndarray:
+        """The counts of tokens with short codes, and 0 for the others, which only their shards know."""
+        return self.counts[np.where(codes < 0, ANY_WORD, codes)]
+
     def is_split(self, middles: np.ndarray) -> np.ndarray:
         """Whether tokens are so frequent that their contexts are spread over several shards."""
-        return (middles >= 0) & (2 * self.counts[np.maximum(middles, 0)] > self._share)
+        return 2 * self.short_counts(middles) > self._share
 
     def split_over(self, shard: int) -> np.ndarray:
         """The split tokens that reach into a shard."""
@@ -132,10 +136,11 @@ def pack(first: np.ndarray, *others: np.ndarray) -> bytes:
     columns = [np.diff(first, prepend=0), *others]
     values = np.concatenate(columns, dtype="<i8")
     is_wide = values.view("<u8") >= _ESCAPE
-    narrow = np.minimum(values.view("<u8"), _ESCAPE).astype(np.uint32)
+    narrow, values = values.astype(np.uint32), values[is_wide]
+    narrow[is_wide] = _ESCAPE
     sizes = np.array([len(columns), *map(len, columns)], "<i8")
     stream = zstandard.ZstdCompressor(level=1).compressobj()
-    blocks = [sizes, *((narrow >> 8 * plane).astype(np.uint8) for plane in range(_PLANES)), values[is_wide]]
+    blocks = [sizes, *((narrow >> 8 * plane).astype(np.uint8) for plane in range(_PLANES)), values]
     packed = [stream.compress(block.tobytes()) + stream.flush(_END_BLOCK) for block in blocks]
     return b"".join(packed) + stream.flush()
 
