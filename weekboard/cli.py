@@ -6,7 +6,7 @@ import argparse
 import dataclasses
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -59,6 +59,7 @@ def _keyword_defaults(job: Job) -> dict[str, object]:
 
 
 def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
+    parser.set_defaults(run=job)
     parser.add_argument("--input", required=True, metavar="DIR", help="folder of input tables")
     if "output_dir" in inspect.signature(job).parameters:
         parser.add_argument("--output", required=True, metavar="DIR", help="folder for tables and files")
@@ -72,11 +73,11 @@ def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
             _add_option(parser, name, typing.get_type_hints(job)[name], default)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="weekboard", description="Build and publish meeting schedules.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         _add_job(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
@@ -86,7 +87,7 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments of the chosen job."""
     given = vars(options)
     arguments = {"output_dir": given["output"]} if "output" in given else {}
-    for name, default in _keyword_defaults(JOBS[options.job]).items():
+    for name, default in _keyword_defaults(options.run).items():
         if dataclasses.is_dataclass(default):
             fields = {field.name: given[field.name] for field in dataclasses.fields(default)}
             arguments[name] = dataclasses.replace(default, **fields)
@@ -95,7 +96,7 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job. Rows are printed only on request, since some hold passwords."""
     parser = build_parser()
     options = parser.parse_args(argv)
@@ -103,7 +104,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{options.job} writes nothing by itself; give --result or --show")
     try:
         arguments = job_arguments(options)
-        result = JOBS[options.job](build_session(f"weekboard {options.job}"), options.input, **arguments)
+        result = options.run(build_session(f"weekboard {options.job}"), options.input, **arguments)
     except SettingsError as error:
         parser.error(str(error))
     except AnalysisException as error:
