@@ -60,8 +60,10 @@ def _parser(text_column: str, schema: str) -> Column:
     declared = DataType.fromDDL(schema)
     sealed = _with_variant_leaves(declared).add("seal", StringType())
     envelope = StructType().add("items", ArrayType(sealed)).add("corrupt", StringType())
+    seal = F.sha2(text_column, 256)
+    wrapped = F.concat(F.lit('{"items":['), text_column, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
 
-    def checked(parsed: Column, seal: Column) -> Column:
+    def checked(parsed: Column) -> Column:
         items = parsed["items"]
         document = F.get(items, 0)
         is_whole = (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
@@ -69,12 +71,7 @@ def _parser(text_column: str, schema: str) -> Column:
         typed = F.struct(*(document[f.name].try_cast(f.dataType).alias(f.name) for f in declared))
         return F.when(is_sound & F.coalesce(_conforms(document, declared), F.lit(True)), typed)
 
-    def parse(seal: Column) -> Column:
-        wrapped = F.concat(F.lit('{"items":['), text_column, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-        parsed = F.array(F.from_json(wrapped, envelope, _OPTIONS))
-        return F.transform(parsed, lambda each: checked(each, seal))[0]
-
-    return F.transform(F.array(F.sha2(text_column, 256)), parse)
+    return F.transform(F.array(F.from_json(wrapped, envelope, _OPTIONS)), checked)
 
 
 def parse_documents(frame: DataFrame, text_column: str, schema: str) -> DataFrame:
