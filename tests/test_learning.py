@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from statistics import mean
 
@@ -16,6 +16,7 @@ from weekboard.learning.activity import forecast_saves, forecast_sheet_activity
 from weekboard.learning.classifier import TokenClassifier
 from weekboard.learning.formats import meeting_format_clusters
 from weekboard.settings import DEFAULT_CUTOFF
+from weekboard.sinks.tables import Table
 
 
 def test_the_audience_model_beats_the_keyword_rule_and_can_be_reloaded(spark, tmp_path):
@@ -114,5 +115,6 @@ def test_a_rare_format_is_kept_and_notes_on_conduct_are_none(spark, tmp_path):
 @pytest.mark.parametrize("titles", [[], ["Yoga"], ["Discussion", "Speaker Hour", "Yoga"] * 27])
 def test_formats_of_very_few_titles(spark, tmp_path, titles):
     tables = add_tables(tmp_path, sheet_rows=sheet("s", *(listing(title=title) for title in titles)))
-    assigned = rows_of(meeting_format_clusters(spark, tables), "title", "format_name")
+    assigned = rows_of(meeting_format_clusters(spark, tables, tables), "title", "format_name")
     assert assigned == sorted((title, title.lower()) for title in titles)
+    assert dict(rows_of(Table(spark, tables, "formats").read(), "label", "listing_count")) == Counter(titles)

@@ -75,7 +75,7 @@ def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
 
 def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="weekboard", description="Build and publish meeting schedules.")
+    parser = argparse.ArgumentParser(prog="weekboard", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
@@ -98,7 +98,7 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
 
 def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job. Rows are printed only on request, since some hold passwords."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(argv)
     if not ("output" in options or options.result or options.show):
         parser.error(f"{options.job} writes nothing by itself; give --result or --show")

@@ -68,18 +68,20 @@ def _mentions(texts: DataFrame) -> DataFrame:
 def _set_phrases(mentions: DataFrame) -> DataFrame:
     """The pairs (``before``, ``term``) in whose titles the rarer word mostly comes with the other.
 
-    If the other is common, that must be more than chance, since a rare place stands before some format.
+    A rare place stands before some format too. So unless the commoner word also keeps to the pair, the
+    pair must be beyond chance, and more frequent than its last word is as a whole title.
     """
-    in_titles = mentions.where("in_title")
-    words = in_titles.groupBy("term").sum("count")
+    in_titles, together = mentions.where("in_title"), F.col("together")
+    alone = F.sum(F.when(F.col("is_ending") & (F.col("place") == 0), F.col("count")))
+    words = in_titles.groupBy("term").agg(F.sum("count"), F.zeroifnull(alone))
     pairs = in_titles.groupBy("before", "term").agg(F.sum("count").alias("together"))
     for end in ("before", "term"):
-        pairs = join_skewed(pairs, words.toDF(end, f"{end}_titles"), [end])
-    titles, together = in_titles.where("is_ending").select(F.sum("count")).scalar(), F.col("together")
-    may_be_chance = F.pow(F.col("term_titles") / titles, together - 1) * titles >= 1
+        pairs = join_skewed(pairs, words.toDF(end, f"{end}_titles", f"{end}_alone"), [end])
+    titles = in_titles.where("is_ending").select(F.sum("count")).scalar()
+    is_beyond_chance = F.pow(F.col("term_titles") / titles, together - 1) * titles < 1
     rarer, commoner = (pick("before_titles", "term_titles") for pick in (F.least, F.greatest))
-    is_usual = 2 * together > F.when(may_be_chance, commoner).otherwise(rarer)
-    return pairs.where(is_usual).select("before", "term")
+    uses = F.when(is_beyond_chance & (together > F.col("term_alone")), rarer).otherwise(commoner)
+    return pairs.where(2 * together > uses).select("before", "term")
 
 
 def _format_names(named: DataFrame) -> DataFrame:
@@ -121,14 +123,17 @@ def meeting_format_clusters(
     """Discover meeting formats from titles and notes, to offer as filters on the sites.
 
     Returns ``listing_formats``, each accepted listing with its format. The table ``formats`` counts
-    every format's listings and sheets.
+    every format's listings and sheets, and gives its shortest title as the ``label`` to show.
     """
     output = output_folder(spark, output_dir)
     listings = accepted_listings(read_table(spark, input_dir, "sheet_rows"), "title", "notes", rules=rules)
     assigned = Table(spark, output, "listing_formats").replace(assign_formats(listings))
-    Table(spark, output, "formats").replace(
-        assigned.dropna(subset="format_name")
-        .groupBy("format_name")
-        .agg(F.count("*").alias("listing_count"), F.count_distinct("sheet_id").alias("sheet_count"))
+    is_named_in_title = F.lower("title").contains(F.substring_index("format_name", " ", -1))
+    shortest = F.min(F.when(is_named_in_title, F.struct(F.length("title"), "title")))["title"]
+    formats = assigned.dropna(subset="format_name").groupBy("format_name").agg(
+        F.coalesce(shortest, "format_name").alias("label"),
+        F.count("*").alias("listing_count"),
+        F.count_distinct("sheet_id").alias("sheet_count"),
     )
+    Table(spark, output, "formats").replace(formats)
     return assigned.select(*LISTING_KEY, "title", "format_name")
