@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -19,8 +21,7 @@ from weekboard.settings import require
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_VOCABULARY = "word_bpe_49k.json"
-_MEMO_BYTES = 192 << 20
-_MEMO_ENTRY_BYTES = 128
+_MEMO_BYTES = 64 << 20
 _TEXTS_PER_CALL = 2_000
 _PROBE = " It's  a\tprobe,\r\nof 12 (odd) WORDS: caf\u00e9 \u0301x !\n"
 
@@ -46,9 +47,9 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ids([_PROBE]) == [b"".join(self._ids(_PROBE.split()))]
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        whole, *words = self._ids(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
+        self._by_word = whole == b"".join(words)
+        self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts among them."""
@@ -56,30 +57,43 @@ class TextEncoder:
             words = Words.of(texts)
             pieces, index, offsets = self._remembered(words.distinct), words.index, words.offsets
         else:
-            pieces, offsets = self._ids(texts.to_pylist()), np.arange(len(texts) + 1)
+            pieces, offsets = self._ids(texts), np.arange(len(texts) + 1)
             index = offsets[:-1]
-        table = pa.array([*pieces, array("I", [end_id]).tobytes()], pa.large_binary())
+        table = pa.concat_arrays([pieces, _packed([[end_id]])])
         _, edges, content = table.take(np.insert(index, offsets[1:], len(pieces))).buffers()
         edges = np.frombuffer(edges, np.int64)[offsets + np.arange(len(offsets))] // ID_TYPE.itemsize
         return np.frombuffer(content, np.uint32, edges[-1]).astype(ID_TYPE, copy=False), edges
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = []
+    def _ids(self, texts: pa.Array) -> pa.Array:
+        parts = [_packed([])]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL]
+            some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return encoded
-
-    def _remembered(self, distinct: pa.Array) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._memo]
-        encoded = self._ids(new)
-        self._memo.update(zip(new, encoded))
-        self._memo_bytes += sum(map(len, new)) + sum(map(len, encoded)) + _MEMO_ENTRY_BYTES * len(new)
-        return [self._memo[word] for word in words]
+            parts.append(_packed(encoding.ids for encoding in encodings))
+        return pa.concat_arrays(parts)
+
+    def _forget(self) -> None:
+        self._known_words, self._known_ids = pa.array([], pa.string()), _packed([])
+
+    def _remembered(self, distinct: pa.Array) -> pa.Array:
+        if self._known_words.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            self._forget()
+        distinct = distinct.cast(pa.string())
+        asked, places = pc.index_in(self._known_words, distinct), np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        # One assignment, so that a failed task can't leave the two out of step for the next one.
+        self._known_words, self._known_ids = (
+            pa.concat_arrays([self._known_words, new]),
+            pa.concat_arrays([self._known_ids, self._ids(new)]),
+        )
+        pa.default_memory_pool().release_unused()
+        return self._known_ids.take(places)
+
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    return pa.array([array("I", ids).tobytes() for ids in id_lists], pa.large_binary())
 
 
 @lru_cache(maxsize=1)

@@ -37,6 +37,8 @@ def text_chunks(
                 held, room = [], limit
     if held:
         yield pa.concat_batches(held)
+    # Python workers outlive their tasks, and Arrow would keep what it has freed from the executor.
+    pa.default_memory_pool().release_unused()
 
 
 def to_offsets(sizes: np.ndarray) -> np.ndarray:
