@@ -177,7 +177,7 @@ def roll_out_templates(
         }
     )
     if not pages.isEmpty():
-        store.invalidate(store.put(pages))
+        store.put(pages, invalidating=True)
     return planned.join(held(PAGE.suffix), "site_id", "left").drop("body", "file_name")
 
 

@@ -131,8 +131,11 @@ class SiteStore:
         content = {"templates": templates, "sessions": sessions, "rules": rules}
         return self._record(write_schedules(sites, rows, self.folder, (PAGE, DOCUMENT), **content))
 
-    def put(self, files: DataFrame) -> DataFrame:
-        """Write rows of ``file_name``, ``content_type``, ``body`` and ``modified_at``; return receipts."""
+    def put(self, files: DataFrame, invalidating: bool = False) -> DataFrame:
+        """Write rows of ``file_name``, ``content_type``, ``body`` and ``modified_at``; return receipts.
+
+        Invalidations are logged before the manifest knows the files, so a stop can't lose them.
+        """
         ship_package(self.spark)
         described = {
             "byte_count": F.octet_length("body").cast("long"),
@@ -144,7 +147,10 @@ class SiteStore:
         receipt = files.drop("content").withColumn("error", F.lit(None).cast("string")).schema
         storage.make_folder(self.folder)
         with storage.WorkFolder(self.output_dir, "_staging") as staging:
-            return self._record(staged(files.mapInArrow(partial(_put_files, self.folder, staging), receipt)))
+            receipts = staged(files.mapInArrow(partial(_put_files, self.folder, staging), receipt))
+        if invalidating:
+            self.invalidate(receipts.where("error IS NULL"))
+        return self._record(receipts)
 
     def with_body(self, files: DataFrame) -> DataFrame:
         """Add to entries of the manifest the ``body`` that their files now hold."""
