@@ -8,9 +8,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import in_order, odd_texts, prose, rows_frame, shared_texts, with_clashing
 from tests.support import data_dir, rows_of
+from weekboard.llm import jaccard_join as join_steps
 from weekboard.llm import minhash
 from weekboard.llm.jaccard_join import jaccard_join, keep_one_per_class
 from weekboard.llm.minhash import Similarity
@@ -74,9 +76,43 @@ def test_groups_that_are_cut_into_tiles_lose_and_double_no_link(spark):
     assert rows_of(jaccard_join(frame, block_bytes=8_000, block_texts=6)) == plain_join(texts)
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
+def test_a_flood_of_near_copies_reaches_no_tile(spark, monkeypatch):
+    seats, verified = [], join_steps._verified
+
+    def counting(routed, similarity):
+        seats.append(routed.select(F.explode("mate_blocks")).count())
+        return verified(routed, similarity)
+
+    monkeypatch.setattr(join_steps, "_verified", counting)
+    texts = [(n, f"{numbered('form', 0, 90)} visitor{n % 400}") for n in range(500)]
+    assert rows_of(jaccard_join(rows_frame(spark, texts), block_texts=8)) == [(n, 0, 499) for n in range(500)]
+    assert seats == [0]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_texts_near_a_pivot_are_linked_as_promised(seed):
+    draw, texts = random.Random(seed), [numbered("w", 0, 150)]
+    for n in range(120):
+        words = numbered("w", draw.randint(0, 12), draw.randint(138, 165)).split()
+        for place in draw.sample(range(len(words)), draw.randint(0, 3)):
+            words[place] = f"edit{n}"
+        texts.append(" ".join(words))
+    pivot, *sets = map(shingles, texts)
+    near, mutual = (Similarity().near_pivot(pa.array(texts), mutually) for mutually in (False, True))
+    assert near.tolist() == [are_linked(pivot, each) for each in sets]
+    assert 5 < mutual.sum() < near.sum() < len(sets)
+    assert all(are_linked(sets[one], sets[other]) for one, other in combinations(np.flatnonzero(mutual), 2))
+
+
+def test_a_pivot_may_be_alone_in_its_block():
+    assert Similarity().near_pivot(pa.array([""]), mutually=True).tolist() == []
+
+
+@pytest.mark.parametrize("block_texts", [6, 512])
+def test_exactly_one_row_of_each_class_stays(spark, block_texts):
     texts = crowded_texts()
-    kept = keep_one_per_class(with_clashing(rows_frame(spark, texts), "address row leader")).collect()
+    frame = with_clashing(rows_frame(spark, texts), "address row leader")
+    kept = keep_one_per_class(frame, block_texts=block_texts).collect()
     classes = {(class_id,) for doc_id, class_id, _ in plain_join(texts) if doc_id != 906}
     assert in_order((row.doc_id,) for row in kept) == in_order([*classes, (906,), (906,)])
     assert all(row[:2] in texts and row[2:] == ("mine",) * 3 for row in kept)

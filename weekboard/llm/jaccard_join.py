@@ -3,10 +3,13 @@
 1. Equal texts become one node that counts its copies.
 2. Nodes are shuffled on their band hashes. Each is tied to the first node of its bucket, never to all
    the others, and the ties form *candidate groups*.
-3. A group is cut into blocks of bounded size, most into one. A *tile* is a pair of blocks, and a text
-   goes only to the tiles in which it has a bucket mate. Every candidate pair thus meets in exactly one
-   tile, however many bands it shares, and a huge group spreads over many tasks.
-4. A tile compares its texts' full n-gram sets. It returns a count of links and one tie for each node,
+3. A group too large for one task is first compared with its most central text, the *pivot*. The texts
+   close to it are the group's *core*. Their links to one another follow from that one comparison, so
+   a flood of near copies costs linear work.
+4. Core and rest are cut into blocks of bounded size; most groups are one block. A *tile* is a pair of
+   blocks, not both of the core, and a text goes only to the tiles in which it has a bucket mate. Every
+   open pair thus meets in exactly one tile, however many bands it shares.
+5. A tile compares its texts' full n-gram sets. It returns a count of links and one tie for each node,
    not the pairs, and these ties form the classes.
 """
 
@@ -34,6 +37,8 @@ BLOCK_TEXTS = 512
 
 # A signature takes hundreds of passes over a chunk's n-grams, which should stay in the processor's cache.
 _SIGNING_BYTES = 1 << 19
+# A pivot is copied to its group's blocks in two steps, so that no task writes all copies.
+_COPIES_PER_STEP = 1_024
 
 
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,32 +62,90 @@ def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _collisions(nodes: DataFrame) -> DataFrame:
-    """(``bucket``, ``node``, ``first``) for the members of every bucket with more than one."""
+    """Each ``node`` of every ``bucket`` with more than one, the bucket's ``first`` node and its ``crowd``."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    return staged(join_skewed(members, ends.where("first < last").drop("last"), ["bucket"]))
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("crowd"))
+    return staged(join_skewed(members, buckets.where("crowd > 1"), ["bucket"]))
 
 
-def _routes(nodes: DataFrame, collisions: DataFrame, block_bytes: int, block_texts: int) -> DataFrame:
-    """Each candidate's ``component``, its ``block`` in it, and the ``mate_blocks`` that it must meet."""
+def _candidates(texts: DataFrame, nodes: DataFrame, collisions: DataFrame, load: Column) -> DataFrame:
+    """The nodes with a bucket mate: their ``component``, their ``text`` and their ``load`` on a block."""
     groups = connected_components(collisions.select("node", "first").where("node != first").distinct())
-    members = staged(groups.join(nodes.select("node", "address", "bytes", "copies"), "node"))
-    load = F.greatest(F.col("bytes") / block_bytes, F.lit(1 / block_texts))
-    sizes = members.groupBy("component").agg(F.ceil(F.sum(load)).alias("blocks"))
-    block = F.pmod(F.xxhash64("address"), "blocks")
-    placed = staged(join_skewed(members, sizes, ["component"]).withColumn("block", block))
-    in_cut_groups = collisions.join(placed.where("blocks > 1").select("node", "block"), "node")
-    present = in_cut_groups.groupBy("bucket").agg(F.collect_set("block").alias("present"))
+    members = groups.join(nodes.select("node", "address", "copies", load.alias("load")), "node")
+    return staged(texts.select("address", "text").dropDuplicates(["address"]).join(members, "address"))
+
+
+def _block_counts(members: DataFrame, *key: str) -> DataFrame:
+    return members.groupBy(*key).agg(F.ceil(F.sum("load")).alias("blocks"))
+
+
+def _block() -> Column:
+    return F.pmod(F.xxhash64("address"), "blocks")
+
+
+def _pivots(crowded: DataFrame, collisions: DataFrame) -> DataFrame:
+    """Each group's text with the most bucket mates, once for every ``block`` of the group."""
+    central = (
+        collisions.groupBy("node")
+        .agg(F.sum("crowd").alias("mates"))
+        .join(crowded.select("node", "component", "address"), "node")
+        .groupBy("component")
+        .agg(F.max_by("node", F.struct("mates", "address")).alias("node"))
+    )
+    start, blocks = F.col("start"), F.col("blocks")
+    return (
+        crowded.join(staged(central).select("node"), "node")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), blocks - 1, F.lit(_COPIES_PER_STEP))))
+        .repartition(crowded.sparkSession.sparkContext.defaultParallelism, "component", "start")
+        .withColumn("block", F.explode(F.sequence(start, F.least(start + _COPIES_PER_STEP, blocks) - 1)))
+    )
+
+
+def _cores(crowded: DataFrame, collisions: DataFrame, similarity: Similarity, mutually: bool) -> DataFrame:
+    """Each ``node`` of a core, ``tied_to`` its pivot, with the core's other documents as its ``links``."""
+
+    def near_pivot(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("is_pivot", "descending")])
+        is_near = similarity.near_pivot(block["text"].combine_chunks(), mutually)
+        near = block[1:].select(["node", "copies"]).filter(is_near)
+        return near.append_column("tied_to", pa.repeat(block["node"][0], len(near)))
+
+    sides = {False: crowded.withColumn("block", _block()), True: _pivots(crowded, collisions)}
+    members, pivots = (
+        side.select("component", "block", "node", "copies", "text", F.lit(is_pivot).alias("is_pivot"))
+        for is_pivot, side in sides.items()
+    )
+    blocks = members.union(pivots).groupBy("component", "block")
+    cores = staged(blocks.applyInArrow(near_pivot, "node LONG, copies LONG, tied_to LONG"))
+    totals = cores.groupBy("tied_to").agg(F.sum("copies").alias("total"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return join_skewed(cores, totals, ["tied_to"]).select("node", "tied_to", links)
+
+
+def _routes(crowded: DataFrame, cores: DataFrame, collisions: DataFrame) -> DataFrame:
+    """Each ``node``'s ``block``, which is negative in a core, and the ``mate_blocks`` that it must meet."""
+    in_core, part = F.col("in_core"), ["component", "in_core"]
+    marked = crowded.join(cores, "node", "left").withColumn("in_core", F.col("tied_to").isNotNull())
+    marked = marked.select("node", "address", "load", *part)
+    block = F.when(in_core, -1 - _block()).otherwise(_block()).alias("block")
+    placed = staged(join_skewed(marked, _block_counts(marked, *part), part).select("node", in_core, block))
+    seats = collisions.select("bucket", "node").join(placed, "node")
+    # A core's blocks are listed only for the nodes outside it.
+    present = (
+        seats.withColumn("in_core", F.explode(F.array_distinct(F.array(F.lit(False), ~in_core))))
+        .groupBy("bucket", "in_core")
+        .agg(F.collect_set("block").alias("present"))
+    )
     mates = (
-        join_skewed(in_cut_groups, present, ["bucket"])
+        join_skewed(seats, present, ["bucket", "in_core"])
         .groupBy("node")
         .agg(F.array_distinct(F.flatten(F.collect_list("present"))).alias("mate_blocks"))
     )
     routes = placed.join(mates, "node", "left")
-    return routes.withColumn("mate_blocks", F.coalesce("mate_blocks", F.array("block")))
+    return routes.select("node", "block", F.coalesce("mate_blocks", F.array()).alias("mate_blocks"))
 
 
-def _verified(texts: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(routed: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked ``node``: the documents that it ``links`` to there, and a node it is tied to."""
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -98,10 +161,7 @@ def _verified(texts: DataFrame, routes: DataFrame, similarity: Similarity) -> Da
         return pa.table({"node": node, "tied_to": tied_to, "links": links.astype(np.int64)}).filter(links > 0)
 
     tiles = (
-        texts.select("address", "text")
-        .dropDuplicates(["address"])
-        .join(routes, "address")
-        .withColumn("other", F.explode("mate_blocks"))
+        routed.withColumn("other", F.explode("mate_blocks"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("component", "low", "high", "node", "block", "copies", "text")
         .groupBy("component", "low", "high")
@@ -109,6 +169,19 @@ def _verified(texts: DataFrame, routes: DataFrame, similarity: Similarity) -> Da
     return staged(tiles.applyInArrow(verify, "node LONG, tied_to LONG, links LONG"))
 
 
+def _links(candidates: DataFrame, collisions: DataFrame, similarity: Similarity, counted: bool) -> DataFrame:
+    """The ties and links of all cores and tiles. Links that need not be ``counted`` allow wider cores."""
+    one_block = {"block": F.lit(0), "mate_blocks": F.array(F.lit(0))}
+    large = staged(_block_counts(candidates, "component").where("blocks > 1"))
+    if large.isEmpty():
+        return _verified(candidates.withColumns(one_block), similarity)
+    crowded = join_skewed(candidates, large, ["component"])
+    cores = _cores(crowded, collisions, similarity, mutually=counted)
+    routed = candidates.join(staged(_routes(crowded, cores, collisions)), "node", "left")
+    routed = routed.withColumns({name: F.coalesce(name, default) for name, default in one_block.items()})
+    return _verified(routed, similarity).union(cores)
+
+
 def _by_least_id(*more: str) -> Column:
     return F.struct(F.col("doc_id").isNull(), "doc_id", *more)
 
@@ -124,20 +197,22 @@ def _linked(verified: DataFrame, nodes: DataFrame) -> DataFrame:
     return join_skewed(members, leaders, ["component"]).select("node", "links", "leader")
 
 
-def _classes(documents: DataFrame, similarity: Similarity, block_bytes: int, block_texts: int) -> DataFrame:
-    """Per distinct text: its ``address``, its ``n_links`` and the ``leader`` of its class."""
+def _classes(
+    documents: DataFrame, similarity: Similarity, block_bytes: int, block_texts: int, *, counted: bool
+) -> DataFrame:
+    """Per distinct text: its ``address``, the ``leader`` of its class and, if ``counted``, ``n_links``."""
     require_positive(block_bytes=block_bytes, block_texts=block_texts)
     ship_package(documents.sparkSession)
     texts = documents.select("doc_id", _address(), whole_text().alias("text"))
+    load = F.greatest(F.col("bytes") / block_bytes, F.lit(1 / block_texts))
     with shuffles_freed(documents.sparkSession):
         nodes = _nodes(texts, similarity)
-        routes = _routes(nodes, _collisions(nodes), block_bytes, block_texts)
-        linked = _linked(_verified(texts, routes, similarity), nodes)
-    return nodes.join(linked, "node", "left").select(
-        "address",
-        (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-        F.coalesce("leader", _by_least_id("address")).alias("leader"),
-    )
+        collisions = _collisions(nodes)
+        candidates = _candidates(texts, nodes, collisions, load)
+        linked = _linked(_links(candidates, collisions, similarity, counted), nodes)
+    leader = F.coalesce("leader", _by_least_id("address")).alias("leader")
+    n_links = [(F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")] if counted else []
+    return nodes.join(linked, "node", "left").select("address", leader, *n_links)
 
 
 def _address() -> Column:
@@ -159,7 +234,7 @@ def jaccard_join(
     id names a class only if it has no other. Other columns are ignored; an empty table gives no rows.
     The block sizes bound a task's memory, not the number of candidates.
     """
-    classes = _classes(documents, similarity, block_bytes, block_texts)
+    classes = _classes(documents, similarity, block_bytes, block_texts, counted=True)
     joined = join_skewed(documents.select("doc_id", _address()), classes, ["address"])
     return joined.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
 
@@ -172,7 +247,8 @@ def keep_one_per_class(
     block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """Of each class of ``jaccard_join``, exactly one row with the least id, with all columns unchanged."""
-    leading = _classes(documents, similarity, block_bytes, block_texts).where("address = leader.address")
+    classes = _classes(documents, similarity, block_bytes, block_texts, counted=False)
+    leading = classes.where("address = leader.address")
     return (
         documents.select(F.struct("*").alias("row"), "doc_id", _address())
         .groupBy("address")

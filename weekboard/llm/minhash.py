@@ -79,14 +79,29 @@ class Similarity:
 
     def links(self, texts: pa.Array, left: slice, right: slice) -> np.ndarray:
         """Which of the texts ``left`` reach the threshold with which of the texts ``right``."""
+        shared, sizes = self._overlaps(texts, left, right)
+        return shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
+
+    def near_pivot(self, texts: pa.Array, mutually: bool) -> np.ndarray:
+        """Which texts after the first, the pivot, are linked to it, or even ``mutually`` to one another.
+
+        Two texts that lack ``a`` and ``b`` of the pivot's ``p`` n-grams, and add ``c`` and ``d``, have
+        a similarity of at least ``(p - a - b) / (p + c + d)``. All that would still reach the threshold
+        with twice their own differences are therefore linked, without being compared.
+        """
+        shared, sizes = self._overlaps(texts, slice(0, 1), slice(1, None))
+        lacking, added, times = sizes[0] - shared[0], sizes[1:] - shared[0], 2 if mutually else 1
+        return (sizes[0] - times * lacking) / (sizes[0] + times * added) >= self.threshold
+
+    def _overlaps(self, texts: pa.Array, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
+        """How many distinct n-grams each of ``left`` shares with each of ``right``, and each text has."""
         grams, offsets = self.ngrams(texts)
         order = np.argsort(grams, kind="stable")
         grams, holders = grams[order], owners(offsets)[order]
         once = run_offsets(grams, holders)[:-1]
         grams, holders = grams[once], holders[once]
         sizes = np.bincount(holders)
-        shared = _intersections(run_offsets(grams), holders, sizes, left, right)
-        return shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
+        return _intersections(run_offsets(grams), holders, sizes, left, right), sizes
 
 
 def _intersections(
