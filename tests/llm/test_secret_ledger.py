@@ -69,6 +69,13 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert run(history[:3], BASE_RULES) == (12, found)
 
 
+def test_a_run_that_meets_nothing_new_writes_nothing(spark, tmp_path):
+    ledger, frame = SecretLedger(spark, str(tmp_path)), rows_frame(spark, [(1, HEX), *odd_texts()])
+    first, written = rows_of(ledger.scan(frame)), ledger.entries.last()
+    assert rows_of(ledger.scan(frame)) == first
+    assert ledger.entries.last() == written
+
+
 def test_further_rules_and_redaction(spark, tmp_path):
     cases = {
         f"é token={HEX}-x, then {HEX}": "é token=[SECRET], then [SECRET]",

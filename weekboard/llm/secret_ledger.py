@@ -95,7 +95,7 @@ class SecretLedger:
         Findings are (``kind``, ``start``, ``end``) in code points, ordered by start and then as the
         rules are. Texts are scanned whole. Null and empty ones have no findings. Every row is kept,
         repeated or not, whatever its other columns hold; one named ``findings`` is replaced. An empty
-        table gives no rows. A run that stops adds nothing to the ledger, and can be repeated.
+        table gives no rows. A run that stops or meets nothing new adds nothing to the ledger.
         """
         blob = content_address(whole_text()).alias("blob")
         self._record(versions.select(blob, whole_text().alias("text")))
@@ -105,17 +105,26 @@ class SecretLedger:
         return joined.select(*own, F.coalesce("findings", F.array()).alias("findings"))
 
     def _record(self, blobs: DataFrame) -> None:
-        seen = self.entries.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-        due = F.array_except(F.lit(list(self._rules)), F.coalesce("seen", F.array()))
-        unseen = (
-            blobs.dropDuplicates(["blob"])
-            .join(seen, "blob", "left")
-            .select("blob", "text", due.alias("rules"))
-            .where(F.size("rules") > 0)
-        )
+        if self.entries.exists():
+            due = self._due(blobs)
+            if due.isEmpty():
+                return
+            unseen = join_skewed(blobs, due, ["blob"]).dropDuplicates(["blob"])
+        else:
+            unseen = blobs.dropDuplicates(["blob"]).withColumn("rules", F.lit(list(self._rules)))
         scanned = unseen.mapInArrow(partial(_scan, self._rules), from_arrow_schema(_ENTRY))
         self.entries.append(scanned, storage.unique_name())
 
+    def _due(self, blobs: DataFrame) -> DataFrame:
+        """Each ``blob`` with the ``rules`` that have yet to scan it, found from addresses alone.
+
+        The result is stored, so Spark knows its size. If little is new, no old text is shuffled.
+        """
+        seen = self.entries.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
+        rules = F.array_except(F.lit(list(self._rules)), F.coalesce("seen", F.array())).alias("rules")
+        listed = blobs.select("blob").distinct().join(seen, "blob", "left").select("blob", rules)
+        return staged(listed.where(F.size("rules") > 0))
+
     def _findings(self) -> DataFrame:
         """One row for each blob in which the present rules have found anything."""
         kinds = F.lit([rule.kind for rule in self._rules.values()])
