@@ -75,34 +75,35 @@ def _candidates(texts: DataFrame, nodes: DataFrame, collisions: DataFrame, load:
     return staged(texts.select("address", "text").dropDuplicates(["address"]).join(members, "address"))
 
 
-def _block_counts(members: DataFrame, *key: str) -> DataFrame:
-    return members.groupBy(*key).agg(F.ceil(F.sum("load")).alias("blocks"))
+def _blocks() -> Column:
+    return F.ceil(F.sum("load")).alias("blocks")
 
 
 def _block() -> Column:
     return F.pmod(F.xxhash64("address"), "blocks")
 
 
-def _pivots(crowded: DataFrame, collisions: DataFrame) -> DataFrame:
-    """Each group's text with the most bucket mates, once for every ``block`` of the group."""
-    central = (
-        collisions.groupBy("node")
-        .agg(F.sum("crowd").alias("mates"))
-        .join(crowded.select("node", "component", "address"), "node")
-        .groupBy("component")
-        .agg(F.max_by("node", F.struct("mates", "address")).alias("node"))
-    )
+def _large_groups(candidates: DataFrame, collisions: DataFrame) -> DataFrame:
+    """Each ``component`` of several ``blocks``, and its ``pivot``: the node with the most bucket mates."""
+    mates = collisions.groupBy("node").agg(F.sum("crowd").alias("mates"))
+    pivot = F.max_by("node", F.struct("mates", "address")).alias("pivot")
+    groups = candidates.join(mates, "node").groupBy("component").agg(_blocks(), pivot)
+    return staged(groups.where("blocks > 1"))
+
+
+def _pivots(crowded: DataFrame) -> DataFrame:
+    """Each group's pivot, once for every ``block`` of the group."""
     start, blocks = F.col("start"), F.col("blocks")
     return (
-        crowded.join(staged(central).select("node"), "node")
+        crowded.where(F.col("node") == F.col("pivot"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), blocks - 1, F.lit(_COPIES_PER_STEP))))
         .repartition(crowded.sparkSession.sparkContext.defaultParallelism, "component", "start")
         .withColumn("block", F.explode(F.sequence(start, F.least(start + _COPIES_PER_STEP, blocks) - 1)))
     )
 
 
-def _cores(crowded: DataFrame, collisions: DataFrame, similarity: Similarity, mutually: bool) -> DataFrame:
-    """Each ``node`` of a core, ``tied_to`` its pivot, with the core's other documents as its ``links``."""
+def _cores(crowded: DataFrame, similarity: Similarity, mutually: bool) -> DataFrame:
+    """Each ``node`` of a core with its ``copies``, ``tied_to`` its pivot."""
 
     def near_pivot(block: pa.Table) -> pa.Table:
         block = block.sort_by([("is_pivot", "descending")])
@@ -110,13 +111,17 @@ def _cores(crowded: DataFrame, collisions: DataFrame, similarity: Similarity, mu
         near = block[1:].select(["node", "copies"]).filter(is_near)
         return near.append_column("tied_to", pa.repeat(block["node"][0], len(near)))
 
-    sides = {False: crowded.withColumn("block", _block()), True: _pivots(crowded, collisions)}
+    sides = {False: crowded.withColumn("block", _block()), True: _pivots(crowded)}
     members, pivots = (
         side.select("component", "block", "node", "copies", "text", F.lit(is_pivot).alias("is_pivot"))
         for is_pivot, side in sides.items()
     )
     blocks = members.union(pivots).groupBy("component", "block")
-    cores = staged(blocks.applyInArrow(near_pivot, "node LONG, copies LONG, tied_to LONG"))
+    return staged(blocks.applyInArrow(near_pivot, "node LONG, copies LONG, tied_to LONG"))
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Give each node all other documents of its core as ``links``."""
     totals = cores.groupBy("tied_to").agg(F.sum("copies").alias("total"))
     links = (F.col("total") - F.col("copies")).alias("links")
     return join_skewed(cores, totals, ["tied_to"]).select("node", "tied_to", links)
@@ -128,7 +133,8 @@ def _routes(crowded: DataFrame, cores: DataFrame, collisions: DataFrame) -> Data
     marked = crowded.join(cores, "node", "left").withColumn("in_core", F.col("tied_to").isNotNull())
     marked = marked.select("node", "address", "load", *part)
     block = F.when(in_core, -1 - _block()).otherwise(_block()).alias("block")
-    placed = staged(join_skewed(marked, _block_counts(marked, *part), part).select("node", in_core, block))
+    sizes = marked.groupBy(*part).agg(_blocks())
+    placed = staged(join_skewed(marked, sizes, part).select("node", in_core, block))
     seats = collisions.select("bucket", "node").join(placed, "node")
     # A core's blocks are listed only for the nodes outside it.
     present = (
@@ -166,20 +172,20 @@ def _verified(routed: DataFrame, similarity: Similarity) -> DataFrame:
         .select("component", "low", "high", "node", "block", "copies", "text")
         .groupBy("component", "low", "high")
     )
-    return staged(tiles.applyInArrow(verify, "node LONG, tied_to LONG, links LONG"))
+    return tiles.applyInArrow(verify, "node LONG, tied_to LONG, links LONG")
 
 
 def _links(candidates: DataFrame, collisions: DataFrame, similarity: Similarity, counted: bool) -> DataFrame:
     """The ties and links of all cores and tiles. Links that need not be ``counted`` allow wider cores."""
     one_block = {"block": F.lit(0), "mate_blocks": F.array(F.lit(0))}
-    large = staged(_block_counts(candidates, "component").where("blocks > 1"))
+    large = _large_groups(candidates, collisions)
     if large.isEmpty():
-        return _verified(candidates.withColumns(one_block), similarity)
+        return staged(_verified(candidates.withColumns(one_block), similarity))
     crowded = join_skewed(candidates, large, ["component"])
-    cores = _cores(crowded, collisions, similarity, mutually=counted)
-    routed = candidates.join(staged(_routes(crowded, cores, collisions)), "node", "left")
+    cores = _cores(crowded, similarity, mutually=counted)
+    routed = candidates.join(_routes(crowded, cores, collisions), "node", "left")
     routed = routed.withColumns({name: F.coalesce(name, default) for name, default in one_block.items()})
-    return _verified(routed, similarity).union(cores)
+    return staged(_verified(routed, similarity).union(_core_links(cores)))
 
 
 def _by_least_id(*more: str) -> Column:
