@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pytest
+
 from tests.support import add_tables, listing, rows_of, sheet
+from weekboard.operators import graphs
 from weekboard.operators.graphs import connected_components, follow_chains
 from weekboard.plans.rooms import organiser_groups
 
@@ -18,7 +21,9 @@ def groups_of(edges: list[tuple]) -> set[frozenset]:
     return set(group.values())
 
 
-def test_components_of_a_long_path_a_star_and_random_edges(spark):
+@pytest.mark.parametrize("last_edges", [0, 40, graphs.LAST_EDGES])
+def test_components_of_a_long_path_a_star_and_random_edges(spark, monkeypatch, last_edges):
+    monkeypatch.setattr(graphs, "LAST_EDGES", last_edges)
     chance = random.Random(3)
     edges = [
         *((f"path {n}", f"path {n + 1}") for n in range(600)),

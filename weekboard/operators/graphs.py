@@ -5,7 +5,7 @@ Every pass is stored, which keeps plans short and limits what a lost executor ha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count, islice
 
 import numpy as np
@@ -17,6 +17,9 @@ from weekboard.operators.joins import join_skewed
 from weekboard.scratch import staged
 from weekboard.shipping import ship_package
 
+# A graph that has contracted to this many edges is finished in one step.
+LAST_EDGES = 100_000
+
 _BATCHES_PER_CHUNK = 100
 _JUMPS_PER_PASS = 3
 
@@ -31,15 +34,19 @@ def least_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndar
     return root
 
 
+def _stars(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace a bounded number of edges by edges from their nodes to the lowest-ranked they reach."""
+    edges = pd.concat(batches)
+    ends = pd.concat([edges["a"], edges["b"]]).to_numpy()
+    ranks = pd.concat([edges["a_rank"], edges["b_rank"]]).to_numpy()
+    nodes = pd.Index(pd.unique(ends[np.argsort(ranks)]))
+    root = least_connected(len(nodes), *np.split(nodes.get_indexer(ends), 2))
+    yield pd.DataFrame({"a": nodes, "b": nodes[root]})
+
+
 def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace each bounded chunk of edges by edges from its nodes to the lowest-ranked they reach."""
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-        edges = pd.concat(chunk)
-        ends = pd.concat([edges["a"], edges["b"]]).to_numpy()
-        ranks = pd.concat([edges["a_rank"], edges["b_rank"]]).to_numpy()
-        nodes = pd.Index(pd.unique(ends[np.argsort(ranks)]))
-        root = least_connected(len(nodes), *np.split(nodes.get_indexer(ends), 2))
-        yield pd.DataFrame({"a": nodes, "b": nodes[root]})
+        yield from _stars(chunk)
 
 
 def _relabelled(edges: DataFrame, parents: DataFrame, end: str) -> DataFrame:
@@ -53,7 +60,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node merges into the lowest-ranked node near it, under
     fresh hash ranks, and a constant share of the nodes is expected to vanish. "Near" is all that
-    the node reaches inside one task's edges, which speeds this up a great deal.
+    the node reaches inside one task's edges, which speeds this up a great deal. Once a count shows
+    that at most ``LAST_EDGES`` are left, one task joins them, which spares the many small last passes.
     """
     ship_package(edges.sparkSession)
     edges = edges.toDF("a", "b")
@@ -66,8 +74,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(parents.toDF("node", "component"))
         edges = _relabelled(_relabelled(stars, parents, "a"), parents, "b")
         edges = staged(edges.where(F.col("a") != F.col("b")).distinct())
-        if edges.isEmpty():
+        if (remaining := edges.count()) <= LAST_EDGES:
             break
+    if remaining:
+        last = edges.coalesce(1).withColumns(ranks).mapInPandas(_stars, edges.schema)
+        merges.append(staged(last).toDF("node", "component"))
     labels = merges.pop()
     for earlier in reversed(merges):
         joined = join_skewed(earlier, labels.toDF("component", "final"), ["component"], "left")
