@@ -76,19 +76,33 @@ def test_groups_that_are_cut_into_tiles_lose_and_double_no_link(spark):
     assert rows_of(jaccard_join(frame, block_bytes=8_000, block_texts=6)) == plain_join(texts)
 
 
-def test_a_flood_of_near_copies_reaches_no_tile(spark, monkeypatch):
-    seats, verified = [], join_steps._verified
+@pytest.fixture
+def seats(monkeypatch):
+    """For each join, how many copies of texts were sent to tiles."""
+    counts, verified = [], join_steps._verified
 
     def counting(routed, similarity):
-        seats.append(routed.select(F.explode("mate_blocks")).count())
+        counts.append(routed.select(F.explode("mate_blocks")).count())
         return verified(routed, similarity)
 
     monkeypatch.setattr(join_steps, "_verified", counting)
+    return counts
+
+
+def test_a_flood_of_near_copies_reaches_no_tile(spark, seats):
     texts = [(n, f"{numbered('form', 0, 90)} visitor{n % 400}") for n in range(500)]
     assert rows_of(jaccard_join(rows_frame(spark, texts), block_texts=8)) == [(n, 0, 499) for n in range(500)]
     assert seats == [0]
 
 
+def test_floods_that_a_chain_joins_each_get_their_own_pivot(spark, seats):
+    chain = [numbered("form", start, start + 90) for start in range(0, 361, 9)]
+    floods = [f"{base} visitor{n}" for base in chain[::20] for n in range(250)]
+    texts = list(enumerate(chain + floods))
+    assert rows_of(jaccard_join(rows_frame(spark, texts), block_texts=16)) == plain_join(texts)
+    assert seats[0] <= 4 * len(texts)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_texts_near_a_pivot_are_linked_as_promised(seed):
     draw, texts = random.Random(seed), [numbered("w", 0, 150)]

@@ -3,12 +3,12 @@
 1. Equal texts become one node that counts its copies.
 2. Nodes are shuffled on their band hashes. Each is tied to the first node of its bucket, never to all
    the others, and the ties form *candidate groups*.
-3. A group too large for one task is first compared with its most central text, the *pivot*. The texts
-   close to it are the group's *core*. Their links to one another follow from that one comparison, so
-   a flood of near copies costs linear work.
-4. Core and rest are cut into blocks of bounded size; most groups are one block. A *tile* is a pair of
-   blocks, not both of the core, and a text goes only to the tiles in which it has a bucket mate. Every
-   open pair thus meets in exactly one tile, however many bands it shares.
+3. A group too large for one task falls into *families*, each around a central text, its *pivot*. A large
+   family is first compared with its pivot, and the texts close to it are a *core*. Their links to one
+   another follow from that one comparison, so every flood of near copies costs linear work.
+4. Each core and the rest of the group are cut into blocks of bounded size; most groups are one block. A
+   *tile* is a pair of blocks, not both of one core, and a text goes only to the tiles in which it has a
+   bucket mate. Every open pair thus meets in exactly one tile, however many bands it shares.
 5. A tile compares its texts' full n-gram sets. It returns a count of links and one tie for each node,
    not the pairs, and these ties form the classes.
 """
@@ -37,8 +37,11 @@ BLOCK_TEXTS = 512
 
 # A signature takes hundreds of passes over a chunk's n-grams, which should stay in the processor's cache.
 _SIGNING_BYTES = 1 << 19
-# A pivot is copied to its group's blocks in two steps, so that no task writes all copies.
+# A pivot is copied to its family's blocks in two steps, so that no task writes all copies.
 _COPIES_PER_STEP = 1_024
+# Outside cores, relatives stay together in parcels, which are small enough to fill blocks evenly.
+_PARCELS_PER_BLOCK = 8
+_NO_CORE = -1
 
 
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,26 +86,39 @@ def _block() -> Column:
     return F.pmod(F.xxhash64("address"), "blocks")
 
 
-def _large_groups(candidates: DataFrame, collisions: DataFrame) -> DataFrame:
-    """Each ``component`` of several ``blocks``, and its ``pivot``: the node with the most bucket mates."""
+def _families(crowded: DataFrame, collisions: DataFrame) -> DataFrame:
+    """Give each node its ``pivot``, and the pivot's ``draw``, a hash that doesn't depend on the numbering.
+
+    Every bucket puts forward its node with the most mates, and casts one vote for it per member. A node
+    follows the winner among its own buckets, so a text that bridges two floods can't merge them.
+    """
     mates = collisions.groupBy("node").agg(F.sum("crowd").alias("mates"))
-    pivot = F.max_by("node", F.struct("mates", "address")).alias("pivot")
-    groups = candidates.join(mates, "node").groupBy("component").agg(_blocks(), pivot)
-    return staged(groups.where("blocks > 1"))
+    rank = F.struct("mates", F.xxhash64("address").alias("draw"), F.col("node").alias("pivot"))
+    seats = collisions.join(crowded.join(mates, "node").select("node", rank.alias("rank")), "node")
+    nominees = seats.groupBy("bucket").agg(F.max("rank").alias("nominee"))
+    winners = (
+        join_skewed(collisions, nominees, ["bucket"])
+        .repartition("node")
+        .groupBy("node", "nominee")
+        .agg(F.sum("crowd").alias("votes"))
+        .groupBy("node")
+        .agg(F.max(F.struct("votes", "nominee"))["nominee"].alias("winner"))
+    )
+    return staged(crowded.join(winners.select("node", "winner.pivot", "winner.draw"), "node"))
 
 
-def _pivots(crowded: DataFrame) -> DataFrame:
-    """Each group's pivot, once for every ``block`` of the group."""
+def _pivots(candidates: DataFrame, large: DataFrame) -> DataFrame:
+    """The pivot of each ``large`` family, once for every ``block`` of the family."""
     start, blocks = F.col("start"), F.col("blocks")
     return (
-        crowded.where(F.col("node") == F.col("pivot"))
+        candidates.join(large, F.col("node") == F.col("pivot"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), blocks - 1, F.lit(_COPIES_PER_STEP))))
-        .repartition(crowded.sparkSession.sparkContext.defaultParallelism, "component", "start")
+        .repartition(large.sparkSession.sparkContext.defaultParallelism, "pivot", "start")
         .withColumn("block", F.explode(F.sequence(start, F.least(start + _COPIES_PER_STEP, blocks) - 1)))
     )
 
 
-def _cores(crowded: DataFrame, similarity: Similarity, mutually: bool) -> DataFrame:
+def _cores(candidates: DataFrame, families: DataFrame, similarity: Similarity, mutually: bool) -> DataFrame:
     """Each ``node`` of a core with its ``copies``, ``tied_to`` its pivot."""
 
     def near_pivot(block: pa.Table) -> pa.Table:
@@ -111,12 +127,14 @@ def _cores(crowded: DataFrame, similarity: Similarity, mutually: bool) -> DataFr
         near = block[1:].select(["node", "copies"]).filter(is_near)
         return near.append_column("tied_to", pa.repeat(block["node"][0], len(near)))
 
-    sides = {False: crowded.withColumn("block", _block()), True: _pivots(crowded)}
+    large = staged(families.groupBy("pivot").agg(_blocks()).where("blocks > 1"))
+    placed = join_skewed(families, large, ["pivot"]).select("node", "pivot", _block().alias("block"))
+    sides = {False: candidates.join(staged(placed), "node"), True: _pivots(candidates, large)}
     members, pivots = (
-        side.select("component", "block", "node", "copies", "text", F.lit(is_pivot).alias("is_pivot"))
+        side.select("pivot", "block", "node", "copies", "text", F.lit(is_pivot).alias("is_pivot"))
         for is_pivot, side in sides.items()
     )
-    blocks = members.union(pivots).groupBy("component", "block")
+    blocks = members.union(pivots).groupBy("pivot", "block")
     return staged(blocks.applyInArrow(near_pivot, "node LONG, copies LONG, tied_to LONG"))
 
 
@@ -127,23 +145,35 @@ def _core_links(cores: DataFrame) -> DataFrame:
     return join_skewed(cores, totals, ["tied_to"]).select("node", "tied_to", links)
 
 
-def _routes(crowded: DataFrame, cores: DataFrame, collisions: DataFrame) -> DataFrame:
-    """Each ``node``'s ``block``, which is negative in a core, and the ``mate_blocks`` that it must meet."""
-    in_core, part = F.col("in_core"), ["component", "in_core"]
-    marked = crowded.join(cores, "node", "left").withColumn("in_core", F.col("tied_to").isNotNull())
-    marked = marked.select("node", "address", "load", *part)
-    block = F.when(in_core, -1 - _block()).otherwise(_block()).alias("block")
-    sizes = marked.groupBy(*part).agg(_blocks())
-    placed = staged(join_skewed(marked, sizes, part).select("node", in_core, block))
+def _placed(families: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each ``node``'s ``core`` and its ``block``. Blocks of cores are named by a negative hash."""
+    core = F.coalesce("tied_to", F.lit(_NO_CORE))
+    marked = families.join(cores.select("node", "tied_to"), "node", "left").withColumn("core", core)
+    part, kin = ["component", "core"], ["pivot", "core"]
+    parcels = F.ceil(F.sum("load") * _PARCELS_PER_BLOCK).alias("parcels")
+    sized = join_skewed(marked, marked.groupBy(*part).agg(_blocks()), part)
+    sized = join_skewed(sized, marked.groupBy(*kin).agg(parcels), kin)
+    in_rest = F.pmod(F.pmod("draw", "blocks") + F.pmod(F.xxhash64("address"), "parcels"), "blocks")
+    in_core = F.xxhash64("core", _block()).bitwiseOR(-1 << 63)
+    block = F.when(F.col("core") == _NO_CORE, in_rest).otherwise(in_core)
+    return staged(sized.select("node", "core", block.alias("block")))
+
+
+def _routes(placed: DataFrame, collisions: DataFrame) -> DataFrame:
+    """Each ``node``'s ``block``, and the ``mate_blocks`` that it must meet: none of its own core."""
+
+    def is_open(part: Column) -> Column:
+        return (part["core"] != F.col("core")) | (part["core"] == _NO_CORE)
+
     seats = collisions.select("bucket", "node").join(placed, "node")
-    # A core's blocks are listed only for the nodes outside it.
     present = (
-        seats.withColumn("in_core", F.explode(F.array_distinct(F.array(F.lit(False), ~in_core))))
-        .groupBy("bucket", "in_core")
-        .agg(F.collect_set("block").alias("present"))
+        seats.groupBy("bucket")
+        .agg(F.collect_set(F.struct("core", "block")).alias("parts"))
+        .withColumn("core", F.explode(F.array_distinct("parts.core")))
+        .select("bucket", "core", F.filter("parts", is_open)["block"].alias("present"))
     )
     mates = (
-        join_skewed(seats, present, ["bucket", "in_core"])
+        join_skewed(seats, present, ["bucket", "core"])
         .groupBy("node")
         .agg(F.array_distinct(F.flatten(F.collect_list("present"))).alias("mate_blocks"))
     )
@@ -178,12 +208,13 @@ def _verified(routed: DataFrame, similarity: Similarity) -> DataFrame:
 def _links(candidates: DataFrame, collisions: DataFrame, similarity: Similarity, counted: bool) -> DataFrame:
     """The ties and links of all cores and tiles. Links that need not be ``counted`` allow wider cores."""
     one_block = {"block": F.lit(0), "mate_blocks": F.array(F.lit(0))}
-    large = _large_groups(candidates, collisions)
+    large = staged(candidates.groupBy("component").agg(_blocks()).where("blocks > 1"))
     if large.isEmpty():
         return staged(_verified(candidates.withColumns(one_block), similarity))
-    crowded = join_skewed(candidates, large, ["component"])
-    cores = _cores(crowded, similarity, mutually=counted)
-    routed = candidates.join(_routes(crowded, cores, collisions), "node", "left")
+    crowded = join_skewed(candidates.drop("text", "copies"), large, ["component"], "left_semi")
+    families = _families(crowded, collisions)
+    cores = _cores(candidates, families, similarity, mutually=counted)
+    routed = candidates.join(_routes(_placed(families, cores), collisions), "node", "left")
     routed = routed.withColumns({name: F.coalesce(name, default) for name, default in one_block.items()})
     return staged(_verified(routed, similarity).union(_core_links(cores)))
 
