@@ -12,11 +12,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import corpus_folder, odd_texts, prose, rows_frame, shared_texts, with_clashing
 from tests.support import rows_of
-from weekboard.llm import tokenizing
+from weekboard.llm import packing, tokenizing
 from weekboard.llm.packing import SequenceCost, assign_pieces, join_sequences, pack_documents
 from weekboard.llm.queries import cost_balanced_packing
 from weekboard.llm.tokenizing import TextEncoder
@@ -91,5 +92,32 @@ def test_pools_ignore_the_partitioning_and_keep_repeated_rows(spark):
     assert joined == [(sequence, (content + padding)[:256]) for sequence, content in expected.items()]
 
 
+@pytest.mark.parametrize("flood", [(7, prose(30, 7)), (None, None)])
+def test_a_flood_of_one_row_is_spread_over_the_tasks(spark, flood):
+    rows = [(n, prose(30, n)) for n in range(600)] + [flood] * 1_001
+    dealt = packing.deal_documents(rows_frame(spark, rows), 20_000).withColumn("task", F.spark_partition_id())
+    dealt = rows_of(dealt)
+    assert Counter(row[:2] for row in dealt) == Counter((key, text or "") for key, text in rows)
+    assert max(Counter(task for key, _, task in dealt if key == flood[0]).values()) < 400
+
+
+def test_tasks_grow_once_there_are_ample():
+    assert packing.task_layout(100) == (100, 1)
+    assert packing.task_layout(100_000) == (8_334, 12)
+    assert packing.task_layout(12_000_000) == (187_500, 64)
+
+
+def test_a_task_that_packs_several_pools_numbers_their_sequences_apart(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_AMPLE_TASKS", 2)
+    rows = [(n, prose(n % 40, n)) for n in range(300)]
+    pieces = pack_documents(rows_frame(spark, rows), 1, cost=SequenceCost(64), pool_bytes=2_000)
+    covered, filled, encode = Counter(), Counter(), load().encode
+    for sequence, offset, length, doc_id in rows_of(pieces, "sequence_id", "offset", "length", "doc_id"):
+        assert offset == filled[sequence] <= 64 - length
+        filled[sequence] += length
+        covered[doc_id] += length
+    assert covered == {key: len(encode(text, add_special_tokens=False)) + 1 for key, text in rows}
+
+
 def test_an_empty_table(spark):
     assert pack_documents(rows_frame(spark, []), 1).count() == 0

@@ -5,7 +5,8 @@ With attention kept inside each document, a piece of ``n`` tokens costs a term i
 and each goes to the cheapest sequence that still has room for it.
 
 Documents are dealt by hash into pools of bounded size, which are packed independently. That mixes
-sources, needs one shuffle, and makes the result independent of how the input is partitioned.
+sources, needs one shuffle, and makes the result independent of how the input is partitioned. A row
+that is repeated often enough to overfill a pool, a *flood*, is counted and dealt out in bundles.
 """
 
 from __future__ import annotations
@@ -18,19 +19,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weekboard.llm.corpus import whole_text
 from weekboard.llm.tokenizing import ID_TYPE, share_vocabulary, text_encoder
-from weekboard.llm.words import text_chunks
+from weekboard.llm.words import ROW_BYTES, text_chunks
+from weekboard.operators.joins import join_skewed
+from weekboard.scratch import staged
 from weekboard.settings import require_positive
 from weekboard.shipping import ship_package
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECE = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
 _SEQUENCE_BITS = 36
+_AMPLE_TASKS = 8_192
+_MOST_POOLS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -76,6 +81,58 @@ def assign_pieces(sizes: Sequence[int], cost: SequenceCost) -> list[tuple[int, i
     return placed
 
 
+def task_layout(pools: int) -> tuple[int, int]:
+    """How many tasks pack these pools, and how many each takes in turn.
+
+    Once there are ample tasks, they grow instead of multiplying, which keeps shuffle blocks large.
+    """
+    turns = min(max(pools // _AMPLE_TASKS, 1), _MOST_POOLS_PER_TASK)
+    return -(-pools // turns), turns
+
+
+def _row_bytes() -> Column:
+    return F.zeroifnull(F.octet_length("text")).cast("long") + ROW_BYTES
+
+
+def _singly(rows: DataFrame) -> DataFrame:
+    return rows.select("doc_id", "text", F.lit(0).cast("long").alias("first"), F.lit(1).alias("copies"))
+
+
+def _bundled(rows: DataFrame, floods: DataFrame, pool_bytes: int, tasks: int) -> DataFrame:
+    """Replace each flood with bundles that stand for ``copies`` of its row, from the ``first`` on."""
+    count, first = F.col("count"), F.col("first")
+    step = F.greatest(F.floor(pool_bytes / 8 / _row_bytes()), F.ceil(count / tasks))
+    return (
+        join_skewed(rows, floods, ["kin"], "left_semi")
+        .groupBy("doc_id", "text")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, step)))
+        .select("doc_id", "text", first, F.least(step, count - first).alias("copies"))
+        .union(_singly(join_skewed(rows, floods, ["kin"], "left_anti")))
+    )
+
+
+def deal_documents(documents: DataFrame, pool_bytes: int) -> DataFrame:
+    """Every row's ``doc_id`` and ``text``, spread evenly over tasks and in a fixed order in each."""
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    rows = rows.withColumn("kin", F.xxhash64("doc_id", F.octet_length("text")))
+    kins = rows.groupBy("kin").agg(F.count("*").alias("rows"), F.sum(_row_bytes()).alias("bytes"))
+    is_flood = (F.col("rows") > 1) & (F.col("bytes") > pool_bytes)
+    total_bytes, has_flood = kins.agg(F.zeroifnull(F.sum("bytes")), F.bool_or(is_flood)).first()
+    tasks, turns = task_layout(total_bytes // pool_bytes + 1)
+    if has_flood:
+        bundles = _bundled(rows, staged(kins.where(is_flood).select("kin")), pool_bytes, tasks)
+    else:
+        bundles = _singly(rows)
+    return (
+        bundles.withColumn("text", whole_text())
+        .repartition(tasks, "doc_id", "text", "first")
+        .sortWithinPartitions(F.xxhash64("doc_id", "first") % turns, "doc_id", "text")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("doc_id", "text")
+    )
+
+
 def _pack_pool(
     vocabulary: Broadcast, end_id: int, cost: SequenceCost, limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -112,11 +169,8 @@ def pack_documents(
     require_positive(capacity=cost.capacity, pool_bytes=pool_bytes)
     spark = documents.sparkSession
     ship_package(spark)
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    pools = texts.repartition(total_bytes // pool_bytes + 1, "doc_id", "text")
     pack = partial(_pack_pool, share_vocabulary(spark, vocabulary), end_id, cost, 2 * pool_bytes)
-    return pools.sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(_PIECE))
+    return deal_documents(documents, pool_bytes).mapInArrow(pack, from_arrow_schema(_PIECE))
 
 
 def join_sequences(pieces: DataFrame, pad_id: int, capacity: int = SequenceCost.capacity) -> DataFrame:

@@ -13,7 +13,7 @@ import xxhash
 CHUNK_BYTES = 4 << 20
 
 # What a row costs besides its text, so that a chunk of empty texts is bounded too.
-_ROW_BYTES = 64
+ROW_BYTES = 64
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _SHORT_WORD_BYTES = 32
@@ -25,7 +25,7 @@ def text_chunks(
     """Regroup rows into chunks that end with the row in which ``column`` adds up to ``limit`` bytes."""
     held, room = [], limit
     for batch in batches:
-        edges = to_offsets(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)
+        edges = to_offsets(pc.binary_length(batch[column]).to_numpy() + ROW_BYTES)
         start = 0
         while start < len(batch):
             stop = min(int(np.searchsorted(edges, edges[start] + room)), len(batch))
