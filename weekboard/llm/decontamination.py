@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from weekboard.llm.corpus import whole_text
+from weekboard.llm.words import release_memory
 from weekboard.scratch import staged
 from weekboard.settings import require_positive
 from weekboard.shipping import ship_package
@@ -128,6 +129,7 @@ def _overlap(part: Broadcast, window: int, text: Column, earlier: Column) -> Col
     @F.arrow_udf(from_arrow_type(_OVERLAP))
     def scan(texts: pa.Array, overlaps: pa.Array) -> pa.Array:
         scanner = _scanner(part.value, window)
+        release_memory()
         rows = zip(texts, overlaps.to_pylist())
         return pa.array([scanner.overlap(each.as_py(), found) for each, found in rows], _OVERLAP)
 

@@ -30,6 +30,8 @@ from weekboard.shipping import ship_package
 # A shape has one sign for each run of capitals, of other letters and of digits.
 _SHAPES = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "9"))
 _MOST_BITS = 24
+# Making features takes some forty times the memory of the texts.
+_FEATURE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,7 @@ class QualityModel:
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
             margins = [np.empty(0)]
-            for chunk in text_chunks([pa.record_batch({"text": texts})]):
+            for chunk in text_chunks([pa.record_batch({"text": texts})], _FEATURE_BYTES):
                 offsets, features, values = self.features.of(chunk["text"])
                 margins.append(np.add.reduceat(self.weights[features] * values, offsets[:-1]))
             return pa.array(_logistic(np.concatenate(margins)))
@@ -139,7 +141,7 @@ def _examples(documents: DataFrame, labels: DataFrame, label: str, limit: int) -
 
 
 def _vectorise(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, _FEATURE_BYTES):
         offsets, *columns = features.of(chunk["text"])
         lists = (pa.ListArray.from_arrays(offsets, column) for column in columns)
         yield pa.record_batch([*lists, chunk["label"]], ["features", "values", "label"])

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from weekboard import storage
 from weekboard.llm.corpus import content_address, whole_text
+from weekboard.llm.words import release_memory
 from weekboard.operators.joins import join_skewed
 from weekboard.scratch import staged
 from weekboard.settings import require_positive
@@ -78,6 +79,7 @@ def _scan(rules: dict[str, Rule], batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in batches:
         found = [spans(text.as_py(), due.as_py()) for text, due in zip(batch["text"], batch["rules"])]
         yield pa.record_batch([batch["blob"], batch["rules"], found], schema=_ENTRY)
+    release_memory()
 
 
 class SecretLedger:

@@ -15,13 +15,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from weekboard import storage
-from weekboard.llm.words import Words
+from weekboard.llm.words import Words, release_memory
 from weekboard.settings import require
 
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_VOCABULARY = "word_bpe_49k.json"
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 40 << 20
 _TEXTS_PER_CALL = 2_000
 _PROBE = " It's  a\tprobe,\r\nof 12 (odd) WORDS: caf\u00e9 \u0301x !\n"
 
@@ -49,7 +49,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         whole, *words = self._ids(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
         self._by_word = whole == b"".join(words)
-        self._forget()
+        self._known_words, self._known_ids = pa.array([], pa.string()), _packed([])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts among them."""
@@ -72,23 +72,25 @@ class TextEncoder:
             parts.append(_packed(encoding.ids for encoding in encodings))
         return pa.concat_arrays(parts)
 
-    def _forget(self) -> None:
-        self._known_words, self._known_ids = pa.array([], pa.string()), _packed([])
+    def _make_room(self) -> None:
+        """Forget the newest words first: frequent ones turn up early."""
+        while self._known_words.nbytes + self._known_ids[: len(self._known_words)].nbytes > _MEMO_BYTES:
+            self._known_words = self._known_words[: len(self._known_words) * 7 // 8]
 
     def _remembered(self, distinct: pa.Array) -> pa.Array:
-        if self._known_words.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
-            self._forget()
+        self._make_room()
+        release_memory()
         distinct = distinct.cast(pa.string())
         asked, places = pc.index_in(self._known_words, distinct), np.full(len(distinct), -1)
         places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new))
-        # One assignment, so that a failed task can't leave the two out of step for the next one.
-        self._known_words, self._known_ids = (
-            pa.concat_arrays([self._known_words, new]),
-            pa.concat_arrays([self._known_ids, self._ids(new)]),
-        )
-        pa.default_memory_pool().release_unused()
+        new_ids = self._ids(new)
+        release_memory()
+        # Ids beyond the known words don't count, so a task that fails halfway leaves a sound memo.
+        self._known_ids = pa.concat_arrays([self._known_ids[: len(self._known_words)], new_ids])
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        release_memory()
         return self._known_ids.take(places)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,6 +19,17 @@ ROW_BYTES = 64
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _SHORT_WORD_BYTES = 32
+_TRIM_HEAP = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers outlive their tasks, and their allocators would otherwise keep it from the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if _TRIM_HEAP:
+        _TRIM_HEAP(0)
 
 
 def text_chunks(
@@ -37,8 +50,7 @@ def text_chunks(
                 held, room = [], limit
     if held:
         yield pa.concat_batches(held)
-    # Python workers outlive their tasks, and Arrow would keep what it has freed from the executor.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def to_offsets(sizes: np.ndarray) -> np.ndarray:
