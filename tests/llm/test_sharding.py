@@ -11,7 +11,9 @@ import pytest
 
 from tests.llm.support import SCHEMAS, in_order, odd_texts, rows_frame, with_clashing
 from tests.support import rows_of
+from weekboard.llm import sharding
 from weekboard.llm.sharding import hilbert_index, hilbert_shards, read_shards, shards_touching, write_shards
+from weekboard.scratch import staged
 from weekboard.settings import SettingsError
 
 DIMENSIONS = ["lang", "source", "n_chars"]
@@ -40,6 +42,23 @@ def test_runs_are_even_and_gapless_despite_a_hot_cell_nulls_and_repeats(spark):
     assert [row[2] for row in placed] == sorted(row[2] for row in placed)
 
 
+def test_the_longest_texts_are_not_sorted_in_one_task(spark, monkeypatch):
+    stored = []
+
+    def noting(frame):
+        stored.append(staged(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(sharding, "staged", noting)
+    lengths = [10] * 960 + [20_000] * 40
+    rows = [(n, "x" * length, "en", "web", length) for n, length in enumerate(lengths)]
+    frame = rows_frame(spark, rows, SCHEMAS["documents"])
+    sharded = hilbert_shards(frame, ["n_chars"], 4, range_bytes=90_000)
+    assert rows_of(sharded, "doc_id", "shard", "slot") == [(n, *divmod(n, 250)) for n in range(1_000)]
+    loads = rows_of(stored[0].select("slice", "row.n_chars").groupBy("slice").sum("n_chars"))
+    assert len(loads) == 10 and max(load for _, load in loads) <= sum(lengths) / 3
+
+
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     rows = [(32 * x + y, f"https://same.example/{x:02d}", 2**y) for x, y in product(range(32), repeat=2)]
     frame = rows_frame(spark, rows, "doc_id LONG, url STRING, size LONG")

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from weekboard import storage
 from weekboard.operators.ordering import range_slices
 from weekboard.scratch import staged
+from weekboard.session import lasting_partitions
 from weekboard.settings import SettingsError, require_positive
 from weekboard.shipping import ship_package
 
 _MOST_BITS = 12
+# One row per range is broadcast, so beyond this number the ranges grow instead.
+_MOST_RANGES = 200_000
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -91,8 +94,44 @@ def _curve_index(point: Column, axes: int, bits: int) -> Column:
     return place(point)
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About how large a ``row`` is: its strings and binaries, and eight bytes for each column."""
+    fields = rows.schema["row"].dataType
+    names = (field.name for field in fields if field.dataType.typeName() in ("string", "binary"))
+    lengths = (F.zeroifnull(F.octet_length(F.col("row")[name])) for name in names)
+    return sum(lengths, F.lit(8 * len(fields)).cast("long"))
+
+
+def _sorted_in_ranges(rows: DataFrame, order: Sequence[str], range_bytes: int) -> DataFrame:
+    """Sort into ranges of similar bytes, and add each ``row``'s range as ``slice`` and its ``place`` there.
+
+    Spark gives ranges equally many rows, but a curve through the length gathers the longest texts. So a
+    row takes one empty companion into the shuffle for each mean row size that it holds. A range then
+    gets about twice its share of the bytes at most.
+    """
+    size = _row_bytes(rows)
+    total, mean = rows.agg(F.sum(size), F.avg(size)).first()
+    ranges = max(lasting_partitions(rows.sparkSession), (total or 0) // range_bytes + 1)
+    return (
+        rows.withColumn("companion", F.explode(F.sequence(F.lit(0), F.floor(size / (mean or 1)))))
+        .select(F.when(F.col("companion") == 0, F.col("row")).alias("row"), *order)
+        .repartitionByRange(min(ranges, _MOST_RANGES), *order)
+        # No filter is pushed below a partition id, so the companions stay until the shuffle is over.
+        .withColumn("slice", F.spark_partition_id())
+        .where("row IS NOT NULL")
+        .sortWithinPartitions(*order)
+        .withColumn("place", F.monotonically_increasing_id() % (1 << 33))
+    )
+
+
 def hilbert_shards(
-    frame: DataFrame, dimensions: Sequence[str], shards: int, *, key: str = "doc_id", bits: int = 8
+    frame: DataFrame,
+    dimensions: Sequence[str],
+    shards: int,
+    *,
+    key: str = "doc_id",
+    bits: int = 8,
+    range_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` and ``slot``: runs of the curve whose sizes differ by one at most.
 
@@ -101,8 +140,9 @@ def hilbert_shards(
     any other. Slots count from 0 in each shard. Ties, null keys and repeated rows each get a slot of
     their own. With fewer rows than shards, some stay empty; an empty table gives no rows. Texts and
     other columns pass through untouched, except that the three new names replace columns so named.
+    A task sorts about ``range_bytes``, however long the texts in its part of the curve are.
     """
-    require_positive(shards=shards, bits=bits, dimensions=len(dimensions))
+    require_positive(shards=shards, bits=bits, dimensions=len(dimensions), range_bytes=range_bytes)
     if bits > _MOST_BITS or bits * len(dimensions) > 63:
         raise SettingsError(f"a dimension takes at most {_MOST_BITS} bits, and all together at most 63")
     ship_package(frame.sparkSession)
@@ -110,13 +150,8 @@ def hilbert_shards(
     curve_index = _curve_index(point, len(dimensions), bits)
     # The partition that a row came from spreads even rows that are repeated in full.
     order = ["curve_index", "key", "origin"]
-    ordered = staged(
-        frame.select(F.struct("*"), curve_index, key, F.spark_partition_id())
-        .toDF("row", *order)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id() % (1 << 33)})
-    )
+    rows = frame.select(F.struct("*"), curve_index, key, F.spark_partition_id()).toDF("row", *order)
+    ordered = staged(_sorted_in_ranges(rows, order, range_bytes))
     placed = (
         _with_earlier_slices(ordered, F.lit(1))
         .withColumn("shard", F.expr(f"int((before + place) * {shards} div total)"))
