@@ -36,7 +36,7 @@ VERSIONS = "path STRING, revision INT, text STRING"
 def plain_report(doc_id: int | None, text: str) -> tuple:
     name = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
-        "assign": [m.span(2) for m in re.finditer(name, text, re.I | re.A) if len(m[2]) >= 12],
+        "assign": [m.span() for m in re.finditer(name, text, re.I | re.A) if len(m[2]) >= 12],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
     }
@@ -49,7 +49,15 @@ def test_the_report_matches_plain_patterns(spark, tmp_path):
     texts = [*shared_texts("sf0.01"), *odd_texts(), *enumerate(TRICKY * 2, 5000)]
     report = rows_of(secret_ledger_scan(spark, corpus_folder(tmp_path, documents=texts)))
     assert report == in_order(plain_report(doc_id, text or "") for doc_id, text in texts)
-    assert [row[-1] for row in report if row[0] == 5000] == ["assign:14:30,hex:14:30,assign:44:60"]
+    assert [row[-1] for row in report if row[0] == 5000] == ["assign:2:30,hex:14:30,assign:36:60"]
+
+
+def test_an_assignment_is_reported_whole_but_judged_by_its_value(spark, tmp_path):
+    texts = [(1, f"é token='AKIA{'B' * 14}'"), (2, "password = 'elevenchars'"), (3, "Secret:twelve_chars")]
+    report = secret_ledger_scan(spark, corpus_folder(tmp_path, documents=texts))
+    listed = ["assign:2:27,access:9:27", "", "assign:0:19"]
+    expected = [(n, spans, hashlib.sha256(spans.encode()).hexdigest()) for n, spans in enumerate(listed, 1)]
+    assert rows_of(report, "doc_id", "spans", "base_sha256") == expected
 
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):

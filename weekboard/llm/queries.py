@@ -11,7 +11,7 @@ from weekboard.llm.jaccard_join import jaccard_join
 from weekboard.llm.language_model import LanguageModel
 from weekboard.llm.packing import pack_documents
 from weekboard.llm.quality import train_quality_model
-from weekboard.llm.secret_ledger import BASE_RULES, SecretLedger
+from weekboard.llm.secret_ledger import BASE_RULES, REPORT_RULES, SecretLedger
 from weekboard.llm.sharding import hilbert_shards
 from weekboard.llm.warc import WarcArchive
 from weekboard.operators.joins import join_skewed
@@ -80,7 +80,7 @@ def _span_list(findings: Column) -> Column:
 
 def secret_ledger_scan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count and locate each document's secrets. The ledger in ``output_dir`` spares later runs the scan."""
-    ledger = SecretLedger(spark, output_folder(spark, output_dir))
+    ledger = SecretLedger(spark, output_folder(spark, output_dir), REPORT_RULES)
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kind(*wanted: str) -> Column:

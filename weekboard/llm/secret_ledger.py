@@ -12,7 +12,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -35,12 +35,16 @@ _ENTRY = pa.schema([("blob", pa.binary()), ("rules", pa.list_(pa.string())), ("s
 
 @dataclass(frozen=True)
 class Rule:
-    """A secret is the ``group`` of a leftmost, non-overlapping match, if it is long enough."""
+    """A secret is the ``group`` of a leftmost, non-overlapping match, if it is long enough.
+
+    Its span is that of the group or, with ``whole_match``, that of the match around it.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -49,8 +53,10 @@ class Rule:
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """Where the secrets are, in code points, ends exclusive."""
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in found if end - start >= self.min_length)
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            start, end = match.span(self.group)
+            if end - start >= self.min_length:
+                yield match.span() if self.whole_match else (start, end)
 
 
 # Values assigned to telling names, cloud access key ids, and long runs of hexadecimal digits.
@@ -70,6 +76,8 @@ DEFAULT_RULES = (
     Rule("url_password", r"://[^\s/:@]+:([^\s/@]+)@", group=1),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
 )
+# A report locates an assignment from its name on, whereas masking leaves the name standing.
+REPORT_RULES = tuple(replace(rule, whole_match=rule.kind == "assign") for rule in DEFAULT_RULES)
 
 
 def _scan(rules: dict[str, Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
