@@ -8,10 +8,12 @@ import tempfile
 from itertools import accumulate
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, frame, listing, rows_of, sheet, utc
 from weekboard.catalog import JOBS
+from weekboard.operators import schedule, sites
 from weekboard.operators.joins import join_skewed
 from weekboard.operators.ordering import best_before, number_rows, range_slices
 from weekboard.scratch import staged, temporary_stages
@@ -72,6 +74,32 @@ def test_top_meetings_are_cut_before_the_shuffle_by_code_the_jvm_can_compile(spa
     assert 0 < max(map(int, method_sizes)) < 8000
 
 
+def site_runs(spark, shown: dict[str, str], days: list[str]):
+    runs = [(*pair, "America/New_York", utc(f"{day}T15:00")) for pair in shown.items() for day in days]
+    return spark.createDataFrame(runs, "site_id STRING, sheet_id STRING, zone STRING, as_of TIMESTAMP")
+
+
+def test_listings_are_not_shuffled_once_per_run(spark, spark_settings, capsys):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = frame(spark, "sheet_rows", sheet("s", listing(), listing("Friday")))
+    meetings = schedule.repeated_schedules(site_runs(spark, {"a": "s"}, ["2024-01-17", "2024-01-20"]), rows)
+    assert not re.search(r"Exchange\nInput .*next_occurrence", plan_of(meetings, capsys))
+    assert [row[2] for row in rows_of(meetings, "as_of", "position", "row_idx")] == [4, 3, 3, 4]
+
+
+@pytest.mark.parametrize("long_from", [12, 1000])
+def test_heavy_and_light_sheets_are_ordered_alike_through_a_clock_change(spark, monkeypatch, long_from):
+    monkeypatch.setattr(schedule, "TASK_MEETINGS", 30)
+    monkeypatch.setattr(sites, "LONG_SHEET_ROWS", long_from)
+    listings = [listing("Sunday", time) for time in ("13:00 PM", "3:30 AM", "2:30 AM", "3:00 AM")]
+    sheets = sheet("light", *listings) + sheet("shared", *listings) * 2 + sheet("long", *listings, *[[]] * 5)
+    rows = frame(spark, "sheet_rows", sheets)
+    shown = {"a": "light", "b": "shared", "c": "shared", "d": "long"}
+    marked = sites.mark_long(site_runs(spark, shown, ["2024-03-01", "2024-03-08"]), rows)
+    found = rows_of(schedule.repeated_schedules(marked, rows), "site_id", "as_of", "position", "row_idx")
+    assert [row[2:] for row in found] == [*enumerate([5, 6, 4, 3], 1), *enumerate([6, 4, 5, 3], 1)] * 4
+
+
 def test_staged_frames_go_to_the_shared_folder_and_can_be_freed(spark):
     with temporary_stages(spark):
         file = Path(staged(spark.range(1)).inputFiles()[0].removeprefix("file://"))

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from weekboard.functions import records
 from weekboard.functions.cells import CELLS
 from weekboard.functions.instants import MINUTE, WEEK, floor_div, from_wall, plus_seconds, week_start
+from weekboard.operators.joins import join_skewed
 from weekboard.operators.listings import LISTING_KEY, accepted_listings, listing_rows
 from weekboard.operators.ordering import number_rows
-from weekboard.operators.sites import attach_site, attach_site_once, mark_long
+from weekboard.operators.sites import attach_site, attach_site_once, mark_long, with_sheet
+from weekboard.scratch import staged
+from weekboard.session import task_count
 from weekboard.settings import DEFAULT_RULES, Rules
 
 # The cells that a meeting record is made of, besides its day and time.
@@ -37,6 +40,9 @@ SCHEDULE_FIELDS = (
 # A long schedule is sorted start by start, and a crowded start in blocks of this many row indexes.
 SLICE_ROWS = 50_000
 
+# About this many meetings of repeated schedules are made and sorted by one task.
+TASK_MEETINGS = 500_000
+
 _SCHEDULE_CELLS = ("title", "join_url", "contact")
 _AFTER_ALL_STARTS = 2**63 - 1
 
@@ -158,12 +164,43 @@ def weekly_schedule(sites: DataFrame, rows: DataFrame, rules: Rules = DEFAULT_RU
     return described.select("site_id", "position", "row_idx", *SCHEDULE_FIELDS)
 
 
+def _sheet_loads(marked_sites: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per sheet shown: the most meetings it can give (``load``), and whether it ``is_heavy`` for one task."""
+    is_long = F.col("is_long") if "is_long" in marked_sites.columns else F.lit(False)
+    shown = marked_sites.groupBy("sheet_id").agg(F.count("*").alias("times"), F.max(is_long).alias("is_long"))
+    load = F.col("count") * F.col("times")
+    is_heavy = F.col("is_long") | (load > TASK_MEETINGS)
+    sized = rows.groupBy("sheet_id").count().join(shown, "sheet_id")
+    return sized.select("sheet_id", load.alias("load"), is_heavy.alias("is_heavy"))
+
+
 def repeated_schedules(marked_sites: DataFrame, rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The weekly schedules of sites that appear once for each of several ``as_of``, after ``mark_long``.
 
-    Listings lose their repeats and are classified before they are multiplied by the runs.
+    Listings lose their repeats and are classified before they are multiplied by the runs. The task that
+    multiplies a sheet also orders its schedules, so a listing is shuffled per sheet rather than per run.
+    Only a sheet that is too heavy for one task has its meetings shuffled.
     """
-    listings = accepted_listings(rows, "week_minute", *_SCHEDULE_CELLS, rules=rules)
-    timeless = (name for name in SCHEDULE_FIELDS if name != "next_occurrence")
-    attach = partial(attach_site, with_fields(listings, *timeless, rules=rules))
-    return order_schedule(_placed(marked_sites, attach, rules), schedule=("site_id", "as_of"))
+    loads = staged(_sheet_loads(marked_sites, rows))
+    heavy = staged(loads.where("is_heavy").select("sheet_id"))
+    # Adaptive execution would size the tasks by what they read, not by the multiple that they make.
+    light_load = loads.where("NOT is_heavy").agg(F.sum("load")).first()[0] or 0
+    tasks = task_count(rows.sparkSession, light_load, TASK_MEETINGS)
+
+    def light(frame: DataFrame) -> DataFrame:
+        return join_skewed(frame, heavy, ["sheet_id"], "left_anti").repartition(tasks, "sheet_id")
+
+    def classified(some_rows: DataFrame) -> DataFrame:
+        listings = accepted_listings(some_rows, "week_minute", *_SCHEDULE_CELLS, rules=rules)
+        timeless = (name for name in SCHEDULE_FIELDS if name != "next_occurrence")
+        return with_fields(listings, *timeless, rules=rules)
+
+    light_sites = light(marked_sites.drop("is_long", "last_block"))
+    placed = _placed(light_sites, partial(classified(light(rows)).join, on="sheet_id"), rules)
+    in_place = order_schedule(placed, schedule=("site_id", "as_of", "sheet_id"))
+    if heavy.isEmpty():
+        return in_place
+    attach = partial(attach_site, classified(with_sheet(rows, heavy)))
+    placed = _placed(with_sheet(marked_sites, heavy), attach, rules)
+    spread = order_schedule(placed, schedule=("site_id", "as_of"))
+    return in_place.unionByName(spread.select(*in_place.columns))

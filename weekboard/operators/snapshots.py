@@ -66,7 +66,8 @@ def edition_rows(rows: DataFrame, snapshots: DataFrame, wanted: DataFrame) -> Da
 
     A null snapshot stands for the sheet as downloaded. Repeated deliveries go before grids are unfolded.
     """
-    used = snapshots.join(wanted.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
+    # Stored apart, the ids have a known size, so Spark can broadcast them and shuffle no unwanted grid.
+    used = snapshots.join(staged(wanted.select("snapshot_id").distinct()), "snapshot_id", "left_semi")
     used = staged(grid_rows(used.dropDuplicates(["snapshot_id"])).select(*ROW_COLUMNS, "snapshot_id"))
     editions = rows.unionByName(used, allowMissingColumns=True)
     return editions.withColumn("sheet_id", edition()).select(*ROW_COLUMNS)

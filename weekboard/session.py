@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,12 @@ def lasting_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS))
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks share these rows so that none gets much more than asked, and no core is left idle."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows / (cores * rows_per_task)))
+
+
 def build_session(name: str = "weekboard", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and resources come from ``spark-submit`` or ``extra``."""
     settings = {**_SETTINGS, **(extra or {})}

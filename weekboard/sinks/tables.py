@@ -252,7 +252,7 @@ class Archive(_ParquetCommits):
         """Make these rows the content of these dates, and return them as stored."""
 
         def write(location: str) -> dict:
-            rows.write.partitionBy("run_date").parquet(location)
+            rows.write.partitionBy("run_date").parquet(location, compression="zstd")
             named = {day.isoformat(): location.rpartition("/")[2] for day in dates}
             return {"owners": self.last().get("owners", {}) | named}
 
