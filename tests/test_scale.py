@@ -100,6 +100,17 @@ def test_heavy_and_light_sheets_are_ordered_alike_through_a_clock_change(spark,
     assert [row[2:] for row in found] == [*enumerate([5, 6, 4, 3], 1), *enumerate([6, 4, 5, 3], 1)] * 4
 
 
+def test_more_rows_give_more_joining_tasks_not_larger_ones(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(sites, "TASK_ROWS", 100)
+    shown = site_runs(spark, {"a": "s"}, ["2024-01-17"] * 2)
+    for size in (400, 2000):
+        rows = frame(spark, "sheet_rows", sheet("s", *[listing()] * size) * 2)
+        meetings = schedule.dated_meetings(shown, rows, "title")
+        shares = [share for _, share in rows_of(meetings.groupBy(F.spark_partition_id()).count())]
+        assert sum(shares) == size
+        assert max(shares) <= 200
+
+
 def test_staged_frames_go_to_the_shared_folder_and_can_be_freed(spark):
     with temporary_stages(spark):
         file = Path(staged(spark.range(1)).inputFiles()[0].removeprefix("file://"))

@@ -17,7 +17,7 @@ from weekboard.functions.instants import MINUTE, WEEK, floor_div, from_wall, plu
 from weekboard.operators.joins import join_skewed
 from weekboard.operators.listings import LISTING_KEY, accepted_listings, listing_rows
 from weekboard.operators.ordering import number_rows
-from weekboard.operators.sites import attach_site, attach_site_once, mark_long, with_sheet
+from weekboard.operators.sites import attach_site, attach_site_once, mark_long, tasks_for, with_sheet
 from weekboard.scratch import staged
 from weekboard.session import task_count
 from weekboard.settings import DEFAULT_RULES, Rules
@@ -79,7 +79,7 @@ def place_listings(
     """The ``site_meetings`` of sites that have been through ``mark_long``."""
     if "is_long" in marked_sites.columns:
         listings = listing_rows(rows, rules).where("accepted").select(*LISTING_KEY, "week_minute", *fields)
-        return _placed(marked_sites, partial(attach_site_once, listings), rules)
+        return _placed(marked_sites, partial(attach_site_once, listings, tasks=tasks_for(rows)), rules)
     listings = accepted_listings(rows, "week_minute", *fields, rules=rules)
     return _placed(marked_sites, partial(attach_site, listings), rules)
 

@@ -11,11 +11,15 @@ from weekboard.functions.instants import floor_div, instant
 from weekboard.functions.zones import usable_zone
 from weekboard.operators.joins import join_skewed
 from weekboard.scratch import staged
+from weekboard.session import task_count
 from weekboard.settings import DEFAULT_RULES, Rules
 
 # A sheet is joined and sorted in one piece only if it is proven to be shorter than this.
 LONG_SHEET_ROWS = 20_000
 
+# Where some sheets are long, one task joins and sorts about this many rows.
+TASK_ROWS = 200_000
+
 _MOST_SALTS = 8192
 _BLOCK_KEY = ["sheet_id", "salt"]
 
@@ -74,13 +78,23 @@ def attach_site(listings: DataFrame, sites: DataFrame) -> DataFrame:
     return join_skewed(*_salted(listings, sites), _BLOCK_KEY).drop("salt")
 
 
-def attach_site_once(listings: DataFrame, sites: DataFrame) -> DataFrame:
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks share these sheet rows, so that a larger input gives more tasks, not larger ones."""
+    return task_count(rows.sparkSession, rows.count(), TASK_ROWS)
+
+
+def attach_site_once(listings: DataFrame, sites: DataFrame, tasks: int) -> DataFrame:
     """``attach_site`` for listings that still hold repeats, and sites among which some are long.
 
-    Copies of a row meet in the join's own partitions, so removing them takes no further shuffle.
+    Copies of a row meet in the join's own partitions, so removing them takes no further shuffle. They go
+    before the join, which can then use the same sort.
     """
+
+    def once_each(side: DataFrame, key: str) -> DataFrame:
+        return side.repartition(tasks, *_BLOCK_KEY).dropDuplicates([*_BLOCK_KEY, key])
+
     salted, copies = _salted(listings, sites)
-    return salted.join(copies, _BLOCK_KEY).dropDuplicates([*_BLOCK_KEY, "site_id", "row_idx"]).drop("salt")
+    return once_each(salted, "row_idx").join(once_each(copies, "site_id"), _BLOCK_KEY).drop("salt")
 
 
 def _salted(listings: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
