@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from tests.support import data_dir, frame, listing, rows_of, sheet, utc
 from weekboard.catalog import JOBS
 from weekboard.operators import schedule, sites
+from weekboard.operators.changes import schedule_stats
 from weekboard.operators.joins import join_skewed
 from weekboard.operators.ordering import best_before, number_rows, range_slices
 from weekboard.scratch import staged, temporary_stages
+from weekboard.sinks.assembly import DOCUMENT
+from weekboard.sinks.store import write_schedules
 
 
 def plan_of(result, capsys, mode: str = "formatted") -> str:
@@ -111,6 +114,31 @@ def test_more_rows_give_more_joining_tasks_not_larger_ones(spark, tiny_slices, m
         assert max(shares) <= 200
 
 
+def test_fingerprints_of_long_schedules_read_the_cells_once(spark, tiny_slices, capsys):
+    rows = frame(spark, "sheet_rows", sheet("s", *[listing()] * 50))
+    stats = schedule_stats(site_runs(spark, {"a": "s"}, ["2024-01-17"]), staged(rows))
+    assert len(re.findall("ReadSchema: .*cells", plan_of(stats, capsys))) <= 1
+    assert rows_of(stats, "site_id", "meeting_count") == [("a", 50)]
+
+
+def test_writers_get_even_shares_and_no_null_lists(spark, tiny_slices, monkeypatch, tmp_path):
+    rows, handed = frame(spark, "sheet_rows", sheet("s", *[listing()] * 195)), []
+    map_in_arrow = type(rows).mapInArrow
+
+    def watched(pieces, *arguments):
+        handed.append(pieces)
+        return map_in_arrow(pieces, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", watched)
+    monkeypatch.setattr(sites, "TASK_ROWS", 20)
+    shown = site_runs(spark, {"a": "s"}, ["2024-01-17"])
+    receipts = write_schedules(shown, rows, str(tmp_path / "public"), [DOCUMENT])
+    assert rows_of(receipts, "file_name", "meeting_count") == [("a.json", 195)]
+    assert handed[0].where("locked IS NULL").isEmpty()
+    assert handed[0].rdd.getNumPartitions() == 10
+    assert [path.name for path in tmp_path.rglob("*")] == ["public", "a.json"]
+
+
 def test_staged_frames_go_to_the_shared_folder_and_can_be_freed(spark):
     with temporary_stages(spark):
         file = Path(staged(spark.range(1)).inputFiles()[0].removeprefix("file://"))

@@ -33,8 +33,11 @@ def schedule_stats(sites: DataFrame, rows: DataFrame, rules: Rules = DEFAULT_RUL
     to one hash in the scan, and no task sees a long schedule whole.
     """
     shown = [F.coalesce("title", F.lit(UNTITLED)), *map(F.col, schedule.RECORD_CELLS[1:])]
-    meetings = schedule.ordered_meetings(sites, rows, cells_hash(shown).alias("shown"), rules=rules)
-    stats = meetings.groupBy("site_id").agg(
+    meetings = schedule.site_meetings(sites, rows, cells_hash(shown).alias("shown"), rules=rules)
+    if "is_long" in meetings.columns:
+        # Long schedules are read twice to be numbered, which must not parse and join all rows twice.
+        meetings = staged(meetings.select("site_id", "is_long", "next_occurrence", "row_idx", "shown"))
+    stats = schedule.order_schedule(meetings).groupBy("site_id").agg(
         F.count("*").alias("meeting_count"), *_combined("position", "shown", "next_occurrence")
     )
     every_site = sites.select("site_id").join(stats, "site_id", "left").fillna(0, ["meeting_count"])

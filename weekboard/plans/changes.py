@@ -103,7 +103,9 @@ def publish_changed_only(
     if changed.isEmpty():
         receipts = store.manifest.read().limit(0)
     else:
-        their_rows = rows_shown_by(replace_sheets(rows, latest), changed)
+        # Both sources are narrowed first, so the rows of unchanged sheets needn't be shuffled.
+        unsaved = staged(without_sheets(sheet_ids(changed), latest))
+        their_rows = staged(replace_sheets(rows_shown_by(rows, unsaved), rows_shown_by(latest, changed)))
         receipts = store.publish(changed, their_rows, templates, rules)
         store.invalidate(receipts)
         remember(changed, receipts)

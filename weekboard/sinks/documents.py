@@ -18,7 +18,7 @@ from __future__ import annotations
 import errno
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -68,6 +68,11 @@ class _Writer:
     staging: str
     kinds: tuple[FileKind, ...]
 
+    @cached_property
+    def _drafts(self) -> str:
+        """This task's own folder for unfinished files. In a shared one, tasks would queue for its lock."""
+        return storage.WorkFolder(self.staging, "drafts").location
+
     def write_whole_sites(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(self._batch_notes(batch)), _NOTE)
@@ -109,7 +114,7 @@ class _Writer:
             if name in (site["locked"] or ()):
                 raise PermissionError(errno.EPERM, "the store has locked this file", name)
             location = storage.join(self.folder, name)
-            return assembly.write_file(location, kind, Frame(**site["frame"]), meetings, self.staging)
+            return assembly.write_file(location, kind, Frame(**site["frame"]), meetings, self._drafts)
 
         for kind in self.kinds:
             name = site["site_id"] + kind.suffix
@@ -156,6 +161,7 @@ def write_site_files(
     folder: str,
     kinds: Sequence[FileKind],
     marker: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Write ``<site_id><suffix>`` for each site and kind, in the order of ``kinds``.
 
@@ -169,6 +175,7 @@ def write_site_files(
         folder: Where the files go. Work in progress is kept beside it, not in it.
         kinds: The files that each site gets.
         marker: The text in a template that the schedule replaces.
+        tasks: How many tasks write. By default, adaptive execution decides from the shuffled bytes.
 
     Returns:
         One stored receipt per file tried, whose ``modified_at`` is the site's ``as_of``. A refused
@@ -185,13 +192,16 @@ def write_site_files(
         locked.alias("locked"),
     )
     sequence = ["site_id", "section", *order]
+    ranges = sequence if tasks is None else [tasks, *sequence]
     pieces = (
         meetings.withColumn("section", F.lit(_MEETING))
         .unionByName(edges, allowMissingColumns=True)
-        .repartitionByRange(*sequence)
+        .repartitionByRange(*ranges)
         .sortWithinPartitions(*sequence)
         .withColumn("sequence", F.monotonically_increasing_id())
         .transform(serialise)
+        # Handing a run of null lists to Arrow takes time quadratic in its length; empty lists don't.
+        .withColumn("locked", F.coalesce("locked", F.array()))
         .select(*_SITE_COLUMNS, "section", "json_text")
     )
     folder = storage.absolute(folder)

@@ -16,7 +16,7 @@ from weekboard.concurrency import together
 from weekboard.functions.instants import instant
 from weekboard.operators import schedule
 from weekboard.operators.programmes import merged_records, merged_ties
-from weekboard.operators.sites import pair_templates
+from weekboard.operators.sites import pair_templates, tasks_for
 from weekboard.scratch import staged
 from weekboard.settings import DEFAULT_RULES, Rules
 from weekboard.shipping import ship_package
@@ -45,17 +45,19 @@ def write_schedules(
     """Build the sites' schedules from sheet rows and any one-off sessions, and ``write_site_files``."""
     if sessions is None:
         meetings = schedule.site_meetings(sites, rows, *schedule.RECORD_CELLS, rules=rules)
-        meetings = meetings.select("site_id", "next_occurrence", "row_idx", *schedule.RECORD_CELLS)
-        ties = ["row_idx"]
+        columns, ties = ["site_id", "next_occurrence", "row_idx", *schedule.RECORD_CELLS], ["row_idx"]
     else:
-        meetings, ties = merged_records(sites, rows, sessions, rules), merged_ties()
+        meetings, columns, ties = merged_records(sites, rows, sessions, rules), ["*"], merged_ties()
+    # A large input is cut by rows. Cut by bytes, it gives a few long tasks that leave cores idle.
+    tasks = tasks_for(rows) if "is_long" in meetings.columns else None
 
     def serialise(ordered: DataFrame) -> DataFrame:
         return schedule.with_json(schedule.as_records(ordered, rules) if sessions is None else ordered)
 
     framed = sites if templates is None else pair_templates(sites, templates)
     order = [F.asc_nulls_last("next_occurrence"), *ties]
-    return write_site_files(framed, meetings, order, serialise, folder, kinds, rules.marker)
+    meetings = meetings.select(*columns)
+    return write_site_files(framed, meetings, order, serialise, folder, kinds, rules.marker, tasks)
 
 
 def cache_path() -> Column:
