@@ -11,13 +11,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, frame, listing, rows_of, sheet, utc
+from tests.support import data_dir, frame, grid, listing, rows_of, sheet, utc
 from weekboard.catalog import JOBS
+from weekboard.functions.grids import content_fingerprint
 from weekboard.operators import schedule, sites
-from weekboard.operators.changes import schedule_stats
+from weekboard.operators.changes import content_fingerprints, schedule_stats
 from weekboard.operators.joins import join_skewed
 from weekboard.operators.ordering import best_before, number_rows, range_slices
 from weekboard.scratch import staged, temporary_stages
+from weekboard.settings import DEFAULT_RULES
 from weekboard.sinks.assembly import DOCUMENT
 from weekboard.sinks.store import write_schedules
 
@@ -139,6 +141,17 @@ def test_writers_get_even_shares_and_no_null_lists(spark, tiny_slices, monkeypat
     assert [path.name for path in tmp_path.rglob("*")] == ["public", "a.json"]
 
 
+def test_a_grid_is_checked_once_and_gets_the_fingerprint_of_its_rows(spark, capsys):
+    sheets = {"some": [listing(), listing("Someday"), listing("Friday"), listing()], "none": []}
+    saved = utc("2024-01-18T00:00")
+    grids = [(1, name, saved, saved, None, grid(*listings)) for name, listings in sheets.items()]
+    snapshots = staged(frame(spark, "sheet_snapshots", grids))
+    contents = snapshots.select("sheet_id", content_fingerprint(DEFAULT_RULES).alias("content"))
+    assert plan_of(contents, capsys).count("RLIKE") == 1
+    rows = frame(spark, "sheet_rows", [row for name in sheets for row in sheet(name, *sheets[name])])
+    assert rows_of(contents) == rows_of(content_fingerprints(rows, snapshots.limit(0)))
+
+
 def test_staged_frames_go_to_the_shared_folder_and_can_be_freed(spark):
     with temporary_stages(spark):
         file = Path(staged(spark.range(1)).inputFiles()[0].removeprefix("file://"))

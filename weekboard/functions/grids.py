@@ -67,14 +67,15 @@ def cells_hash(cells: Iterable[Column]) -> Column:
 def content_fingerprint(rules: Rules) -> Column:
     """The ``fingerprint`` of a grid's accepted listings, which a sheet's separate rows can match."""
 
-    def half(number: int) -> Column:
-        def hashed(row: Column, index: Column) -> Column:
-            return place_hashes(index.cast("long") + 1, cells_hash(map(cells_of(row), CELLS)))[number]
-
-        hashes = F.transform(_accepted(rules), hashed)
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, each: total.bitwiseXOR(each))
-
-    return fingerprint(map(half, range(2)))
+    def add(so_far: Column, shown: Column) -> Column:
+        """Take one more listing into a list of the count and the two halves."""
+        place = so_far[0] + 1
+        first, second = place_hashes(place, shown)
+        return F.array(place, so_far[1].bitwiseXOR(first), so_far[2].bitwiseXOR(second))
+
+    hashes = F.transform(_accepted(rules), lambda row: cells_hash(map(cells_of(row), CELLS)))
+    empty = F.lit([0, 0, 0]).cast("array<long>")
+    return F.aggregate(F.coalesce(hashes, F.array()), empty, add, lambda end: fingerprint([end[1], end[2]]))
 
 
 @cache

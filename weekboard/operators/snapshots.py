@@ -58,7 +58,8 @@ def without_sheets(rows: DataFrame, sheets: DataFrame) -> DataFrame:
 
 def edition() -> Column:
     """A sheet id for one state of a sheet, so that all states can be scheduled side by side."""
-    return F.format_string("%s:%s", "snapshot_id", "sheet_id")
+    parts = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in ("snapshot_id", "sheet_id"))
+    return F.concat_ws(":", *parts)
 
 
 def edition_rows(rows: DataFrame, snapshots: DataFrame, wanted: DataFrame) -> DataFrame:
