@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 import re
 import tempfile
@@ -17,6 +18,7 @@ from weekboard.functions.grids import content_fingerprint
 from weekboard.operators import schedule, sites
 from weekboard.operators.changes import content_fingerprints, schedule_stats
 from weekboard.operators.joins import join_skewed
+from weekboard.operators.layout import split_by_load
 from weekboard.operators.ordering import best_before, number_rows, range_slices
 from weekboard.scratch import staged, temporary_stages
 from weekboard.settings import DEFAULT_RULES
@@ -141,6 +143,85 @@ def test_writers_get_even_shares_and_no_null_lists(spark, tiny_slices, monkeypat
     assert [path.name for path in tmp_path.rglob("*")] == ["public", "a.json"]
 
 
+@pytest.fixture
+def writing_steps(spark, monkeypatch) -> list:
+    """The frames that Python tasks produce during the test, in order."""
+    steps, frame_type = [], type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def watched(pieces, *arguments):
+        steps.append(map_in_arrow(pieces, *arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    return steps
+
+
+def titles_in(folder: Path) -> dict[str, list[str]]:
+    documents = {path.stem: json.loads(path.read_text()) for path in folder.iterdir()}
+    return {site: [meeting["name"] for meeting in each["meetings"]] for site, each in documents.items()}
+
+
+@pytest.mark.parametrize("longest", [5, 50])
+def test_short_sheets_are_shuffled_once_on_the_way_to_their_files(
+    spark, tiny_slices, spark_settings, writing_steps, tmp_path, capsys, longest
+):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = staged(frame(spark, "sheet_rows", sheet("s", listing()) * 2 + sheet("t", *[listing()] * longest)))
+    shown = site_runs(spark, {"a": "s", "b": "s", "c": "t"}, ["2024-01-17"])
+    receipts = write_schedules(shown, rows, str(tmp_path / "public"), [DOCUMENT])
+    assert rows_of(receipts, "site_id", "meeting_count") == [("a", 1), ("b", 1), ("c", longest)]
+    plan = plan_of(writing_steps[-1], capsys)
+    assert len(re.findall(r"Exchange\nInput .*row_idx.*notes", plan)) == 1
+    assert "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize("literal_ids", [2, 1000])
+def test_long_repeated_and_widely_shown_sheets_are_spread(spark, tiny_slices, monkeypatch, literal_ids):
+    monkeypatch.setattr("weekboard.operators.layout._MOST_LITERAL_IDS", literal_ids)
+    monkeypatch.setattr(sites, "TASK_ROWS", 4)
+    small = [row for name in ("small", "shared", *["repeated"] * 4) for row in sheet(name, listing())]
+    long = [row for name in ("long", "unused") for row in sheet(name, *[listing()] * 20)]
+    shown = {"a": "small", "b": "long", "c": "repeated"} | dict.fromkeys("defg", "shared")
+    rows = frame(spark, "sheet_rows", small + long)
+    spread, (whole_sites, whole_rows, layout) = split_by_load(site_runs(spark, shown, ["2024-01-17"]), rows)
+    assert rows_of(spread[0], "site_id") == [(site,) for site in "bcdefg"]
+    assert rows_of(spread[1]) == rows_of(rows.where("sheet_id != 'small'"))
+    assert rows_of(whole_sites, "site_id") == [("a",)]
+    assert rows_of(whole_rows, "sheet_id") == [("small",)] * 6
+    assert layout.tasks == 6
+
+
+@pytest.mark.parametrize("union_keeps_partitions", ["true", "false"])
+def test_odd_sites_and_rows_give_one_ordered_file_per_id(
+    spark, spark_settings, tmp_path, union_keeps_partitions
+):
+    spark_settings({"spark.sql.unionOutputPartitioning": union_keeps_partitions})
+    numbers = [str(number) for number in range(120)]
+    rows = [
+        *sheet("early", listing("Thursday", title=None), listing("Saturday", title="Third")) * 2,
+        *sheet("late", listing("Friday", "13:00 PM", "Undated"), None, [], listing("Friday", title="Second")),
+        *sheet("torn", listing("Friday", title="One")),
+        *sheet("torn", listing("Sunday", title="Other")),
+        *sheet("batches", *(listing(title=number) for number in numbers)),
+        *sheet(None, listing()),
+        ("early", None, None, listing()),
+    ]
+    shown = {"twice": "early", "once": "late", "torn": "torn", "many": "batches", "bare": "-", "none": None}
+    registry = site_runs(spark, shown, ["2024-01-17"])
+    registry = registry.union(site_runs(spark, {"twice": "late"}, ["2024-01-17"]))
+    receipts = write_schedules(registry, frame(spark, "sheet_rows", rows), str(tmp_path / "out"), [DOCUMENT])
+    assert rows_of(receipts, "site_id") == [(site,) for site in sorted(shown)]
+    assert titles_in(tmp_path / "out") == {
+        "twice": ["<Untitled Meeting>", "Second", "Third", "Undated"],
+        "once": ["Second", "Undated"],
+        "torn": ["One", "Other"],
+        "many": numbers,
+        "bare": [],
+        "none": [],
+    }
+
+
 def test_a_grid_is_checked_once_and_gets_the_fingerprint_of_its_rows(spark, capsys):
     sheets = {"some": [listing(), listing("Someday"), listing("Friday"), listing()], "none": []}
     saved = utc("2024-01-18T00:00")

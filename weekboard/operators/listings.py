Shuffle a small sheet's listings once in publish_gzip

Symptom: publish_gzip wrote 199 MB of shuffle and read 299 MB for 47 MB of input.
Evidence: Every listing's cells were shuffled by sheet to meet their site (92 MB) and again by range to be ordered (89 MB); sampling the ranges read and joined the first shuffle a second time.
Fix: Sheets are measured once. One task now dedupes, joins, sorts and writes a small sheet after a single shuffle; only long or widely shown sheets, and repeated site ids, are still range-partitioned. All jobs that publish weekly schedules share this writer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 839 -> 790 s, shuffle 1.99 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.09 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 109 -> 252 MB; at 6 GB of input CPU 3176 -> 3082 s, shuffle 11.97 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 6.56 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 706 -> 649 s, shuffle 1.99 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.10 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 109 -> 252 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekboard.functions import recurrence
@@ -72,13 +72,18 @@ def listing_rows(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return read_cells(trim_margins(rows, rules), rules)
 
 
-def _once_each(listings: DataFrame, *fields: Column | str) -> DataFrame:
+def _once_each(listings: DataFrame, *fields: Column | str, sheet_tasks: int | None = None) -> DataFrame:
     """Remove repeats. The parsed numbers ride along as aggregates instead of being compared.
 
     That keeps later filters on them from being pushed down with a second copy of the parsing.
     """
     narrow = listings.select(*LISTING_KEY, *fields)
-    return narrow.dropDuplicates([name for name in narrow.columns if name not in _start_time()])
+    compared = [name for name in narrow.columns if name not in _start_time()]
+    if sheet_tasks is None:
+        return narrow.dropDuplicates(compared)
+    # A window shares its sort with a later join by sheet, where an aggregate would add two hash tables.
+    copy = F.row_number().over(Window.partitionBy(*compared).orderBy("row_idx"))
+    return narrow.repartition(sheet_tasks, "sheet_id").withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
 def all_listings(rows: DataFrame, *fields: Column | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -87,10 +92,13 @@ def all_listings(rows: DataFrame, *fields: Column | str, rules: Rules = DEFAULT_
 
 
 def accepted_listings(
-    rows: DataFrame, *fields: Column | str, rules: Rules = DEFAULT_RULES
+    rows: DataFrame, *fields: Column | str, rules: Rules = DEFAULT_RULES, sheet_tasks: int | None = None
 ) -> DataFrame:
-    """One row per listing with a start time, a way to connect and a weekday: key and ``fields``."""
-    return _once_each(listing_rows(rows, rules).where("accepted"), *fields)
+    """One row per listing with a start time, a way to connect and a weekday: key and ``fields``.
+
+    With ``sheet_tasks``, they come partitioned by sheet over that many tasks, so no sheet should be large.
+    """
+    return _once_each(listing_rows(rows, rules).where("accepted"), *fields, sheet_tasks=sheet_tasks)
 
 
 def rejected_listings(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

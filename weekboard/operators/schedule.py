@@ -15,6 +15,7 @@ from weekboard.functions import records
 from weekboard.functions.cells import CELLS
 from weekboard.functions.instants import MINUTE, WEEK, floor_div, from_wall, plus_seconds, week_start
 from weekboard.operators.joins import join_skewed
+from weekboard.operators.layout import Layout
 from weekboard.operators.listings import LISTING_KEY, accepted_listings, listing_rows
 from weekboard.operators.ordering import number_rows
 from weekboard.operators.sites import attach_site, attach_site_once, mark_long, tasks_for, with_sheet
@@ -74,21 +75,35 @@ def _placed(sites: DataFrame, attach: Callable[[DataFrame], DataFrame], rules: R
 
 
 def place_listings(
-    marked_sites: DataFrame, rows: DataFrame, *fields: Column | str, rules: Rules = DEFAULT_RULES
+    marked_sites: DataFrame,
+    rows: DataFrame,
+    *fields: Column | str,
+    rules: Rules = DEFAULT_RULES,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """The ``site_meetings`` of sites that have been through ``mark_long``."""
     if "is_long" in marked_sites.columns:
         listings = listing_rows(rows, rules).where("accepted").select(*LISTING_KEY, "week_minute", *fields)
-        return _placed(marked_sites, partial(attach_site_once, listings, tasks=tasks_for(rows)), rules)
-    listings = accepted_listings(rows, "week_minute", *fields, rules=rules)
-    return _placed(marked_sites, partial(attach_site, listings), rules)
+        tasks = layout.tasks if layout else tasks_for(rows)
+        return _placed(marked_sites, partial(attach_site_once, listings, tasks=tasks), rules)
+    sheet_tasks = layout.tasks if layout and layout.by_sheet else None
+    listings = accepted_listings(rows, "week_minute", *fields, rules=rules, sheet_tasks=sheet_tasks)
+    return _placed(marked_sites, partial(attach_site, listings, sheet_tasks=sheet_tasks), rules)
 
 
 def site_meetings(
-    sites: DataFrame, rows: DataFrame, *fields: Column | str, rules: Rules = DEFAULT_RULES
+    sites: DataFrame,
+    rows: DataFrame,
+    *fields: Column | str,
+    rules: Rules = DEFAULT_RULES,
+    layout: Layout | None = None,
 ) -> DataFrame:
-    """One row per site and accepted listing, with ``fields``. A time out of range has a null start."""
-    return place_listings(mark_long(sites, rows), rows, *fields, rules=rules)
+    """One row per site and accepted listing, with ``fields``. A time out of range has a null start.
+
+    Given the ``layout`` of these sheets, the join follows it and the rows aren't measured again.
+    """
+    marked_sites = mark_long(sites, layout.last_rows if layout else rows)
+    return place_listings(marked_sites, rows, *fields, rules=rules, layout=layout)
 
 
 def dated_meetings(

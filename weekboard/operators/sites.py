@@ -28,6 +28,11 @@ def _row_block() -> Column:
     return floor_div(F.col("row_idx"), LONG_SHEET_ROWS)
 
 
+def is_long_sheet(length: Column) -> Column:
+    """Whether a sheet of this many rows is too long to be joined and sorted in one piece."""
+    return length >= LONG_SHEET_ROWS
+
+
 def names_a_file(site_id: Column) -> Column:
     """Whether the id is not empty and has no slash or backslash. The store may still refuse the name."""
     return site_id.rlike(r"^[^/\\]+\z")
@@ -67,20 +72,27 @@ def mark_long(sites: DataFrame, rows: DataFrame, crowded: DataFrame | None = Non
     return short_sites.unionByName(long_sites.withColumn("is_long", F.lit(True)))
 
 
-def attach_site(listings: DataFrame, sites: DataFrame) -> DataFrame:
+def attach_site(listings: DataFrame, sites: DataFrame, sheet_tasks: int | None = None) -> DataFrame:
     """One row per listing, or summary of a sheet, and site that shows the sheet.
 
     If ``mark_long`` has found long sheets, the join is salted by block of rows. Only their sites are
-    repeated, once per block, since a short sheet lies wholly in the first.
+    repeated, once per block, since a short sheet lies wholly in the first. Listings that are already
+    partitioned by sheet over ``sheet_tasks`` stay where they are.
     """
+    if sheet_tasks is not None:
+        return listings.join(sites.repartition(sheet_tasks, "sheet_id"), "sheet_id")
     if "last_block" not in sites.columns:
         return join_skewed(listings, sites, ["sheet_id"])
     return join_skewed(*_salted(listings, sites), _BLOCK_KEY).drop("salt")
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """How many tasks share these sheet rows, so that a larger input gives more tasks, not larger ones."""
-    return task_count(rows.sparkSession, rows.count(), TASK_ROWS)
+def tasks_for(rows: DataFrame, weight: Column | None = None) -> int:
+    """How many tasks share these sheet rows, so that a larger input gives more tasks, not larger ones.
+
+    A row of a summary stands for as many as its ``weight`` says.
+    """
+    total = rows.count() if weight is None else rows.agg(F.sum(weight)).first()[0]
+    return task_count(rows.sparkSession, total or 0, TASK_ROWS)
 
 
 def attach_site_once(listings: DataFrame, sites: DataFrame, tasks: int) -> DataFrame:

@@ -199,7 +199,8 @@ def publish_gzip(
     sites, rows = read_sites_and_rows(spark, input_dir, as_of, rules)
     sites = with_sheet(sites.where(names_a_file(F.col("site_id"))), sheet_ids(rows))
     output = output_folder(spark, output_dir)
-    receipts = write_schedules(sites, rows, storage.join(output, folder), [GZIPPED_DOCUMENT], rules=rules)
+    ready = staged(sites.select("site_id", "sheet_id", "zone", "as_of"))
+    receipts = write_schedules(ready, rows, storage.join(output, folder), [GZIPPED_DOCUMENT], rules=rules)
     receipts = set_failures_aside(receipts, output)
     path = F.concat(F.lit(storage.join(folder, "")), "file_name").alias("path")
     return receipts.select(path, "site_id", *_SIZES, F.col("stored_bytes").alias("compressed_bytes"))

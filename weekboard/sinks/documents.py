@@ -9,6 +9,9 @@ row, and the sequence is range-partitioned. Tasks thus get equal shares however
    streamed into its files. A single file and its SHA-256 can only be produced front to back, so
    this copy is sequential; sorting, serialising and compressing have all been done in step 1.
 
+Sites that are known to be small needn't be range-partitioned. They are sorted and written by the task
+that already holds their meetings, which does both steps without a shuffle.
+
 Files are renamed into place and always get the same bytes, so any task can be repeated. A file that
 the store refuses ends the work on its own site only.
 """
@@ -82,6 +85,9 @@ class _Writer:
         while some := list(islice(receipts, _NOTES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, pa.schema(_RECEIPT))
 
+    def write_and_join(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return self.join_split_sites(self.write_whole_sites(batches))
+
     def _batch_notes(self, batch: pa.RecordBatch) -> Iterator[dict]:
         sections = batch["section"].to_numpy()
         texts = batch["json_text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -162,6 +168,7 @@ def write_site_files(
     kinds: Sequence[FileKind],
     marker: str,
     tasks: int | None = None,
+    by: str | None = None,
 ) -> DataFrame:
     """Write ``<site_id><suffix>`` for each site and kind, in the order of ``kinds``.
 
@@ -176,6 +183,8 @@ def write_site_files(
         kinds: The files that each site gets.
         marker: The text in a template that the schedule replaces.
         tasks: How many tasks write. By default, adaptive execution decides from the shuffled bytes.
+        by: A column of both frames that has one value per site, and few meetings per value. Each value
+            is written by one of the ``tasks``, and meetings that are partitioned so aren't shuffled.
 
     Returns:
         One stored receipt per file tried, whose ``modified_at`` is the site's ``as_of``. A refused
@@ -184,8 +193,11 @@ def write_site_files(
     ship_package(sites.sparkSession)
     template = F.col("template_html") if PAGE in kinds else F.lit(None).cast("string")
     locked = F.col("locked") if "locked" in sites.columns else F.lit(None).cast("array<string>")
+    key = ["site_id"]
+    if by is not None:
+        sites, key = sites.repartition(tasks, by), [by, "site_id"]
     edges = sites.withColumn("section", F.explode(F.lit([_OPENING, _CLOSING]))).select(
-        "site_id",
+        *key,
         "section",
         F.col("as_of").alias("modified_at"),
         F.when(F.col("section") == _OPENING, _frame(template, marker)).alias("frame"),
@@ -193,11 +205,11 @@ def write_site_files(
     )
     sequence = ["site_id", "section", *order]
     ranges = sequence if tasks is None else [tasks, *sequence]
+    rows = meetings.withColumn("section", F.lit(_MEETING)).unionByName(edges, allowMissingColumns=True)
+    # Spark leaves the hash shuffle out when both sides of the union are partitioned that way already.
+    rows = rows.repartitionByRange(*ranges) if by is None else rows.repartition(tasks, by)
     pieces = (
-        meetings.withColumn("section", F.lit(_MEETING))
-        .unionByName(edges, allowMissingColumns=True)
-        .repartitionByRange(*ranges)
-        .sortWithinPartitions(*sequence)
+        rows.sortWithinPartitions(*sequence)
         .withColumn("sequence", F.monotonically_increasing_id())
         .transform(serialise)
         # Handing a run of null lists to Arrow takes time quadratic in its length; empty lists don't.
@@ -208,11 +220,14 @@ def write_site_files(
     storage.make_folder(folder)
     # Notes are tiny but stand for much copying, so their partitions must not be merged by size.
     copiers = sites.sparkSession.sparkContext.defaultParallelism
+    receipt = from_arrow_schema(pa.schema(_RECEIPT))
     with storage.WorkFolder(storage.parent(folder), "_staging") as staging:
         writer = _Writer(folder, staging, tuple(kinds))
+        if by is not None:
+            return staged(pieces.mapInArrow(writer.write_and_join, receipt))
         return staged(
             pieces.mapInArrow(writer.write_whole_sites, from_arrow_schema(_NOTE))
             .repartition(copiers, "site_id")
             .sortWithinPartitions("site_id", "sequence")
-            .mapInArrow(writer.join_split_sites, from_arrow_schema(pa.schema(_RECEIPT)))
+            .mapInArrow(writer.join_split_sites, receipt)
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from weekboard import storage
 from weekboard.concurrency import together
 from weekboard.functions.instants import instant
 from weekboard.operators import schedule
+from weekboard.operators.layout import Layout, split_by_load
 from weekboard.operators.programmes import merged_records, merged_ties
 from weekboard.operators.sites import pair_templates, tasks_for
 from weekboard.scratch import staged
@@ -42,22 +43,32 @@ def write_schedules(
     sessions: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Build the sites' schedules from sheet rows and any one-off sessions, and ``write_site_files``."""
-    if sessions is None:
-        meetings = schedule.site_meetings(sites, rows, *schedule.RECORD_CELLS, rules=rules)
-        columns, ties = ["site_id", "next_occurrence", "row_idx", *schedule.RECORD_CELLS], ["row_idx"]
-    else:
-        meetings, columns, ties = merged_records(sites, rows, sessions, rules), ["*"], merged_ties()
-    # A large input is cut by rows. Cut by bytes, it gives a few long tasks that leave cores idle.
-    tasks = tasks_for(rows) if "is_long" in meetings.columns else None
+    """Build the sites' schedules from sheet rows and any one-off sessions, and ``write_site_files``.
+
+    The sites are read several times, so they should be stored already.
+    """
+    order = [F.asc_nulls_last("next_occurrence"), *(["row_idx"] if sessions is None else merged_ties())]
 
     def serialise(ordered: DataFrame) -> DataFrame:
         return schedule.with_json(schedule.as_records(ordered, rules) if sessions is None else ordered)
 
-    framed = sites if templates is None else pair_templates(sites, templates)
-    order = [F.asc_nulls_last("next_occurrence"), *ties]
-    meetings = meetings.select(*columns)
-    return write_site_files(framed, meetings, order, serialise, folder, kinds, rules.marker, tasks)
+    def write(shown: DataFrame, meetings: DataFrame, tasks: int | None, by: str | None = None) -> DataFrame:
+        framed = shown if templates is None else pair_templates(shown, templates)
+        return write_site_files(framed, meetings, order, serialise, folder, kinds, rules.marker, tasks, by)
+
+    def write_weekly(shown: DataFrame, their_rows: DataFrame, layout: Layout) -> DataFrame:
+        cells = schedule.RECORD_CELLS
+        meetings = schedule.site_meetings(shown, their_rows, *cells, rules=rules, layout=layout)
+        columns = ["site_id", "next_occurrence", "row_idx", *cells]
+        if layout.by_sheet:
+            return write(shown, meetings.select("sheet_id", *columns), layout.tasks, by="sheet_id")
+        return write(shown, meetings.select(*columns), layout.tasks)
+
+    if sessions is None:
+        return reduce(DataFrame.unionByName, [write_weekly(*part) for part in split_by_load(sites, rows)])
+    merged = merged_records(sites, rows, sessions, rules)
+    # A large input is cut by rows. Cut by bytes, it gives a few long tasks that leave cores idle.
+    return write(sites, merged, tasks_for(rows) if "is_long" in merged.columns else None)
 
 
 def cache_path() -> Column:
