@@ -10,9 +10,10 @@ from itertools import accumulate
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, frame, grid, listing, rows_of, sheet, utc
+from tests.support import TEMPLATE, add_tables, data_dir, frame, grid, listing, rows_of, sheet, utc
 from weekboard.catalog import JOBS
 from weekboard.functions.grids import content_fingerprint
 from weekboard.operators import schedule, sites
@@ -233,6 +234,56 @@ def test_a_grid_is_checked_once_and_gets_the_fingerprint_of_its_rows(spark, caps
     assert rows_of(contents) == rows_of(content_fingerprints(rows, snapshots.limit(0)))
 
 
+@pytest.fixture
+def stored_frames(monkeypatch) -> dict:
+    """The frames that are written as Parquet during the test, by location."""
+    stored, write = {}, DataFrameWriter.parquet
+
+    def watched(writer, location, **options):
+        stored[location] = writer._df
+        write(writer, location, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return stored
+
+
+def test_fingerprints_store_one_row_per_first_block_and_ignore_odd_rows(spark, tiny_slices, stored_frames):
+    titled = [listing(title=str(number)) for number in range(20)]
+    sheets = {
+        "short": [listing(title=None), None, *titled[:2]],
+        "long": titled,
+        "late": [*[[]] * 11, *titled[:9]],
+        "rejected": [listing("Someday")],
+    }
+    rows = [row for name in sheets for row in sheet(name, *sheets[name])] * 2
+    rows += [*sheet(None, listing()), *sheet("replaced", *titled), ("short", None, None, listing())]
+    replaced = frame(spark, "sheet_rows", sheet("replaced")[:1])
+    found = rows_of(content_fingerprints(frame(spark, "sheet_rows", rows), replaced))
+
+    grids = [(1, name, None, None, None, grid(*listings)) for name, listings in sheets.items()]
+    expected = frame(spark, "sheet_snapshots", grids).select("sheet_id", content_fingerprint(DEFAULT_RULES))
+    assert found == [*rows_of(expected), (None, "0-0")]
+    stored = spark.read.parquet(*stored_frames).groupBy("sheet_id").count()
+    assert rows_of(stored) == [("late", 9), ("long", 17), ("short", 1), (None, 1)]
+
+
+def test_the_timer_reads_grids_twice_and_its_log_entry_once(spark, stored_frames, tmp_path, capsys):
+    saved = utc("2024-01-18T00:00")
+    tables = add_tables(
+        tmp_path,
+        sites=[("a", None, "s", None)],
+        templates=[("a.template.html", TEMPLATE)],
+        sheet_rows=sheet("s", listing()),
+        sheet_snapshots=[(1, "s", saved, saved, None, grid()), (2, "s", saved, saved, None, None)] * 2,
+        run_triggers=[(1, saved)] * 2,
+    )
+    stats = JOBS["stream_timer_publish"](spark, tables)
+    assert rows_of(stats, "site_id", "publish_count", "snapshot_id", "meeting_count") == [("a", 1, 1, 0)]
+    plans = "".join(plan_of(stored, capsys) for stored in stored_frames.values())
+    assert len(re.findall("ReadSchema: .*grid", plans)) == 2
+    assert sum("/publications/" in str(stored.inputFiles()) for stored in stored_frames.values()) == 1
+
+
 def test_staged_frames_go_to_the_shared_folder_and_can_be_freed(spark):
     with temporary_stages(spark):
         file = Path(staged(spark.range(1)).inputFiles()[0].removeprefix("file://"))

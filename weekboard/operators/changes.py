@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekboard.functions.cells import CELLS
@@ -10,6 +10,7 @@ from weekboard.functions.grids import cells_hash, fingerprint, place_hashes
 from weekboard.functions.instants import floor_div
 from weekboard.functions.records import UNTITLED
 from weekboard.operators import schedule
+from weekboard.operators.joins import join_skewed
 from weekboard.operators.listings import accepted_listings
 from weekboard.operators.ordering import number_rows
 from weekboard.operators.sites import sheet_ids
@@ -44,13 +45,38 @@ def schedule_stats(sites: DataFrame, rows: DataFrame, rules: Rules = DEFAULT_RUL
     return every_site.select("site_id", "meeting_count", fingerprint(_HALVES).alias("fingerprint"))
 
 
+def _summed_in_blocks(listings: DataFrame) -> DataFrame:
+    """Add each listing's ``block`` of rows, that block's ``size`` and halves so far, and ``is_last``."""
+    in_block = Window.partitionBy("sheet_id", "block").orderBy("row_idx")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    halves = (F.bit_xor(half).over(so_far) for half in place_hashes("size", "shown"))
+    size, is_last = F.row_number().over(in_block).cast("long"), F.lead("row_idx").over(in_block).isNull()
+    return (
+        listings.withColumn("block", floor_div(F.col("row_idx"), schedule.SLICE_ROWS))
+        .withColumns({"size": size, "is_last": is_last})
+        .withColumns(dict(zip(_HALVES, halves)))
+    )
+
+
 def content_fingerprints(rows: DataFrame, replaced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per sheet not among ``replaced``: the ``content`` that ``content_fingerprint`` gives its grid."""
+    """Per sheet not among ``replaced``: the ``content`` that ``content_fingerprint`` gives its grid.
+
+    A sheet's first block of rows, which is all of most sheets, is stored as one sum. Only the listings of
+    later blocks are stored singly, since their positions depend on the blocks before.
+    """
     listings = accepted_listings(rows, cells_hash(map(F.col, CELLS)).alias("shown"), rules=rules)
-    block = floor_div(F.col("row_idx"), schedule.SLICE_ROWS)
-    listings = staged(without_sheets(listings, replaced))
-    numbered = number_rows(listings, "position", ["sheet_id"], ["row_idx"], [block])
-    halves = numbered.groupBy("sheet_id").agg(*_combined("position", "shown"))
+    summed = staged(_summed_in_blocks(without_sheets(listings, replaced)).where("is_last OR block > 0"))
+    first = summed.where("block = 0")
+    later = summed.where("block > 0").select("sheet_id", "block", "row_idx", "shown")
+    numbered = number_rows(later, "position", ["sheet_id"], ["row_idx"], [F.col("block")])
+    later_halves = place_hashes(F.zeroifnull("size") + F.col("position"), "shown")
+    halves = (
+        join_skewed(numbered, first.select("sheet_id", "size"), ["sheet_id"], "left")
+        .withColumns(dict(zip(_HALVES, later_halves)))
+        .unionByName(first, allowMissingColumns=True)
+        .groupBy("sheet_id")
+        .agg(*(F.bit_xor(name).alias(name) for name in _HALVES))
+    )
     every_sheet = without_sheets(sheet_ids(rows), replaced).join(halves, "sheet_id", "left")
     return every_sheet.select("sheet_id", fingerprint(_HALVES).alias("content"))
 

@@ -47,7 +47,7 @@ class _Publisher:
             if not len(firings):
                 return
             self.log.append(self._publish(firings), label, last_firing=int(firings[-1]))
-        written = self.log.entry(label).where("json_sha256 IS NOT NULL")
+        written = staged(self.log.entry(label).where("json_sha256 IS NOT NULL"))
         paths = written.select(F.explode("paths").alias("path"), "as_of")
         self.store.invalidations.append(paths, label)
         self.stats.upsert(written.drop("paths"), ["site_id"], label=label)
@@ -63,7 +63,7 @@ class _Publisher:
     def _sheet_states(self, rows: DataFrame, snapshots: DataFrame, firings: np.ndarray) -> DataFrame:
         """Each sheet's content at the first firing, and at each later one by which a snapshot arrived."""
         content = content_fingerprint(self.rules).alias("content")
-        saves = readable(snapshots).select(*VERSION_COLUMNS, "received_at", content)
+        saves = staged(readable(snapshots).select(*VERSION_COLUMNS, "received_at", content))
         saved = staged(timer.current_at_firings(saves, firings))
         first_firing = F.timestamp_micros(F.lit(int(firings[0])))
         replaced = saved.where(F.col("fired_at") == first_firing)
