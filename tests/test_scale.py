@@ -23,7 +23,7 @@ from weekboard.operators.layout import split_by_load
 from weekboard.operators.ordering import best_before, number_rows, range_slices
 from weekboard.scratch import staged, temporary_stages
 from weekboard.settings import DEFAULT_RULES
-from weekboard.sinks.assembly import DOCUMENT
+from weekboard.sinks.assembly import DOCUMENT, PAGE
 from weekboard.sinks.store import write_schedules
 
 
@@ -223,6 +223,23 @@ def test_odd_sites_and_rows_give_one_ordered_file_per_id(
     }
 
 
+def test_spread_sites_shuffle_no_templates_but_their_own(
+    spark, tiny_slices, spark_settings, writing_steps, tmp_path, capsys
+):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    rows = frame(spark, "sheet_rows", sheet("s", listing()) + sheet("long", *[listing()] * 30))
+    shown = site_runs(spark, {"short": "s", "long": "long", "blank": "long"}, ["2024-01-17"])
+    texts = [("short", "Plain"), ("long", TEMPLATE), ("blank", ""), ("unused", None), (None, TEMPLATE)]
+    texts += [("unused", TEMPLATE)] * 1000
+    templates = spark.createDataFrame(texts, "site_id STRING, template_html STRING")
+    write_schedules(shown, rows, str(tmp_path / "pages"), [PAGE], templates=templates)
+    pages = {path.stem: path.read_text() for path in (tmp_path / "pages").iterdir()}
+    assert pages.pop("long").count('"name":"Discussion"') == 30
+    assert pages == {"short": "Plain", "blank": ""}
+    plan = plan_of(writing_steps[0], capsys, "simple")
+    assert re.search(r"Exchange hashpartitioning\(site_id.*\n.*BroadcastHashJoin \[site_id.*LeftSemi", plan)
+
+
 def test_a_grid_is_checked_once_and_gets_the_fingerprint_of_its_rows(spark, capsys):
     sheets = {"some": [listing(), listing("Someday"), listing("Friday"), listing()], "none": []}
     saved = utc("2024-01-18T00:00")

Shuffle only the needed templates for large sites in render_pages

Symptom: render_pages wrote 216 MB of shuffle and read 319 MB for 52 MB of input.
Evidence: Most of it was listings shuffled twice, which the shared writer now avoids. Beyond that, the left join for the range-partitioned sites shuffled all 24,428 templates (8 MB) to find one, and range sampling read them again.
Fix: Templates are narrowed to those sites by a semi join first. There is no broadcast hint; Spark broadcasts the stored sites only while they are small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 798 -> 770 s, shuffle 2.15 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.24 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 109 -> 252 MB; at 6 GB of input CPU 2866 -> 2639 s, shuffle 12.93 -> 8.43 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 7.42 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 692 -> 793 s, shuffle 2.15 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 109 -> 252 MB.

@@ -125,8 +125,14 @@ def with_sheet(sites: DataFrame, sheets: DataFrame) -> DataFrame:
     return join_skewed(sites, sheets.select("sheet_id"), ["sheet_id"], "left_semi")
 
 
-def pair_templates(sites: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add each site's ``template_html``, or null if it has none."""
+def pair_templates(sites: DataFrame, templates: DataFrame, narrow_first: bool = False) -> DataFrame:
+    """Add each site's ``template_html``, or null if it has none.
+
+    A left join shuffles every template, however few the sites are. With ``narrow_first``, the others
+    are dropped by a semi join, for which Spark can choose to broadcast stored sites that are small enough.
+    """
+    if narrow_first:
+        templates = templates.join(sites.select("site_id"), "site_id", "left_semi")
     return sites.join(templates.select("site_id", "template_html"), "site_id", "left")
 
 

@@ -53,7 +53,8 @@ def write_schedules(
         return schedule.with_json(schedule.as_records(ordered, rules) if sessions is None else ordered)
 
     def write(shown: DataFrame, meetings: DataFrame, tasks: int | None, by: str | None = None) -> DataFrame:
-        framed = shown if templates is None else pair_templates(shown, templates)
+        is_spread_part = sessions is None and by is None
+        framed = shown if templates is None else pair_templates(shown, templates, narrow_first=is_spread_part)
         return write_site_files(framed, meetings, order, serialise, folder, kinds, rules.marker, tasks, by)
 
     def write_weekly(shown: DataFrame, their_rows: DataFrame, layout: Layout) -> DataFrame:
